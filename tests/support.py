@@ -2,17 +2,24 @@
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from decimal import Decimal
+from fractions import Fraction
+from io import StringIO
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.schemas import INPUTS, Columns
+from tillhouse.plans.loading.lake import Lake
+from tillhouse.plans.loading.staging import quarantined
+from tillhouse.schemas import AUDIT, INPUTS, Columns, ddl
+from tillhouse.sources.table import Table
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -55,7 +62,8 @@ def arrow_table(columns: Columns, rows: Iterable[dict | Sequence]) -> pa.Table:
 
 def frame(spark: SparkSession, columns: Columns | str, rows: Iterable[dict | Sequence]) -> DataFrame:
     """A DataFrame with the given columns, or those of the input data set of that name."""
-    return spark.createDataFrame(arrow_table(INPUTS[columns] if isinstance(columns, str) else columns, rows))
+    declared = INPUTS[columns] if isinstance(columns, str) else columns
+    return spark.createDataFrame(arrow_table(declared, rows), ddl(declared))
 
 
 def write_datasets(folder: Path, **datasets: Iterable[dict | Sequence]) -> str:
@@ -117,3 +125,37 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str, unstated: Seq
     stated = result.drop(*unstated)
     assert [(name, _arrow_type(kind)) for name, kind in stated.dtypes] == [(f.name, f.type) for f in expected.schema]
     assert_same_rows(stated.collect(), zip(*(column.to_pylist() for column in expected.columns)))
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as ``explain("formatted")`` prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
+def to_cents(value: Fraction) -> Decimal:
+    """An exact value rounded half away from zero to two places."""
+    cents = math.floor(abs(value) * 100 + Fraction(1, 2))
+    return Decimal(f"{cents if value >= 0 else -cents}e-2")
+
+
+@contextmanager
+def failing_write(table_name: str) -> Iterator[None]:
+    """Make every write to the table of this name fail, as if storage had gone away."""
+    write = Table._write
+
+    def write_or_fail(table: Table, *arguments):
+        if table.path.endswith(f"/{table_name}"):
+            raise OSError(f"cannot write {table_name}")
+        return write(table, *arguments)
+
+    with patch.object(Table, "_write", write_or_fail):
+        yield
+
+
+def model_of(lake: Lake) -> list[list[tuple]]:
+    """The content of staging, quarantine, the fact table and the dimensions, without the times of writing."""
+    tables = [lake.staging.read(), quarantined(lake), lake.transactions.read()]
+    tables += [stored.read() for stored in lake.dimensions]
+    return [rows_of(rows.drop("load_timestamp", *AUDIT)) for rows in tables]

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tillhouse.operators.combine import union_all
 from tillhouse.plans.analytics import serving, views
 from tillhouse.plans.analytics.publish import publish_views, published_views
+from tillhouse.plans.loading.cleaning import read_valid_lines
 from tillhouse.plans.loading.dimensions import COUNTRIES, PRODUCTS, customer_dimension, summarize
-from tillhouse.plans.loading.jobs import read_valid_lines
 from tillhouse.plans.loading.lake import open_lake
 from tillhouse.plans.loading.loader import Loader
 from tillhouse.settings import REPORT_END, REPORT_START, REPORTING_DATE
@@ -55,6 +55,11 @@ def returns_with_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.return_rates(read_valid_lines(spark, data_dir))
 
 
+def returns_by_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The returns page: all return figures per country and product, highest return rate first."""
+    return serving.returns_by_rate(returns_analysis(spark, data_dir), returns_with_rate(spark, data_dir))
+
+
 def analytics_publish(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Load the model, publish the six views, also by name in this session, and return their control totals."""
     lake = open_lake(spark, lake_root)
@@ -115,7 +120,7 @@ def customer_analysis_topk(
     spark: SparkSession, data_dir: str, limit: int = 20, as_of: date = REPORTING_DATE
 ) -> DataFrame:
     """The highest-spending customers, with their scores among all customers."""
-    leaders = serving.leading_customer_scores(customer_analysis(spark, data_dir, as_of), limit)
+    leaders = serving.first_of_view(customer_analysis(spark, data_dir, as_of), "customer_analysis", limit)
     return leaders.select("position", *serving.CUSTOMER_FIELDS, *views.CUSTOMER_SCORES)
 
 
@@ -131,7 +136,7 @@ def country_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_last_k(spark: SparkSession, data_dir: str, limit: int = 30) -> DataFrame:
     """The latest trading days of the daily summary, with running revenue over all history."""
-    return serving.latest_days(daily_sales_summary(spark, data_dir), limit)
+    return serving.first_of_view(daily_sales_summary(spark, data_dir), "daily_sales_summary", limit).drop("position")
 
 
 def serving_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -42,6 +42,16 @@ DISPLAY_ORDER = {
     "daily_sales_summary": (["sale_date"], []),
     "returns_analysis": (["total_return_value"], ["country", "stock_code"]),
     "return_rates": (["return_rate"], ["country", "stock_code"]),
+    "customer_segments": (["total_spent"], ["customer_segment"]),
+}
+# The longest list that a client may ask for.
+MAX_LIMITS = {
+    "products": 100,
+    "top_products": 20,
+    "customers": 100,
+    "customer_analysis": 100,
+    "countries": 50,
+    "daily_sales_summary": 365,
 }
 
 
@@ -51,17 +61,22 @@ def display_order(view: str) -> list[Column]:
     return [*map(F.desc_nulls_last, descending), *map(F.asc, ascending)]
 
 
-def _checked(limit: int, most: int) -> int:
-    if not 1 <= limit <= most:
-        raise ValueError(f"limit must be between 1 and {most}, not {limit}")
+def _checked(limit: int, listing: str) -> int:
+    if not 1 <= limit <= MAX_LIMITS[listing]:
+        raise ValueError(f"limit must be between 1 and {MAX_LIMITS[listing]}, not {limit}")
     return limit
 
 
+def first_of_view(rows: DataFrame, view: str, limit: int) -> DataFrame:
+    """The first rows of a view in its display order, with their ``position``."""
+    return top_k(rows, display_order(view), _checked(limit, view))
+
+
 def leading_products(products: DataFrame, sort_by: str = "total_revenue", limit: int = 10) -> DataFrame:
     """The products with the most revenue, quantity or customers."""
     if sort_by not in PRODUCT_MEASURES:
         raise ValueError(f"sort_by must be one of {', '.join(PRODUCT_MEASURES)}, not {sort_by!r}")
-    return top_k(products.select(*PRODUCT_FIELDS), [F.desc(sort_by), "stock_code"], _checked(limit, 100))
+    return top_k(products.select(*PRODUCT_FIELDS), [F.desc(sort_by), "stock_code"], _checked(limit, "products"))
 
 
 def best_sellers(products: DataFrame, limit: int = 5) -> DataFrame:
@@ -70,7 +85,7 @@ def best_sellers(products: DataFrame, limit: int = 5) -> DataFrame:
     Only these few need a rank, so one pass counts the products ahead of each instead of sorting them all.
     """
     earning = products.where("total_revenue > 0")
-    leaders = leading_products(earning, "total_revenue", _checked(limit, 20))
+    leaders = leading_products(earning, "total_revenue", _checked(limit, "top_products"))
     figures = leaders.orderBy("position").collect()
 
     def ranks(measure: str) -> Column:
@@ -87,22 +102,17 @@ def leading_customers(customers: DataFrame, limit: int = 10, segment: str | None
         if segment not in SEGMENTS:
             raise ValueError(f"segment must be one of {', '.join(SEGMENTS)}, not {segment!r}")
         customers = customers.where(F.col("customer_segment") == segment)
-    return top_k(customers.select(*CUSTOMER_FIELDS), display_order("customer_analysis"), _checked(limit, 100))
+    return top_k(customers.select(*CUSTOMER_FIELDS), display_order("customer_analysis"), _checked(limit, "customers"))
 
 
 def leading_customers_by_segment(customers: DataFrame, limit: int = 10) -> DataFrame:
     """The list of every segment and the overall list, which is drawn from those, told apart by ``segment_filter``."""
-    order = display_order("customer_analysis")
-    lists = top_k_per_group(customers.select(*CUSTOMER_FIELDS), ["customer_segment"], order, _checked(limit, 100))
+    order, limit = display_order("customer_analysis"), _checked(limit, "customers")
+    lists = top_k_per_group(customers.select(*CUSTOMER_FIELDS), ["customer_segment"], order, limit)
     overall = leading_customers(lists, limit).select(F.lit(ALL_SEGMENTS).alias("segment_filter"), "*")
     return overall.unionByName(lists.withColumn("segment_filter", F.col("customer_segment")))
 
 
-def leading_customer_scores(analysis: DataFrame, limit: int = 20) -> DataFrame:
-    """The highest spenders of the customer analysis view."""
-    return top_k(analysis, display_order("customer_analysis"), _checked(limit, 100))
-
-
 def segment_breakdown(customers: DataFrame) -> DataFrame:
     """Customers and their spend in each value segment."""
     spent = total("total_amount_spent")
@@ -113,7 +123,7 @@ def segment_breakdown(customers: DataFrame) -> DataFrame:
 
 def leading_countries(countries: DataFrame, limit: int = 10) -> DataFrame:
     """The countries with the most revenue."""
-    return top_k(countries.select(*COUNTRY_FIELDS), display_order("sales_by_country"), _checked(limit, 50))
+    return top_k(countries.select(*COUNTRY_FIELDS), display_order("sales_by_country"), _checked(limit, "countries"))
 
 
 def country_headlines(countries: DataFrame, shown: int = 20) -> DataFrame:
@@ -125,9 +135,11 @@ def country_headlines(countries: DataFrame, shown: int = 20) -> DataFrame:
     )
 
 
-def latest_days(daily_summary: DataFrame, limit: int = 30) -> DataFrame:
-    """The most recent trading days of the daily view."""
-    return daily_summary.orderBy(*display_order("daily_sales_summary")).limit(_checked(limit, 365))
+def returns_by_rate(returns: DataFrame, rates: DataFrame) -> DataFrame:
+    """The returns view with units sold and the return rate, highest rate first."""
+    key = ["country", "stock_code"]
+    rated = returns.join(rates.select(*key, "sold_quantity", "return_rate"), key)
+    return rated.orderBy(*display_order("return_rates"))
 
 
 def sales_metrics(

@@ -74,6 +74,10 @@ SELECT country, stock_code, -{whole_sum("quantity", "quantity < 0")} AS total_re
     total_returned_quantity / nullif(sold_quantity, 0) AS return_rate
 FROM valid GROUP BY country, stock_code HAVING min(quantity) < 0"""
 
+RETURNS_BY_RATE = f"""
+SELECT r.*, sold_quantity, return_rate FROM ({RETURNS_BY_PRODUCT}) r JOIN ({RETURN_RATES}) USING (country, stock_code)
+ORDER BY return_rate DESC NULLS LAST, country, stock_code"""
+
 CONTROL_TOTALS = " UNION ALL ".join(
     f"SELECT '{name}' AS view_name, count(*) AS row_count, {money(column)} AS control_total FROM ({view})"
     for name, column, view in (

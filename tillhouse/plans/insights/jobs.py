@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans.insights import customers, markets, orders, products
+from tillhouse.plans.loading.cleaning import read_valid_lines
 from tillhouse.plans.loading.dimensions import customer_dimension
-from tillhouse.plans.loading.jobs import read_valid_lines
 from tillhouse.plans.loading.lake import ANALYTICS, open_lake
 from tillhouse.settings import REPORTING_DATE
 from tillhouse.sources.datasets import read_dataset

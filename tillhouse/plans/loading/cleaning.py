@@ -1,11 +1,12 @@
 """Typing raw rows and telling loadable lines from rejected ones."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.lines import is_valid, line_amount
 from tillhouse.functions.text import read_as
 from tillhouse.schemas import REQUIRED, SOURCE
+from tillhouse.sources.datasets import read_dataset
 
 ARRIVED = "arrived"
 """Name of the struct column that keeps a row's eight fields as they arrived."""
@@ -16,6 +17,11 @@ def valid_lines(lines: DataFrame) -> DataFrame:
     return lines.where(is_valid()).withColumn("total_amount", line_amount())
 
 
+def read_valid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loadable invoice lines of a data folder, with their amounts."""
+    return valid_lines(read_dataset(spark, data_dir, "invoice_lines"))
+
+
 def keep_arrived(rows: DataFrame) -> DataFrame:
     """Add the ``arrived`` struct."""
     return rows.withColumn(ARRIVED, F.struct(*SOURCE))

@@ -70,10 +70,13 @@ def append_new_transactions(table: Table, staged: DataFrame, now: datetime, labe
 
 
 def _append_clustered(table: Table, transactions: DataFrame, label: str) -> DataFrame:
-    # The position comes last so that one busy moment in one country can still be split over several files.
+    return table.append(clustered(transactions.select(*table.stored_columns)), label)
+
+
+def clustered(transactions: DataFrame) -> DataFrame:
+    """Rows in storage order. The position comes last, so that one busy moment can still span several files."""
     order = ["invoice_period", "invoice_date", "country", "row_number_in_file"]
-    rows = transactions.select(*table.stored_columns)
-    return table.append(rows.repartitionByRange(*order).sortWithinPartitions(*order), label)
+    return transactions.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
 def read_days(table: Table, first: date, last: date) -> DataFrame:

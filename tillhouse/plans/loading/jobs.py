@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.lines import batch_number
 from tillhouse.functions.money import sum_or_zero, total
-from tillhouse.operators.combine import union_all
+from tillhouse.operators.combine import side_by_side, union_all
 from tillhouse.plans.loading import cleaning, fact, progress, staging, uploads
 from tillhouse.plans.loading.dimensions import StoredDimension
 from tillhouse.plans.loading.lake import RAW, Lake, open_lake
-from tillhouse.plans.loading.loader import Loader, judge_feed, plan_runs, update_model
+from tillhouse.plans.loading.loader import Batches, Loader, judge_feed, plan_runs, update_model
 from tillhouse.schemas import CUSTOMER_STANDING, SOURCE, STAGING, TRANSACTION_FIGURES
 from tillhouse.settings import BATCH_SIZE, REPORT_END, REPORT_START
 from tillhouse.sources.bulk import bulk_load
@@ -25,11 +25,6 @@ from tillhouse.sources.uploads import header_layouts, scan_records, with_headers
 OUTLET_FEED = "outlet"
 
 
-def read_valid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The loadable invoice lines, with their amounts."""
-    return cleaning.valid_lines(read_dataset(spark, data_dir, "invoice_lines"))
-
-
 def incremental_load(
     spark: SparkSession, data_dir: str, lake_root: str | None = None, runs: int = 2, batch_size: int = BATCH_SIZE
 ) -> DataFrame:
@@ -39,6 +34,24 @@ def incremental_load(
     return lake.transactions.read().select(*TRANSACTION_FIGURES, batch_number(batch_size).alias("batch_number"))
 
 
+def load_run_growth(spark: SparkSession, data_dir: str, lake_root: str | None = None, runs: int = 2) -> DataFrame:
+    """Load the invoice lines in several runs; return each run's log entry with the table sizes before and after it."""
+    lake, source = open_lake(spark, lake_root), read_dataset(spark, data_dir, "invoice_lines")
+    loader = Loader(lake, source)
+
+    def sizes(when: str) -> DataFrame:
+        summary = lake.summary()
+        return summary.toDF(*(f"{name}_{when}" for name in summary.columns))
+
+    def load(batches: Batches) -> DataFrame:
+        before, run = sizes("before"), loader.load_range(batches.first, batches.last)
+        return side_by_side(before, sizes("after")).withColumn("execution_id", F.lit(run.execution_id))
+
+    growth = union_all([load(batches) for batches in plan_runs(source, runs) or [Batches(1, 1)]])
+    logged = ("execution_id", "execution_type", "status", "rows_processed", "rows_inserted", "rows_rejected")
+    return lake.run_log.read().select(*logged).join(growth, "execution_id")
+
+
 def backfill_batch_summary(
     spark: SparkSession, data_dir: str, lake_root: str | None = None, batch_size: int = BATCH_SIZE
 ) -> DataFrame:
@@ -90,7 +103,7 @@ def clustered_range_read(
 ) -> DataFrame:
     """Store all loadable lines clustered by date and country, and total a range of days from that table."""
     lake = open_lake(spark)
-    lines = staging.with_batch_origin(read_valid_lines(spark, data_dir))
+    lines = staging.with_batch_origin(cleaning.read_valid_lines(spark, data_dir))
     fact.append_new_transactions(lake.transactions, lines, lake.clock())
     return fact.daily_movements(fact.read_days(lake.transactions, first, last))
 

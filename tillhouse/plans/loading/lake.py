@@ -19,7 +19,7 @@ from tillhouse.sources.table import Table
 RAW, PROCESSED, ANALYTICS, METADATA = LAYERS = ("raw_data", "processed_data", "analytics", "metadata")
 
 # Where a row came from: the feed whose numbering its position follows, and the delivery that brought it.
-_ORIGIN = {"feed": "string", "delivery_id": "bigint"}
+_ORIGIN = {"feed": "string", "delivered_at": schemas.MOMENT, "delivery_id": "bigint"}
 
 
 class Lake:

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.lines import batch_number, feeds_dimensions
+from tillhouse.functions.money import ratio
+from tillhouse.operators.combine import side_by_side
 from tillhouse.operators.dedup import first_per_key
 from tillhouse.plans.loading.cleaning import keep_arrived, type_fields, with_verdict
 from tillhouse.plans.loading.fact import append_new_transactions, append_transactions, has_key_and_goods, load_order
@@ -20,7 +22,7 @@ from tillhouse.plans.loading.lake import Lake
 from tillhouse.plans.loading.progress import batch_counts
 from tillhouse.plans.loading.run_log import COMPLETED, Run
 from tillhouse.plans.loading.staging import IMPORTED, LINE_KEY, take_in, with_batch_origin
-from tillhouse.schemas import INPUTS, conform
+from tillhouse.schemas import INPUTS, SOURCE_TEXT, conform
 from tillhouse.session import run_together
 from tillhouse.settings import BATCH_SIZE
 from tillhouse.sources.storage import materialize
@@ -74,8 +76,16 @@ def load_rows(lake: Lake, run: Run, rows: DataFrame, redeliveries: bool) -> None
 
 
 def load_lines(lake: Lake, run: Run, lines: DataFrame, batch_size: int, redeliveries: bool) -> None:
-    """Load typed lines of the main source."""
-    load_rows(lake, run, with_batch_origin(with_verdict(keep_arrived(lines)), batch_size), redeliveries)
+    """Load numbered lines of the main source, typed or all text."""
+    if _is_text(lines):
+        judged = materialize(with_verdict(type_fields(lines)))
+    else:
+        judged = with_verdict(keep_arrived(conform(lines, INPUTS["invoice_lines"])))
+    load_rows(lake, run, with_batch_origin(judged, batch_size), redeliveries)
+
+
+def _is_text(lines: DataFrame) -> bool:
+    return SOURCE_TEXT.items() <= dict(lines.dtypes).items()
 
 
 def judge_feed(text_rows: DataFrame, feed: str, batch_size: int = BATCH_SIZE) -> DataFrame:
@@ -119,15 +129,15 @@ def _model_steps(lake: Lake, increment: Version) -> list[Callable[[], object]]:
 class Loader:
     """Loads a source of numbered lines into a lake, in batches of ``batch_size`` positions.
 
-    Each position occurs once in the source. Batches can be loaded in any order and grouping, any number of times.
+    The source is typed or all text, and each position occurs in it once. Batches can be loaded in any order and
+    grouping, any number of times.
     """
 
     def __init__(self, lake: Lake, source: DataFrame, batch_size: int = BATCH_SIZE):
         if batch_size < 1:
             raise ValueError("batch_size must be at least 1")
-        columns = INPUTS["invoice_lines"]
         self.lake = lake
-        self.source = conform(source.select(*columns), columns)
+        self.source = source.select(*INPUTS["invoice_lines"])
         self.batch_size = batch_size
 
     def load_batch(self, number: int) -> Run:
@@ -178,3 +188,14 @@ class Loader:
         """The batch of the first source row beyond ``last_row_read``; None when the source has no more."""
         waiting = self.source.where(F.col("row_number_in_file") > self.last_row_read())
         return waiting.agg(F.min(batch_number(self.batch_size))).first()[0]
+
+    def status(self) -> DataFrame:
+        """One row: the lake's table sizes, the last row read, the next batch, and the staged share of the source."""
+        extent = self.source.agg(F.count("*").alias("source_rows"))
+        return side_by_side(self.lake.summary(), extent).withColumns(
+            {
+                "last_processed_row": F.lit(self.last_row_read()).cast("bigint"),
+                "next_batch": F.lit(self.next_batch()).cast("bigint"),
+                "progress_pct": ratio(F.col("staging_records") * 100, F.col("source_rows")),
+            }
+        )

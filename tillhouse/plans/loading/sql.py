@@ -92,6 +92,31 @@ SELECT n AS batch_number, 200 * n - 199 AS start_row, 200 * n AS end_row, rows_r
         AS countries_after
 FROM batches"""
 
+_SIZES = ", ".join(
+    f"(SELECT {size} FROM valid WHERE batch_number {bound}) AS {name}_{when}"
+    for when, bound in (("before", "< low"), ("after", "<= high"))
+    for name, size in (
+        ("staging_records", "count(*)"),
+        ("transactions", "count(*)"),
+        ("products", "count(DISTINCT stock_code)"),
+        ("customers", "count(DISTINCT customer_id) FILTER (quantity > 0)"),
+        ("countries", "count(DISTINCT country)"),
+    )
+)
+GROWTH_BY_RUN = f"""{MODEL},
+extent AS (
+    SELECT coalesce(min({BATCH}), 1) AS low, coalesce(max({BATCH}), 1) AS high, low + (high - low + 1) // 2 AS middle
+    FROM invoice_lines
+),
+runs AS (SELECT low, middle - 1 AS high FROM extent WHERE middle > low UNION ALL SELECT middle, high FROM extent)
+SELECT row_number() OVER (ORDER BY low) AS execution_id,
+    'BATCH_' || low || CASE WHEN high > low THEN '_TO_' || high ELSE '' END AS execution_type, 'COMPLETED' AS status,
+    (SELECT count(*) FROM invoice_lines WHERE {BATCH} BETWEEN low AND high) AS rows_processed,
+    (SELECT count(*) FROM valid WHERE batch_number BETWEEN low AND high) AS rows_inserted,
+    (SELECT count(*) FROM invoice_lines WHERE {BATCH} BETWEEN low AND high AND NOT {IS_VALID}) AS rows_rejected,
+    {_SIZES}
+FROM runs"""
+
 RESUMED_BATCHES = f"""{MODEL},
 keys AS (
     SELECT {_KEY}, true AS was_staged, coalesce(bool_or({_ADMITTED}), false) AS in_fact

@@ -10,7 +10,7 @@ from tillhouse.functions.times import moment
 from tillhouse.operators.dedup import first_per_key, unseen
 from tillhouse.operators.joins import salted_join
 from tillhouse.plans.loading.lake import Lake
-from tillhouse.schemas import SOURCE, conform
+from tillhouse.schemas import MOMENT, SOURCE, conform
 from tillhouse.session import run_together
 from tillhouse.settings import BATCH_SIZE
 
@@ -20,6 +20,7 @@ IMPORTED = "imported"
 PLACE = ["feed", "row_number_in_file"]
 LINE_KEY = [*PLACE, "invoice_no", "stock_code"]
 ERROR_KEY = [*PLACE, "delivery_id"]
+DELIVERY_ORDER = ["delivered_at", "delivery_id"]
 
 
 class Intake(NamedTuple):
@@ -39,6 +40,7 @@ def with_batch_origin(
     return rows.withColumns(
         {
             "feed": F.lit(feed),
+            "delivered_at": F.lit(None).cast(MOMENT),
             "delivery_id": (F.lit(0) if delivery is None else delivery).cast("bigint"),
             "file_name": F.concat(F.lit(f"{feed or 'export'}_batch_"), batch, F.lit(".csv")),
             "data_source": F.concat(F.lit(BATCH_TAG), batch),
@@ -50,8 +52,8 @@ def take_in(lake: Lake, rows: DataFrame, redeliveries: bool) -> Intake:
     """Stage the loadable lines that are not staged yet and quarantine the rejected rows.
 
     ``rows`` are typed and carry a verdict and an origin. ``redeliveries`` says that a position can occur more than
-    once; the lowest ``arrival``, or else ``delivery_id``, then wins. Stored rows are only read within the delivery's
-    span of positions, so the cost follows the delivery and not the lake.
+    once; the earliest delivery then wins. Stored rows are only read within the span of the rows' positions, so the
+    cost follows what arrived and not the size of the lake.
     """
     position = F.col("row_number_in_file")
     read, rejected, low, high = rows.agg(
@@ -68,8 +70,7 @@ def take_in(lake: Lake, rows: DataFrame, redeliveries: bool) -> Intake:
 
 def _stage(lake: Lake, lines: DataFrame, span: Column, redeliveries: bool) -> DataFrame:
     if redeliveries:
-        precedence = [name for name in ("arrival", "delivery_id", *SOURCE) if name in lines.columns]
-        lines = first_per_key(lines, LINE_KEY, precedence)
+        lines = first_per_key(lines, LINE_KEY, [*DELIVERY_ORDER, *SOURCE])
     fresh = unseen(lines, lake.staging.read().where(span), LINE_KEY)
     return lake.staging.append(_with_flags(fresh).withColumn("load_timestamp", moment(lake.clock())))
 
@@ -101,9 +102,10 @@ def quarantine(lake: Lake, rows: DataFrame, redeliveries: bool, span: Column | N
     errors = conform(rows.where(~is_valid()).withColumns(stamps), lake.load_errors.stored_columns)
     if redeliveries:
         errors = _latest_entries(errors.unionByName(stored))
-        corrections = rows.where(is_valid()).groupBy(*PLACE).agg(F.max("delivery_id").alias("corrected_by"))
+        delivery = F.struct(*DELIVERY_ORDER)
+        corrections = rows.where(is_valid()).groupBy(*PLACE).agg(F.max(delivery).alias("corrected_by"))
         errors = salted_join(errors, corrections, PLACE, spread_by="delivery_id", how="left").withColumn(
-            "resolved", F.expr("resolved OR (corrected_by >= delivery_id) IS TRUE")
+            "resolved", F.when(F.col("corrected_by") >= delivery, True).otherwise(F.col("resolved"))
         )
     lake.load_errors.append(errors.join(stored, [*ERROR_KEY, "resolved"], "left_anti"))
 

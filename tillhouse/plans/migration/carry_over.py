@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse import schemas
 from tillhouse.functions.money import rounded_ratio
-from tillhouse.operators.merge import Rule, add, prefer_new, upsert
+from tillhouse.operators.merge import Rule, prefer_new, upsert
 from tillhouse.plans.loading.dimensions import COUNTRIES, CUSTOMERS, PRODUCTS, Dimension, totals, with_standing
 from tillhouse.schemas import conform
 from tillhouse.sources.table import Table

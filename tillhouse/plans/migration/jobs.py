@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.combine import union_all
-from tillhouse.plans.loading.jobs import read_valid_lines
+from tillhouse.plans.loading.cleaning import read_valid_lines
 from tillhouse.plans.migration import carry_over, legacy
 from tillhouse.schemas import Columns
 from tillhouse.settings import BATCH_SIZE, REPORTING_DATE

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import utc_now
 from tillhouse.operators.combine import side_by_side
-from tillhouse.plans.loading.jobs import read_valid_lines
+from tillhouse.plans.loading.cleaning import read_valid_lines
 from tillhouse.plans.loading.lake import open_lake
 from tillhouse.plans.quality import checks, profile, reconciliation, sketches
 from tillhouse.schemas import SOURCE
@@ -52,6 +52,11 @@ def profile_top_values(spark: SparkSession, data_dir: str, limit: int = 5) -> Da
     return profile.top_values(_source_columns(spark, data_dir), limit)
 
 
+def profile_first_rows(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
+    """The first source rows as text: the sample that goes with the profile."""
+    return profile.first_rows(read_dataset(spark, data_dir, "invoice_lines"), limit)
+
+
 def approx_profile_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct values of every source column, for sources too large to profile exactly."""
     return sketches.estimated_distinct(_source_columns(spark, data_dir))

@@ -47,7 +47,8 @@ def column_counts(rows: DataFrame) -> DataFrame:
             )
         )
 
-    share = percentage(F.col("null_count"), F.col("null_count") + F.col("non_null_count")).alias("null_percentage")
+    nulls = F.col("null_count")
+    share = percentage(nulls, nulls + F.col("non_null_count")).cast("decimal(5,2)").alias("null_percentage")
     return union_all(profile(name, kind) for name, kind in rows.dtypes).select(
         "column_name", "data_type", "non_null_count", "null_count", share, "unique_values", "size_bytes"
     )

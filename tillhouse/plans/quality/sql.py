@@ -44,6 +44,10 @@ TOP_VALUES = " UNION ALL ".join(
     for name in ("invoice_no", "stock_code", "description", "country")
 )
 
+FIRST_ROWS = f"""
+SELECT row_number_in_file, {", ".join(f"{name}::VARCHAR AS {name}" for name in _NAMES)}
+FROM invoice_lines ORDER BY row_number_in_file LIMIT 5"""
+
 _CHECKS = (
     *((f"null_{name}", "NULL_CHECK", f"'{name}'", f"count(*) - count({name})") for name in _NAMES),
     *((name, "RANGE_CHECK", f"'{column}'", failures) for name, column, failures in _RANGE_CHECKS),
@@ -55,7 +59,8 @@ _FAILURES = " UNION ALL ".join(
     for name, kind, column, failures in _CHECKS
 )
 CHECK_RESULTS = f"""
-SELECT *, coalesce({rounded("100 * (total_records - failed_records)", "total_records")}, 100)::DECIMAL(5,2) AS pass_rate,
+SELECT *,
+    coalesce({rounded("100 * (total_records - failed_records)", "total_records")}, 100)::DECIMAL(5,2) AS pass_rate,
     CASE WHEN pass_rate < 95 THEN 'ERROR' WHEN pass_rate < 99 THEN 'WARNING' ELSE 'PASS' END AS status
 FROM ({_FAILURES})"""
 

@@ -66,6 +66,11 @@ class Table:
         start = max((version.number for version in versions if version.mode == REPLACE), default=0)
         return [version for version in versions if version.number >= start]
 
+    def superseded(self) -> list[Version]:
+        """The writes that a later one replaced. Their data files can go once no reader needs them; keep the markers."""
+        versions = self.history()
+        return versions[: len(versions) - len(self.current())]
+
     def has(self, label: str) -> bool:
         """Whether a write with this label has finished."""
         return any(version.label == label for version in self.history())
