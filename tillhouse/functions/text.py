@@ -27,7 +27,8 @@ def read_as(text: Column, kind: str) -> Column:
     """A text field as the SQL type ``kind``; null when it is empty, misshapen or out of range."""
     if kind == "string":
         return F.nullif(text, F.lit(""))
-    return F.regexp_extract(text, _SHAPES[kind], 1).try_cast(kind)
+    # A mismatch gives empty text. Casting that would fail, and a failed cast is far slower than a null.
+    return F.nullif(F.regexp_extract(text, _SHAPES[kind], 1), F.lit("")).try_cast(kind)
 
 
 def strict_json(text: Column) -> Column:

@@ -1,11 +1,14 @@
 """Putting several results together."""
 
+import json
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.schemas import Columns, ddl
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, columns matched by name. A column that a frame lacks is null in its rows."""
@@ -16,3 +19,12 @@ def side_by_side(*summaries: DataFrame) -> DataFrame:
     """One row with the columns of several one-row frames, computed concurrently and without a join."""
     stacked = union_all(summaries)
     return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))
+
+
+def literal_rows(spark: SparkSession, records: list[dict], columns: Columns) -> DataFrame:
+    """A handful of records, such as log entries, as one partition. A column that a record lacks is null.
+
+    Unlike ``createDataFrame`` this starts no Python worker, which would take longer than writing the rows.
+    """
+    text = json.dumps(records, default=lambda time: time.isoformat())
+    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(text), f"array<struct<{ddl(columns)}>>")))

@@ -5,6 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import prefilter
+from tillhouse.operators.sizing import estimated_bytes, fits_broadcast
+
+# Stored keys are prefiltered once they outweigh the new ones this many times; below that the extra pass does not pay.
+_PREFILTER_FROM_RATIO = 8
+
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of each key. Each task keeps only its own first before the shuffle, so hot keys stay small."""
@@ -13,14 +19,17 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column |
 
 
 def unseen(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key is not among the stored ones. Stored repeats are folded before the shuffle."""
-    return rows.join(stored.select(*key).distinct(), list(key), "left_anti").select(*rows.columns)
-
-
-def within_span(stored: DataFrame, rows: DataFrame, column: str) -> DataFrame:
-    """The stored rows whose ``column`` lies between its extremes in ``rows``.
+    """The rows whose key is not among the stored ones. This check is what makes appending safe to repeat.
 
-    The bounds reach the scan as literals, so checking a small delivery skips most of a large table.
+    Few stored keys are broadcast. Many are shuffled, each key once; and when a small delivery meets a large table,
+    only those stored keys that might be in the delivery are.
     """
-    low, high = rows.agg(F.min(column), F.max(column)).first()
-    return stored.where(F.col(column).between(low, high))
+    known = stored.select(*key)
+    if fits_broadcast(known):
+        return rows.join(known, list(key), "left_anti").select(*rows.columns)
+
+    if estimated_bytes(known) > _PREFILTER_FROM_RATIO * estimated_bytes(rows.select(*key)):
+        known = prefilter(known, rows, key)
+    # Spark would move an anti-join in front of ``first_per_key``, and so send all copies of a hot key to one task.
+    marked = rows.join(known.distinct().withColumn("_stored", F.lit(True)), list(key), "left")
+    return marked.where("_stored IS NULL").select(*rows.columns)

@@ -6,11 +6,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.running import stretch_by_range, with_preceding
+from tillhouse.operators.sizing import fits_broadcast
 
 ROWS_PER_TASK = 500_000
 _PROBES_PER_TASK = 100
 _MOST_HOT_KEYS = 256
 
+# Rows of the broadcast Bloom filter, at 16 bytes each. With five million keys it passes about one stranger in 70.
+FILTER_WORDS = 1 << 20
+
+
+def prefilter(rows: DataFrame, wanted: DataFrame, key: Sequence[str], words: int = FILTER_WORDS) -> DataFrame:
+    """Keep every row whose key is in ``wanted`` and drop most others, without shuffling ``rows``.
+
+    Put it in front of an exact join that few rows survive. The wanted keys are folded into a Bloom filter of at most
+    ``words`` 64-bit words, so what is broadcast is bounded however many they are; more keys only let more rows pass.
+    """
+    types = dict(rows.dtypes)
+    digest = f"xxhash64({', '.join(f'CAST(`{name}` AS {types[name]})' for name in key)})"
+    word = F.expr(f"pmod({digest}, {words})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({digest}, {shift}) & 63))" for shift in (40, 48, 56)))
+    bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    may_be_wanted = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(bloom), may_be_wanted, "left_semi")
+
 
 def _hot_keys(rows: DataFrame, key: Sequence[str], rows_per_task: int) -> dict[int, int]:
     """Hashes of the heaviest keys and the tasks that each needs, estimated from a sample.
@@ -34,11 +53,12 @@ def salted_join(
     """Join many ``rows`` to a ``lookup`` that has few rows per key, splitting hot keys over several tasks.
 
     Rows of a hot key are dealt out by the hash of ``spread_by``, which a retried task repeats exactly, and the
-    key's lookup rows are copied to each share. Other keys are not copied.
+    key's lookup rows are copied to each share. Other keys are not copied. When one side is small no key can be too
+    heavy, and the plain join is used; store a computed lookup first, so that its size is known.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted join cannot keep unmatched lookup rows: {how}")
-    hot = _hot_keys(rows, key, rows_per_task)
+    hot = {} if fits_broadcast(lookup) or fits_broadcast(rows) else _hot_keys(rows, key, rows_per_task)
     if not hot:
         return rows.join(lookup, list(key), how)
 

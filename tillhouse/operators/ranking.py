@@ -29,23 +29,23 @@ def _stack(rows: DataFrame, keep: Sequence[str], measures: dict[str, str]) -> Da
 
 
 def with_ranks(rows: DataFrame, key: str, ranks: dict[str, str]) -> DataFrame:
-    """Add, for each ``{name: measure}``, 1 plus the number of rows with a strictly greater measure.
+    """Add, for each ``{name: measure}``, 1 plus the number of rows with a strictly greater measure, like ``RANK``.
 
-    Only the distinct values are put in order, so ties cost nothing. A null measure has a null rank. ``rows`` is read
-    several times and should be stored.
+    Measures are counts or amounts in cents; a null one has a null rank. Only their distinct values are put in order,
+    so ties cost nothing. ``rows`` is read several times and should be stored.
     """
-    order = [F.desc("_value")]
     ties = _stack(rows, [], ranks).dropna().groupBy("_measure", "_value").count()
-    stretched = stretch_by_range(ties, ["_measure", *order])
-    ladder = materialize(with_preceding(stretched, order, sums={"_ahead": F.col("count")}, within=["_measure"]))
+    stretched = stretch_by_value(ties, F.col("_value").cast("double") * -100)
+    ladder = materialize(
+        with_preceding(stretched, [F.desc("_value")], sums={"_ahead": F.col("count")}, within=["_measure"])
+    )
 
     ranked = rows
     for name, measure in ranks.items():
         value = F.col("_value").cast(rows.schema[measure].dataType).alias(measure)
         rungs = ladder.where(F.col("_measure") == name).select(value, (F.col("_ahead") + 1).alias(name))
-        placed = salted_join(rows.select(key, measure), rungs, [measure], spread_by=key)
-        ranked = ranked.join(placed.select(key, name), key, "left")
-    return ranked
+        ranked = salted_join(ranked, rungs, [measure], spread_by=key, how="left")
+    return ranked.select(*rows.columns, *ranks)
 
 
 def with_tiles(rows: DataFrame, key: str, tiles: dict[str, str], groups: int) -> DataFrame:

@@ -23,7 +23,7 @@ def stretch_by_range(rows: DataFrame, order: Sequence[Column | str]) -> DataFram
 
 def stretch_by_value(rows: DataFrame, whole_number: Column, width: int = STRETCH_WIDTH) -> DataFrame:
     """Cut an order over distinct whole numbers into stretches of at most ``width`` rows, without a Spark job."""
-    return rows.withColumn(STRETCH, F.floor(whole_number / width))
+    return rows.withColumn(STRETCH, F.floor(whole_number.cast("double") / width))
 
 
 def with_preceding(

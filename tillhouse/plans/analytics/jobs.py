@@ -11,10 +11,9 @@ from tillhouse.plans.analytics import serving, views
 from tillhouse.plans.analytics.publish import publish_views, published_views
 from tillhouse.plans.loading.cleaning import read_valid_lines
 from tillhouse.plans.loading.dimensions import COUNTRIES, PRODUCTS, customer_dimension, summarize
-from tillhouse.plans.loading.lake import open_lake
-from tillhouse.plans.loading.loader import Loader
+from tillhouse.plans.loading.lake import PROCESSED, open_lake
+from tillhouse.plans.loading.model import build_model
 from tillhouse.settings import REPORT_END, REPORT_START, REPORTING_DATE
-from tillhouse.sources.datasets import read_dataset
 from tillhouse.sources.json_records import export_records
 from tillhouse.sources.storage import materialize, scratch_folder
 
@@ -63,8 +62,8 @@ def returns_by_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def analytics_publish(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Load the model, publish the six views, also by name in this session, and return their control totals."""
     lake = open_lake(spark, lake_root)
-    Loader(lake, read_dataset(spark, data_dir, "invoice_lines")).load_all()
-    controls = publish_views(lake)
+    folder = f"{lake.root}/{PROCESSED}/full_refresh"
+    controls = publish_views(lake, build_model(read_valid_lines(spark, data_dir), folder, lake.clock(), lake.as_of))
     for name, view in published_views(lake).items():
         view.createOrReplaceTempView(name)
     return controls.drop("published_at")

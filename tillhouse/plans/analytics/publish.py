@@ -15,6 +15,7 @@ from tillhouse.functions.times import moment
 from tillhouse.operators.combine import union_all
 from tillhouse.plans.analytics import views
 from tillhouse.plans.loading.lake import Lake
+from tillhouse.plans.loading.model import Model, current_model
 from tillhouse.session import run_together
 from tillhouse.sources.table import Version
 
@@ -29,13 +30,12 @@ CONTROL_COLUMNS = {
 }
 
 
-def publish_views(lake: Lake) -> DataFrame:
-    """Compute and publish all views; return each one's row count and control total, measured on what was stored."""
-    tables = (lake.transactions, lake.products.table, lake.customers.table)
-    states = [table.current() for table in tables]
-    if len({state[-1].label if state else None for state in states}) > 1:
-        raise RuntimeError("the fact table and the dimensions are at different increments; finish the load first")
-    transactions, products, customers = (table.read(state) for table, state in zip(tables, states))
+def publish_views(lake: Lake, model: Model | None = None) -> DataFrame:
+    """Compute all views from the lake's current model, or from the given one, and publish them in the lake.
+
+    Returns each view's row count and control total, measured on what was stored.
+    """
+    transactions, products, customers = model or current_model(lake)
     builders = {
         "sales_by_country": partial(views.sales_by_country, transactions),
         "monthly_revenue_trend": partial(views.monthly_revenue_trend, transactions),

@@ -34,7 +34,7 @@ def type_fields(text_rows: DataFrame) -> DataFrame:
 
 def is_unreadable(name: str) -> Column:
     """The field arrived with content but has no value after typing."""
-    return F.expr(f"{name} IS NULL AND coalesce(CAST({ARRIVED}.{name} AS string), '') <> ''")
+    return F.expr(f"{name} IS NULL AND coalesce({ARRIVED}.{name}, '') <> ''")
 
 
 def unreadable_count() -> Column:
@@ -42,21 +42,28 @@ def unreadable_count() -> Column:
     return sum(is_unreadable(name).cast("int") for name, kind in SOURCE.items() if kind != "string")
 
 
+def with_raw_data(rows: DataFrame) -> DataFrame:
+    """Swap ``arrived`` for ``raw_data_json``, which only rejected rows keep. This is the form that is worth storing."""
+    raw_data = F.when(~is_valid(), F.to_json(ARRIVED, {"ignoreNullFields": "false"}))
+    return rows.withColumn("raw_data_json", raw_data).drop(ARRIVED)
+
+
 def with_verdict(rows: DataFrame) -> DataFrame:
-    """Swap ``arrived`` for ``error_column``, ``error_type``, ``error_message`` and ``raw_data_json``.
+    """Add ``error_column``, ``error_type`` and ``error_message`` to rows that have been through ``with_raw_data``.
 
-    All four are null for a loadable line.
+    A row is reported under the first required value that it lacks: as ``UNREADABLE`` if something arrived for it, else
+    as ``MISSING``. With all of them it can still have a ``ZERO_QUANTITY``. All three are null for a loadable line.
     """
-    missing = [F.when(F.col(name).isNull(), name) for name in REQUIRED]
-    error_column = F.coalesce(*missing, F.when(F.col("quantity") == 0, "quantity"))
-    unreadable = F.coalesce(*(F.when(F.col(name).isNull(), is_unreadable(name)) for name in REQUIRED))
-    rejected = F.col("error_column").isNotNull()
-    error_type = F.when(unreadable, "UNREADABLE").when(~unreadable, "MISSING").when(rejected, "ZERO_QUANTITY")
-    raw_data = F.when(rejected, F.to_json(ARRIVED, {"ignoreNullFields": "false"}))
-    fault = F.expr("CASE error_type WHEN 'MISSING' THEN 'missing' WHEN 'UNREADABLE' THEN 'unreadable' ELSE 'zero' END")
+    first_lacking = " ".join(f"WHEN {name} IS NULL THEN '{name}'" for name in REQUIRED)
+    error_type = F.expr(
+        """CASE WHEN get_json_object(raw_data_json, '$.' || _lacking) <> '' THEN 'UNREADABLE'
+                WHEN _lacking IS NOT NULL THEN 'MISSING'
+                WHEN quantity = 0 THEN 'ZERO_QUANTITY' END"""
+    )
+    error_column = F.expr("coalesce(_lacking, IF(quantity = 0, 'quantity', NULL))")
     return (
-        rows.withColumn("error_column", error_column)
-        .withColumns({"error_type": error_type, "raw_data_json": raw_data})
-        .withColumn("error_message", F.concat("error_column", F.lit(" is "), fault))
-        .drop(ARRIVED)
+        rows.withColumn("_lacking", F.expr(f"CASE {first_lacking} END"))
+        .withColumns({"error_column": error_column, "error_type": error_type})
+        .withColumn("error_message", F.expr("error_column || ' is ' || nvl2(_lacking, lower(error_type), 'zero')"))
+        .drop("_lacking")
     )

@@ -16,6 +16,7 @@ from tillhouse import schemas
 from tillhouse.functions.lines import value_segment
 from tillhouse.functions.money import rounded_ratio
 from tillhouse.functions.times import days_until, moment
+from tillhouse.operators.dedup import unseen
 from tillhouse.operators.merge import Rule, add, prefer_new, prefer_old, upsert
 from tillhouse.schemas import MONEY, Columns, conform
 from tillhouse.session import run_together
@@ -185,15 +186,15 @@ class StoredDimension:
         """The dimension's published columns."""
         return self.table.read().select(*self.table.columns)
 
-    def merge(self, increment: int, lines: DataFrame, now: datetime, as_of: date = REPORTING_DATE) -> None:
-        """Merge valid lines that no earlier increment held. Increments are numbered in ascending order.
+    def merge(self, increment: int, lines: DataFrame, now: datetime, as_of: date = REPORTING_DATE) -> DataFrame:
+        """Merge valid lines that no earlier increment held, and return the rows of the known keys that they updated.
 
-        Every write is labelled with the increment, and the dimension is written last. So repeating an increment does
-        nothing, and repeating one that stopped half-way finishes it.
+        Increments are numbered in ascending order. Every write is labelled with the increment, and the dimension is
+        written last. So repeating an increment does nothing, and repeating one that stopped half-way finishes it.
         """
         merged_through = self.table.last_increment()
         if increment <= merged_through:
-            return
+            return self.table.read([])
         begun = max(ledger.last_increment() for ledger in self.ledgers.values())
         if begun not in (merged_through, increment):
             raise RuntimeError(f"increment {begun} of {self.dimension.name} must be finished before {increment}")
@@ -205,10 +206,11 @@ class StoredDimension:
         rules = dimension.merge_rules() | {"created_at": prefer_old, "updated_at": prefer_new}
         stamped = changes.withColumns(dict.fromkeys(schemas.AUDIT, moment(now)))
         merged = with_means(dimension, upsert(self.table.read(), stamped, [dimension.key], rules))
-        self.table.replace(with_standing(merged, as_of) if dimension is CUSTOMERS else merged, str(increment))
+        stored = self.table.replace(with_standing(merged, as_of) if dimension is CUSTOMERS else merged, str(increment))
+        return stored.where((F.col("updated_at") == moment(now)) & (F.col("created_at") < moment(now)))
 
     def _enter_members(self, count: str, increment: int, lines: DataFrame) -> DataFrame:
         """Enter the increment's members in the ledger and return those that were new to it."""
         ledger = self.ledgers[count]
         pairs = members(self.dimension, count, lines).distinct()
-        return ledger.append_once(pairs.join(ledger.read(), pairs.columns, "left_anti"), str(increment))
+        return ledger.append_once(unseen(pairs, ledger.read(), pairs.columns), str(increment))

@@ -9,11 +9,14 @@ from tillhouse import schemas
 from tillhouse.functions.lines import feeds_fact, is_guest, is_sale, line_amount, transaction_id
 from tillhouse.functions.money import total
 from tillhouse.functions.times import day_of, moment, month_of, weekday_of
-from tillhouse.operators.dedup import first_per_key, within_span
+from tillhouse.operators.dedup import first_per_key, unseen
+from tillhouse.sources.spans import read_span, span_of_rows
 from tillhouse.sources.table import Table
 
 # Spark cannot skip Parquet data by a time without zone, so the day and the month are stored as dates too.
 _HELPERS = {"row_number_in_file": "bigint", "invoice_day": "date", "invoice_period": "date"}
+# The position comes last, so that one busy moment in one country can still span several files.
+_CLUSTER_ORDER = ["invoice_date", "country", "row_number_in_file"]
 
 
 def fact_table(spark: SparkSession, path: str) -> Table:
@@ -32,15 +35,29 @@ def load_order() -> list[Column]:
     return [F.asc_nulls_last(name) for name in names]
 
 
+def append_transactions(table: Table, staged: DataFrame, now: datetime) -> DataFrame:
+    """Append each admitted transaction that the table lacks, once, and return those. Safe for any rows and rerun."""
+    admitted = _admitted(staged)
+    span = span_of_rows(admitted)
+    if span is None:
+        return table.read([])
+    winners = first_per_key(_with_id(admitted), ["transaction_id"], load_order())
+    return append_new_transactions(table, unseen(winners, read_span(table, span), ["transaction_id"]), now, span.label)
+
+
+def append_new_transactions(table: Table, staged: DataFrame, now: datetime, label: str = "") -> DataFrame:
+    """Append staged rows whose keys are known to be distinct and new, which saves the shuffle that checks them."""
+    return table.append(to_transactions(staged, now), label)
+
+
 def to_transactions(staged: DataFrame, now: datetime) -> DataFrame:
-    """The staged rows that the fact table admits, with its derived columns added.
+    """The staged rows that the fact table admits, with its derived columns, in storage order.
 
-    Positions in a named ``feed`` are unrelated to those of the main source, so its name joins the transaction id.
+    The columns are derived after the shuffle, which then carries half as much.
     """
-    feed = F.nullif(F.col("feed"), F.lit("")) if "feed" in staged.columns else F.lit(None)
-    return staged.where(feeds_fact() & has_key_and_goods()).withColumns(
+    ranged = _admitted(staged).repartitionByRange(*_CLUSTER_ORDER)
+    transactions = _with_id(ranged).withColumns(
         {
-            "transaction_id": F.concat_ws("_", transaction_id(), feed),
             "total_amount": line_amount(),
             "invoice_year": F.year(day_of("invoice_date")),
             "invoice_month": F.month(day_of("invoice_date")),
@@ -53,30 +70,26 @@ def to_transactions(staged: DataFrame, now: datetime) -> DataFrame:
             **dict.fromkeys(schemas.AUDIT, moment(now)),
         }
     )
+    return _sorted_for_files(transactions)
 
 
-def append_transactions(table: Table, staged: DataFrame, now: datetime, label: str = "") -> DataFrame:
-    """Append each admitted transaction that the table lacks, once. Safe for any staged rows and any rerun."""
-    stored = table.read()
-    if table.history():
-        stored = within_span(stored, staged, "row_number_in_file")
-    winners = first_per_key(to_transactions(staged, now), ["transaction_id"], load_order())
-    return _append_clustered(table, winners.join(stored, "transaction_id", "left_anti"), label)
+def clustered(transactions: DataFrame) -> DataFrame:
+    """Stored transactions in storage order again, for rewriting several writes as one."""
+    return _sorted_for_files(transactions.repartitionByRange(*_CLUSTER_ORDER))
 
 
-def append_new_transactions(table: Table, staged: DataFrame, now: datetime, label: str = "") -> DataFrame:
-    """Append staged rows whose keys are known to be distinct and new, which saves the shuffle that checks them."""
-    return _append_clustered(table, to_transactions(staged, now), label)
+def _sorted_for_files(transactions: DataFrame) -> DataFrame:
+    return transactions.sortWithinPartitions("invoice_period", *_CLUSTER_ORDER)
 
 
-def _append_clustered(table: Table, transactions: DataFrame, label: str) -> DataFrame:
-    return table.append(clustered(transactions.select(*table.stored_columns)), label)
+def _admitted(staged: DataFrame) -> DataFrame:
+    return staged.where(feeds_fact() & has_key_and_goods())
 
 
-def clustered(transactions: DataFrame) -> DataFrame:
-    """Rows in storage order. The position comes last, so that one busy moment can still span several files."""
-    order = ["invoice_period", "invoice_date", "country", "row_number_in_file"]
-    return transactions.repartitionByRange(*order).sortWithinPartitions(*order)
+def _with_id(staged: DataFrame) -> DataFrame:
+    """Positions in a named ``feed`` are unrelated to those of the main source, so its name joins the id."""
+    feed = F.nullif(F.col("feed"), F.lit("")) if "feed" in staged.columns else F.lit(None)
+    return staged.withColumn("transaction_id", F.concat_ws("_", transaction_id(), feed))
 
 
 def read_days(table: Table, first: date, last: date) -> DataFrame:

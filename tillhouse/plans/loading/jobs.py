@@ -14,11 +14,13 @@ from tillhouse.operators.combine import side_by_side, union_all
 from tillhouse.plans.loading import cleaning, fact, progress, staging, uploads
 from tillhouse.plans.loading.dimensions import StoredDimension
 from tillhouse.plans.loading.lake import RAW, Lake, open_lake
-from tillhouse.plans.loading.loader import Batches, Loader, judge_feed, plan_runs, update_model
+from tillhouse.plans.loading.loader import Batches, Loader, judge_feed, plan_runs, stage_rows
+from tillhouse.plans.loading.model import update_model
 from tillhouse.schemas import CUSTOMER_STANDING, SOURCE, STAGING, TRANSACTION_FIGURES
 from tillhouse.settings import BATCH_SIZE, REPORT_END, REPORT_START
 from tillhouse.sources.bulk import bulk_load
 from tillhouse.sources.datasets import read_dataset
+from tillhouse.sources.spans import span_of_rows
 from tillhouse.sources.table import APPEND, REPLACE
 from tillhouse.sources.uploads import header_layouts, scan_records, with_headers
 
@@ -145,14 +147,16 @@ def staging_rows(spark: SparkSession, data_dir: str, lake_root: str | None = Non
     lake = open_lake(spark, lake_root)
     with lake.run_log.run("OUTLET_FEED_STAGING", "TRIGGERED", {"feed": OUTLET_FEED}) as run:
         rows = judge_feed(read_dataset(spark, data_dir, "csv_rows"), OUTLET_FEED)
-        run.rows_processed, run.rows_rejected, run.rows_inserted, _ = staging.take_in(lake, rows, redeliveries=True)
+        stage_rows(lake, run, rows, redeliveries=True)
     return lake.staging.read().select(*STAGING)
 
 
 def quarantine_rows(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Enter the outlet's rejected rows in the load errors table, and return them with reason and resolution."""
     lake = open_lake(spark, lake_root)
-    staging.quarantine(lake, judge_feed(read_dataset(spark, data_dir, "csv_rows"), OUTLET_FEED), redeliveries=True)
+    rows = judge_feed(read_dataset(spark, data_dir, "csv_rows"), OUTLET_FEED)
+    if span := span_of_rows(rows):
+        staging.quarantine(lake, rows, redeliveries=True, span=span)
     return staging.quarantined(lake).selectExpr(
         "delivery_id AS receipt_id", "row_number_in_file", "error_type", "error_column", "resolved", "raw_data_json"
     )

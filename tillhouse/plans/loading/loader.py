@@ -1,58 +1,50 @@
 """The load: validate, stage, append to the fact table, upsert the dimensions, and log the run.
 
-Each write to staging is an increment. The fact table and each dimension remember the last one that they took in and
-catch up from there, so a run that stopped between any two steps is finished by the next one.
+Every step can be repeated without harm, so the cure for any failure is to run the same load again.
 """
 
-from collections.abc import Callable
-from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.lines import batch_number, feeds_dimensions
+from tillhouse.functions.lines import batch_number
 from tillhouse.functions.money import ratio
 from tillhouse.operators.combine import side_by_side
-from tillhouse.operators.dedup import first_per_key
-from tillhouse.plans.loading.cleaning import keep_arrived, type_fields, with_verdict
-from tillhouse.plans.loading.fact import append_new_transactions, append_transactions, has_key_and_goods, load_order
+from tillhouse.plans.loading.cleaning import keep_arrived, type_fields, with_raw_data, with_verdict
 from tillhouse.plans.loading.lake import Lake
+from tillhouse.plans.loading.model import update_model
 from tillhouse.plans.loading.progress import batch_counts
 from tillhouse.plans.loading.run_log import COMPLETED, Run
-from tillhouse.plans.loading.staging import IMPORTED, LINE_KEY, take_in, with_batch_origin
+from tillhouse.plans.loading.staging import take_in, with_batch_origin
 from tillhouse.schemas import INPUTS, SOURCE_TEXT, conform
-from tillhouse.session import run_together
 from tillhouse.settings import BATCH_SIZE
+from tillhouse.sources.spans import Span
 from tillhouse.sources.storage import materialize
-from tillhouse.sources.table import APPEND, Version
 
 SOURCE_JOB = "INCREMENTAL_ETL"
 FEED_JOB = "OUTLET_FEED_LOAD"
 NOTHING_NEW = "No new data to load"
 
+_BIGINT = range(-(1 << 63), 1 << 63)
+
 
 class Batches(NamedTuple):
-    """Consecutive batches, both ends included."""
+    """Consecutive batches, both ends included. Batch 1 holds the positions 1 to ``size``."""
 
     first: int
     last: int
     size: int = BATCH_SIZE
 
     @property
-    def start_row(self) -> int:
-        """The first position of the first batch."""
-        return (self.first - 1) * self.size + 1
-
-    @property
-    def end_row(self) -> int:
-        """The last position of the last batch."""
-        return self.last * self.size
+    def span(self) -> Span:
+        """From the first position of the first batch to the last position of the last."""
+        return Span(max((self.first - 1) * self.size + 1, _BIGINT[0]), min(self.last * self.size, _BIGINT[-1]))
 
     def window(self, source: DataFrame) -> DataFrame:
         """The source rows of these batches. The bounds reach the scan, which skips the rest."""
-        return source.where(F.col("row_number_in_file").between(self.start_row, self.end_row))
+        return source.where(self.span.holds_row())
 
 
 def plan_runs(source: DataFrame, runs: int, batch_size: int = BATCH_SIZE) -> list[Batches]:
@@ -66,32 +58,36 @@ def plan_runs(source: DataFrame, runs: int, batch_size: int = BATCH_SIZE) -> lis
     return [Batches(start, following - 1, batch_size) for start, following in pairwise(starts)]
 
 
-def load_rows(lake: Lake, run: Run, rows: DataFrame, redeliveries: bool) -> None:
-    """Take typed rows with a verdict and an origin all the way into the model, and note the counts on ``run``."""
-    intake = take_in(lake, rows, redeliveries)
-    run.rows_processed, run.rows_rejected, run.rows_inserted, run.execution_context["last_row_read"] = intake
+def stage_rows(lake: Lake, run: Run, rows: DataFrame, redeliveries: bool, span: Span | None = None) -> None:
+    """Take judged rows into staging and quarantine, as ``take_in`` does, and note the counts on ``run``."""
+    intake = take_in(lake, rows, redeliveries, span)
+    run.rows_processed = intake.rows_read
+    run.rows_rejected = intake.rows_rejected
+    run.rows_inserted = intake.rows_staged
+    run.execution_context["last_row_read"] = intake.last_row
     if not intake.rows_staged:
         run.error_message = NOTHING_NEW
-    update_model(lake)
 
 
-def load_lines(lake: Lake, run: Run, lines: DataFrame, batch_size: int, redeliveries: bool) -> None:
-    """Load numbered lines of the main source, typed or all text."""
-    if _is_text(lines):
-        judged = materialize(with_verdict(type_fields(lines)))
-    else:
-        judged = with_verdict(keep_arrived(conform(lines, INPUTS["invoice_lines"])))
-    load_rows(lake, run, with_batch_origin(judged, batch_size), redeliveries)
+def load_rows(lake: Lake, run: Run, rows: DataFrame, redeliveries: bool, span: Span | None = None) -> None:
+    """Take judged rows through staging all the way into the model, and note the counts on ``run``."""
+    stage_rows(lake, run, rows, redeliveries, span)
+    run.rows_updated = update_model(lake)
 
 
-def _is_text(lines: DataFrame) -> bool:
-    return SOURCE_TEXT.items() <= dict(lines.dtypes).items()
+def judge_lines(lines: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
+    """Give numbered lines of the main source, typed or all text, their verdict and origin. Text is parsed once."""
+    if SOURCE_TEXT.items() <= dict(lines.dtypes).items():
+        typed = materialize(with_raw_data(type_fields(lines)))
+    else:
+        typed = with_raw_data(keep_arrived(conform(lines, INPUTS["invoice_lines"])))
+    return with_batch_origin(with_verdict(typed), batch_size)
 
 
 def judge_feed(text_rows: DataFrame, feed: str, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Type and judge a feed's text rows, whose ``receipt_id`` gives the order of arrival. They are parsed once."""
-    judged = with_verdict(type_fields(text_rows))
-    return materialize(with_batch_origin(judged, batch_size, feed, F.col("receipt_id")))
+    typed = materialize(with_raw_data(type_fields(text_rows)))
+    return with_batch_origin(with_verdict(typed), batch_size, feed, F.col("receipt_id"))
 
 
 def load_feed(lake: Lake, text_rows: DataFrame, feed: str, batch_size: int = BATCH_SIZE) -> Run:
@@ -101,31 +97,6 @@ def load_feed(lake: Lake, text_rows: DataFrame, feed: str, batch_size: int = BAT
     return run
 
 
-def update_model(lake: Lake) -> None:
-    """Bring the fact table and the dimensions up to date with staging."""
-    tables = [lake.transactions, *(stored.table for stored in lake.dimensions)]
-    done = min(table.last_increment() for table in tables)
-    for version in lake.staging.history():
-        if version.number > done and version.mode == APPEND and not lake.staging.read([version]).isEmpty():
-            run_together(lake.spark, *_model_steps(lake, version))
-
-
-def _model_steps(lake: Lake, increment: Version) -> list[Callable[[], object]]:
-    """The independent writes that take one staging increment into the model."""
-    staged, now = lake.staging.read([increment]), lake.clock()
-    if increment.label == IMPORTED:
-        # Another loader's rows may repeat, lack a key, or carry a tag that keeps them out.
-        admitted = staged.where(feeds_dimensions() & has_key_and_goods())
-        append, lines = append_transactions, materialize(first_per_key(admitted, LINE_KEY, load_order()))
-    else:
-        append, lines = append_new_transactions, staged
-
-    steps = [partial(stored.merge, increment.number, lines, now, lake.as_of) for stored in lake.dimensions]
-    if increment.number > lake.transactions.last_increment():
-        steps.append(partial(append, lake.transactions, staged, now, str(increment.number)))
-    return steps
-
-
 class Loader:
     """Loads a source of numbered lines into a lake, in batches of ``batch_size`` positions.
 
@@ -154,10 +125,11 @@ class Loader:
         if last < first:
             raise ValueError(f"the range of batches {first} to {last} is empty")
         batches = Batches(first, last, self.batch_size)
-        context = {"batch_number": first, "start_row": batches.start_row, "end_row": batches.end_row}
+        context = {"batch_number": first, "start_row": batches.span.low, "end_row": batches.span.high}
         name = f"BATCH_{first}" if first == last else f"BATCH_{first}_TO_{last}"
         with self.lake.run_log.run(SOURCE_JOB, name, context) as run:
-            load_lines(self.lake, run, batches.window(self.source), self.batch_size, redeliveries=False)
+            rows = judge_lines(batches.window(self.source), self.batch_size)
+            load_rows(self.lake, run, rows, redeliveries=False, span=batches.span)
         return run
 
     def load_all(self, runs: int = 1) -> list[Run]:

@@ -1,6 +1,7 @@
 """The log of load runs. It is only appended to: a run adds one row when it starts and one when it ends."""
 
 import json
+import logging
 import traceback
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -12,16 +13,22 @@ from pyspark.sql import functions as F
 
 from tillhouse import __version__
 from tillhouse.functions.times import moment, seconds_between
+from tillhouse.operators.combine import literal_rows
 from tillhouse.operators.dedup import first_per_key
-from tillhouse.schemas import RUN_LOG, conform
+from tillhouse.schemas import RUN_LOG
 from tillhouse.sources.table import Table
 
 RUNNING, COMPLETED, FAILED = "RUNNING", "COMPLETED", "FAILED"
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass
 class Run:
-    """One run's entry. The job fills in the counts as it learns them."""
+    """One run's entry. The job fills in the counts as it learns them.
+
+    ``rows_inserted`` counts the lines that the run staged, ``rows_updated`` the existing dimension rows it changed.
+    """
 
     execution_id: int
     job_name: str
@@ -87,8 +94,8 @@ class RunLog:
 
     def _write(self, run: Run) -> None:
         values = asdict(run) | {"execution_context": json.dumps(run.execution_context)}
-        literals = {name: (moment if isinstance(value, datetime) else F.lit)(value) for name, value in values.items()}
-        self._append(self.table.spark.range(1, numPartitions=1).withColumns(literals), run.execution_id)
+        self._append(literal_rows(self.table.spark, [values], RUN_LOG), run.execution_id)
+        logger.info("run %s, %s %s: %s", run.execution_id, run.job_name, run.execution_type, run.status)
 
     def _append(self, entries: DataFrame, highest_id: int) -> None:
         context = self.table.spark.sparkContext
@@ -98,4 +105,4 @@ class RunLog:
             "application_id": F.lit(context.applicationId),
             "executed_by": F.lit(context.sparkUser()),
         }
-        self.table.append(conform(entries, RUN_LOG).withColumns(details), str(highest_id))
+        self.table.append(entries.withColumns(details), str(highest_id))

@@ -1,4 +1,9 @@
-"""Staging and quarantine: every delivered row ends in one of the two, once."""
+"""Staging and quarantine: every delivered row ends in one of the two, once.
+
+A row's *origin* says where it came from. Its ``feed`` names the numbering that its position follows: the main source,
+an outlet's export, or one uploaded file name. ``delivered_at`` and ``delivery_id`` order the deliveries of a position
+that was sent more than once.
+"""
 
 from typing import NamedTuple
 
@@ -8,17 +13,18 @@ from pyspark.sql import functions as F
 from tillhouse.functions.lines import BATCH_TAG, batch_number, is_guest, is_return, is_valid, line_amount
 from tillhouse.functions.times import moment
 from tillhouse.operators.dedup import first_per_key, unseen
-from tillhouse.operators.joins import salted_join
+from tillhouse.operators.joins import prefilter, salted_join
 from tillhouse.plans.loading.lake import Lake
 from tillhouse.schemas import MOMENT, SOURCE, conform
 from tillhouse.session import run_together
 from tillhouse.settings import BATCH_SIZE
+from tillhouse.sources.spans import Span, read_span, span_of_rows
 
 MAIN_FEED = ""
 IMPORTED = "imported"
 
 PLACE = ["feed", "row_number_in_file"]
-LINE_KEY = [*PLACE, "invoice_no", "stock_code"]
+LINE_KEY = ["row_number_in_file", "invoice_no", "stock_code", "feed"]
 ERROR_KEY = [*PLACE, "delivery_id"]
 DELIVERY_ORDER = ["delivered_at", "delivery_id"]
 
@@ -26,10 +32,10 @@ DELIVERY_ORDER = ["delivered_at", "delivery_id"]
 class Intake(NamedTuple):
     """What became of a delivery. Rows that are neither staged nor rejected were repeats."""
 
-    rows_read: int
-    rows_rejected: int
-    rows_staged: int
-    last_row: int | None
+    rows_read: int = 0
+    rows_rejected: int = 0
+    last_row: int | None = None
+    rows_staged: int = 0
 
 
 def with_batch_origin(
@@ -48,31 +54,33 @@ def with_batch_origin(
     )
 
 
-def take_in(lake: Lake, rows: DataFrame, redeliveries: bool) -> Intake:
+def take_in(lake: Lake, rows: DataFrame, redeliveries: bool, span: Span | None = None) -> Intake:
     """Stage the loadable lines that are not staged yet and quarantine the rejected rows.
 
     ``rows`` are typed and carry a verdict and an origin. ``redeliveries`` says that a position can occur more than
-    once; the earliest delivery then wins. Stored rows are only read within the span of the rows' positions, so the
-    cost follows what arrived and not the size of the lake.
+    once; the earliest delivery then wins. Stored rows are read only within the span of the rows' positions, which is
+    measured unless the caller knows it.
     """
-    position = F.col("row_number_in_file")
-    read, rejected, low, high = rows.agg(
-        F.count("*"), F.count_if(~is_valid()), F.min(position), F.max(position)
-    ).first()
-    span = position.between(low, high)
-    staged, _ = run_together(
-        lake.spark,
-        lambda: _stage(lake, rows.where(is_valid()), span, redeliveries).count() if read > rejected else 0,
-        lambda: quarantine(lake, rows, redeliveries, span) if rejected or (read and redeliveries) else None,
-    )
-    return Intake(read, rejected, staged, high)
+    span = span or span_of_rows(rows)
+    if span is None:
+        return Intake()
+
+    def count_and_quarantine() -> Intake:
+        intake = Intake(*rows.agg(F.count("*"), F.count_if(~is_valid()), F.max("row_number_in_file")).first())
+        if intake.rows_rejected or redeliveries:
+            quarantine(lake, rows, redeliveries, span)
+        return intake
 
+    staged, intake = run_together(lake.spark, lambda: _stage(lake, rows, redeliveries, span), count_and_quarantine)
+    return intake._replace(rows_staged=staged)
 
-def _stage(lake: Lake, lines: DataFrame, span: Column, redeliveries: bool) -> DataFrame:
+
+def _stage(lake: Lake, rows: DataFrame, redeliveries: bool, span: Span) -> int:
+    lines = rows.where(is_valid())
     if redeliveries:
         lines = first_per_key(lines, LINE_KEY, [*DELIVERY_ORDER, *SOURCE])
-    fresh = unseen(lines, lake.staging.read().where(span), LINE_KEY)
-    return lake.staging.append(_with_flags(fresh).withColumn("load_timestamp", moment(lake.clock())))
+    fresh = _with_flags(unseen(lines, read_span(lake.staging, span), LINE_KEY))
+    return lake.staging.append(fresh.withColumn("load_timestamp", moment(lake.clock())), span.label).count()
 
 
 def _with_flags(lines: DataFrame) -> DataFrame:
@@ -91,23 +99,26 @@ def import_staging(lake: Lake, staged: DataFrame) -> None:
     lake.staging.append(_with_flags(staged).withColumns(origin), IMPORTED)
 
 
-def quarantine(lake: Lake, rows: DataFrame, redeliveries: bool, span: Column | None = None) -> None:
-    """Enter the rejected ``rows`` in the load errors table, unless they are there already.
+def quarantine(lake: Lake, rows: DataFrame, redeliveries: bool, span: Span) -> None:
+    """Enter the rejected ``rows``, all within ``span``, in the load errors table, unless they are there already.
 
     With ``redeliveries`` an error is resolved once a later delivery brings a loadable line for its position. For an
     error from an earlier run that adds a second, resolved entry; ``quarantined`` shows the latest.
     """
-    stored = lake.load_errors.read() if span is None else lake.load_errors.read().where(span)
+    stored = read_span(lake.load_errors, span)
     stamps = {"error_id": F.xxhash64(*ERROR_KEY), "load_timestamp": moment(lake.clock()), "resolved": F.lit(False)}
     errors = conform(rows.where(~is_valid()).withColumns(stamps), lake.load_errors.stored_columns)
     if redeliveries:
-        errors = _latest_entries(errors.unionByName(stored))
-        delivery = F.struct(*DELIVERY_ORDER)
-        corrections = rows.where(is_valid()).groupBy(*PLACE).agg(F.max(delivery).alias("corrected_by"))
-        errors = salted_join(errors, corrections, PLACE, spread_by="delivery_id", how="left").withColumn(
-            "resolved", F.when(F.col("corrected_by") >= delivery, True).otherwise(F.col("resolved"))
-        )
-    lake.load_errors.append(errors.join(stored, [*ERROR_KEY, "resolved"], "left_anti"))
+        errors = _resolve(errors.unionByName(stored), rows.where(is_valid()))
+    lake.load_errors.append(unseen(errors, stored, [*ERROR_KEY, "resolved"]), span.label)
+
+
+def _resolve(errors: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each error once, marked as resolved if one of the loadable ``lines`` for its place was delivered after it."""
+    delivery = F.struct(*DELIVERY_ORDER)
+    corrections = prefilter(lines, errors, PLACE).groupBy(*PLACE).agg(F.max(delivery).alias("corrected_by"))
+    compared = salted_join(_latest_entries(errors), corrections, PLACE, spread_by="delivery_id", how="left")
+    return compared.withColumn("resolved", F.when(F.col("corrected_by") >= delivery, True).otherwise(F.col("resolved")))
 
 
 def quarantined(lake: Lake) -> DataFrame:

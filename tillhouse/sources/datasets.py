@@ -1,4 +1,7 @@
-"""Input data sets: Parquet files or folders that lie side by side in one data folder."""
+"""Input data sets: Parquet files or folders that lie side by side in one data folder.
+
+``tillhouse.schemas.INPUTS`` names them and declares their columns.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -1,8 +1,11 @@
 """Stored tables whose writes are all-or-nothing, on plain Parquet.
 
-Each write goes to a new numbered folder and counts only once Spark has put its ``_SUCCESS`` marker there. Nothing is
-overwritten, so a reader sees the table before a write or after it, and a failed write leaves no trace in it. A write
-can carry a label, by which a retried job recognises work that it has already done.
+Each write goes to a new numbered folder and counts only once Spark has put its ``_SUCCESS`` marker there::
+
+    products/table_version=00000002-replace-7-3fa9c1d2/    the second write, a replacement, labelled "7"
+
+Nothing is overwritten, so a reader sees the table before a write or after it, and a failed write leaves no trace in
+it. By a write's label a retried job recognises work that it has already done.
 """
 
 import re
@@ -15,11 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.schemas import Columns, conform, ddl
 from tillhouse.sources.storage import matching_paths
 
-APPEND, REPLACE = "append", "replace"
+APPEND, REPLACE, REWRITE = "append", "replace", "rewrite"
 VERSION_COLUMN = "table_version"
 
-_LABEL = r"[A-Za-z0-9_.]*"
-_MARKER = re.compile(rf"(.*/{VERSION_COLUMN}=(\d+)-({APPEND}|{REPLACE})-({_LABEL})-\w+)/_SUCCESS")
+_LABEL = r"[A-Za-z0-9_.-]*"
+_MODE = rf"{APPEND}|{REPLACE}|{REWRITE}_\d+_\d+"
+_MARKER = re.compile(rf"(.*/{VERSION_COLUMN}=(\d+)-({_MODE})-({_LABEL})-\w+)/_SUCCESS")
 
 
 class Version(NamedTuple):
@@ -30,6 +34,14 @@ class Version(NamedTuple):
     label: str
     path: str
 
+    @property
+    def supersedes(self) -> range:
+        """The numbers of the earlier writes that this one takes the place of."""
+        if self.mode.startswith(REWRITE):
+            _, first, last = self.mode.split("_")
+            return range(int(first), int(last) + 1)
+        return range(self.number if self.mode == REPLACE else 0)
+
 
 class Table:
     """A table in a folder, for one writer at a time and any number of readers.
@@ -61,15 +73,17 @@ class Table:
         return versions
 
     def current(self) -> list[Version]:
-        """The writes that make up the table now: the last replacement and every append since."""
-        versions = self.history()
-        start = max((version.number for version in versions if version.mode == REPLACE), default=0)
-        return [version for version in versions if version.number >= start]
+        """The writes that make up the table now: those that no later one has superseded."""
+        live: list[Version] = []
+        for version in self.history():
+            if superseded := version.supersedes:
+                live = [earlier for earlier in live if earlier.number not in superseded]
+            live.append(version)
+        return live
 
     def superseded(self) -> list[Version]:
         """The writes that a later one replaced. Their data files can go once no reader needs them; keep the markers."""
-        versions = self.history()
-        return versions[: len(versions) - len(self.current())]
+        return sorted(set(self.history()) - set(self.current()))
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has finished."""
@@ -100,9 +114,16 @@ class Table:
         """Put ``rows``, which may be computed from the table itself, in its place and return them as stored."""
         return self._write(rows, REPLACE, label)
 
+    def rewrite(self, versions: Sequence[Version], rows: DataFrame, label: str = "") -> DataFrame:
+        """Put ``rows`` in the place of some consecutive current writes, and leave the rest of the table alone."""
+        first, last = versions[0].number, versions[-1].number
+        if list(versions) != [version for version in self.current() if first <= version.number <= last]:
+            raise ValueError("only consecutive current writes can be rewritten")
+        return self._write(rows, f"{REWRITE}_{first}_{last}", label)
+
     def _write(self, rows: DataFrame, mode: str, label: str) -> DataFrame:
         if not re.fullmatch(_LABEL, label):
-            raise ValueError(f"a label may hold only letters, digits, '_' and '.': {label!r}")
+            raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-': {label!r}")
         number = max((version.number for version in self.history()), default=0) + 1
         path = f"{self.path}/{VERSION_COLUMN}={number:08d}-{mode}-{label}-{uuid4().hex[:8]}"
         writer = conform(rows, self.stored_columns).write.partitionBy(self.partition_by)

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.operators.dedup import first_per_key, within_span
+from tillhouse.operators.dedup import first_per_key, unseen
 from tillhouse.plans.loading.fact import load_order
 from tillhouse.plans.loading.progress import TRANSACTION_KEY
 from tillhouse.schemas import INPUTS
+from tillhouse.sources.spans import read_span, span_of_rows
 from tillhouse.sources.table import Table
 from tillhouse.streaming.increments import for_each_increment
 
@@ -21,10 +22,9 @@ def start_dedup(staged: DataFrame, folder: str, every: str | None = None) -> Str
     output = distinct_lines_table(staged.sparkSession, folder)
 
     def pass_on(rows: DataFrame, number: int) -> None:
-        if number > output.last_increment():
-            seen = within_span(output.read(), rows, "row_number_in_file")
+        if span := span_of_rows(rows):
             firsts = first_per_key(rows, TRANSACTION_KEY, load_order())
-            output.append(firsts.join(seen, TRANSACTION_KEY, "left_anti"), str(number))
+            output.append(unseen(firsts, read_span(output, span), TRANSACTION_KEY), span.label)
 
     keyed = staged.dropna(subset="row_number_in_file")
     return for_each_increment(keyed, f"{folder}/checkpoints/distinct_lines", pass_on, every)

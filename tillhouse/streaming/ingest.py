@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.plans.loading.lake import Lake
-from tillhouse.plans.loading.loader import load_lines
+from tillhouse.plans.loading.loader import judge_lines, load_rows
 from tillhouse.plans.loading.uploads import load_uploads, stage_uploads
 from tillhouse.settings import BATCH_SIZE
+from tillhouse.sources.storage import materialize
 from tillhouse.streaming.increments import for_each_increment
 
 STREAM_JOB = "STREAMING_ETL"
@@ -20,7 +21,7 @@ def start_line_load(
 
     def load(rows: DataFrame, number: int) -> None:
         with lake.run_log.run(STREAM_JOB, f"INCREMENT_{number}", {"increment": number}) as run:
-            load_lines(lake, run, rows, batch_size, redeliveries=True)
+            load_rows(lake, run, judge_lines(materialize(rows, lake.spark), batch_size), redeliveries=True)
 
     return for_each_increment(lines, f"{lake.root}/checkpoints/line_load", load, every)
 

@@ -48,12 +48,12 @@ def start_milestones(lines: DataFrame, folder: str, every: str | None = None) ->
     def update(new_sales: DataFrame, number: int) -> None:
         if number <= milestones.last_increment():
             return
-        run_together(
+        _, new_days = run_together(
             spark,
             lambda: sales.append_once(new_sales, str(number)),
             lambda: daily_spend.append_once(_spend_by_day(new_sales), str(number)),
         )
-        milestones.replace(_revise(milestones.read(), new_sales, sales.read(), daily_spend.read()), str(number))
+        milestones.replace(_revise(milestones.read(), new_days, sales.read(), daily_spend.read()), str(number))
 
     sold = valid_lines(lines).where(is_customer_sale()).withColumn("day", day_of("invoice_date"))
     return for_each_increment(sold.select(*_SALES), f"{folder}/checkpoints/milestones", update, every)
@@ -64,9 +64,9 @@ def _spend_by_day(sales: DataFrame) -> DataFrame:
     return sales.groupBy(*_DAY).agg(F.sum("total_amount").alias("net"), F.sum(gains).alias("gains"))
 
 
-def _revise(milestones: DataFrame, new_sales: DataFrame, sales: DataFrame, daily_spend: DataFrame) -> DataFrame:
-    """The milestones once ``new_sales`` count. Those before a customer's earliest new day cannot have changed."""
-    touched = new_sales.groupBy("customer_id").agg(F.min("day").alias("changed_from"))
+def _revise(milestones: DataFrame, new_days: DataFrame, sales: DataFrame, daily_spend: DataFrame) -> DataFrame:
+    """The milestones after sales arrived for ``new_days``. Those before a customer's earliest cannot have changed."""
+    touched = new_days.groupBy("customer_id").agg(F.min("day").alias("changed_from"))
     days = materialize(_crossing_days(daily_spend.join(touched, "customer_id")).where("day >= changed_from"))
     first_day, last_day = days.agg(F.min("day").cast("string"), F.max("day").cast("string")).first()
     in_reach = sales.where(F.col("day").between(first_day, last_day))
