@@ -92,7 +92,8 @@ def test_sql_clients_follow_the_lake(spark, lake, tmp_path):
     loader = Loader(lake, frame(spark, "invoice_lines", lines), batch_size=1)
     for batch in (1, 2, 3):
         loader.load_batch(batch)
-        upkeep.compact(lake, max_writes=2)
+        if batch == 3:
+            upkeep.compact(lake)
         deployment.refresh()
         assert spark.table("shop_processed_data.transactions").count() == batch
         assert rows_of(spark.table("shop_processed_data.products"), "total_quantity_sold") == [(batch,)]
