@@ -58,7 +58,8 @@ def test_one_segments_list_is_part_of_all_lists(spark, awkward_dir):
 def test_sales_metrics_options(spark, options, label, sales):
     moves = [("2024-04-02 00:00:00", 1), ("2024-04-02 09:00:00", 10), ("2024-03-01 09:00:00", -100)]
     lines = frame(spark, "invoice_lines", [line(1, invoice_date=time, quantity=units) for time, units in moves])
-    assert rows_of(serving.sales_metrics(valid_lines(lines), **options), "date_range", "total_sales") == [(label, sales)]
+    metrics = serving.sales_metrics(valid_lines(lines), **options)
+    assert rows_of(metrics, "date_range", "total_sales") == [(label, sales)]
 
 
 def test_a_view_filters_and_prunes_at_the_scan(spark, awkward_dir):
@@ -101,7 +102,8 @@ def test_sql_clients_follow_the_lake(spark, lake, tmp_path):
 
     deployment.create()
     deployment.record_sizes()
-    assert rows_of(spark.table("shop_metadata.data_catalog"), "catalog_id", "row_count") == list(enumerate([3, 3, 1, 1, 0], 1))
+    sizes = rows_of(spark.table("shop_metadata.data_catalog"), "catalog_id", "row_count")
+    assert sizes == list(enumerate([3, 3, 1, 1, 0], start=1))
     spark.sql("DROP VIEW shop_analytics.top_products")
     with pytest.raises(RuntimeError, match="top_products is missing"):
         deployment.verify()

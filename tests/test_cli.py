@@ -6,6 +6,7 @@ import pytest
 
 from tests.awkward_data import HEADER, RECORD
 from tillhouse.cli import REPORTS, main
+from tillhouse.plans.loading.lake import Lake
 
 
 @pytest.fixture
@@ -38,7 +39,19 @@ def test_from_a_csv_export_to_every_report(run, tmp_path):
     assert answers["sales_by_country"][0]["total_revenue"] == 6.0
     assert answers["returns"][0]["return_rate"] == 0.25
     assert [entry["execution_type"] for entry in answers["recent_runs"]] == ["BATCH_2", "BATCH_1"]
-    assert run("report", "sales_metrics", *lake, "--start", "2024-01-10", "--end", "2024-01-11")[0]["total_sales"] == 4.5
+    (metrics,) = run("report", "sales_metrics", *lake, "--start", "2024-01-10", "--end", "2024-01-11")
+    assert metrics["total_sales"] == 4.5
+
+
+def test_received_uploads_pass_the_audit_until_a_table_is_damaged(spark, run, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "till.csv").write_text(f"{HEADER}\n{RECORD}")
+    lake = Lake(spark, str(tmp_path / "lake"))
+    assert run("receive", "--lake", lake.root, "--uploads", tmp_path / "in")[0]["rows_inserted"] == 1
+    assert [table["is_consistent"] for table in run("audit", "--lake", lake.root)] == [True] * 4
+    lake.transactions.append(lake.transactions.read())
+    with pytest.raises(SystemExit, match="does not match"):
+        run("audit", "--lake", lake.root)
 
 
 def test_any_job_runs_by_name(run, empty_dir):

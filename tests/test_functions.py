@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, to_cents
-from tillhouse.functions.csv import non_empty_lines, normalize_name, split_fields, unquote
+from tillhouse.functions.csv import non_empty_lines, normalize_name, split_fields
 from tillhouse.functions.lines import batch_number, feeds_dimensions, feeds_fact, value_segment
 from tillhouse.functions.money import growth_pct, rounded_ratio
 from tillhouse.functions.text import ascii_upper, json_integer, read_as, strict_json
@@ -41,7 +41,11 @@ def test_growth_from_nothing_is_null(spark):
 @pytest.mark.parametrize(
     "kind, readable, unreadable",
     [
-        ("int", {" 12 ": 12, "+3": 3, "-4.00": -4, "0" * 50 + "7": 7}, ["1.5", "1e3", "5.", "\t1", "1\n", "2147483648"]),
+        (
+            "int",
+            {" 12 ": 12, "+3": 3, "-4.00": -4, "0" * 50 + "7": 7},
+            ["1.5", "1e3", "5.", "\t1", "1\n", "2147483648"],
+        ),
         ("bigint", {"15012.0": 15012, "9007199254740993.0": 2**53 + 1}, ["nan", "٣", "9223372036854775808", "- 1"]),
         (
             PRICE,
@@ -67,7 +71,8 @@ def test_only_ascii_letters_are_folded(spark):
 
 def test_json_must_be_whole_and_integers_unquoted(spark):
     cases = {' {"n": 5} ': 5, '{"n": -5, "m": [1]}': -5}
-    cases |= dict.fromkeys(['{"n": 5} x', '{"n": 5}]', '{"n": 5}}', '{"n": 5},1', '{"n": 5', '{"n": "5"}', '{"n": 5.0}'])
+    cases |= dict.fromkeys(['{"n": 5} x', '{"n": 5}]', '{"n": 5}}', '{"n": 5},1', '{"n": 5'])
+    cases |= dict.fromkeys(['{"n": "5"}', '{"n": 5.0}'])
     assert_maps(spark, json_integer(strict_json(F.col("x")), "n"), cases)
 
 
@@ -79,7 +84,7 @@ def test_lines_end_at_line_feeds_only(spark):
 def test_fields_are_split_only_when_well_formed(spark):
     cases = {"a,,b,": ["a", "", "b", ""], '"a,""b""","",c': ['a,"b"', "", "c"]}
     cases |= dict.fromkeys(['5" pot,a', '"a"b,c', ' "a",b', '"a'])
-    assert_maps(spark, F.transform(split_fields(F.col("x")), unquote), cases)
+    assert_maps(spark, split_fields(F.col("x")), cases)
 
 
 def test_header_names_take_the_models_spelling(spark):

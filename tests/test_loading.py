@@ -9,15 +9,16 @@ import pytest
 
 from tests.awkward_data import HEADER, RECORD, invoice_lines
 from tests.support import failing_write, frame, line, model_of, plan_of, rows_of
-from tillhouse.plans.loading import jobs, upkeep
+from tillhouse.plans.loading import jobs, stored_dimension, upkeep
 from tillhouse.plans.loading.cleaning import valid_lines
-from tillhouse.plans.loading.dimensions import summarize
+from tillhouse.plans.loading.dimensions import customer_dimension, summarize
 from tillhouse.plans.loading.fact import read_days
 from tillhouse.plans.loading.lake import Lake
 from tillhouse.plans.loading.loader import NOTHING_NEW, Batches, Loader, load_feed
 from tillhouse.plans.loading.staging import import_staging, quarantined
 from tillhouse.plans.loading.uploads import load_uploads
 from tillhouse.plans.metadata.runs import loaded_ranges
+from tillhouse.plans.quality.audit import audit_model
 from tillhouse.sources.datasets import read_dataset
 
 SIZE = 100
@@ -62,7 +63,9 @@ def test_order_overlap_and_compaction_do_not_change_the_lake(lake, source, loade
     ]
 
 
-@pytest.mark.parametrize("table", ["staging", "load_errors", "transactions", "countries_total_orders_ledger", "products"])
+@pytest.mark.parametrize(
+    "table", ["staging", "load_errors", "transactions", "countries_total_orders_ledger", "products"]
+)
 def test_a_run_that_stopped_at_any_write_is_finished_by_the_next(lake, source, loaded_at_once, table):
     loader = Loader(lake, source, SIZE)
     with failing_write(table), pytest.raises(OSError):
@@ -70,7 +73,8 @@ def test_a_run_that_stopped_at_any_write_is_finished_by_the_next(lake, source, l
     loader.load_all()
     assert model_of(lake) == loaded_at_once
     failed, completed = lake.run_log.read().orderBy("execution_id").collect()
-    assert (failed.status, json.loads(failed.error_details)["type"], completed.status) == ("FAILED", "OSError", "COMPLETED")
+    assert (failed.status, completed.status) == ("FAILED", "COMPLETED")
+    assert json.loads(failed.error_details)["type"] == "OSError"
 
 
 def test_the_next_batch_moves_past_rejects_and_gaps_and_returns_to_a_grown_batch(spark, lake):
@@ -113,10 +117,48 @@ def test_an_increment_is_merged_once_and_cannot_be_left_unfinished(spark, lake):
         lake.customers.merge(4, lines, lake.clock())
 
 
+def test_small_increments_patch_a_large_dimension(spark, lake, as_if_large, monkeypatch):
+    monkeypatch.setattr(stored_dimension, "MOST_PATCHES", 2)
+    customers = lake.customers
+    increments = [
+        [line(n, customer_id=n, unit_price=f"{n}.37") for n in range(1, 5001)],
+        [line(6001, customer_id=7, invoice_no="I2"), line(6002, customer_id=-1)],
+        [line(6003, customer_id=7, invoice_no="I2", unit_price=9000), line(6004, customer_id=8)],
+        [line(6005, customer_id=-1, country="Southland")],
+    ]
+    so_far, writes = [], []
+    for number, rows in enumerate(increments, start=1):
+        lines = valid_lines(frame(spark, "invoice_lines", rows))
+        if number == 2:
+            with failing_write("customers_patches"), pytest.raises(OSError):
+                customers.merge(number, lines, lake.clock())
+        updated = customers.merge(number, lines, lake.clock()).count()
+        assert customers.merge(number, lines, lake.clock()).isEmpty()
+        writes.append((updated, len(customers.table.history()), customers.patches.read().count()))
+        so_far += rows
+        at_once = customer_dimension(valid_lines(frame(spark, "invoice_lines", so_far)), lake.as_of)
+        assert rows_of(customers.read(), *at_once.columns) == rows_of(at_once)
+    assert writes == [(0, 1, 0), (1, 1, 2), (2, 1, 4), (1, 2, 4)]
+
+    customers.merge(5, valid_lines(frame(spark, "invoice_lines", [line(6006)])), lake.clock())
+    assert rows_of(customers.table.read(), *customers.table.columns) != rows_of(customers.read())
+    customers.fold_patches()
+    assert rows_of(customers.table.read(), *customers.table.columns) == rows_of(customers.read())
+
+
 def test_recency_is_renewed_without_a_load(spark, lake):
     Loader(lake, frame(spark, "invoice_lines", [line(1, invoice_date="2024-12-31 23:00:00")])).load_all()
-    upkeep.refresh_recency(Lake(spark, lake.root, date(2025, 1, 10)))
-    assert rows_of(lake.customers.read(), "days_since_last_purchase") == [(10,)]
+    later = Lake(spark, lake.root, date(2025, 1, 10))
+    assert rows_of(later.customers.read(), "days_since_last_purchase") == [(10,)]
+    upkeep.refresh_recency(later)
+    assert rows_of(lake.customers.table.read(), "days_since_last_purchase") == [(10,)]
+
+
+def test_loading_a_corrected_batch_again_resolves_its_errors(spark, lake):
+    for country in (None, "Northland"):
+        Loader(lake, frame(spark, "invoice_lines", [line(1, country=country)])).load_batch(1)
+    assert rows_of(quarantined(lake), "error_column", "resolved") == [("country", True)]
+    assert rows_of(lake.transactions.read(), "country") == [("Northland",)]
 
 
 def test_imported_staging_counts_each_key_once_where_its_tag_admits_it(spark, lake):
@@ -128,6 +170,7 @@ def test_imported_staging_counts_each_key_once_where_its_tag_admits_it(spark, la
         assert lake.staging.read().count() == 6
         assert rows_of(lake.transactions.read(), "transaction_id") == [("I1_A_1",), ("I1_A_4",)]
         assert rows_of(lake.products.read(), "total_quantity_sold") == [(3,)]
+    assert rows_of(audit_model(lake), "is_consistent") == [(True,)] * 4
 
 
 def test_a_correction_in_a_later_run_resolves_the_error(spark, lake):
@@ -140,7 +183,10 @@ def test_a_correction_in_a_later_run_resolves_the_error(spark, lake):
         (2, "country is missing", False),
     ]
     assert json.loads(quarantined(lake).where("resolved").first().raw_data_json)["quantity"] == "two"
-    assert rows_of(lake.transactions.read(), "transaction_id", "quantity") == [("I1_A_1_outlet", 1), ("I1_A_3_outlet", 1)]
+    assert rows_of(lake.transactions.read(), "transaction_id", "quantity") == [
+        ("I1_A_1_outlet", 1),
+        ("I1_A_3_outlet", 1),
+    ]
 
 
 def test_uploads_load_once_per_file_name_and_position(spark, lake):
@@ -155,7 +201,8 @@ def test_uploads_load_once_per_file_name_and_position(spark, lake):
             ("c.csv", 1, "UNREADABLE_FILE"),
         ]
         log = rows_of(lake.file_log.read(), "file_id", "status", "error_message")
-        assert [(status, bool(message)) for _, status, message in log] == [("COMPLETED", False)] * 3 + [("FAILED", True)] * 2
+        outcomes = [(status, bool(message)) for _, status, message in log]
+        assert outcomes == [("COMPLETED", False)] * 3 + [("FAILED", True)] * 2
     assert lake.transactions.read().select("transaction_id").distinct().count() == 2
 
 

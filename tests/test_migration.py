@@ -88,7 +88,9 @@ def replay(rows, batch_ends, key, figures):
             rules, values = zip(*figures(own))
             if name in stored:
                 merging = zip(rules, stored[name], values)
-                values = [new if not rule else None if None in (old, new) else rule(old, new) for rule, old, new in merging]
+                values = [
+                    new if not rule else None if None in (old, new) else rule(old, new) for rule, old, new in merging
+                ]
             stored[name] = [to_cents(value) if isinstance(value, Fraction) else value for value in values]
     return [(name, *values) for name, values in stored.items()]
 

@@ -70,7 +70,8 @@ def test_clusters_are_tight_and_independent_of_layout(spark):
 def test_repurchase_scores_separate_buyers_without_seeing_them(spark):
     lines = read_valid_lines(spark, sample_dir("sf0.01"))
     scored = score_repurchase(lines, CUTOFF, YEAR_END)
-    buyers, others = (np.array(rows_of(scored.where(side), "probability")) for side in ("bought_again", "!bought_again"))
+    sides = (scored.where("bought_again"), scored.where("NOT bought_again"))
+    buyers, others = (np.array(rows_of(side, "probability")) for side in sides)
     assert np.mean((buyers > others.T) + 0.5 * (buyers == others.T)) >= 0.75
     blind = score_repurchase(lines.where("invoice_date < '2024-10-01'").repartition(3), CUTOFF, YEAR_END)
     assert rows_of(blind, "customer_id", "probability") == rows_of(scored, "customer_id", "probability")
@@ -91,7 +92,8 @@ def test_the_forecast_beats_a_flat_one_without_seeing_the_future(spark):
     sales = read_valid_lines(spark, sample_dir("sf0.1")).where("quantity > 0 AND total_amount < 100000")
     history = sales.where("invoice_date < '2024-11-01'")
     days = (NOVEMBER - history.agg(F.min("invoice_date")).first()[0].date()).days
-    flat = {country: float(revenue) / days for country, revenue in history.groupBy("country").sum("total_amount").collect()}
+    revenues = history.groupBy("country").sum("total_amount").collect()
+    flat = {country: float(revenue) / days for country, revenue in revenues}
 
     forecast = forecast_revenue(sales, NOVEMBER)
     rows = forecast.collect()
@@ -101,7 +103,8 @@ def test_the_forecast_beats_a_flat_one_without_seeing_the_future(spark):
     followed = sales.where("invoice_date >= '2024-11-01' AND invoice_date < '2024-11-29'")
     with_history = followed.join(history, "country", "left_semi").agg(F.sum("total_amount"))
     assert sum(row.actual_revenue for row in rows) == with_history.first()[0]
-    assert rows_of(forecast_revenue(history, NOVEMBER).drop("actual_revenue")) == rows_of(forecast.drop("actual_revenue"))
+    blind = forecast_revenue(history, NOVEMBER)
+    assert rows_of(blind.drop("actual_revenue")) == rows_of(forecast.drop("actual_revenue"))
 
 
 def test_recommendations_equal_scoring_the_whole_catalogue(spark):

@@ -9,13 +9,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, plan_of, rows_of
+from tillhouse.operators.dedup import unseen
 from tillhouse.operators.graphs import connected_components, longest_path_depths, shortest_paths
 from tillhouse.operators.intervals import merge_intervals
-from tillhouse.operators.joins import as_of_join, salted_join
+from tillhouse.operators.joins import as_of_join, prefilter, salted_join
 from tillhouse.operators.merge import add, prefer_new, upsert
 from tillhouse.operators.pairs import frequent_pairs
 from tillhouse.operators.ranking import exact_percentiles, with_ranks, with_tiles
-from tillhouse.operators.running import STRETCH, stretch_by_range, stretch_by_value, with_preceding
+from tillhouse.operators.running import STRETCH, stretch_by_range, stretch_by_value, with_preceding, with_row_numbers
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -27,7 +28,9 @@ def numbers(spark, names: str, rows):
 def skewed(spark, count=400):
     """Rows of id, key and value, with one hot key and many tied values."""
     draw = random.Random(count)
-    rows = [(n, draw.choice([0, 0, 1, draw.randrange(30)]), draw.choice([1, draw.randint(-40, 40)])) for n in range(count)]
+    rows = [
+        (n, draw.choice([0, 0, 1, draw.randrange(30)]), draw.choice([1, draw.randint(-40, 40)])) for n in range(count)
+    ]
     return numbers(spark, "id key value", rows)
 
 
@@ -36,10 +39,18 @@ def skewed(spark, count=400):
 def test_running_aggregates_equal_one_window(spark, within, by_value):
     rows = skewed(spark)
     stretched = stretch_by_value(rows, F.col("id"), 7) if by_value else stretch_by_range(rows, [*within, "id"])
-    result = with_preceding(stretched, ["id"], {"sum": F.col("value")}, {"max": F.col("value")}, within)
-    earlier = Window.partitionBy(*within).orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
-    expected = rows.select("id", F.zeroifnull(F.sum("value").over(earlier)), F.max("value").over(earlier))
-    assert_same_rows(rows_of(result, "id", "sum", "max"), expected.collect())
+    value = F.col("value")
+    result = with_preceding(stretched, ["id"], {"sum": value}, {"max": value}, within, totals={"all": "sum"})
+    group = Window.partitionBy(*within)
+    earlier = group.orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
+    running = F.zeroifnull(F.sum(value).over(earlier)), F.max(value).over(earlier), F.sum(value).over(group)
+    assert_same_rows(rows_of(result, "id", "sum", "max", "all"), rows.select("id", *running).collect())
+
+
+def test_row_numbers_equal_one_window(spark):
+    rows, order = skewed(spark), [F.desc("value"), F.col("id")]
+    expected = rows.withColumn("number", F.row_number().over(Window.orderBy(*order)))
+    assert_same_rows(with_row_numbers(rows, order, "number").collect(), expected.collect())
 
 
 def test_a_hot_key_spans_several_stretches(spark):
@@ -82,6 +93,20 @@ def test_salting_spreads_a_hot_key_over_tasks(spark):
     assert joined.select(F.spark_partition_id()).distinct().count() > 2
 
 
+@pytest.mark.parametrize("words, most_strangers", [(1, 5000), (1000, 50)])
+def test_a_prefilter_keeps_every_wanted_row_even_when_it_is_full(spark, words, most_strangers):
+    wanted = spark.range(0, 5000, 10).selectExpr("int(id) AS id")
+    kept = {number for (number,) in prefilter(spark.range(5000), wanted, ["id"], words).collect()}
+    assert set(range(0, 5000, 10)) <= kept and len(kept) - 500 <= most_strangers
+
+
+@pytest.mark.parametrize("stored_rows", [6, 5000])
+def test_unseen_rows_are_those_of_an_anti_join(spark, stored_rows):
+    rows = numbers(spark, "key value", [(-1, 1), (-1, 2), (2, 3), (None, 4)])
+    stored = spark.range(stored_rows).selectExpr("nullif(id DIV 2, 0) AS key")
+    assert rows_of(unseen(rows, stored, ["key"])) == [(None, 4), (-1, 1), (-1, 2)]
+
+
 def test_as_of_join_takes_the_latest_row_not_after(spark):
     draw = random.Random(5)
     asks, offers = (

@@ -1,13 +1,14 @@
-"""The written profile, the quality table and the run log's closing, beyond their returned rows."""
+"""The written profile, the quality table, the audit and the run log's closing, beyond their returned rows."""
 
 import json
 
 import pytest
 
-from tests.support import line, rows_of, write_datasets
+from tests.support import frame, line, rows_of, write_datasets
 from tillhouse.plans.loading.lake import Lake
 from tillhouse.plans.metadata.runs import close_runs
 from tillhouse.plans.quality import jobs
+from tillhouse.plans.quality.audit import compare_tables
 from tillhouse.sources.datasets import read_dataset
 
 
@@ -47,6 +48,20 @@ def test_check_results_accumulate_with_their_thresholds(spark, data_dir, tmp_pat
         jobs.quality_metrics(spark, data_dir, error_below=99, warn_below=95)
 
 
+def test_the_audit_tells_each_kind_of_fault(spark):
+    columns = dict.fromkeys(["key", "low", "high"], "bigint")
+    expected = frame(spark, columns, [(1, 1, 1), (2, 2, 2), (3, None, 3), (4, 4, 4), (5, 5, 5), (6, 6, 6)])
+    stored = frame(spark, columns, [(1, 1, 1), (2, 2, 2), (2, 2, 2), (3, 3, None), (4, 4, 0), (None, 7, 7)])
+    assert compare_tables(stored, expected, ["key"], columns).first().asDict() == {
+        "stored_rows": 6,
+        "repeated_keys": 1,
+        "missing_keys": 2,
+        "unexpected_keys": 1,
+        "changed_keys": 2,
+        "is_consistent": False,
+    }
+
+
 def test_applying_end_messages_again_changes_nothing(spark, awkward_dir):
     log, endings = (read_dataset(spark, awkward_dir, name) for name in ("run_log", "run_endings"))
     closed = close_runs(log, endings)

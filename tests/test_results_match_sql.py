@@ -72,6 +72,7 @@ STATEMENTS = {
     quality.staging_reconciliation: quality_sql.RECONCILED_BATCHES,
     quality.source_tag_totals: quality_sql.FLOW_BY_TAG,
     quality.price_outliers: quality_sql.PRICE_OUTLIERS,
+    quality.model_audit: quality_sql.CONSISTENT_MODEL,
     quality.profile_columns: quality_sql.COLUMN_COUNTS,
     metadata.lake_deploy: metadata_sql.MEASURED_CATALOG,
     metadata.run_log_close: metadata_sql.CLOSED_RUNS,
@@ -82,6 +83,7 @@ STATEMENTS = {
     metadata.catalog_usage_refresh: metadata_sql.CATALOG_USAGE,
     metadata.user_access_audit: metadata_sql.MONTHLY_ACCESS,
     metadata.lineage_closure: metadata_sql.DEPENDENCIES,
+    metadata.catalog_change_impact: metadata_sql.CHANGE_IMPACT,
     metadata.lineage_refresh_order: metadata_sql.REFRESH_WAVES,
     insights.invoice_totals: insights_sql.INVOICE_TOTALS,
     insights.cohort_retention: insights_sql.COHORT_RETENTION,

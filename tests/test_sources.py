@@ -17,6 +17,7 @@ from tillhouse.session import run_together
 from tillhouse.sources.bulk import bulk_load
 from tillhouse.sources.csv_files import read_csv, read_csv_with_positions, write_csv
 from tillhouse.sources.json_records import export_records
+from tillhouse.sources.spans import Span, read_span
 from tillhouse.sources.storage import checkpoint_root, scratch_folder, temporary_scratch
 from tillhouse.sources.table import Table
 from tillhouse.sources.uploads import read_upload_folder
@@ -55,6 +56,25 @@ def test_a_labelled_append_happens_once(spark, table):
         table.append(spark.range(1), "../elsewhere")
 
 
+def test_a_rewrite_takes_the_place_of_consecutive_writes_only(spark, table):
+    for start in range(3):
+        table.append(spark.range(start, start + 1))
+    first, second, third = table.current()
+    with pytest.raises(ValueError, match="consecutive"):
+        table.rewrite([first, third], table.read([first, third]))
+    table.rewrite([second, third], table.read([second, third]))
+    assert (ids(table.read()), table.superseded()) == ([0, 1, 2], [second, third])
+
+
+def test_a_span_opens_only_the_writes_that_can_hold_it(spark, tmp_path):
+    positions = Table(spark, str(tmp_path / "positions"), {"row_number_in_file": "bigint"})
+    for span in (Span(-9, 0), Span(1, 10)):
+        positions.append(spark.range(span.low, span.high + 1).toDF("row_number_in_file"), span.label)
+    within = read_span(positions, Span(9, 20))
+    assert rows_of(within) == [(9,), (10,)]
+    assert all("rows_1_10" in file for file in within.inputFiles())
+
+
 def test_bulk_load_refuses_other_columns_modes_and_names(spark, tmp_path):
     bulk_load(spark.range(2), str(tmp_path), "ids")
     for rows, name, mode in [
@@ -68,7 +88,8 @@ def test_bulk_load_refuses_other_columns_modes_and_names(spark, tmp_path):
 
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    assert checkpoint_root(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "/shared/"})) == "/shared"
+    configured = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "/shared/"})
+    assert checkpoint_root(configured) == "/shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         checkpoint_root(SimpleNamespace(sparkContext=context, conf={}))
 

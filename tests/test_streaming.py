@@ -1,5 +1,6 @@
 """Streams end in the same state whatever the order of arrival, and survive a crash in the middle of an increment."""
 
+import os
 import random
 from datetime import date, datetime
 from decimal import Decimal
@@ -16,11 +17,11 @@ from tillhouse.plans.loading.loader import Loader
 from tillhouse.plans.loading.staging import quarantined
 from tillhouse.plans.loading.uploads import upload_totals
 from tillhouse.schemas import INPUTS
+from tillhouse.sources.datasets import stream_dataset
 from tillhouse.sources.uploads import stream_upload_folder
 from tillhouse.streaming.daily_sales import daily_sales_table, start_daily_sales
 from tillhouse.streaming.dedup import distinct_lines_table, start_dedup
 from tillhouse.streaming.failure_alerts import alerts_table, start_failure_alerts
-from tillhouse.streaming.increments import stream_dataset
 from tillhouse.streaming.ingest import product_totals, start_line_load, start_upload_ingest
 from tillhouse.streaming.milestones import milestones_table, start_milestones
 
@@ -78,6 +79,8 @@ def test_landed_files_are_taken_once(spark, lake, tmp_path):
     ingest()
     land("tuesday/a.csv", f"{HEADER}\n{RECORD}\n{RECORD}")
     land("tuesday/b.csv", HEADER)
+    # This file arrives with a time from years ago, as a copy from an archive does.
+    os.utime(tmp_path / "in" / "tuesday/b.csv", (10**9, 10**9))
     with failing_write("file_processing_log"), pytest.raises(StreamingQueryException):
         ingest()
     ingest()

@@ -17,18 +17,21 @@ from tillhouse.plans.insights import jobs as insights
 from tillhouse.plans.loading import jobs as loading
 from tillhouse.plans.loading import upkeep
 from tillhouse.plans.loading.lake import Lake
-from tillhouse.plans.loading.loader import Loader
+from tillhouse.plans.loading.loader import Loader, load_feed
+from tillhouse.plans.loading.uploads import load_uploads
 from tillhouse.plans.metadata import jobs as metadata
 from tillhouse.plans.metadata.deployment import Deployment
 from tillhouse.plans.migration import jobs as migration
 from tillhouse.plans.models import jobs as models
 from tillhouse.plans.quality import jobs as quality
+from tillhouse.plans.quality.audit import audit_model
 from tillhouse.session import build_session
 from tillhouse.settings import BATCH_SIZE
 from tillhouse.sources.csv_files import read_csv_with_positions
+from tillhouse.sources.datasets import stream_dataset
 from tillhouse.sources.json_records import client_records
-from tillhouse.sources.uploads import stream_upload_folder
-from tillhouse.streaming.increments import stream_dataset
+from tillhouse.sources.storage import materialize
+from tillhouse.sources.uploads import read_upload_folder, stream_upload_folder
 from tillhouse.streaming.ingest import start_line_load, start_upload_ingest
 
 JOBS = {
@@ -62,6 +65,17 @@ def load(spark: SparkSession, arguments: Arguments) -> None:
     print(json.dumps({"runs": [asdict(run) for run in runs], **sizes}, default=str))
 
 
+def receive(spark: SparkSession, arguments: Arguments) -> None:
+    """Load a folder of CSV uploads, or an outlet's text rows. Lines that were loaded before are passed over."""
+    lake = Lake(spark, arguments.lake)
+    if arguments.uploads:
+        run = load_uploads(lake, read_upload_folder(spark, arguments.uploads))
+    else:
+        name, path = arguments.feed
+        run = load_feed(lake, spark.read.parquet(path), name)
+    print(json.dumps(asdict(run), default=str))
+
+
 def status(spark: SparkSession, arguments: Arguments) -> None:
     """Show the table sizes, the progress through a source, and the next batch."""
     _print(_loader(spark, arguments).status())
@@ -99,6 +113,14 @@ def maintain(spark: SparkSession, arguments: Arguments) -> None:
     upkeep.refresh_recency(lake)
 
 
+def audit(spark: SparkSession, arguments: Arguments) -> None:
+    """Check the fact table and the dimensions against staging, and fail if they differ."""
+    findings = materialize(audit_model(Lake(spark, arguments.lake)))
+    _print(findings)
+    if not findings.where("NOT is_consistent").isEmpty():
+        raise SystemExit("the model does not match staging")
+
+
 def report(spark: SparkSession, arguments: Arguments) -> None:
     """Answer a dashboard's request from the lake."""
     answer = getattr(Reports(Lake(spark, arguments.lake)), arguments.name)
@@ -150,6 +172,10 @@ def _parser() -> argparse.ArgumentParser:
     batches.add_argument("--all", action="store_true")
     command(status, "lake", "source")
 
+    deliveries = command(receive, "lake").add_mutually_exclusive_group(required=True)
+    deliveries.add_argument("--uploads", metavar="PATH", help="a folder of CSV uploads")
+    deliveries.add_argument("--feed", nargs=2, metavar=("NAME", "PATH"), help="a feed's name and its rows as Parquet")
+
     options = command(watch, "lake")
     options.add_argument("--every", metavar="INTERVAL", help="keep running, for example every '1 minute'")
     folders = options.add_mutually_exclusive_group(required=True)
@@ -159,6 +185,7 @@ def _parser() -> argparse.ArgumentParser:
     command(publish, "lake")
     command(deploy, "lake").add_argument("--name", default=metadata.LAKE_NAME)
     command(maintain, "lake")
+    command(audit, "lake")
 
     options = command(report, "lake")
     options.add_argument("name", choices=REPORTS)

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import salted_join
 from tillhouse.operators.ranking import top_k_per_group
-from tillhouse.session import run_together
-from tillhouse.sources.storage import materialize
+from tillhouse.sources.storage import materialize, materialize_together
 
 OVERSIZED = 32
 BLOCK_SIZE = 512
@@ -31,27 +30,17 @@ def frequent_pairs(
     # Asking for two meetings rather than one drops the many pairs that met by chance.
     deferrals = min_support - 2 if min_support > 2 else min_support - 1
 
-    frequent = members.groupBy("item").agg(F.count("*").alias("support")).where(F.col("support") >= min_support)
-    sizes = members.groupBy("basket").agg(F.count("*").alias("size")).where("size > 1")
-    items, baskets = run_together(
-        members.sparkSession,
-        lambda: materialize(frequent.withColumn("item_id", F.monotonically_increasing_id())),
-        lambda: materialize(sizes.withColumn("basket_id", F.monotonically_increasing_id())),
-    )
-    numbered = salted_join(members, baskets, ["basket"], spread_by="item")
-    numbered = salted_join(numbered, items, ["item"], spread_by="basket")
-    numbered = materialize(numbered.select("basket_id", "item_id", "size"))
-
+    items, numbered = _number_members(members, min_support)
     large = numbered.where(F.col("size") > oversized)
     deferred = top_k_per_group(large, ["item_id"], [F.desc("size"), "basket_id"], deferrals)
     met = _count_meetings(numbered.join(deferred, ["basket_id", "item_id"], "left_anti"), block_size)
-    candidates = materialize(met.where(F.col("met") >= min_support - deferrals))
-
     deferred_lists = deferred.groupBy("item_id").agg(F.collect_list("basket_id").alias("deferred"))
-    details = items.join(deferred_lists, "item_id", "left").withColumn("deferred", F.coalesce("deferred", F.array()))
+    listed = items.join(deferred_lists, "item_id", "left").withColumn("deferred", F.coalesce("deferred", F.array()))
+    candidates, details = materialize_together(met.where(F.col("met") >= min_support - deferrals), listed)
+
     for side, other in ("ab", "ba"):
         renamed = details.toDF(*(f"{name}_{side}" for name in details.columns))
-        candidates = salted_join(candidates, renamed, [f"item_id_{side}"], spread_by=f"item_id_{other}")
+        candidates = salted_join(candidates, renamed, [f"item_id_{side}"], spread_by=f"item_id_{other}", how="left")
 
     counted = _add_deferred_meetings(candidates, large, min_support)
     return counted.selectExpr(
@@ -63,6 +52,19 @@ def frequent_pairs(
     )
 
 
+def _number_members(members: DataFrame, min_support: int) -> tuple[DataFrame, DataFrame]:
+    """The frequent items with an ``item_id``, and the members that can form a pair as ids with their basket's size."""
+    frequent = members.groupBy("item").agg(F.count("*").alias("support")).where(F.col("support") >= min_support)
+    sizes = members.groupBy("basket").agg(F.count("*").alias("size")).where("size > 1")
+    items, baskets = materialize_together(
+        frequent.withColumn("item_id", F.monotonically_increasing_id()),
+        sizes.withColumn("basket_id", F.monotonically_increasing_id()),
+    )
+    in_baskets = salted_join(members, baskets, ["basket"], spread_by="item")
+    numbered = salted_join(in_baskets, items, ["item"], spread_by="basket")
+    return items, materialize(numbered.select("basket_id", "item_id", "size"))
+
+
 def _count_meetings(members: DataFrame, block_size: int) -> DataFrame:
     """How often each pair meets. A large basket is cut into blocks, and each two blocks are paired separately."""
     blocked = members.withColumn("blocks", F.ceil(F.col("size") / block_size)).selectExpr(

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import salted_join
-from tillhouse.operators.running import stretch_by_range, stretch_by_value, with_preceding
+from tillhouse.operators.running import stretch_by_value, with_preceding, with_row_numbers
+from tillhouse.session import run_together
 from tillhouse.sources.storage import materialize
 
 
@@ -55,14 +56,18 @@ def with_tiles(rows: DataFrame, key: str, tiles: dict[str, str], groups: int) ->
     each group is looked up; all others are placed by comparing with those, without a join. ``rows`` is read several
     times and should be stored.
     """
-    size, larger = divmod(rows.count(), groups)
-    openings = [group * size + min(group, larger) for group in range(1, groups)]
     order = ["_value", key]
-    stretched = stretch_by_range(_stack(rows, [key], tiles), ["_measure", *order])
-    counted = with_preceding(stretched, order, sums={"_ahead": F.lit(1)}, within=["_measure"])
-    openers = counted.where(F.col("_ahead").isin(openings)).select("_measure", *order).collect()
+    count, numbered = run_together(
+        rows.sparkSession,
+        rows.count,
+        lambda: with_row_numbers(_stack(rows, [key], tiles), ["_measure", *order], "_number"),
+    )
+    size, larger = divmod(count, groups)
+    starts = [group * size + min(group, larger) + 1 for group in range(1, min(groups, count))]
+    openings = [measure * count + start for measure in range(len(tiles)) for start in starts]
+    openers = numbered.where(F.col("_number").isin(openings)).select("_measure", *order).collect()
 
-    pair = stretched.select(F.struct(*order)).schema[0].dataType
+    pair = numbered.select(F.struct(*order)).schema[0].dataType
     scores = dict.fromkeys(tiles, F.lit(1))
     for name, value, opener in openers:
         reached = F.struct(tiles[name], key).cast(pair) >= F.struct(F.lit(value), F.lit(opener)).cast(pair)
@@ -80,10 +85,11 @@ def exact_percentiles(
     """
     counts = rows.dropna(subset=[*group, value]).groupBy(*group, value).count()
     stretched = stretch_by_value(counts, F.col(value) * steps_per_unit)
-    placed = with_preceding(stretched, [value], sums={"_below": F.col("count")}, within=group)
-    sizes = counts.groupBy(*group).agg(F.sum("count").alias("value_count"))
+    placed = with_preceding(
+        stretched, [value], sums={"_below": F.col("count")}, within=group, totals={"value_count": "_below"}
+    )
     picks = [
         F.max(F.when(F.col("_below") * 100 < F.col("value_count") * percent, F.col(value))).alias(name)
         for name, percent in percentiles.items()
     ]
-    return placed.join(sizes, list(group)).groupBy(*group, "value_count").agg(*picks)
+    return placed.groupBy(*group, "value_count").agg(*picks)

@@ -1,4 +1,4 @@
-"""Running aggregates over orders too long for one task.
+"""Row numbers and running aggregates over orders too long for one task.
 
 A plain window sends a whole partition to one task. Here the order is first cut into consecutive *stretches*. Each
 stretch is scanned on its own, and only one summary row per stretch travels on to give later stretches their
@@ -26,33 +26,57 @@ def stretch_by_value(rows: DataFrame, whole_number: Column, width: int = STRETCH
     return rows.withColumn(STRETCH, F.floor(whole_number.cast("double") / width))
 
 
+def with_row_numbers(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Add each row's number in the order, from 1, like ``ROW_NUMBER``. The rows are shuffled once and stored."""
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(STRETCH, F.spark_partition_id())
+    return number_through(ranged, [STRETCH], name).drop(STRETCH)
+
+
+def number_through(rows: DataFrame, stretch: Sequence[str], name: str) -> DataFrame:
+    """Number rows from 1 without moving them, given that each ``stretch`` lies in one partition, whole and in order.
+
+    Each task numbers its own rows, and only the stretches' sizes are added up. The rows are stored with those local
+    numbers, which keeps the result stable when a task is retried.
+    """
+    stored = materialize(rows.withColumn("_id", F.monotonically_increasing_id()))
+    sizes = stored.groupBy(*stretch).agg(F.count("*").alias("_rows"), F.max("_id").alias("_last_id"))
+    last_number = F.sum("_rows").over(Window.orderBy(*stretch))
+    offsets = sizes.select(*stretch, (last_number - F.col("_last_id")).alias("_offset"))
+    return stored.join(offsets, list(stretch), "left").select(*rows.columns, F.expr("_id + _offset").alias(name))
+
+
 def with_preceding(
     stretched: DataFrame,
     order: Sequence[Column | str],
     sums: dict[str, Column] | None = None,
     maxima: dict[str, Column] | None = None,
     within: Sequence[str] = (),
+    totals: dict[str, str] | None = None,
 ) -> DataFrame:
     """Add aggregates over all earlier rows of the same ``within`` group, the row itself excluded.
 
-    Sums start at 0 and maxima at null. ``stretched`` must have been cut along ``within`` and ``order``, and the
-    ``within`` columns must hold no nulls.
+    Sums start at 0 and maxima at null. Each ``{name: one of the sums}`` in ``totals`` also adds that sum over the whole
+    group. ``stretched`` must have been cut along ``within`` and ``order``, and ``within`` must hold no nulls.
     """
-    sums, maxima = sums or {}, maxima or {}
+    sums, maxima, totals = sums or {}, maxima or {}, totals or {}
     aggregates = dict.fromkeys(sums, F.sum) | dict.fromkeys(maxima, F.max)
     values = sums | maxima
     keys = [*within, STRETCH]
-    earlier_stretches = Window.partitionBy(*within).orderBy(STRETCH).rowsBetween(Window.unboundedPreceding, -1)
+    stretches = Window.partitionBy(*within).orderBy(STRETCH)
+    earlier_stretches = stretches.rowsBetween(Window.unboundedPreceding, -1)
+    all_stretches = stretches.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     earlier_rows = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
     summaries = stretched.groupBy(*keys).agg(*(aggregates[name](values[name]).alias(name) for name in values))
     carried = summaries.select(
-        *keys, *(aggregates[name](name).over(earlier_stretches).alias(f"_carried_{name}") for name in values)
+        *keys,
+        *(aggregates[name](name).over(earlier_stretches).alias(f"_carried_{name}") for name in values),
+        *(F.sum(summed).over(all_stretches).alias(name) for name, summed in totals.items()),
     )
     scanned = stretched.withColumns({name: aggregates[name](values[name]).over(earlier_rows) for name in values})
-    return (
-        scanned.join(carried, keys)
-        .withColumns({name: F.zeroifnull(name) + F.zeroifnull(f"_carried_{name}") for name in sums})
-        .withColumns({name: F.greatest(name, f"_carried_{name}") for name in maxima})
-        .select(*stretched.columns, *values)
+    return scanned.join(carried, keys, "left").select(
+        *stretched.columns,
+        *((F.zeroifnull(name) + F.zeroifnull(f"_carried_{name}")).alias(name) for name in sums),
+        *(F.greatest(name, f"_carried_{name}").alias(name) for name in maxima),
+        *totals,
     )

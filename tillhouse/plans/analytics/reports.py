@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from tillhouse.functions.times import moment
 from tillhouse.plans.analytics import serving, views
 from tillhouse.plans.analytics.publish import published_views
-from tillhouse.plans.loading.dimensions import with_standing
 from tillhouse.plans.loading.fact import read_days
 from tillhouse.plans.loading.lake import Lake
 from tillhouse.plans.metadata.runs import recent_runs
@@ -33,7 +32,7 @@ class Reports:
 
     def customers(self, limit: int = 10, segment: str | None = None) -> DataFrame:
         """The highest-spending customers, overall or within a segment, with recency as of today."""
-        return serving.leading_customers(with_standing(self._lake.customers.read(), self._lake.as_of), limit, segment)
+        return serving.leading_customers(self._lake.customers.read(), limit, segment)
 
     def customer_segments(self) -> DataFrame:
         """Customers and their spend in each value segment."""

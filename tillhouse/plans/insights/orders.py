@@ -12,18 +12,33 @@ from tillhouse.sources.storage import materialize
 
 
 def invoice_totals(transactions: DataFrame) -> DataFrame:
-    """One row per invoice, which gives true order values where the views average lines."""
-    kind = F.when(F.min("quantity") > 0, "SALE").when(F.max("quantity") < 0, "RETURN").otherwise("MIXED")
-    return transactions.groupBy("invoice_no").agg(
+    """One row per invoice, which gives true order values where the views average lines.
+
+    An invoice's lines mostly lie together, so summing them by country first leaves few rows to shuffle and to sort for
+    the greatest country. Only the narrow pairs of invoice and product travel at about the size of the lines.
+    """
+    parts = transactions.groupBy("invoice_no", "country").agg(
+        F.min("invoice_date").alias("invoice_date"),
+        F.max("customer_id").alias("customer_id"),
+        F.count("*").alias("lines"),
+        F.count_if(is_sale()).alias("sales"),
+        F.sum("quantity").alias("quantity"),
+        F.sum("total_amount").alias("amount"),
+    )
+    lines, sales = F.sum("lines"), F.sum("sales")
+    invoices = parts.groupBy("invoice_no").agg(
         F.min("invoice_date").alias("invoice_date"),
         F.max("customer_id").alias("customer_id"),
         F.max("country").alias("country"),
-        kind.alias("invoice_type"),
-        F.count("*").alias("line_count"),
-        F.count_distinct("stock_code").alias("distinct_products"),
+        F.when(sales == lines, "SALE").when(sales == 0, "RETURN").otherwise("MIXED").alias("invoice_type"),
+        lines.alias("line_count"),
         F.sum("quantity").alias("net_quantity"),
-        total("total_amount").alias("net_amount"),
+        total("amount").alias("net_amount"),
     )
+    variety = transactions.groupBy("invoice_no").agg(F.count_distinct("stock_code").alias("distinct_products"))
+    heading = ("invoice_no", "invoice_date", "customer_id", "country", "invoice_type")
+    figures = ("line_count", "distinct_products", "net_quantity", "net_amount")
+    return invoices.join(variety, "invoice_no").select(*heading, *figures)
 
 
 def sales_by_hour(transactions: DataFrame) -> DataFrame:

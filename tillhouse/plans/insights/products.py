@@ -22,11 +22,12 @@ def abc_classes(transactions: DataFrame, a_percent: int = 80, b_percent: int = 9
     order = [revenue.desc(), F.col("stock_code")]
     products = transactions.where(is_sale()).groupBy("stock_code").agg(total("total_amount").alias("total_revenue"))
     stretched = stretch_by_range(products.where(revenue > 0), order)
-    placed = with_preceding(stretched, order, sums={"products_before": F.lit(1), "revenue_before": revenue})
+    sums = {"products_before": F.lit(1), "revenue_before": revenue}
+    placed = with_preceding(stretched, order, sums, totals={"all_revenue": "revenue_before"})
 
     before, everything = F.col("revenue_before"), F.col("all_revenue")
     abc = F.when(before * 100 < everything * a_percent, "A").when(before * 100 < everything * b_percent, "B")
-    return placed.withColumn("all_revenue", stretched.agg(F.sum(revenue)).scalar()).select(
+    return placed.select(
         "stock_code",
         (F.col("products_before") + 1).alias("position"),
         revenue,

@@ -1,27 +1,23 @@
-"""The product, customer and country dimensions: computed from lines at once, or maintained increment by increment.
+"""What the product, customer and country dimensions record, and how that is computed from lines.
 
-Both ways give the same figures, because what is stored merges exactly: sums and counts in place of means, and for
-each distinct count a ledger of the members that have been counted.
+Each dimension is declared once. The same declaration drives a computation from all lines, the incremental upsert of
+``stored_dimension``, and the merges of a migration.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass, field
-from datetime import date, datetime
-from functools import partial
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse import schemas
 from tillhouse.functions.lines import value_segment
 from tillhouse.functions.money import rounded_ratio
-from tillhouse.functions.times import days_until, moment
-from tillhouse.operators.dedup import unseen
-from tillhouse.operators.merge import Rule, add, prefer_new, prefer_old, upsert
+from tillhouse.functions.times import days_until
+from tillhouse.operators.merge import Rule, add
 from tillhouse.schemas import MONEY, Columns, conform
-from tillhouse.session import run_together
 from tillhouse.settings import REPORTING_DATE
-from tillhouse.sources.table import Table
 
 Aggregate = Callable[[Column | str], Column]
 _MERGE_RULES = {F.sum: add, F.min: F.least, F.max: F.greatest}
@@ -165,52 +161,3 @@ def totals(dimension: Dimension, lines: DataFrame, counted: dict[str, DataFrame]
     for name, pairs in counted.items():
         per_key = per_key.join(pairs.groupBy(key).agg(F.count("*").alias(name)), key, "left")
     return per_key.withColumns({name: F.zeroifnull(name) for name in counted})
-
-
-class StoredDimension:
-    """A dimension kept as a table, with the ledgers that keep its distinct counts exact across increments."""
-
-    def __init__(self, spark: SparkSession, folder: str, dimension: Dimension):
-        self.dimension = dimension
-        self.table = Table(spark, f"{folder}/{dimension.name}", dimension.table, dimension.helpers)
-        self.ledgers = {
-            count: Table(
-                spark,
-                f"{folder}/{dimension.name}_{count}_ledger",
-                {name: schemas.SOURCE[name] for name in (dimension.key, member)},
-            )
-            for count, (member, _) in dimension.distinct.items()
-        }
-
-    def read(self) -> DataFrame:
-        """The dimension's published columns."""
-        return self.table.read().select(*self.table.columns)
-
-    def merge(self, increment: int, lines: DataFrame, now: datetime, as_of: date = REPORTING_DATE) -> DataFrame:
-        """Merge valid lines that no earlier increment held, and return the rows of the known keys that they updated.
-
-        Increments are numbered in ascending order. Every write is labelled with the increment, and the dimension is
-        written last. So repeating an increment does nothing, and repeating one that stopped half-way finishes it.
-        """
-        merged_through = self.table.last_increment()
-        if increment <= merged_through:
-            return self.table.read([])
-        begun = max(ledger.last_increment() for ledger in self.ledgers.values())
-        if begun not in (merged_through, increment):
-            raise RuntimeError(f"increment {begun} of {self.dimension.name} must be finished before {increment}")
-
-        dimension = self.dimension
-        entries = (partial(self._enter_members, count, increment, lines) for count in self.ledgers)
-        newcomers = run_together(self.table.spark, *entries)
-        changes = totals(dimension, lines, dict(zip(self.ledgers, newcomers)))
-        rules = dimension.merge_rules() | {"created_at": prefer_old, "updated_at": prefer_new}
-        stamped = changes.withColumns(dict.fromkeys(schemas.AUDIT, moment(now)))
-        merged = with_means(dimension, upsert(self.table.read(), stamped, [dimension.key], rules))
-        stored = self.table.replace(with_standing(merged, as_of) if dimension is CUSTOMERS else merged, str(increment))
-        return stored.where((F.col("updated_at") == moment(now)) & (F.col("created_at") < moment(now)))
-
-    def _enter_members(self, count: str, increment: int, lines: DataFrame) -> DataFrame:
-        """Enter the increment's members in the ledger and return those that were new to it."""
-        ledger = self.ledgers[count]
-        pairs = members(self.dimension, count, lines).distinct()
-        return ledger.append_once(unseen(pairs, ledger.read(), pairs.columns), str(increment))

@@ -51,12 +51,18 @@ def append_new_transactions(table: Table, staged: DataFrame, now: datetime, labe
 
 
 def to_transactions(staged: DataFrame, now: datetime) -> DataFrame:
-    """The staged rows that the fact table admits, with its derived columns, in storage order.
+    """``as_transactions`` ready to be stored: stamped, and in storage order.
 
     The columns are derived after the shuffle, which then carries half as much.
     """
-    ranged = _admitted(staged).repartitionByRange(*_CLUSTER_ORDER)
-    transactions = _with_id(ranged).withColumns(
+    transactions = as_transactions(staged.repartitionByRange(*_CLUSTER_ORDER))
+    layout = {"invoice_day": day_of("invoice_date"), "invoice_period": month_of("invoice_date")}
+    return _sorted_for_files(transactions.withColumns(layout | dict.fromkeys(schemas.AUDIT, moment(now))))
+
+
+def as_transactions(staged: DataFrame) -> DataFrame:
+    """The staged rows that the fact table admits, with its derived columns."""
+    return _with_id(_admitted(staged)).withColumns(
         {
             "total_amount": line_amount(),
             "invoice_year": F.year(day_of("invoice_date")),
@@ -65,12 +71,8 @@ def to_transactions(staged: DataFrame, now: datetime) -> DataFrame:
             "transaction_type": F.when(is_sale(), "SALE").otherwise("RETURN"),
             "is_guest_purchase": is_guest(),
             "source_file": F.col("file_name"),
-            "invoice_day": day_of("invoice_date"),
-            "invoice_period": month_of("invoice_date"),
-            **dict.fromkeys(schemas.AUDIT, moment(now)),
         }
     )
-    return _sorted_for_files(transactions)
 
 
 def clustered(transactions: DataFrame) -> DataFrame:

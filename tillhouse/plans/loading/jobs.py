@@ -12,15 +12,14 @@ from tillhouse.functions.lines import batch_number
 from tillhouse.functions.money import sum_or_zero, total
 from tillhouse.operators.combine import side_by_side, union_all
 from tillhouse.plans.loading import cleaning, fact, progress, staging, uploads
-from tillhouse.plans.loading.dimensions import StoredDimension
 from tillhouse.plans.loading.lake import RAW, Lake, open_lake
 from tillhouse.plans.loading.loader import Batches, Loader, judge_feed, plan_runs, stage_rows
 from tillhouse.plans.loading.model import update_model
+from tillhouse.plans.loading.stored_dimension import StoredDimension
 from tillhouse.schemas import CUSTOMER_STANDING, SOURCE, STAGING, TRANSACTION_FIGURES
 from tillhouse.settings import BATCH_SIZE, REPORT_END, REPORT_START
 from tillhouse.sources.bulk import bulk_load
 from tillhouse.sources.datasets import read_dataset
-from tillhouse.sources.spans import span_of_rows
 from tillhouse.sources.table import APPEND, REPLACE
 from tillhouse.sources.uploads import header_layouts, scan_records, with_headers
 
@@ -132,7 +131,7 @@ def upsert_countries(spark: SparkSession, data_dir: str, increments: int = 2) ->
 def _merge_in_increments(lake: Lake, stored: StoredDimension, data_dir: str, increments: int) -> DataFrame:
     source = read_dataset(lake.spark, data_dir, "invoice_lines")
     for number, batches in enumerate(plan_runs(source, increments), start=1):
-        stored.merge(number, cleaning.valid_lines(batches.window(source)), lake.clock(), lake.as_of)
+        stored.merge(number, cleaning.valid_lines(batches.window(source)), lake.clock())
     return stored.read()
 
 
@@ -146,8 +145,7 @@ def staging_rows(spark: SparkSession, data_dir: str, lake_root: str | None = Non
     """Clean the outlet's text rows, stage each line once, quarantine the rest, and return the staging table."""
     lake = open_lake(spark, lake_root)
     with lake.run_log.run("OUTLET_FEED_STAGING", "TRIGGERED", {"feed": OUTLET_FEED}) as run:
-        rows = judge_feed(read_dataset(spark, data_dir, "csv_rows"), OUTLET_FEED)
-        stage_rows(lake, run, rows, redeliveries=True)
+        stage_rows(lake, run, judge_feed(read_dataset(spark, data_dir, "csv_rows"), OUTLET_FEED))
     return lake.staging.read().select(*STAGING)
 
 
@@ -155,8 +153,8 @@ def quarantine_rows(spark: SparkSession, data_dir: str, lake_root: str | None =
     """Enter the outlet's rejected rows in the load errors table, and return them with reason and resolution."""
     lake = open_lake(spark, lake_root)
     rows = judge_feed(read_dataset(spark, data_dir, "csv_rows"), OUTLET_FEED)
-    if span := span_of_rows(rows):
-        staging.quarantine(lake, rows, redeliveries=True, span=span)
+    if delivery := staging.measure_delivery(rows):
+        staging.quarantine(lake, rows, delivery)
     return staging.quarantined(lake).selectExpr(
         "delivery_id AS receipt_id", "row_number_in_file", "error_type", "error_column", "resolved", "raw_data_json"
     )

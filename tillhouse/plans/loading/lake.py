@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from tillhouse import schemas
 from tillhouse.functions.times import utc_now
 from tillhouse.operators.combine import side_by_side
-from tillhouse.plans.loading.dimensions import COUNTRIES, CUSTOMERS, PRODUCTS, StoredDimension
+from tillhouse.plans.loading.dimensions import COUNTRIES, CUSTOMERS, PRODUCTS
 from tillhouse.plans.loading.fact import fact_table
 from tillhouse.plans.loading.run_log import RunLog
+from tillhouse.plans.loading.stored_dimension import StoredDimension
 from tillhouse.settings import REPORTING_DATE
 from tillhouse.sources.storage import scratch_folder
 from tillhouse.sources.table import Table
@@ -42,10 +43,11 @@ class Lake:
         self.file_log = Table(spark, f"{raw}/file_processing_log", schemas.FILE_PROCESSING_LOG)
 
         self.transactions = fact_table(spark, f"{processed}/transactions")
-        self.products = StoredDimension(spark, processed, PRODUCTS)
-        self.customers = StoredDimension(spark, processed, CUSTOMERS)
-        self.countries = StoredDimension(spark, processed, COUNTRIES)
-        self.dimensions = (self.products, self.customers, self.countries)
+        self.dimensions = tuple(
+            StoredDimension(spark, processed, dimension, lambda: self.as_of)
+            for dimension in (PRODUCTS, CUSTOMERS, COUNTRIES)
+        )
+        self.products, self.customers, self.countries = self.dimensions
 
         self.views = {name: Table(spark, f"{analytics}/{name}", columns) for name, columns in schemas.VIEWS.items()}
         self.releases = Table(spark, f"{metadata}/view_releases", schemas.VIEW_RELEASES)
@@ -68,10 +70,14 @@ class Lake:
         tables += [self.run_log.table, self.catalog, self.lineage, self.quality_metrics, self.user_activity]
         return {tuple(table.path.split("/")[-2:]): table for table in tables}
 
+    def ledgers(self) -> list[Table]:
+        """The ledgers behind the distinct counts of all dimensions."""
+        return [ledger for stored in self.dimensions for ledger in stored.ledgers.values()]
+
     def summary(self) -> DataFrame:
         """One row with the sizes of staging, the fact table and the three dimensions."""
         tables = {"staging_records": self.staging, "transactions": self.transactions}
-        tables |= {stored.dimension.name: stored.table for stored in self.dimensions}
+        tables |= {stored.dimension.name: stored for stored in self.dimensions}
         return side_by_side(*(table.read().agg(F.count("*").alias(name)) for name, table in tables.items()))
 
 

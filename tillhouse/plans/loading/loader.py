@@ -17,7 +17,7 @@ from tillhouse.plans.loading.lake import Lake
 from tillhouse.plans.loading.model import update_model
 from tillhouse.plans.loading.progress import batch_counts
 from tillhouse.plans.loading.run_log import COMPLETED, Run
-from tillhouse.plans.loading.staging import take_in, with_batch_origin
+from tillhouse.plans.loading.staging import Delivery, take_in, with_batch_origin
 from tillhouse.schemas import INPUTS, SOURCE_TEXT, conform
 from tillhouse.settings import BATCH_SIZE
 from tillhouse.sources.spans import Span
@@ -58,9 +58,9 @@ def plan_runs(source: DataFrame, runs: int, batch_size: int = BATCH_SIZE) -> lis
     return [Batches(start, following - 1, batch_size) for start, following in pairwise(starts)]
 
 
-def stage_rows(lake: Lake, run: Run, rows: DataFrame, redeliveries: bool, span: Span | None = None) -> None:
+def stage_rows(lake: Lake, run: Run, rows: DataFrame, delivery: Delivery | None = None) -> None:
     """Take judged rows into staging and quarantine, as ``take_in`` does, and note the counts on ``run``."""
-    intake = take_in(lake, rows, redeliveries, span)
+    intake = take_in(lake, rows, delivery)
     run.rows_processed = intake.rows_read
     run.rows_rejected = intake.rows_rejected
     run.rows_inserted = intake.rows_staged
@@ -69,9 +69,9 @@ def stage_rows(lake: Lake, run: Run, rows: DataFrame, redeliveries: bool, span:
         run.error_message = NOTHING_NEW
 
 
-def load_rows(lake: Lake, run: Run, rows: DataFrame, redeliveries: bool, span: Span | None = None) -> None:
+def load_rows(lake: Lake, run: Run, rows: DataFrame, delivery: Delivery | None = None) -> None:
     """Take judged rows through staging all the way into the model, and note the counts on ``run``."""
-    stage_rows(lake, run, rows, redeliveries, span)
+    stage_rows(lake, run, rows, delivery)
     run.rows_updated = update_model(lake)
 
 
@@ -93,7 +93,7 @@ def judge_feed(text_rows: DataFrame, feed: str, batch_size: int = BATCH_SIZE) ->
 def load_feed(lake: Lake, text_rows: DataFrame, feed: str, batch_size: int = BATCH_SIZE) -> Run:
     """Load a named feed of text rows, in which a position can arrive again, unchanged or corrected."""
     with lake.run_log.run(FEED_JOB, "TRIGGERED", {"feed": feed}) as run:
-        load_rows(lake, run, judge_feed(text_rows, feed, batch_size), redeliveries=True)
+        load_rows(lake, run, judge_feed(text_rows, feed, batch_size))
     return run
 
 
@@ -129,7 +129,7 @@ class Loader:
         name = f"BATCH_{first}" if first == last else f"BATCH_{first}_TO_{last}"
         with self.lake.run_log.run(SOURCE_JOB, name, context) as run:
             rows = judge_lines(batches.window(self.source), self.batch_size)
-            load_rows(self.lake, run, rows, redeliveries=False, span=batches.span)
+            load_rows(self.lake, run, rows, Delivery(batches.span, has_repeats=False))
         return run
 
     def load_all(self, runs: int = 1) -> list[Run]:

@@ -38,19 +38,14 @@ def update_model(lake: Lake) -> int:
     Increments that have piled up are taken in together, so that each dimension is rewritten once for all of them.
     Only a step that an earlier run began is first finished as it was begun.
     """
-    reached = [table.last_increment() for table in _model_tables(lake)]
+    reached = [table.last_increment() for table in (lake.transactions, *lake.dimensions, *lake.ledgers())]
     done, begun = min(reached), max(reached)
     waiting = [version for version in lake.staging.history() if version.mode == APPEND and version.number > done]
     unfinished = [version for version in waiting if version.number <= begun]
-    return sum(_take_in(lake, increments) for increments in (unfinished, waiting[len(unfinished) :]) if increments)
+    return sum(_apply(lake, increments) for increments in (unfinished, waiting[len(unfinished) :]) if increments)
 
 
-def _model_tables(lake: Lake) -> list[Table]:
-    ledgers = [ledger for stored in lake.dimensions for ledger in stored.ledgers.values()]
-    return [lake.transactions, *(stored.table for stored in lake.dimensions), *ledgers]
-
-
-def _take_in(lake: Lake, increments: list[Version]) -> int:
+def _apply(lake: Lake, increments: list[Version]) -> int:
     """Write the fact table and the three dimensions side by side, under the number of the last increment."""
     number, lines, now = increments[-1].number, _distinct_lines(lake, increments), lake.clock()
     if lines.isEmpty():
@@ -60,28 +55,37 @@ def _take_in(lake: Lake, increments: list[Version]) -> int:
         if number > lake.transactions.last_increment():
             fact.append_new_transactions(lake.transactions, lines, now, str(number))
 
-    merges = (partial(stored.merge, number, lines, now, lake.as_of) for stored in lake.dimensions)
+    merges = (partial(stored.merge, number, lines, now) for stored in lake.dimensions)
     _, *merged = run_together(lake.spark, append_to_fact, *merges)
     return sum(run_together(lake.spark, *(rows.count for rows in merged)))
 
 
 def _distinct_lines(lake: Lake, increments: list[Version]) -> DataFrame:
-    """The increments' lines, each key once. That holds already for all that this library stages itself.
-
-    Rows imported from another loader may repeat, lack a key, or carry a tag that keeps them out. Where the fact table
-    admits a copy, the dimensions count that same one.
-    """
+    """The increments' lines, each key once. That holds already for all that this library stages itself."""
     first, *later = increments
     if first.label != IMPORTED:
         return lake.staging.read(increments)
-    admitted = lake.staging.read([first]).where(feeds_dimensions() & fact.has_key_and_goods())
-    winners = first_per_key(admitted, LINE_KEY, [feeds_fact().desc(), *fact.load_order()])
-    return materialize(winners).unionByName(lake.staging.read(later))
+    return materialize(_one_copy_each(lake.staging.read([first]))).unionByName(lake.staging.read(later))
+
+
+def counted_lines(lake: Lake) -> DataFrame:
+    """All staged lines that the model counts, each key once."""
+    staged = lake.staging.read()
+    return materialize(_one_copy_each(staged)) if lake.staging.has(IMPORTED) else staged
+
+
+def _one_copy_each(staged: DataFrame) -> DataFrame:
+    """Rows imported from another loader may repeat, lack a key, or carry a tag that keeps them out.
+
+    Where the fact table admits a copy, the dimensions count that same one.
+    """
+    admitted = staged.where(feeds_dimensions() & fact.has_key_and_goods())
+    return first_per_key(admitted, LINE_KEY, [feeds_fact().desc(), *fact.load_order()])
 
 
 def current_model(lake: Lake) -> Model:
     """The lake's model as it is now. Fails while a load has reached some of its tables and not others."""
-    tables = (lake.transactions, lake.products.table, lake.customers.table)
+    tables = (lake.transactions, lake.products, lake.customers)
     increments = {table.last_increment() for table in tables}
     model = Model(*(table.read() for table in tables))
     if len(increments | {table.last_increment() for table in tables}) > 1:

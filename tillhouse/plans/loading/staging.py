@@ -18,7 +18,7 @@ from tillhouse.plans.loading.lake import Lake
 from tillhouse.schemas import MOMENT, SOURCE, conform
 from tillhouse.session import run_together
 from tillhouse.settings import BATCH_SIZE
-from tillhouse.sources.spans import Span, read_span, span_of_rows
+from tillhouse.sources.spans import POSITION, Span, read_span
 
 MAIN_FEED = ""
 IMPORTED = "imported"
@@ -29,6 +29,13 @@ ERROR_KEY = [*PLACE, "delivery_id"]
 DELIVERY_ORDER = ["delivered_at", "delivery_id"]
 
 
+class Delivery(NamedTuple):
+    """Where a delivery's positions lie, and whether one of them may occur in it more than once."""
+
+    span: Span
+    has_repeats: bool
+
+
 class Intake(NamedTuple):
     """What became of a delivery. Rows that are neither staged nor rejected were repeats."""
 
@@ -54,33 +61,42 @@ def with_batch_origin(
     )
 
 
-def take_in(lake: Lake, rows: DataFrame, redeliveries: bool, span: Span | None = None) -> Intake:
+def measure_delivery(rows: DataFrame) -> Delivery | None:
+    """Describe rows that carry an origin; None when there are none.
+
+    Only a hash of each row's place is shuffled. A delivery without repeats is then staged with no shuffle of its rows.
+    """
+    has_repeats = F.count("*") > F.count_distinct(F.xxhash64(*PLACE))
+    low, high, repeats = rows.agg(F.min(POSITION), F.max(POSITION), has_repeats).first()
+    return None if low is None else Delivery(Span(low, high), repeats)
+
+
+def take_in(lake: Lake, rows: DataFrame, delivery: Delivery | None = None) -> Intake:
     """Stage the loadable lines that are not staged yet and quarantine the rejected rows.
 
-    ``rows`` are typed and carry a verdict and an origin. ``redeliveries`` says that a position can occur more than
-    once; the earliest delivery then wins. Stored rows are read only within the span of the rows' positions, which is
-    measured unless the caller knows it.
+    ``rows`` are typed and carry a verdict and an origin. Of several deliveries of a line, the earliest wins. Stored
+    rows are read only within the span of the ``delivery``, which is measured unless the caller can describe it.
     """
-    span = span or span_of_rows(rows)
-    if span is None:
+    delivery = delivery or measure_delivery(rows)
+    if delivery is None:
         return Intake()
 
     def count_and_quarantine() -> Intake:
-        intake = Intake(*rows.agg(F.count("*"), F.count_if(~is_valid()), F.max("row_number_in_file")).first())
-        if intake.rows_rejected or redeliveries:
-            quarantine(lake, rows, redeliveries, span)
+        intake = Intake(*rows.agg(F.count("*"), F.count_if(~is_valid()), F.max(POSITION)).first())
+        if intake.rows_rejected or not read_span(lake.load_errors, delivery.span).isEmpty():
+            quarantine(lake, rows, delivery)
         return intake
 
-    staged, intake = run_together(lake.spark, lambda: _stage(lake, rows, redeliveries, span), count_and_quarantine)
+    staged, intake = run_together(lake.spark, lambda: _stage(lake, rows, delivery), count_and_quarantine)
     return intake._replace(rows_staged=staged)
 
 
-def _stage(lake: Lake, rows: DataFrame, redeliveries: bool, span: Span) -> int:
+def _stage(lake: Lake, rows: DataFrame, delivery: Delivery) -> int:
     lines = rows.where(is_valid())
-    if redeliveries:
+    if delivery.has_repeats:
         lines = first_per_key(lines, LINE_KEY, [*DELIVERY_ORDER, *SOURCE])
-    fresh = _with_flags(unseen(lines, read_span(lake.staging, span), LINE_KEY))
-    return lake.staging.append(fresh.withColumn("load_timestamp", moment(lake.clock())), span.label).count()
+    fresh = _with_flags(unseen(lines, read_span(lake.staging, delivery.span), LINE_KEY))
+    return lake.staging.append(fresh.withColumn("load_timestamp", moment(lake.clock())), delivery.span.label).count()
 
 
 def _with_flags(lines: DataFrame) -> DataFrame:
@@ -99,18 +115,18 @@ def import_staging(lake: Lake, staged: DataFrame) -> None:
     lake.staging.append(_with_flags(staged).withColumns(origin), IMPORTED)
 
 
-def quarantine(lake: Lake, rows: DataFrame, redeliveries: bool, span: Span) -> None:
-    """Enter the rejected ``rows``, all within ``span``, in the load errors table, unless they are there already.
+def quarantine(lake: Lake, rows: DataFrame, delivery: Delivery) -> None:
+    """Enter a delivery's rejected ``rows`` in the load errors table, unless they are there already.
 
-    With ``redeliveries`` an error is resolved once a later delivery brings a loadable line for its position. For an
-    error from an earlier run that adds a second, resolved entry; ``quarantined`` shows the latest.
+    An error is resolved once a loadable line arrives for its position. For an error from an earlier run that adds a
+    second, resolved entry; ``quarantined`` shows the latest.
     """
-    stored = read_span(lake.load_errors, span)
+    stored = read_span(lake.load_errors, delivery.span)
     stamps = {"error_id": F.xxhash64(*ERROR_KEY), "load_timestamp": moment(lake.clock()), "resolved": F.lit(False)}
     errors = conform(rows.where(~is_valid()).withColumns(stamps), lake.load_errors.stored_columns)
-    if redeliveries:
+    if delivery.has_repeats or not stored.isEmpty():
         errors = _resolve(errors.unionByName(stored), rows.where(is_valid()))
-    lake.load_errors.append(unseen(errors, stored, [*ERROR_KEY, "resolved"]), span.label)
+    lake.load_errors.append(unseen(errors, stored, [*ERROR_KEY, "resolved"]), delivery.span.label)
 
 
 def _resolve(errors: DataFrame, lines: DataFrame) -> DataFrame:

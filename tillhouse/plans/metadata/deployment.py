@@ -4,18 +4,20 @@ Tables are external and have one partition for each finished write, so SQL never
 """
 
 import re
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import moment
-from tillhouse.operators.combine import union_all
+from tillhouse.operators.combine import literal_rows, union_all
 from tillhouse.operators.merge import prefer_new, upsert
 from tillhouse.plans.analytics.publish import published_versions
-from tillhouse.plans.loading.lake import ANALYTICS, LAYERS, PROCESSED, RAW, Lake
+from tillhouse.plans.loading.lake import ANALYTICS, LAYERS, METADATA, PROCESSED, RAW, Lake
 from tillhouse.schemas import AUDIT, ddl
+from tillhouse.session import run_together
 from tillhouse.sources.storage import matching_paths, size_in_bytes
-from tillhouse.sources.table import REPLACE, VERSION_COLUMN, Table
+from tillhouse.sources.table import REPLACE, VERSION_COLUMN, Table, Version
 
 # The objects that the catalogue starts with: layer, name, owner and description.
 INITIAL_ENTRIES = (
@@ -52,27 +54,18 @@ class Deployment:
         for layer in LAYERS:
             self._create_layer(layer)
         for (layer, name), table in self.lake.tables().items():
-            partitions = {VERSION_COLUMN: "string"} | {key: table.stored_columns[key] for key in table.partition_by}
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.qualified(layer, name)} ({ddl(table.columns | partitions)}) "
-                f"USING parquet PARTITIONED BY ({', '.join(partitions)}) LOCATION {_quoted(table.path)}"
-            )
+            self._create_table(self.qualified(layer, name), table)
         if not self.lake.catalog.history():
             self.lake.catalog.replace(self._initial_entries())
         self.refresh()
 
     def refresh(self) -> None:
         """Show SQL clients the tables as they are now, and the views of the latest release."""
-        for (layer, name), table in self.lake.tables().items():
-            if table.history():
-                self._refresh_table(self.qualified(layer, name), table)
-        for name, versions in published_versions(self.lake).items():
-            columns = self.lake.views[name].columns
-            if versions:
-                body = f"SELECT {', '.join(columns)} FROM parquet.`{versions[0].path}`"
-            else:
-                body = f"SELECT {', '.join(f'CAST(NULL AS {kind}) AS {key}' for key, kind in columns.items())} LIMIT 0"
-            self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(ANALYTICS, name)} AS {body}")
+        for stored in self.lake.dimensions:
+            stored.fold_patches()
+        tables = (partial(self._refresh_table, *place) for place in self.lake.tables())
+        views = (partial(self._refresh_view, *view) for view in published_versions(self.lake).items())
+        run_together(self.spark, *tables, *views)
 
     def verify(self) -> None:
         """Fail unless every layer, table and view exists, with its declared columns."""
@@ -102,7 +95,7 @@ class Deployment:
         sizes = sizes.withColumn("updated_at", moment(self.lake.clock()))
         rules = {name: prefer_new for name in sizes.columns if name not in _ENTRY_KEY}
         catalog = self.lake.catalog.replace(upsert(self.lake.catalog.read(), sizes, _ENTRY_KEY, rules))
-        self.refresh()
+        self._refresh_table(METADATA, "data_catalog")
         return catalog
 
     def _create_layer(self, layer: str) -> None:
@@ -114,8 +107,27 @@ class Deployment:
         if self.spark.catalog.getDatabase(database).description != purpose:
             raise RuntimeError(f"database {database} exists and does not belong to the lake at {self.lake.root}")
 
-    def _refresh_table(self, qualified: str, table: Table) -> None:
+    def _create_table(self, qualified: str, table: Table) -> None:
+        partitions = {VERSION_COLUMN: "string"} | {key: table.stored_columns[key] for key in table.partition_by}
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {qualified} ({ddl(table.columns | partitions)}) "
+            f"USING parquet PARTITIONED BY ({', '.join(partitions)}) LOCATION {_quoted(table.path)}"
+        )
+
+    def _refresh_view(self, name: str, versions: list[Version]) -> None:
+        """Point a view at its published write. Before the first release it has its columns and no rows."""
+        columns = self.lake.views[name].columns
+        if versions:
+            body = f"SELECT {', '.join(columns)} FROM parquet.`{versions[0].path}`"
+        else:
+            body = f"SELECT {', '.join(f'CAST(NULL AS {kind}) AS {key}' for key, kind in columns.items())} LIMIT 0"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(ANALYTICS, name)} AS {body}")
+
+    def _refresh_table(self, layer: str, name: str) -> None:
         """Make the table's partitions its current writes. A replacement moves the one base partition in one step."""
+        qualified, table = self.qualified(layer, name), self.lake.tables()[layer, name]
+        if not table.history():
+            return
         wanted = {}
         for version in table.current():
             slot = f"{VERSION_COLUMN}={_BASE if version.mode == REPLACE else version.number}"
@@ -145,11 +157,16 @@ class Deployment:
         return dict(zip(_ENTRY_KEY, (self.name.upper(), layer.upper(), name.upper())))
 
     def _initial_entries(self) -> DataFrame:
-        entries = []
-        for number, (layer, name, owner, description) in enumerate(INITIAL_ENTRIES, start=1):
-            kind = "VIEW" if layer == ANALYTICS else "TABLE"
-            values = {"catalog_id": number, "object_type": kind, "data_owner": owner, "description": description}
-            values |= self._identity(layer, name) | {"query_count_last_30_days": 0}
-            entries.append(F.struct(*(F.lit(value).alias(key) for key, value in values.items())))
-        rows = self.spark.range(1, numPartitions=1).select(F.inline(F.array(*entries)))
-        return rows.withColumns(dict.fromkeys(AUDIT, moment(self.lake.clock())))
+        entries = [
+            {
+                "catalog_id": number,
+                **self._identity(layer, name),
+                "object_type": "VIEW" if layer == ANALYTICS else "TABLE",
+                "data_owner": owner,
+                "description": description,
+                "query_count_last_30_days": 0,
+                **dict.fromkeys(AUDIT, self.lake.clock()),
+            }
+            for number, (layer, name, owner, description) in enumerate(INITIAL_ENTRIES, start=1)
+        ]
+        return literal_rows(self.spark, entries, self.lake.catalog.columns)

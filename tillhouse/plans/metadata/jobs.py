@@ -16,6 +16,7 @@ from tillhouse.plans.metadata.deployment import Deployment
 from tillhouse.schemas import RUN_FIGURES
 from tillhouse.settings import REPORTING_DATE
 from tillhouse.sources.datasets import read_dataset
+from tillhouse.sources.storage import materialize
 from tillhouse.sources.table import Table
 
 LAKE_NAME = "retail"
@@ -66,7 +67,7 @@ def catalog_usage_refresh(
 ) -> DataFrame:
     """Store the catalogue with each object's queries in the last 30 days and its last access, and return those."""
     catalog, activity = (read_dataset(spark, data_dir, name) for name in ("catalog_objects", "user_activity"))
-    refreshed = usage.with_usage(catalog, activity, as_of)
+    refreshed = usage.with_usage(catalog, usage.usage_by_object(activity, as_of))
     table = Table(spark, f"{open_lake(spark, lake_root).root}/{METADATA}/catalog_objects", dict(refreshed.dtypes))
     return table.replace(refreshed).select(
         "catalog_id", usage.full_name().alias("full_name"), "query_count_last_30_days", "last_accessed"
@@ -85,6 +86,13 @@ def lineage_closure(spark: SparkSession, data_dir: str, lake_root: str | None =
     return stored.select("source_object", "target_object", "dependency_level", "dependency_type")
 
 
+def catalog_change_impact(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
+    """How many objects and recent queries a change to each catalogued object would reach, and which are unused."""
+    names = ("catalog_objects", "lineage_edges", "user_activity")
+    catalog, edges, activity = (read_dataset(spark, data_dir, name) for name in names)
+    return lineage.change_impact(catalog, edges, materialize(usage.usage_by_object(activity, as_of)))
+
+
 def lineage_refresh_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wave in which each object is rebuilt, after its sources, and the objects that a cycle blocks."""
     return lineage.refresh_waves(read_dataset(spark, data_dir, "lineage_edges"))

@@ -1,12 +1,15 @@
-"""Lineage: everything that an object depends on, and an order in which objects can be rebuilt."""
+"""Lineage: what depends on what, how far a change reaches, and an order in which objects can be rebuilt."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.text import ascii_upper
 from tillhouse.functions.times import moment
 from tillhouse.operators.graphs import longest_path_depths, shortest_paths
+from tillhouse.operators.joins import salted_join
+from tillhouse.plans.metadata.usage import full_name, with_usage
 from tillhouse.schemas import AUDIT
 from tillhouse.sources.table import Table
 
@@ -35,6 +38,34 @@ def store_dependencies(table: Table, edges: DataFrame, now: datetime) -> DataFra
     return table.replace(described.withColumns(dict.fromkeys(AUDIT, moment(now))))
 
 
+def change_impact(catalog: DataFrame, edges: DataFrame, usage: DataFrame) -> DataFrame:
+    """For each catalogued object: what is built from it, directly and at all, and how much that is queried.
+
+    ``usage`` comes from ``usage_by_object``. An object ``is_unused`` when neither it nor anything built from it was
+    queried lately, which makes it a candidate for retiring.
+    """
+    paths = dependencies(edges).withColumn("object_key", ascii_upper("target_object"))
+    figures = {
+        "direct_dependents": F.count_if(F.col("dependency_level") == 1),
+        "all_dependents": F.count("*"),
+        "deepest_level": F.max("dependency_level"),
+        "dependent_queries": F.sum("queries"),
+    }
+    reach = (
+        salted_join(paths, usage, ["object_key"], spread_by="source_object", how="left")
+        .groupBy(F.col("source_object").alias("full_name"))
+        .agg(*(figure.alias(name) for name, figure in figures.items()))
+    )
+    objects = with_usage(catalog, usage).select(
+        "catalog_id", full_name().alias("full_name"), F.col("query_count_last_30_days").alias("own_queries")
+    )
+    return salted_join(objects, reach, ["full_name"], spread_by="catalog_id", how="left").select(
+        *objects.columns,
+        *(F.zeroifnull(name).alias(name) for name in figures),
+        (F.col("own_queries") + F.zeroifnull("dependent_queries") == 0).alias("is_unused"),
+    )
+
+
 def refresh_waves(edges: DataFrame) -> DataFrame:
     """The wave in which each object can be built, after all its sources. A cycle blocks all that it reaches."""
     depths = longest_path_depths(_graph(edges))

@@ -115,6 +115,22 @@ SELECT head AS source_object, tail AS target_object, steps AS dependency_level,
     CASE WHEN steps = 1 THEN 'DIRECT' ELSE 'INDIRECT' END AS dependency_type
 FROM paths WHERE head <> tail"""
 
+CHANGE_IMPACT = f"""{_PATHS},
+queried AS (
+    SELECT {ascii_upper("object_accessed")} AS object_key, count(*) AS queries FROM user_activity
+    WHERE activity_type = 'QUERY' AND activity_timestamp >= '2024-12-02' AND activity_timestamp < '2025-01-01'
+    GROUP BY ALL
+)
+SELECT catalog_id, full_name, coalesce(max(own.queries), 0) AS own_queries,
+    count(*) FILTER (steps = 1) AS direct_dependents, count(tail) AS all_dependents,
+    coalesce(max(steps), 0) AS deepest_level, {whole_sum("later.queries")} AS dependent_queries,
+    own_queries + dependent_queries = 0 AS is_unused
+FROM (SELECT *, database_name || '.' || schema_name || '.' || object_name AS full_name FROM catalog_objects)
+LEFT JOIN queried own ON own.object_key = {ascii_upper("full_name")}
+LEFT JOIN (FROM paths WHERE head <> tail) ON head = full_name
+LEFT JOIN queried later ON later.object_key = {ascii_upper("tail")}
+GROUP BY catalog_id, full_name"""
+
 REFRESH_WAVES = f"""{_PATHS},
 objects AS (SELECT DISTINCT unnest([source_object, target_object]) AS full_name FROM lineage_edges),
 blocked AS (SELECT tail FROM paths WHERE head IN (SELECT head FROM paths WHERE head = tail)),

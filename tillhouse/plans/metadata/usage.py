@@ -22,19 +22,23 @@ def _is(activity_type: str) -> Column:
     return F.col("activity_type") == activity_type
 
 
-def with_usage(catalog: DataFrame, activity: DataFrame, as_of: date) -> DataFrame:
-    """The catalogue with each object's last access before ``as_of`` and its queries in the 30 days before it."""
+def usage_by_object(activity: DataFrame, as_of: date) -> DataFrame:
+    """Per upper-cased ``object_key``: the ``latest_access`` before ``as_of``, and the last 30 days' ``queries``."""
     time = F.col("activity_timestamp")
     recent = time >= moment(as_of - timedelta(days=USAGE_DAYS))
-    usage = (
+    return (
         activity.where(time < moment(as_of))
-        .groupBy(ascii_upper("object_accessed").alias("_name"))
-        .agg(F.count_if(_is("QUERY") & recent).alias("_queries"), F.max(time).alias("_latest"))
+        .groupBy(ascii_upper("object_accessed").alias("object_key"))
+        .agg(F.count_if(_is("QUERY") & recent).alias("queries"), F.max(time).alias("latest_access"))
     )
-    named = catalog.withColumn("_name", ascii_upper(full_name()))
+
+
+def with_usage(catalog: DataFrame, usage: DataFrame) -> DataFrame:
+    """The catalogue with each object's recent queries and last access, taken from ``usage_by_object``."""
+    named = catalog.withColumn("object_key", ascii_upper(full_name()))
     return (
-        salted_join(named, usage, ["_name"], spread_by="catalog_id", how="left")
-        .withColumns({"query_count_last_30_days": F.zeroifnull("_queries"), "last_accessed": F.col("_latest")})
+        salted_join(named, usage, ["object_key"], spread_by="catalog_id", how="left")
+        .withColumns({"query_count_last_30_days": F.zeroifnull("queries"), "last_accessed": F.col("latest_access")})
         .drop(*usage.columns)
     )
 

@@ -37,7 +37,7 @@ def merges_per_batch(lines: DataFrame, batch_size: int = BATCH_SIZE) -> DataFram
 
 
 def _weigh(lines: DataFrame, batches: DataFrame, batch_size: int) -> DataFrame:
-    return lines.withColumn("batch_number", batch_number(batch_size)).join(batches, "batch_number")
+    return lines.withColumn("batch_number", batch_number(batch_size)).join(batches, "batch_number", "left")
 
 
 def product_overcount(lines: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
@@ -74,6 +74,18 @@ def legacy_dimensions(
 
 
 def _replay(dimension: Dimension, weighed: DataFrame, chunk_size: int) -> DataFrame:
+    """One dimension's legacy figures. The sums are computed while the means go through their several steps."""
+    figures, *means = run_together(
+        weighed.sparkSession,
+        lambda: materialize(_inflated_totals(dimension, weighed)),
+        *(partial(_halved_mean, dimension, name, weighed, chunk_size) for name in dimension.means),
+    )
+    for mean in means:
+        figures = figures.join(mean, dimension.key, "left")
+    return figures
+
+
+def _inflated_totals(dimension: Dimension, weighed: DataFrame) -> DataFrame:
     key = dimension.key
     measures = {
         name: (aggregate, f"({value}) * merges" if aggregate is F.sum else value)
@@ -86,11 +98,11 @@ def _replay(dimension: Dimension, weighed: DataFrame, chunk_size: int) -> DataFr
     for name, (member, _) in dimension.distinct.items():
         counted = members(dimension, name, weighed, "merges").groupBy(key, member).agg(F.max("merges").alias("merges"))
         figures = figures.join(counted.groupBy(key).agg(F.sum("merges").alias(name)), key, "left").fillna({name: 0})
-
-    for name, parts in dimension.means.items():
-        amount, count = (F.sum(F.expr(dimension.measures[part][1])) for part in parts)
-        by_batch = weighed.where(dimension.covers).groupBy(key, "merges")
-        arrivals = by_batch.agg(amount.alias("amount"), count.alias("lines"))
-        means = halved_means(materialize(arrivals.where("lines > 0")), key, chunk_size)
-        figures = figures.join(means.withColumnRenamed("mean", name), key, "left")
     return figures
+
+
+def _halved_mean(dimension: Dimension, name: str, weighed: DataFrame, chunk_size: int) -> DataFrame:
+    amount, count = (F.sum(F.expr(dimension.measures[part][1])) for part in dimension.means[name])
+    by_batch = weighed.where(dimension.covers).groupBy(dimension.key, "merges")
+    arrivals = by_batch.agg(amount.alias("amount"), count.alias("lines")).where("lines > 0")
+    return halved_means(materialize(arrivals), dimension.key, chunk_size).withColumnRenamed("mean", name)

@@ -12,7 +12,7 @@ from tillhouse.functions.lines import is_customer_sale
 from tillhouse.functions.money import ratio
 from tillhouse.operators.joins import salted_join
 from tillhouse.operators.ranking import top_k_per_group
-from tillhouse.operators.running import stretch_by_range, with_preceding
+from tillhouse.operators.running import with_row_numbers
 from tillhouse.plans.insights.orders import baskets, bought_together
 from tillhouse.session import run_together
 from tillhouse.sources.storage import materialize
@@ -58,9 +58,8 @@ def _rules(members: DataFrame, min_baskets: int, min_confidence: float) -> DataF
 
 
 def _best_sellers(members: DataFrame) -> DataFrame:
-    """Every product's share of the baskets as ``score``, and its ``rank`` from 0."""
-    order = [F.desc("count"), F.col("item")]
-    ranked = with_preceding(stretch_by_range(members.groupBy("item").count(), order), order, sums={"rank": F.lit(1)})
+    """Every product's share of the baskets as ``score``, and its ``rank`` from 1."""
+    ranked = with_row_numbers(members.groupBy("item").count(), [F.desc("count"), "item"], "rank")
     share = ratio(F.col("count"), members.agg(F.count_distinct("basket")).scalar())
     return ranked.select(F.col("item").alias("stock_code"), "rank", share.alias("score"))
 
@@ -73,7 +72,7 @@ def _unbought_best_sellers(purchases: DataFrame, best_sellers: DataFrame, limit:
     """
     place = ["customer_id", "rank"]
     bought = materialize(salted_join(purchases, best_sellers, ["stock_code"], spread_by="customer_id").select(*place))
-    tops = purchases.select("customer_id").distinct().withColumn("rank", F.lit(0))
+    tops = purchases.select("customer_id").distinct().withColumn("rank", F.lit(1))
     gaps = bought.withColumn("rank", F.col("rank") + 1).unionByName(tops).join(bought, place, "left_anti")
     first_gaps = top_k_per_group(gaps, ["customer_id"], ["rank"], limit)
     reach = F.sequence("rank", F.col("rank") + limit - F.col("position"))

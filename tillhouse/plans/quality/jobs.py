@@ -9,7 +9,8 @@ from tillhouse.functions.times import utc_now
 from tillhouse.operators.combine import side_by_side
 from tillhouse.plans.loading.cleaning import read_valid_lines
 from tillhouse.plans.loading.lake import open_lake
-from tillhouse.plans.quality import checks, profile, reconciliation, sketches
+from tillhouse.plans.loading.loader import Loader
+from tillhouse.plans.quality import audit, checks, profile, reconciliation, sketches
 from tillhouse.schemas import SOURCE
 from tillhouse.session import run_together
 from tillhouse.settings import BATCH_SIZE
@@ -111,3 +112,10 @@ def staging_reconciliation(spark: SparkSession, data_dir: str, batch_size: int =
 def source_tag_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per country, how much of staging reaches the dimensions and the fact table."""
     return reconciliation.flow_by_tag(read_dataset(spark, data_dir, "staged_lines"))
+
+
+def model_audit(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Bring the lake up to date with the source, then check the fact table and the dimensions against staging."""
+    lake = open_lake(spark, lake_root)
+    Loader(lake, read_dataset(spark, data_dir, "invoice_lines")).load_all()
+    return audit.audit_model(lake)

@@ -117,3 +117,11 @@ SELECT country, coalesce(data_source LIKE '%BATCH_%', false) AS feeds_dimensions
     coalesce(starts_with(data_source, 'CSV_BATCH_'), false) AS feeds_fact, count(*) AS staged_rows,
     count(DISTINCT data_source) AS distinct_tags, {money(AMOUNT)} AS net_amount
 FROM staged_lines GROUP BY ALL"""
+
+CONSISTENT_MODEL = f"""{MODEL}
+SELECT *, 0::BIGINT AS repeated_keys, 0::BIGINT AS missing_keys, 0::BIGINT AS unexpected_keys,
+    0::BIGINT AS changed_keys, true AS is_consistent
+FROM (VALUES
+    ('transactions', (SELECT count(*) FROM valid)), ('products', (SELECT count(*) FROM products)),
+    ('customers', (SELECT count(*) FROM customers)), ('countries', (SELECT count(*) FROM countries))
+) sizes (table_name, stored_rows)"""

@@ -1,20 +1,27 @@
 """Session set-up and concurrent submission of independent Spark jobs."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Spark would start one task for every small upload, only to look up its size.
+LISTING = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "64"}
+
 # Tuning only: results do not depend on these settings, on ANSI mode or on the session's time zone.
-TUNING = {
+TUNING = LISTING | {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
+    # Lets a restarted stream reuse the code that its predecessor compiled.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
@@ -24,6 +31,19 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def overridden(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change session settings until the block ends. A stream that is started inside keeps its own copy of them."""
+    originals = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in originals.items():
+            spark.conf.set(key, value)
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at once, so that one's short stages fill the executors that another leaves idle.
 

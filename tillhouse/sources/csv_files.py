@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.csv import normalize_name
-from tillhouse.operators.running import stretch_by_range, with_preceding
+from tillhouse.operators.running import number_through
 from tillhouse.schemas import SOURCE, SOURCE_TEXT, conform
-from tillhouse.sources.storage import materialize
 
 _DIALECT = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
@@ -33,22 +32,17 @@ def read_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFra
 def read_csv_with_positions(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """Like ``read_csv``, with ``row_number_in_file`` counting records from 1 through the files in name order.
 
-    Each block numbers its own records and only the block sizes are added up, so the records are never sorted. The
-    text is parsed once and stored, which keeps the numbers stable when a task is retried.
+    A task reads each block of a file in order, so the records are never sorted. The text is parsed once and stored.
     """
-    block = ["_file", "_offset"]
-    records = materialize(_read_blocks(spark, path, multiline).withColumn("_id", F.monotonically_increasing_id()))
-    sizes = records.groupBy(*block).agg(F.count("*").alias("_records"), F.min("_id").alias("_first_id"))
-    starts = with_preceding(stretch_by_range(sizes, block), block, sums={"_before": F.col("_records")})
-    position = F.col("_before") + F.col("_id") - F.col("_first_id") + 1
-    return records.join(starts, block).select(position.alias("row_number_in_file"), *SOURCE)
+    numbered = number_through(_read_blocks(spark, path, multiline), ["_file", "_block"], "row_number_in_file")
+    return numbered.select("row_number_in_file", *SOURCE)
 
 
 def _read_blocks(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
     text = spark.read.options(**_DIALECT, multiLine=multiline, inferSchema=False, enforceSchema=False).csv(path)
-    located = text.selectExpr("*", "_metadata.file_path AS _file", "_metadata.file_block_start AS _offset")
+    located = text.selectExpr("*", "_metadata.file_path AS _file", "_metadata.file_block_start AS _block")
     records = normalize_columns(located)
     unmatched = [name for name in SOURCE if records.columns.count(name) != 1]
     if unmatched:
         raise ValueError(f"the header of {path} must name each of these exactly once: {', '.join(unmatched)}")
-    return records.select(*SOURCE, "_file", "_offset")
+    return records.select(*SOURCE, "_file", "_block")

@@ -4,10 +4,26 @@
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tillhouse.schemas import INPUTS, ddl
 
+# Spark passes over a file that is a week older than the newest one, as a copy that kept its time can be.
+_ANY_FILE_AGE = "36500d"
+
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` with its declared schema."""
     return spark.read.schema(ddl(INPUTS[name])).parquet(f"{data_dir}/{name}.parquet")
+
+
+def stream_dataset(spark: SparkSession, folder: str, name: str, files_per_increment: int = 10_000) -> DataFrame:
+    """The Parquet files that land under ``folder``, as a stream with the declared schema of the data set ``name``."""
+    return landing_reader(spark, files_per_increment).schema(ddl(INPUTS[name])).parquet(folder)
+
+
+def landing_reader(spark: SparkSession, files_per_increment: int) -> DataStreamReader:
+    """A reader that delivers each file in a folder and its subfolders once, however old the file is."""
+    return spark.readStream.options(
+        recursiveFileLookup=True, maxFilesPerTrigger=files_per_increment, maxFileAge=_ANY_FILE_AGE
+    )

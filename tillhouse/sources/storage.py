@@ -5,25 +5,37 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.session import run_together
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _short_lived: ContextVar[list[str] | None] = ContextVar("short_lived_scratch", default=None)
 
 
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
+
+
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path as that file system takes it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, on any file system that Spark can read."""
     file_system, location = _locate(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
+    matches = file_system.globStatus(location)
+    if not matches:
+        return []
+    # They leave the JVM as one text, because fetching thousands of paths call by call takes seconds.
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+    return _java_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\n").split("\n")
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
@@ -80,3 +92,8 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     path = f"{scratch_folder(spark, 'step')}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_together(*frames: DataFrame) -> list[DataFrame]:
+    """``materialize`` several independent frames at once."""
+    return run_together(frames[0].sparkSession, *(partial(materialize, rows) for rows in frames))

@@ -10,6 +10,7 @@ from tillhouse.functions.times import day_of
 from tillhouse.operators.merge import prefer_new, upsert
 from tillhouse.plans.loading.cleaning import valid_lines
 from tillhouse.schemas import MONEY, Columns
+from tillhouse.session import overridden
 from tillhouse.sources.table import Table
 from tillhouse.streaming.increments import for_each_increment
 
@@ -43,15 +44,19 @@ def daily_totals(lines: DataFrame) -> DataFrame:
     )
 
 
-def start_daily_sales(lines: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+def start_daily_sales(
+    lines: DataFrame, folder: str, every: str | None = None, state_partitions: int = 4
+) -> StreamingQuery:
     """Keep the table up to date; a late line corrects its own day.
 
     Spark's streaming state holds one row per day and country, and each increment brings the new totals of the days
-    that it touched, so applying it twice changes nothing.
+    that it touched, so applying it twice changes nothing. That state does not grow with the lines, so it gets a few
+    partitions of its own instead of one store for each of a large cluster's shuffle partitions.
     """
     table = daily_sales_table(lines.sparkSession, folder)
 
     def update(changed: DataFrame, number: int) -> None:
         table.replace(upsert(table.read(), changed, list(_KEY), dict.fromkeys(_FIGURES, prefer_new)), str(number))
 
-    return for_each_increment(daily_totals(lines), f"{folder}/checkpoints/daily_sales", update, every, "update")
+    with overridden(lines.sparkSession, {"spark.sql.shuffle.partitions": str(state_partitions)}):
+        return for_each_increment(daily_totals(lines), f"{folder}/checkpoints/daily_sales", update, every, "update")

@@ -21,7 +21,7 @@ def start_line_load(
 
     def load(rows: DataFrame, number: int) -> None:
         with lake.run_log.run(STREAM_JOB, f"INCREMENT_{number}", {"increment": number}) as run:
-            load_rows(lake, run, judge_lines(materialize(rows, lake.spark), batch_size), redeliveries=True)
+            load_rows(lake, run, judge_lines(materialize(rows, lake.spark), batch_size))
 
     return for_each_increment(lines, f"{lake.root}/checkpoints/line_load", load, every)
 
