@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import awkward_data
-from tests.support import write_datasets
+from tests.support import AS_IF_LARGE, write_datasets
 from tillhouse.plans.loading.lake import Lake
 from tillhouse.session import build_session, overridden
 
@@ -38,10 +38,10 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
 
 
 @pytest.fixture
-def as_if_large(configure: Callable[[str, str], None]) -> None:
-    """Plan small inputs like large ones: many partitions, and no broadcasts."""
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    """Plan small inputs like large ones until the test ends."""
+    with overridden(spark, AS_IF_LARGE):
+        yield
 
 
 @pytest.fixture

@@ -9,6 +9,7 @@ from decimal import Decimal
 from fractions import Fraction
 from io import StringIO
 from pathlib import Path
+from threading import Lock
 from unittest.mock import patch
 
 import duckdb
@@ -21,6 +22,10 @@ from tillhouse.plans.loading.staging import quarantined
 from tillhouse.schemas import AUDIT, INPUTS, Columns, ddl
 from tillhouse.sources.table import Table
 
+# Settings that plan small inputs like large ones: many partitions, and no broadcasts.
+AS_IF_LARGE = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+_PRINTING = Lock()
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
@@ -129,7 +134,7 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str, unstated: Seq
 
 def plan_of(result: DataFrame) -> str:
     """The physical plan as ``explain("formatted")`` prints it."""
-    with redirect_stdout(StringIO()) as printed:
+    with _PRINTING, redirect_stdout(StringIO()) as printed:
         result.explain("formatted")
     return printed.getvalue()
 

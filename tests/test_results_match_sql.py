@@ -1,8 +1,10 @@
 """Every job whose result SQL can state gives that result, on sample data, on awkward rows and on no rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.support import assert_matches_sql, plan_of, sample_dir
+from tests.support import AS_IF_LARGE, assert_matches_sql, plan_of, sample_dir
 from tillhouse.plans.analytics import jobs as analytics
 from tillhouse.plans.analytics import sql as analytics_sql
 from tillhouse.plans.insights import jobs as insights
@@ -15,6 +17,7 @@ from tillhouse.plans.migration import jobs as migration
 from tillhouse.plans.migration import sql as migration_sql
 from tillhouse.plans.quality import jobs as quality
 from tillhouse.plans.quality import sql as quality_sql
+from tillhouse.session import overridden
 
 STATEMENTS = {
     loading.incremental_load: loading_sql.FACT_OF_SOURCE,
@@ -105,26 +108,25 @@ UNSTATED = {
     quality.profile_columns: ["data_type", "size_bytes"],
 }
 
-each_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-
 
-def check(job, spark, data_dir):
+def compare(job, spark, data_dir):
     result = job(spark, data_dir)
     assert_matches_sql(result, STATEMENTS[job], data_dir, UNSTATED.get(job, ()))
     plan = plan_of(result)
     assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if step in plan]
 
 
-@each_job
-def test_on_sample_data(spark, job):
-    check(job, spark, sample_dir("sf0.001"))
-
-
-@each_job
-def test_on_awkward_rows(spark, job, awkward_dir, as_if_large):
-    check(job, spark, awkward_dir)
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def comparisons(request, spark, awkward_dir, empty_dir):
+    """The selected jobs' comparisons on one data folder. Several run at once, as each leaves most cores idle."""
+    data_dir = {"sample": sample_dir("sf0.001"), "awkward": awkward_dir, "empty": empty_dir}[request.param]
+    selected = [test.callspec.params for test in request.session.items if test.module is request.module]
+    jobs = [params["job"] for params in selected if params["comparisons"] == request.param]
+    with overridden(spark, AS_IF_LARGE if request.param == "awkward" else {}), ThreadPoolExecutor(4) as pool:
+        yield {job: pool.submit(compare, job, spark, data_dir) for job in jobs}
+        pool.shutdown(cancel_futures=True)
 
 
-@each_job
-def test_on_no_rows(spark, job, empty_dir):
-    check(job, spark, empty_dir)
+@pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+def test_result_matches_sql(comparisons, job):
+    comparisons[job].result()

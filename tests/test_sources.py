@@ -20,7 +20,7 @@ from tillhouse.sources.json_records import export_records
 from tillhouse.sources.spans import Span, read_span
 from tillhouse.sources.storage import checkpoint_root, scratch_folder, temporary_scratch
 from tillhouse.sources.table import Table
-from tillhouse.sources.uploads import read_upload_folder
+from tillhouse.sources.uploads import LARGE_FILE_BYTES, read_upload_folder, scan_records, with_headers
 
 
 @pytest.fixture
@@ -155,3 +155,18 @@ def test_uploads_in_a_folder_keep_their_names(spark, tmp_path):
     uploads = read_upload_folder(spark, str(tmp_path))
     assert rows_of(uploads, "file_name", "content") == [("till 1+2%.csv", HEADER)] * 2
     assert uploads.select("file_id").distinct().count() == 2
+
+
+def test_a_large_upload_is_parsed_by_several_tasks(spark, as_if_large):
+    count = LARGE_FILE_BYTES // len(RECORD) + 1
+    contents = [
+        "\n".join([HEADER, *(RECORD.replace("I1", str(position)) for position in range(1, records + 1))])
+        for records in (count, 3)
+    ]
+    files = frame(spark, "upload_files", [{"file_id": n, "content": content} for n, content in enumerate(contents)])
+    records = scan_records(with_headers(files)).withColumn("task", F.spark_partition_id())
+    in_place = F.expr("count_if(invoice_no = string(row_number_in_file))")
+    assert rows_of(records.groupBy("file_id").agg(in_place, F.count_distinct("task") > 1)) == [
+        (0, count, True),
+        (1, 3, False),
+    ]

@@ -5,11 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import prefilter
-from tillhouse.operators.sizing import estimated_bytes, fits_broadcast
-
-# Stored keys are prefiltered once they outweigh the new ones this many times; below that the extra pass does not pay.
-_PREFILTER_FROM_RATIO = 8
+from tillhouse.operators.joins import prefilter_if_larger
+from tillhouse.operators.sizing import fits_broadcast
+from tillhouse.sources.spans import span_of_rows
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -28,8 +26,17 @@ def unseen(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     if fits_broadcast(known):
         return rows.join(known, list(key), "left_anti").select(*rows.columns)
 
-    if estimated_bytes(known) > _PREFILTER_FROM_RATIO * estimated_bytes(rows.select(*key)):
-        known = prefilter(known, rows, key)
+    marks = prefilter_if_larger(known, rows, key).distinct().withColumn("_stored", F.lit(True))
     # Spark would move an anti-join in front of ``first_per_key``, and so send all copies of a hot key to one task.
-    marked = rows.join(known.distinct().withColumn("_stored", F.lit(True)), list(key), "left")
-    return marked.where("_stored IS NULL").select(*rows.columns)
+    return rows.join(marks, list(key), "left").where("_stored IS NULL").select(*rows.columns)
+
+
+def unseen_lines(lines: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``unseen`` for lines that all have a position, which is part of the key.
+
+    Lines outside the span of the stored positions are new as they are, so only those inside it are shuffled.
+    """
+    span = None if fits_broadcast(stored.select(*key)) else span_of_rows(stored)
+    if span is None:
+        return unseen(lines, stored, key)
+    return unseen(lines.where(span.holds_row()), stored, key).unionByName(lines.where(~span.holds_row()))

@@ -74,7 +74,7 @@ def longest_path_depths(edges: DataFrame) -> DataFrame:
             """stack(2, IF(node IS NULL, source, origin), IF(node IS NULL, steps, steps + from_origin),
                         NULL, steps + from_ground) AS (source, steps)""",
         )
-        # Steps double round a cycle with every pass; no real depth exceeds the number of nodes that wait.
+        # Steps double along a cycle with every pass; no real depth exceeds the number of nodes that wait.
         tightest = F.least(F.max("steps"), F.lit(deepest_possible)).alias("steps")
         bounds = materialize(rewritten.where("steps IS NOT NULL").groupBy("source", "target").agg(tightest))
         waiting, waited = open_nodes(bounds), waiting

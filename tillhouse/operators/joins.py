@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.running import stretch_by_range, with_preceding
-from tillhouse.operators.sizing import fits_broadcast
+from tillhouse.operators.sizing import estimated_bytes, fits_broadcast
 
 ROWS_PER_TASK = 500_000
 _PROBES_PER_TASK = 100
@@ -14,6 +14,8 @@ _MOST_HOT_KEYS = 256
 
 # Rows of the broadcast Bloom filter, at 16 bytes each. With five million keys it passes about one stranger in 70.
 FILTER_WORDS = 1 << 20
+# Building the filter takes an extra pass, which pays once the rows' keys outweigh the wanted ones this many times.
+_PREFILTER_FROM_RATIO = 8
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame, key: Sequence[str], words: int = FILTER_WORDS) -> DataFrame:
@@ -31,6 +33,13 @@ def prefilter(rows: DataFrame, wanted: DataFrame, key: Sequence[str], words: int
     return rows.join(F.broadcast(bloom), may_be_wanted, "left_semi")
 
 
+def prefilter_if_larger(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``prefilter`` where a long history meets a small increment; otherwise all the rows."""
+    history, increment = (estimated_bytes(side.select(*key)) for side in (rows, wanted))
+    is_larger = history > _PREFILTER_FROM_RATIO * increment and not fits_broadcast(rows)
+    return prefilter(rows, wanted, key) if is_larger else rows
+
+
 def _hot_keys(rows: DataFrame, key: Sequence[str], rows_per_task: int) -> dict[int, int]:
     """Hashes of the heaviest keys and the tasks that each needs, estimated from a sample.
 

@@ -46,11 +46,11 @@ def load_run_growth(spark: SparkSession, data_dir: str, lake_root: str | None =
 
     def load(batches: Batches) -> DataFrame:
         before, run = sizes("before"), loader.load_range(batches.first, batches.last)
-        return side_by_side(before, sizes("after")).withColumn("execution_id", F.lit(run.execution_id))
+        entry = lake.run_log.read().where(F.col("execution_id") == run.execution_id)
+        logged = ("execution_id", "execution_type", "status", "rows_processed", "rows_inserted", "rows_rejected")
+        return side_by_side(entry.select(*logged), before, sizes("after"))
 
-    growth = union_all([load(batches) for batches in plan_runs(source, runs) or [Batches(1, 1)]])
-    logged = ("execution_id", "execution_type", "status", "rows_processed", "rows_inserted", "rows_rejected")
-    return lake.run_log.read().select(*logged).join(growth, "execution_id")
+    return union_all([load(batches) for batches in plan_runs(source, runs) or [Batches(1, 1)]])
 
 
 def backfill_batch_summary(

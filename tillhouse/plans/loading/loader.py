@@ -157,9 +157,14 @@ class Loader:
         return runs.agg(F.max(position)).first()[0] or 0
 
     def next_batch(self) -> int | None:
-        """The batch of the first source row beyond ``last_row_read``; None when the source has no more."""
-        waiting = self.source.where(F.col("row_number_in_file") > self.last_row_read())
-        return waiting.agg(F.min(batch_number(self.batch_size))).first()[0]
+        """The batch of the first source row beyond ``last_row_read``; None when the source has no more.
+
+        The rest of the source is searched only when no row follows closely.
+        """
+        position, last = F.col("row_number_in_file"), self.last_row_read()
+        waiting = self.source.where(position > last)
+        close_by = waiting.where(position <= min(last + self.batch_size, _BIGINT[-1]))
+        return (waiting if close_by.isEmpty() else close_by).agg(F.min(batch_number(self.batch_size))).first()[0]
 
     def status(self) -> DataFrame:
         """One row: the lake's table sizes, the last row read, the next batch, and the staged share of the source."""

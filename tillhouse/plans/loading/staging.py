@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.lines import BATCH_TAG, batch_number, is_guest, is_return, is_valid, line_amount
 from tillhouse.functions.times import moment
-from tillhouse.operators.dedup import first_per_key, unseen
+from tillhouse.operators.dedup import first_per_key, unseen, unseen_lines
 from tillhouse.operators.joins import prefilter, salted_join
 from tillhouse.plans.loading.lake import Lake
 from tillhouse.schemas import MOMENT, SOURCE, conform
@@ -95,7 +95,7 @@ def _stage(lake: Lake, rows: DataFrame, delivery: Delivery) -> int:
     lines = rows.where(is_valid())
     if delivery.has_repeats:
         lines = first_per_key(lines, LINE_KEY, [*DELIVERY_ORDER, *SOURCE])
-    fresh = _with_flags(unseen(lines, read_span(lake.staging, delivery.span), LINE_KEY))
+    fresh = _with_flags(unseen_lines(lines, read_span(lake.staging, delivery.span), LINE_KEY))
     return lake.staging.append(fresh.withColumn("load_timestamp", moment(lake.clock())), delivery.span.label).count()
 
 

@@ -73,7 +73,8 @@ class StoredDimension:
         changes, is_changed = self._changes(increment, lines, now), F.col("updated_in") == increment
         if self._is_worth_patching(lines):
             nearby = prefilter(self._rows(), lines, [self.dimension.key])
-            stored = self.patches.append(self._merged(nearby, changes).where(is_changed), str(increment))
+            write_patch = self.patches.append if self._has_patches() else self.patches.replace
+            stored = write_patch(self._merged(nearby, changes).where(is_changed), str(increment))
         else:
             stored = self.table.replace(self._merged(self._rows(), changes), str(increment))
         return stored.where(is_changed & (F.col("created_in") < increment))
@@ -85,9 +86,12 @@ class StoredDimension:
 
     def fold_patches(self) -> None:
         """Rewrite the table if patches are waiting to be applied to it."""
-        if self.patches.last_increment() > self.table.last_increment():
+        if self._has_patches():
             self.rewrite()
 
+    def _has_patches(self) -> bool:
+        return self.patches.last_increment() > self.table.last_increment()
+
     def _table_and_patches(self) -> tuple[DataFrame, list[Version]]:
         """The table and the patches that are newer. Patches are listed first, in case a rewrite comes in between."""
         patches, current = self.patches.history(), self.table.current()

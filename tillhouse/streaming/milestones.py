@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions.lines import SEGMENT_THRESHOLDS, is_customer_sale
 from tillhouse.functions.times import day_of
 from tillhouse.operators.dedup import first_per_key
-from tillhouse.operators.joins import salted_join
+from tillhouse.operators.joins import prefilter_if_larger, salted_join
 from tillhouse.operators.running import stretch_by_range, with_preceding
 from tillhouse.plans.loading.cleaning import valid_lines
 from tillhouse.schemas import LINE_AMOUNT, MOMENT, MONEY, Columns
@@ -67,9 +67,10 @@ def _spend_by_day(sales: DataFrame) -> DataFrame:
 def _revise(milestones: DataFrame, new_days: DataFrame, sales: DataFrame, daily_spend: DataFrame) -> DataFrame:
     """The milestones after sales arrived for ``new_days``. Those before a customer's earliest cannot have changed."""
     touched = new_days.groupBy("customer_id").agg(F.min("day").alias("changed_from"))
-    days = materialize(_crossing_days(daily_spend.join(touched, "customer_id")).where("day >= changed_from"))
+    histories = prefilter_if_larger(daily_spend, new_days, ["customer_id"]).join(touched, "customer_id")
+    days = materialize(_crossing_days(histories).where("day >= changed_from"))
     first_day, last_day = days.agg(F.min("day").cast("string"), F.max("day").cast("string")).first()
-    in_reach = sales.where(F.col("day").between(first_day, last_day))
+    in_reach = prefilter_if_larger(sales.where(F.col("day").between(first_day, last_day)), days, list(_DAY))
     found = _crossings(salted_join(in_reach, days, list(_DAY), spread_by="row_number_in_file"))
 
     standing = milestones.join(touched, "customer_id", "left").where(
