@@ -1,5 +1,6 @@
 """Parameters of the dashboard queries, publication of the views, and deployment to the catalog."""
 
+import os
 from datetime import date
 from decimal import Decimal
 
@@ -109,3 +110,9 @@ def test_sql_clients_follow_the_lake(spark, lake, tmp_path):
         deployment.verify()
     with pytest.raises(RuntimeError, match="does not belong"):
         Deployment(Lake(spark, str(tmp_path / "other")), "shop").create()
+
+
+def test_a_relative_lake_path_is_not_taken_to_lie_in_the_warehouse(spark, tmp_path):
+    Deployment(Lake(spark, os.path.relpath(tmp_path / "a lake")), "nearby").create()
+    assert spark.catalog.getDatabase("nearby_metadata").locationUri == f"file:{tmp_path}/a%20lake/metadata"
+    assert spark.table("nearby_metadata.data_catalog").count() == 5

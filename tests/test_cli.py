@@ -60,6 +60,13 @@ def test_any_job_runs_by_name(run, empty_dir):
     ]
 
 
+def test_a_job_keeps_its_tables_where_it_is_told(spark, run, empty_dir, tmp_path):
+    results = run("job", "quality_metrics", "--data", empty_dir, "--store", tmp_path)
+    assert Lake(spark, str(tmp_path)).quality_metrics.read().count() == len(results) == 13
+    with pytest.raises(SystemExit):
+        run("job", "country_kpis", "--data", empty_dir, "--store", tmp_path)
+
+
 @pytest.mark.parametrize("options", [("products", "--limit", 101), ("summary", "--limit", 1), ("nothing",)])
 def test_bad_requests_are_refused(run, tmp_path, options):
     with pytest.raises(SystemExit):

@@ -69,6 +69,12 @@ def test_only_ascii_letters_are_folded(spark):
     assert_maps(spark, ascii_upper("x"), {"straße é ı": "STRAßE é ı"})
 
 
+def test_fractions_of_a_second_are_read_only_on_request(spark):
+    precise = {"2024-01-05 10:00:00.25": datetime(2024, 1, 5, 10, 0, 0, 250_000), "2024-01-05 10:00:00.": None}
+    assert_maps(spark, read_as(F.col("x"), MOMENT, whole_seconds=False), precise)
+    assert_maps(spark, read_as(F.col("x"), MOMENT), dict.fromkeys(precise))
+
+
 def test_json_must_be_whole_and_integers_unquoted(spark):
     cases = {' {"n": 5} ': 5, '{"n": -5, "m": [1]}': -5}
     cases |= dict.fromkeys(['{"n": 5} x', '{"n": 5}]', '{"n": 5}}', '{"n": 5},1', '{"n": 5'])

@@ -88,12 +88,21 @@ def test_the_next_batch_moves_past_rejects_and_gaps_and_returns_to_a_grown_batch
     ]
     status = Loader(lake, frame(spark, "invoice_lines", [*lines, line(10)]), batch_size=2).status().first()
     assert (status.transactions, status.last_processed_row, status.next_batch, status.progress_pct) == (2, 9, 5, 40.0)
+    assert (status.next_start_row, status.next_end_row) == (9, 10)
     assert rows_of(lake.run_log.table.read().groupBy("status").count()) == [("COMPLETED", 3), ("RUNNING", 3)]
     assert rows_of(loaded_ranges(lake.run_log.read()), "first_row", "last_row") == [(1, 4), (9, 10)]
 
 
-def test_a_backfill_logs_what_each_batch_added(spark, lake):
-    loader = Loader(lake, frame(spark, "invoice_lines", [line(1), line(3), line(4, quantity=0), line(7)]), batch_size=2)
+@pytest.mark.parametrize(
+    "dataset, rows",
+    [
+        ("invoice_lines", [line(1), line(3), line(4, quantity=0), line(7)]),
+        ("csv_rows", [text_row(1, 1), text_row(2, 3), text_row(3, 4, quantity="many"), text_row(4, 7)]),
+    ],
+    ids=["typed", "text"],
+)
+def test_a_backfill_logs_what_each_batch_added(spark, lake, dataset, rows):
+    loader = Loader(lake, frame(spark, dataset, rows), batch_size=2)
     loader.load_batch(1)
     loader.backfill(1, 4)
     entries = lake.run_log.read().where("execution_id > 2")

@@ -155,10 +155,12 @@ def test_pair_counts_are_exact_with_deferred_and_blocked_baskets(spark, min_supp
     assert_same_rows(frequent_pairs(members, min_support, oversized=8, block_size=6).collect(), expected)
 
 
-def test_a_basket_of_the_whole_catalogue_is_never_paired_up(spark):
+@pytest.mark.parametrize("giants", [1, 4])
+def test_a_basket_of_the_whole_catalogue_is_never_paired_up(spark, giants):
     catalogue = spark.range(60_000).toDF("item")
-    couples = catalogue.selectExpr("explode(sequence(item DIV 2 * 4, item DIV 2 * 4 + 3)) AS basket", "item")
-    pairs = frequent_pairs(couples.unionByName(catalogue.withColumn("basket", F.lit(-1))), 5)
+    couples = catalogue.selectExpr(f"explode(sequence(item DIV 2 * 4, item DIV 2 * 4 + {4 - giants}))", "item")
+    everything = catalogue.selectExpr(f"explode(sequence(-{giants}, -1))", "item")
+    pairs = frequent_pairs(couples.union(everything).toDF("basket", "item"), 5)
     assert rows_of(pairs.groupBy("support").count()) == [(5, 30_000)]
 
 

@@ -42,6 +42,7 @@ JOBS = {
 }
 REPORTS = [name for name in vars(Reports) if not name.startswith("_")]
 _REPORT_OPTIONS = {"limit": int, "sort_by": str, "segment": str, "start": date.fromisoformat, "end": date.fromisoformat}
+_STORE_PARAMETERS = {"lake_root", "output_dir"}
 
 Arguments = argparse.Namespace
 
@@ -132,7 +133,11 @@ def report(spark: SparkSession, arguments: Arguments) -> None:
 
 def job(spark: SparkSession, arguments: Arguments) -> None:
     """Run any job on a folder of data sets."""
-    result = JOBS[arguments.name](spark, arguments.data)
+    run = JOBS[arguments.name]
+    store = dict.fromkeys(_STORE_PARAMETERS & inspect.signature(run).parameters.keys(), arguments.store)
+    if arguments.store and not store:
+        raise ValueError(f"the job {arguments.name} takes no --store")
+    result = run(spark, arguments.data, **store)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
@@ -194,6 +199,7 @@ def _parser() -> argparse.ArgumentParser:
 
     options = command(job, "data")
     options.add_argument("name", choices=sorted(JOBS), metavar="NAME", help=", ".join(sorted(JOBS)))
+    options.add_argument("--store", metavar="PATH", help="the lake or folder in which the job keeps its tables")
     options.add_argument("--output", metavar="PATH", help="write Parquet to this new folder instead of printing")
     return parser
 

@@ -14,7 +14,9 @@ from tillhouse.schemas import MOMENT, PRICE
 _WHOLE_NUMBER = r"\A *([+-]?[0-9]+)(?:\.0+)? *\z"
 # The third decimal is the last that can change a price rounded to cents.
 _PRICE = r"\A *([+-]?[0-9]++(?:\.[0-9]{1,3})?)[0-9]* *\z"
-_MOMENT = r"\A *((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}) *\z"
+_SECOND = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
+_MOMENT = rf"\A *({_SECOND}) *\z"
+_PRECISE_MOMENT = rf"\A *({_SECOND}(?:\.[0-9]{{1,6}})?) *\z"
 _SHAPES = {"int": _WHOLE_NUMBER, "bigint": _WHOLE_NUMBER, PRICE: _PRICE, MOMENT: _MOMENT}
 
 
@@ -23,12 +25,16 @@ def ascii_upper(text: Column | str) -> Column:
     return F.translate(text, ascii_lowercase, ascii_uppercase)
 
 
-def read_as(text: Column, kind: str) -> Column:
-    """A text field as the SQL type ``kind``; null when it is empty, misshapen or out of range."""
+def read_as(text: Column, kind: str, whole_seconds: bool = True) -> Column:
+    """A text field as the SQL type ``kind``; null when it is empty, misshapen or out of range.
+
+    A time may have a fraction of a second only without ``whole_seconds``.
+    """
     if kind == "string":
         return F.nullif(text, F.lit(""))
+    shape = _PRECISE_MOMENT if kind == MOMENT and not whole_seconds else _SHAPES[kind]
     # A mismatch gives empty text. Casting that would fail, and a failed cast is far slower than a null.
-    return F.nullif(F.regexp_extract(text, _SHAPES[kind], 1), F.lit("")).try_cast(kind)
+    return F.nullif(F.regexp_extract(text, shape, 1), F.lit("")).try_cast(kind)
 
 
 def strict_json(text: Column) -> Column:

@@ -13,8 +13,10 @@ from tillhouse.operators.joins import salted_join
 from tillhouse.operators.ranking import top_k_per_group
 from tillhouse.sources.storage import materialize, materialize_together
 
+# Basket sizes, in items: above which one can be deferred, is cut into blocks, and is deferred at any cost.
 OVERSIZED = 32
 BLOCK_SIZE = 512
+_GIANT = 4096
 
 
 def frequent_pairs(
@@ -27,10 +29,8 @@ def frequent_pairs(
     """
     if min_support < 1:
         raise ValueError("min_support must be at least 1")
-    # Asking for two meetings rather than one drops the many pairs that met by chance.
-    deferrals = min_support - 2 if min_support > 2 else min_support - 1
-
-    items, numbered = _number_members(members, min_support)
+    items, baskets, numbered = _number_members(members, min_support)
+    deferrals = _deferrals(baskets, min_support)
     large = numbered.where(F.col("size") > oversized)
     deferred = top_k_per_group(large, ["item_id"], [F.desc("size"), "basket_id"], deferrals)
     met = _count_meetings(numbered.join(deferred, ["basket_id", "item_id"], "left_anti"), block_size)
@@ -52,8 +52,8 @@ def frequent_pairs(
     )
 
 
-def _number_members(members: DataFrame, min_support: int) -> tuple[DataFrame, DataFrame]:
-    """The frequent items with an ``item_id``, and the members that can form a pair as ids with their basket's size."""
+def _number_members(members: DataFrame, min_support: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The items and the baskets that can be part of a pair, each with an id, and their members as pairs of ids."""
     frequent = members.groupBy("item").agg(F.count("*").alias("support")).where(F.col("support") >= min_support)
     sizes = members.groupBy("basket").agg(F.count("*").alias("size")).where("size > 1")
     items, baskets = materialize_together(
@@ -62,7 +62,17 @@ def _number_members(members: DataFrame, min_support: int) -> tuple[DataFrame, Da
     )
     in_baskets = salted_join(members, baskets, ["basket"], spread_by="item")
     numbered = salted_join(in_baskets, items, ["item"], spread_by="basket")
-    return items, materialize(numbered.select("basket_id", "item_id", "size"))
+    return items, baskets, materialize(numbered.select("basket_id", "item_id", "size"))
+
+
+def _deferrals(baskets: DataFrame, min_support: int) -> int:
+    """How many baskets an item may defer: any number below ``min_support`` gives the same result.
+
+    Leaving two meetings rather than one drops the many pairs that met by chance, unless that pairs up a giant basket.
+    """
+    if min_support > 2 and baskets.where(F.col("size") > _GIANT).count() <= min_support - 2:
+        return min_support - 2
+    return min_support - 1
 
 
 def _count_meetings(members: DataFrame, block_size: int) -> DataFrame:

@@ -27,9 +27,13 @@ def keep_arrived(rows: DataFrame) -> DataFrame:
     return rows.withColumn(ARRIVED, F.struct(*SOURCE))
 
 
-def type_fields(text_rows: DataFrame) -> DataFrame:
-    """Turn the eight text fields into the model's types and keep them in ``arrived``. What is unreadable is null."""
-    return keep_arrived(text_rows).withColumns({name: read_as(F.col(name), kind) for name, kind in SOURCE.items()})
+def type_fields(text_rows: DataFrame, whole_seconds: bool = True) -> DataFrame:
+    """Turn the eight text fields into the model's types and keep them in ``arrived``. What is unreadable is null.
+
+    Tills and outlets write times in whole seconds; only an export of the main source can be more precise.
+    """
+    typed = {name: read_as(F.col(name), kind, whole_seconds) for name, kind in SOURCE.items()}
+    return keep_arrived(text_rows).withColumns(typed)
 
 
 def is_unreadable(name: str) -> Column:

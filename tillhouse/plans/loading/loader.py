@@ -17,11 +17,11 @@ from tillhouse.plans.loading.lake import Lake
 from tillhouse.plans.loading.model import update_model
 from tillhouse.plans.loading.progress import batch_counts
 from tillhouse.plans.loading.run_log import COMPLETED, Run
-from tillhouse.plans.loading.staging import Delivery, take_in, with_batch_origin
+from tillhouse.plans.loading.staging import MAIN_FEED, Delivery, take_in, with_batch_origin
 from tillhouse.schemas import INPUTS, SOURCE_TEXT, conform
 from tillhouse.settings import BATCH_SIZE
 from tillhouse.sources.spans import Span
-from tillhouse.sources.storage import materialize
+from tillhouse.sources.storage import materialize, temporary_scratch
 
 SOURCE_JOB = "INCREMENTAL_ETL"
 FEED_JOB = "OUTLET_FEED_LOAD"
@@ -78,7 +78,7 @@ def load_rows(lake: Lake, run: Run, rows: DataFrame, delivery: Delivery | None =
 def judge_lines(lines: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Give numbered lines of the main source, typed or all text, their verdict and origin. Text is parsed once."""
     if SOURCE_TEXT.items() <= dict(lines.dtypes).items():
-        typed = materialize(with_raw_data(type_fields(lines)))
+        typed = materialize(with_raw_data(type_fields(lines, whole_seconds=False)))
     else:
         typed = with_raw_data(keep_arrived(conform(lines, INPUTS["invoice_lines"])))
     return with_batch_origin(with_verdict(typed), batch_size)
@@ -92,7 +92,9 @@ def judge_feed(text_rows: DataFrame, feed: str, batch_size: int = BATCH_SIZE) ->
 
 def load_feed(lake: Lake, text_rows: DataFrame, feed: str, batch_size: int = BATCH_SIZE) -> Run:
     """Load a named feed of text rows, in which a position can arrive again, unchanged or corrected."""
-    with lake.run_log.run(FEED_JOB, "TRIGGERED", {"feed": feed}) as run:
+    if feed == MAIN_FEED:
+        raise ValueError("a feed needs a name, which keeps its positions apart from those of the main source")
+    with temporary_scratch(lake.spark), lake.run_log.run(FEED_JOB, "TRIGGERED", {"feed": feed}) as run:
         load_rows(lake, run, judge_feed(text_rows, feed, batch_size))
     return run
 
@@ -122,15 +124,7 @@ class Loader:
 
     def load_range(self, first: int, last: int) -> Run:
         """Load consecutive batches as one run."""
-        if last < first:
-            raise ValueError(f"the range of batches {first} to {last} is empty")
-        batches = Batches(first, last, self.batch_size)
-        context = {"batch_number": first, "start_row": batches.span.low, "end_row": batches.span.high}
-        name = f"BATCH_{first}" if first == last else f"BATCH_{first}_TO_{last}"
-        with self.lake.run_log.run(SOURCE_JOB, name, context) as run:
-            rows = judge_lines(batches.window(self.source), self.batch_size)
-            load_rows(self.lake, run, rows, Delivery(batches.span, has_repeats=False))
-        return run
+        return self._load(first, last, log_each_batch=False)
 
     def load_all(self, runs: int = 1) -> list[Run]:
         """Load the whole source in the given number of runs. This also fills gaps that earlier loads left."""
@@ -138,14 +132,7 @@ class Loader:
 
     def backfill(self, first: int, last: int) -> Run:
         """Load consecutive batches as one run, and log every batch as though it had been loaded alone."""
-        before = len(self.lake.staging.history())
-        run = self.load_range(first, last)
-        added = self.lake.staging.read(self.lake.staging.history()[before:])
-        inserted = added.groupBy(batch_number(self.batch_size).alias("batch_number")).count()
-        read = batch_counts(Batches(first, last, self.batch_size).window(self.source), self.batch_size)
-        entries = read.join(inserted, "batch_number", "left").withColumn("rows_inserted", F.zeroifnull("count"))
-        self.lake.run_log.log_batches(run, entries, first, last)
-        return run
+        return self._load(first, last, log_each_batch=True)
 
     def last_row_read(self) -> int:
         """The highest position that a completed run has read, 0 before the first.
@@ -167,12 +154,36 @@ class Loader:
         return (waiting if close_by.isEmpty() else close_by).agg(F.min(batch_number(self.batch_size))).first()[0]
 
     def status(self) -> DataFrame:
-        """One row: the lake's table sizes, the last row read, the next batch, and the staged share of the source."""
-        extent = self.source.agg(F.count("*").alias("source_rows"))
-        return side_by_side(self.lake.summary(), extent).withColumns(
-            {
-                "last_processed_row": F.lit(self.last_row_read()).cast("bigint"),
-                "next_batch": F.lit(self.next_batch()).cast("bigint"),
-                "progress_pct": ratio(F.col("staging_records") * 100, F.col("source_rows")),
-            }
-        )
+        """One row: the lake's table sizes, the last row read, the next batch and its window, and the staged share."""
+        extent = self.source.agg(F.count("*").alias("source_rows"), F.max("row_number_in_file").alias("_last_row"))
+        next_batch = F.lit(self.next_batch()).cast("bigint")
+        window_end = next_batch * self.batch_size
+        progress = {
+            "last_processed_row": F.lit(self.last_row_read()).cast("bigint"),
+            "next_batch": next_batch,
+            "next_start_row": window_end - self.batch_size + 1,
+            "next_end_row": F.when(next_batch.isNotNull(), F.least(window_end, "_last_row")),
+            "progress_pct": ratio(F.col("staging_records") * 100, F.col("source_rows")),
+        }
+        return side_by_side(self.lake.summary(), extent).withColumns(progress).drop("_last_row")
+
+    def _load(self, first: int, last: int, log_each_batch: bool) -> Run:
+        if last < first:
+            raise ValueError(f"the range of batches {first} to {last} is empty")
+        batches = Batches(first, last, self.batch_size)
+        context = {"batch_number": first, "start_row": batches.span.low, "end_row": batches.span.high}
+        name = f"BATCH_{first}" if first == last else f"BATCH_{first}_TO_{last}"
+        with temporary_scratch(self.lake.spark):
+            with self.lake.run_log.run(SOURCE_JOB, name, context) as run:
+                rows = judge_lines(batches.window(self.source), self.batch_size)
+                load_rows(self.lake, run, rows, Delivery(batches.span, has_repeats=False))
+            if log_each_batch:
+                self.lake.run_log.log_batches(run, self._batch_entries(rows), first, last)
+        return run
+
+    def _batch_entries(self, rows: DataFrame) -> DataFrame:
+        """Per batch, the counts of the judged rows that were just loaded, and how many of them were new to staging."""
+        added = self.lake.staging.read(self.lake.staging.history()[-1:])
+        inserted = added.groupBy(batch_number(self.batch_size).alias("batch_number")).count()
+        entries = batch_counts(rows, self.batch_size).join(inserted, "batch_number", "left")
+        return entries.withColumn("rows_inserted", F.zeroifnull("count"))

@@ -16,7 +16,7 @@ from tillhouse.plans.analytics.publish import published_versions
 from tillhouse.plans.loading.lake import ANALYTICS, LAYERS, METADATA, PROCESSED, RAW, Lake
 from tillhouse.schemas import AUDIT, ddl
 from tillhouse.session import run_together
-from tillhouse.sources.storage import matching_paths, size_in_bytes
+from tillhouse.sources.storage import make_folder, matching_paths, size_in_bytes
 from tillhouse.sources.table import REPLACE, VERSION_COLUMN, Table, Version
 
 # The objects that the catalogue starts with: layer, name, owner and description.
@@ -99,8 +99,8 @@ class Deployment:
         return catalog
 
     def _create_layer(self, layer: str) -> None:
-        database, folder = f"{self.name}_{layer}", f"{self.lake.root}/{layer}"
-        purpose = f"Layer {layer} of the lake at {self.lake.root}"
+        database, folder = f"{self.name}_{layer}", make_folder(self.spark, f"{self.lake.root}/{layer}")
+        purpose = f"The lake layer at {folder}"
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {database} COMMENT {_quoted(purpose)} LOCATION {_quoted(folder)}"
         )
@@ -109,9 +109,10 @@ class Deployment:
 
     def _create_table(self, qualified: str, table: Table) -> None:
         partitions = {VERSION_COLUMN: "string"} | {key: table.stored_columns[key] for key in table.partition_by}
+        folder = make_folder(self.spark, table.path)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {qualified} ({ddl(table.columns | partitions)}) "
-            f"USING parquet PARTITIONED BY ({', '.join(partitions)}) LOCATION {_quoted(table.path)}"
+            f"USING parquet PARTITIONED BY ({', '.join(partitions)}) LOCATION {_quoted(folder)}"
         )
 
     def _refresh_view(self, name: str, versions: list[Version]) -> None:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.lines import batch_number, is_sale
 from tillhouse.functions.money import sum_or_zero, total
-from tillhouse.operators.running import stretch_by_value, with_preceding
+from tillhouse.operators.running import with_row_numbers
 from tillhouse.plans.loading.dimensions import COUNTRIES, CUSTOMERS, PRODUCTS, Dimension, members, totals, with_standing
 from tillhouse.plans.migration.halving import CHUNK_SIZE, halved_means
 from tillhouse.schemas import conform
@@ -28,30 +28,30 @@ from tillhouse.sources.storage import materialize
 _NULL_FOR_GOOD = ("average_unit_price", "min_unit_price", "max_unit_price", "first_sale_date", "last_sale_date")
 
 
-def merges_per_batch(lines: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
-    """For each batch with a valid line, ``merges``: how many such batches are numbered at or above it."""
-    batches = lines.select(batch_number(batch_size).alias("batch_number")).distinct()
-    stretched = stretch_by_value(batches, -F.col("batch_number"))
-    counted = with_preceding(stretched, [F.desc("batch_number")], sums={"later": F.lit(1)})
-    return counted.select("batch_number", (F.col("later") + 1).alias("merges"))
+def with_merges(lines: DataFrame, batch_size: int = BATCH_SIZE) -> tuple[DataFrame, int]:
+    """The valid lines with ``merges``, the loaded batches numbered at or above their own; and how many were loaded.
 
-
-def _weigh(lines: DataFrame, batches: DataFrame, batch_size: int) -> DataFrame:
-    return lines.withColumn("batch_number", batch_number(batch_size)).join(batches, "batch_number", "left")
+    When no batch is missing in between, that is a subtraction. Otherwise the lines are joined to the numbered batches
+    and stored, so that later steps do not each repeat the shuffle.
+    """
+    batched, batch = lines.withColumn("batch_number", batch_number(batch_size)), F.col("batch_number")
+    batches = batched.select(batch).distinct()
+    loaded, first, last = batches.agg(F.count("*"), F.min(batch), F.max(batch)).first()
+    if loaded == 0 or loaded == last - first + 1:
+        return batched.withColumn("merges", F.lit(last).cast("bigint") - batch + 1), loaded
+    numbered = with_row_numbers(batches, [batch.desc()], "merges")
+    return materialize(batched.join(numbered, "batch_number", "left")), loaded
 
 
 def product_overcount(lines: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Each product's true quantity and revenue beside the inflated ones of the legacy loader."""
     quantity, amount = F.when(is_sale(), F.col("quantity")), F.when(is_sale(), F.col("total_amount"))
-    return (
-        _weigh(lines, merges_per_batch(lines, batch_size), batch_size)
-        .groupBy("stock_code")
-        .agg(
-            sum_or_zero(quantity).alias("true_quantity"),
-            total(amount).alias("true_revenue"),
-            sum_or_zero(quantity * F.col("merges")).alias("legacy_quantity"),
-            total(amount * F.col("merges")).alias("legacy_revenue"),
-        )
+    weighed, _ = with_merges(lines, batch_size)
+    return weighed.groupBy("stock_code").agg(
+        sum_or_zero(quantity).alias("true_quantity"),
+        total(amount).alias("true_revenue"),
+        sum_or_zero(quantity * F.col("merges")).alias("legacy_quantity"),
+        total(amount * F.col("merges")).alias("legacy_revenue"),
     )
 
 
@@ -59,9 +59,8 @@ def legacy_dimensions(
     lines: DataFrame, as_of: date, batch_size: int = BATCH_SIZE, chunk_size: int = CHUNK_SIZE
 ) -> dict[str, DataFrame]:
     """The three dimensions, by name, as the legacy loader leaves them after loading all valid lines in order."""
-    batches = materialize(merges_per_batch(lines, batch_size))
-    weighed = _weigh(lines, batches, batch_size)
-    chunk_size = max(chunk_size, isqrt(batches.count()))
+    weighed, loaded = with_merges(lines, batch_size)
+    chunk_size = max(chunk_size, isqrt(loaded))
     replays = (partial(_replay, dimension, weighed, chunk_size) for dimension in (PRODUCTS, CUSTOMERS, COUNTRIES))
     products, customers, countries = run_together(lines.sparkSession, *replays)
     sold_at_once = F.col("merges_since_first_sale") == F.col("merges_since_first_line")

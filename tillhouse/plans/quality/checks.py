@@ -36,6 +36,9 @@ RANGE_CHECKS = (
 )
 _DUPLICATES = Check("duplicate_rows", "DUPLICATE_CHECK", None, "the row repeats another")
 
+# What a transaction id adds to its invoice and stock code, at most: two underscores and a signed bigint.
+_LONGEST_KEY_SUFFIX = 22
+
 
 def count_failures(rows: DataFrame, conditions: dict[str, str]) -> DataFrame:
     """One row: ``total_rows``, ``total_duplicates`` and the rows that meet each condition, from a single scan."""
@@ -119,12 +122,21 @@ def oversized_values(lines: DataFrame) -> DataFrame:
         for name, (size, limit) in sizes.items()
     )
     return (
-        lines.where(F.greatest(*(size - limit for size, limit in sizes.values())) > 0)
+        lines.where(_may_be_oversized())
         .select("row_number_in_file", F.inline(F.array(*entries)))
         .where("actual_size > allowed_size")
     )
 
 
+def _may_be_oversized() -> Column:
+    """Upper bounds that rule out nearly every row without building a key or counting characters."""
+    most_bytes = {name: F.octet_length(name) for name in TEXT_LIMITS if name in SOURCE}
+    most_bytes["transaction_id"] = most_bytes["invoice_no"] + most_bytes["stock_code"] + _LONGEST_KEY_SUFFIX
+    rough_amount = F.abs(F.col("quantity") * F.col("unit_price").cast("double"))
+    excess = F.greatest(*(most_bytes[name] - limit for name, limit in TEXT_LIMITS.items()))
+    return (excess > 0) | (rough_amount > 10**AMOUNT_DIGITS - 1)
+
+
 def price_outliers(transactions: DataFrame, factor: int = 5) -> DataFrame:
     """Sales priced more than ``factor`` times above or below their product's median price."""
     if factor < 1:

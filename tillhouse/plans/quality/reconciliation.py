@@ -9,6 +9,7 @@ from tillhouse.plans.loading.progress import TRANSACTION_KEY
 from tillhouse.plans.quality.checks import key_violations
 from tillhouse.schemas import SOURCE
 from tillhouse.settings import BATCH_SIZE
+from tillhouse.sources.spans import span_of_rows
 
 _VALUES = [name for name in SOURCE if name not in TRANSACTION_KEY]
 
@@ -22,7 +23,8 @@ def repeated_keys(staged: DataFrame) -> DataFrame:
 def reconcile(lines: DataFrame, staged: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Per batch, the keys of valid lines and staged rows that match, differ, are missing or unexpected, and amounts.
 
-    Each key's staged copies are first folded to their least and greatest; all equal the line if those two do.
+    Each key's staged copies are first folded to their least and greatest; all equal the line if those two do. Lines
+    outside the span of the staged positions are missing as they are, and skip the join.
     """
     values = F.struct(*_VALUES)
     expected = lines.select(*TRANSACTION_KEY, values.alias("line"), "total_amount")
@@ -31,8 +33,12 @@ def reconcile(lines: DataFrame, staged: DataFrame, batch_size: int = BATCH_SIZE)
         .groupBy(*TRANSACTION_KEY)
         .agg(F.min(values).alias("low"), F.max(values).alias("high"), F.sum(line_amount()).alias("amount"))
     )
+    span = span_of_rows(staged)
+    may_be_staged = span.holds_row() if span else F.lit(False)
     return (
-        expected.join(found, TRANSACTION_KEY, "full")
+        expected.where(may_be_staged)
+        .join(found, TRANSACTION_KEY, "full")
+        .unionByName(expected.where(~may_be_staged), allowMissingColumns=True)
         .groupBy(batch_number(batch_size).alias("batch_number"))
         .agg(
             F.expr("count_if(line = low AND line = high)").alias("matched_keys"),

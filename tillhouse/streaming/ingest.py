@@ -7,12 +7,16 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.plans.loading.lake import Lake
 from tillhouse.plans.loading.loader import judge_lines, load_rows
 from tillhouse.plans.loading.uploads import load_uploads, stage_uploads
+from tillhouse.session import overridden
 from tillhouse.settings import BATCH_SIZE
 from tillhouse.sources.storage import materialize
 from tillhouse.streaming.increments import for_each_increment
 
 STREAM_JOB = "STREAMING_ETL"
 
+# Spark weighs every file as at least 4 MB, which would give each task only a few dozen uploads of a few kB.
+_SMALL_FILES = {"spark.sql.files.openCostInBytes": "256k"}
+
 
 def start_line_load(
     lake: Lake, lines: DataFrame, every: str | None = None, batch_size: int = BATCH_SIZE
@@ -31,7 +35,8 @@ def start_upload_ingest(
 ) -> StreamingQuery:
     """Take CSV uploads into staging, quarantine and the file log as they land, and optionally on into the model."""
     take = load_uploads if update_model else stage_uploads
-    return for_each_increment(uploads, f"{lake.root}/checkpoints/uploads", lambda rows, _: take(lake, rows), every)
+    with overridden(uploads.sparkSession, _SMALL_FILES):
+        return for_each_increment(uploads, f"{lake.root}/checkpoints/uploads", lambda rows, _: take(lake, rows), every)
 
 
 def product_totals(lake: Lake) -> DataFrame:
