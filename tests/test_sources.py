@@ -15,6 +15,7 @@ from tests.support import frame, line, rows_of
 from tillhouse.schemas import SOURCE
 from tillhouse.session import run_together
 from tillhouse.sources.bulk import bulk_load
+from tillhouse.sources.compaction import compact_table
 from tillhouse.sources.csv_files import read_csv, read_csv_with_positions, write_csv
 from tillhouse.sources.json_records import export_records
 from tillhouse.sources.spans import Span, read_span
@@ -66,6 +67,16 @@ def test_a_rewrite_takes_the_place_of_consecutive_writes_only(spark, table):
     assert (ids(table.read()), table.superseded()) == ([0, 1, 2], [second, third])
 
 
+def test_compaction_leaves_large_writes_alone(spark, table):
+    for rows in (1, 1, 50_000, 1):
+        table.append(spark.range(rows, numPartitions=1))
+    compact_table(table, settled_bytes=50_000)
+    assert ([version.number for version in table.current()], table.read().count()) == ([3, 4, 5], 50_003)
+    table.append(spark.range(1, numPartitions=1))
+    compact_table(table, settled_bytes=50_000)
+    assert ([version.number for version in table.current()], table.read().count()) == ([3, 7], 50_004)
+
+
 def test_a_span_opens_only_the_writes_that_can_hold_it(spark, tmp_path):
     positions = Table(spark, str(tmp_path / "positions"), {"row_number_in_file": "bigint"})
     for span in (Span(-9, 0), Span(1, 10)):

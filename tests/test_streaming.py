@@ -26,6 +26,11 @@ from tillhouse.streaming.ingest import product_totals, start_line_load, start_up
 from tillhouse.streaming.milestones import milestones_table, start_milestones
 
 
+@pytest.fixture(autouse=True)
+def frequent_upkeep(monkeypatch):
+    monkeypatch.setattr("tillhouse.streaming.increments.UPKEEP_EVERY", 2)
+
+
 @pytest.fixture
 def folder(tmp_path):
     return str(tmp_path / "live")
@@ -59,6 +64,7 @@ def test_a_streamed_lake_equals_a_batch_loaded_one(spark, lake, feed, tmp_path):
     at_once = Lake(spark, str(tmp_path / "batch"), date(2025, 1, 1))
     Loader(at_once, frame(spark, "invoice_lines", lines)).load_all()
     assert model_of(lake) == model_of(at_once)
+    assert len(lake.transactions.current()) == 1
     assert sum(row.fact_rows for row in product_totals(lake).collect()) == lake.staging.read().count()
     assert rows_of(lake.run_log.read(), "execution_id", "execution_type", "status") == [
         (1, "INCREMENT_0", "COMPLETED"),
@@ -94,6 +100,9 @@ def test_keys_stay_suppressed_after_a_restart(spark, feed, folder):
     deliver([line(5), line(5), line(None)])
     deliver([line(None)])
     deliver([line(5, quantity=9), line(5, stock_code="a"), line(1)], crash_at="distinct_lines")
+    deliver([line(1)])
+    assert len(distinct_lines_table(spark, folder).current()) == 1
+    deliver([line(1, quantity=7), line(5, quantity=7)])
     output = distinct_lines_table(spark, folder).read()
     assert rows_of(output, "row_number_in_file", "stock_code", "quantity") == [(1, "A", 1), (5, "A", 1), (5, "a", 1)]
 
@@ -134,3 +143,5 @@ def test_late_sales_move_and_withdraw_milestones(spark, feed, folder):
     assert reached() == [(1, "HIGH_VALUE", 3, 5200), (1, "MEDIUM_VALUE", 2, 1200), (2, "MEDIUM_VALUE", 4, 1000)]
     deliver([sale(6, 1, -300), sale(7, 20, 2000, 2)], crash_at="milestones")
     assert reached() == [(1, "MEDIUM_VALUE", 3, 4900), (2, "MEDIUM_VALUE", 4, 1000)]
+    deliver([sale(8, 2, 100)])
+    assert reached() == [(1, "HIGH_VALUE", 3, 5000), (1, "MEDIUM_VALUE", 2, 1000), (2, "MEDIUM_VALUE", 4, 1000)]

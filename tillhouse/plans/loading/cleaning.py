@@ -52,7 +52,7 @@ def with_raw_data(rows: DataFrame) -> DataFrame:
     return rows.withColumn("raw_data_json", raw_data).drop(ARRIVED)
 
 
-def with_verdict(rows: DataFrame) -> DataFrame:
+def with_errors(rows: DataFrame) -> DataFrame:
     """Add ``error_column``, ``error_type`` and ``error_message`` to rows that have been through ``with_raw_data``.
 
     A row is reported under the first required value that it lacks: as ``UNREADABLE`` if something arrived for it, else

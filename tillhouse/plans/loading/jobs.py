@@ -13,7 +13,7 @@ from tillhouse.functions.money import sum_or_zero, total
 from tillhouse.operators.combine import side_by_side, union_all
 from tillhouse.plans.loading import cleaning, fact, progress, staging, uploads
 from tillhouse.plans.loading.lake import RAW, Lake, open_lake
-from tillhouse.plans.loading.loader import Batches, Loader, judge_feed, plan_runs, stage_rows
+from tillhouse.plans.loading.loader import Batches, Loader, validate_feed, plan_runs, stage_rows
 from tillhouse.plans.loading.model import update_model
 from tillhouse.plans.loading.stored_dimension import StoredDimension
 from tillhouse.schemas import CUSTOMER_STANDING, SOURCE, STAGING, TRANSACTION_FIGURES
@@ -145,14 +145,14 @@ def staging_rows(spark: SparkSession, data_dir: str, lake_root: str | None = Non
     """Clean the outlet's text rows, stage each line once, quarantine the rest, and return the staging table."""
     lake = open_lake(spark, lake_root)
     with lake.run_log.run("OUTLET_FEED_STAGING", "TRIGGERED", {"feed": OUTLET_FEED}) as run:
-        stage_rows(lake, run, judge_feed(read_dataset(spark, data_dir, "csv_rows"), OUTLET_FEED))
+        stage_rows(lake, run, validate_feed(read_dataset(spark, data_dir, "csv_rows"), OUTLET_FEED))
     return lake.staging.read().select(*STAGING)
 
 
 def quarantine_rows(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Enter the outlet's rejected rows in the load errors table, and return them with reason and resolution."""
     lake = open_lake(spark, lake_root)
-    rows = judge_feed(read_dataset(spark, data_dir, "csv_rows"), OUTLET_FEED)
+    rows = validate_feed(read_dataset(spark, data_dir, "csv_rows"), OUTLET_FEED)
     if delivery := staging.measure_delivery(rows):
         staging.quarantine(lake, rows, delivery)
     return staging.quarantined(lake).selectExpr(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.lines import batch_number
 from tillhouse.functions.money import ratio
 from tillhouse.operators.combine import side_by_side
-from tillhouse.plans.loading.cleaning import keep_arrived, type_fields, with_raw_data, with_verdict
+from tillhouse.plans.loading.cleaning import keep_arrived, type_fields, with_raw_data, with_errors
 from tillhouse.plans.loading.lake import Lake
 from tillhouse.plans.loading.model import update_model
 from tillhouse.plans.loading.progress import batch_counts
@@ -59,7 +59,7 @@ def plan_runs(source: DataFrame, runs: int, batch_size: int = BATCH_SIZE) -> lis
 
 
 def stage_rows(lake: Lake, run: Run, rows: DataFrame, delivery: Delivery | None = None) -> None:
-    """Take judged rows into staging and quarantine, as ``take_in`` does, and note the counts on ``run``."""
+    """Take validated rows into staging and quarantine, as ``take_in`` does, and note the counts on ``run``."""
     intake = take_in(lake, rows, delivery)
     run.rows_processed = intake.rows_read
     run.rows_rejected = intake.rows_rejected
@@ -70,24 +70,24 @@ def stage_rows(lake: Lake, run: Run, rows: DataFrame, delivery: Delivery | None
 
 
 def load_rows(lake: Lake, run: Run, rows: DataFrame, delivery: Delivery | None = None) -> None:
-    """Take judged rows through staging all the way into the model, and note the counts on ``run``."""
+    """Take validated rows through staging all the way into the model, and note the counts on ``run``."""
     stage_rows(lake, run, rows, delivery)
     run.rows_updated = update_model(lake)
 
 
-def judge_lines(lines: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
-    """Give numbered lines of the main source, typed or all text, their verdict and origin. Text is parsed once."""
+def validate_lines(lines: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
+    """Give numbered lines of the main source, typed or all text, their errors and origin. Text is parsed once."""
     if SOURCE_TEXT.items() <= dict(lines.dtypes).items():
         typed = materialize(with_raw_data(type_fields(lines, whole_seconds=False)))
     else:
         typed = with_raw_data(keep_arrived(conform(lines, INPUTS["invoice_lines"])))
-    return with_batch_origin(with_verdict(typed), batch_size)
+    return with_batch_origin(with_errors(typed), batch_size)
 
 
-def judge_feed(text_rows: DataFrame, feed: str, batch_size: int = BATCH_SIZE) -> DataFrame:
-    """Type and judge a feed's text rows, whose ``receipt_id`` gives the order of arrival. They are parsed once."""
+def validate_feed(text_rows: DataFrame, feed: str, batch_size: int = BATCH_SIZE) -> DataFrame:
+    """Like ``validate_lines``, for the text rows of a feed. Their ``receipt_id`` gives the order of arrival."""
     typed = materialize(with_raw_data(type_fields(text_rows)))
-    return with_batch_origin(with_verdict(typed), batch_size, feed, F.col("receipt_id"))
+    return with_batch_origin(with_errors(typed), batch_size, feed, F.col("receipt_id"))
 
 
 def load_feed(lake: Lake, text_rows: DataFrame, feed: str, batch_size: int = BATCH_SIZE) -> Run:
@@ -95,7 +95,7 @@ def load_feed(lake: Lake, text_rows: DataFrame, feed: str, batch_size: int = BAT
     if feed == MAIN_FEED:
         raise ValueError("a feed needs a name, which keeps its positions apart from those of the main source")
     with temporary_scratch(lake.spark), lake.run_log.run(FEED_JOB, "TRIGGERED", {"feed": feed}) as run:
-        load_rows(lake, run, judge_feed(text_rows, feed, batch_size))
+        load_rows(lake, run, validate_feed(text_rows, feed, batch_size))
     return run
 
 
@@ -175,14 +175,14 @@ class Loader:
         name = f"BATCH_{first}" if first == last else f"BATCH_{first}_TO_{last}"
         with temporary_scratch(self.lake.spark):
             with self.lake.run_log.run(SOURCE_JOB, name, context) as run:
-                rows = judge_lines(batches.window(self.source), self.batch_size)
+                rows = validate_lines(batches.window(self.source), self.batch_size)
                 load_rows(self.lake, run, rows, Delivery(batches.span, has_repeats=False))
             if log_each_batch:
                 self.lake.run_log.log_batches(run, self._batch_entries(rows), first, last)
         return run
 
     def _batch_entries(self, rows: DataFrame) -> DataFrame:
-        """Per batch, the counts of the judged rows that were just loaded, and how many of them were new to staging."""
+        """Per batch, the counts of the validated rows that were just loaded, and how many were new to staging."""
         added = self.lake.staging.read(self.lake.staging.history()[-1:])
         inserted = added.groupBy(batch_number(self.batch_size).alias("batch_number")).count()
         entries = batch_counts(rows, self.batch_size).join(inserted, "batch_number", "left")

@@ -74,7 +74,7 @@ def measure_delivery(rows: DataFrame) -> Delivery | None:
 def take_in(lake: Lake, rows: DataFrame, delivery: Delivery | None = None) -> Intake:
     """Stage the loadable lines that are not staged yet and quarantine the rejected rows.
 
-    ``rows`` are typed and carry a verdict and an origin. Of several deliveries of a line, the earliest wins. Stored
+    ``rows`` are typed and carry their errors and origin. Of several deliveries of a line, the earliest wins. Stored
     rows are read only within the span of the ``delivery``, which is measured unless the caller can describe it.
     """
     delivery = delivery or measure_delivery(rows)

@@ -23,7 +23,10 @@ LAKE_NAME = "retail"
 
 
 def lake_deploy(spark: SparkSession, data_dir: str, lake_root: str | None = None, name: str = LAKE_NAME) -> DataFrame:
-    """Create the layers, tables and views, load them, verify the set-up, and return the measured catalogue."""
+    """Create the layers, tables and views, load them, verify the set-up, and return the measured catalogue.
+
+    A lake without a ``lake_root`` gets a random suffix to its name, so that it cannot clash with a real one.
+    """
     lake = open_lake(spark, lake_root)
     deployment = Deployment(lake, name if lake_root else f"{name}_{uuid4().hex[:8]}")
     deployment.create()

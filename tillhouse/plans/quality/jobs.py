@@ -16,7 +16,7 @@ from tillhouse.session import run_together
 from tillhouse.settings import BATCH_SIZE
 from tillhouse.sources.csv_files import read_csv, write_csv
 from tillhouse.sources.datasets import read_dataset
-from tillhouse.sources.storage import materialize, scratch_folder
+from tillhouse.sources.storage import scratch_folder
 
 
 def _source_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,13 +27,11 @@ def source_export_and_profile(spark: SparkSession, data_dir: str, output_dir: st
     """Write the source as CSV and its profile as JSON; return the quality counts and the records read back."""
     lines = read_dataset(spark, data_dir, "invoice_lines")
     folder = output_dir or scratch_folder(spark, "export")
-
-    def describe() -> DataFrame:
-        counts = materialize(profile.quality_counts(lines))
-        profile.write_profile(lines, counts, f"{folder}/profile", "invoice_lines", utc_now())
-        return counts
-
-    summary, _ = run_together(spark, describe, lambda: write_csv(lines, f"{folder}/csv"))
+    summary, _ = run_together(
+        spark,
+        lambda: profile.write_profile(lines, f"{folder}/profile", "invoice_lines", utc_now()),
+        lambda: write_csv(lines, f"{folder}/csv"),
+    )
     exported = read_csv(spark, f"{folder}/csv", multiline=True).agg(F.count("*").alias("exported_rows"))
     return side_by_side(summary, exported)
 

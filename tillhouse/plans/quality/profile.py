@@ -18,6 +18,7 @@ from tillhouse.operators.ranking import top_k
 from tillhouse.plans.quality.checks import RANGE_CHECKS, count_failures
 from tillhouse.schemas import SOURCE, SOURCE_TEXT, conform
 from tillhouse.session import run_together
+from tillhouse.sources.storage import materialize
 
 _TIMES = (TimestampNTZType, TimestampType)
 _FIXED_WIDTH_BYTES = 8
@@ -100,31 +101,43 @@ def quality_counts(lines: DataFrame) -> DataFrame:
     )
 
 
-def write_profile(lines: DataFrame, counts: DataFrame, folder: str, source_name: str, now: datetime) -> None:
-    """Write the source's profile, with its ``quality_counts``, as one JSON document into a new folder.
+def write_profile(lines: DataFrame, folder: str, source_name: str, now: datetime) -> DataFrame:
+    """Write the source's profile as one JSON document into a new folder, and return its ``quality_counts``.
 
     Only summaries are collected: a few rows for each column, however large the source.
     """
-    source = lines.select(*SOURCE)
-    parts = (column_counts(source), value_ranges(source), top_values(source), first_rows(lines), counts)
-    basics, ranges, commonest, sample, (quality,) = run_together(lines.sparkSession, *(part.collect for part in parts))
-
-    columns: dict[str, dict] = {name: {} for name in SOURCE}
-    for row in basics:
-        columns[row.column_name] |= {name: value for name, value in row.asDict().items() if name != "column_name"}
-    for row in ranges:
-        numbers = {"min": row.min_value, "max": row.max_value, "mean": row.mean_value, "std": row.std_value}
-        is_time = row.column_name in columns_of_type(source, *_TIMES)
-        columns[row.column_name] |= {"min": row.min_time, "max": row.max_time} if is_time else numbers
-    for name in columns_of_type(source, StringType):
-        columns[name]["top_values"] = {row.value: row.occurrences for row in sorted(commonest) if row[0] == name}
-
-    figures = quality.asDict()
+    spark = lines.sparkSession
+    counts, columns, sample = run_together(
+        spark,
+        lambda: materialize(quality_counts(lines)),
+        lambda: _describe_columns(lines.select(*SOURCE)),
+        first_rows(lines).select(*SOURCE).collect,
+    )
+    figures = counts.first().asDict()
     size = {name: figures.pop(name) for name in ("total_rows", "total_columns")}
     document = {
         "file_info": {"source_file": source_name, "processed_at": now.isoformat(), **size},
         "columns": columns,
         "data_quality": figures,
-        "sample_data": [{name: row[name] for name in SOURCE} for row in sample],
+        "sample_data": [row.asDict() for row in sample],
     }
-    lines.sparkSession.range(1, numPartitions=1).select(F.lit(json.dumps(document, default=float))).write.text(folder)
+    spark.range(1, numPartitions=1).select(F.lit(json.dumps(document, default=float))).write.text(folder)
+    return counts
+
+
+def _describe_columns(rows: DataFrame) -> dict[str, dict]:
+    """Each column's counts, with its range if it is a number or a time, or its commonest values if it is text."""
+    parts = (column_counts(rows), value_ranges(rows), top_values(rows))
+    basics, ranges, commonest = run_together(rows.sparkSession, *(part.collect for part in parts))
+
+    columns: dict[str, dict] = {name: {} for name in rows.columns}
+    for row in basics:
+        columns[row.column_name] |= {name: value for name, value in row.asDict().items() if name != "column_name"}
+    for row in ranges:
+        numbers = {"min": row.min_value, "max": row.max_value, "mean": row.mean_value, "std": row.std_value}
+        is_time = row.column_name in columns_of_type(rows, *_TIMES)
+        columns[row.column_name] |= {"min": row.min_time, "max": row.max_time} if is_time else numbers
+    for name in columns_of_type(rows, StringType):
+        own = sorted((row for row in commonest if row.column_name == name), key=lambda row: row.position)
+        columns[name]["top_values"] = {row.value: row.occurrences for row in own}
+    return columns

@@ -7,6 +7,7 @@ from tillhouse.operators.dedup import first_per_key, unseen
 from tillhouse.plans.loading.fact import load_order
 from tillhouse.plans.loading.progress import TRANSACTION_KEY
 from tillhouse.schemas import INPUTS
+from tillhouse.sources.compaction import compact_table
 from tillhouse.sources.spans import read_span, span_of_rows
 from tillhouse.sources.table import Table
 from tillhouse.streaming.increments import for_each_increment
@@ -26,5 +27,8 @@ def start_dedup(staged: DataFrame, folder: str, every: str | None = None) -> Str
             firsts = first_per_key(rows, TRANSACTION_KEY, load_order())
             output.append(unseen(firsts, read_span(output, span), TRANSACTION_KEY), span.label)
 
+    def compact() -> None:
+        compact_table(output, lambda rows: rows.orderBy("row_number_in_file", "invoice_no", "stock_code"))
+
     keyed = staged.dropna(subset="row_number_in_file")
-    return for_each_increment(keyed, f"{folder}/checkpoints/distinct_lines", pass_on, every)
+    return for_each_increment(keyed, f"{folder}/checkpoints/distinct_lines", pass_on, every, upkeep=compact)

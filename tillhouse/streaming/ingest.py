@@ -1,11 +1,14 @@
 """Continuous loading. Increments go through the same steps as batch loads, so both end in the same lake."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.plans.loading.lake import Lake
-from tillhouse.plans.loading.loader import judge_lines, load_rows
+from tillhouse.plans.loading.loader import validate_lines, load_rows
+from tillhouse.plans.loading.upkeep import compact
 from tillhouse.plans.loading.uploads import load_uploads, stage_uploads
 from tillhouse.session import overridden
 from tillhouse.settings import BATCH_SIZE
@@ -25,18 +28,19 @@ def start_line_load(
 
     def load(rows: DataFrame, number: int) -> None:
         with lake.run_log.run(STREAM_JOB, f"INCREMENT_{number}", {"increment": number}) as run:
-            load_rows(lake, run, judge_lines(materialize(rows, lake.spark), batch_size))
+            load_rows(lake, run, validate_lines(materialize(rows, lake.spark), batch_size))
 
-    return for_each_increment(lines, f"{lake.root}/checkpoints/line_load", load, every)
+    return for_each_increment(lines, f"{lake.root}/checkpoints/line_load", load, every, upkeep=partial(compact, lake))
 
 
 def start_upload_ingest(
     lake: Lake, uploads: DataFrame, every: str | None = None, update_model: bool = False
 ) -> StreamingQuery:
     """Take CSV uploads into staging, quarantine and the file log as they land, and optionally on into the model."""
-    take = load_uploads if update_model else stage_uploads
+    take, upkeep = (load_uploads, partial(compact, lake)) if update_model else (stage_uploads, None)
+    checkpoint = f"{lake.root}/checkpoints/uploads"
     with overridden(uploads.sparkSession, _SMALL_FILES):
-        return for_each_increment(uploads, f"{lake.root}/checkpoints/uploads", lambda rows, _: take(lake, rows), every)
+        return for_each_increment(uploads, checkpoint, lambda rows, _: take(lake, rows), every, upkeep=upkeep)
 
 
 def product_totals(lake: Lake) -> DataFrame:

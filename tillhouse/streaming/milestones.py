@@ -16,6 +16,7 @@ from tillhouse.operators.running import stretch_by_range, with_preceding
 from tillhouse.plans.loading.cleaning import valid_lines
 from tillhouse.schemas import LINE_AMOUNT, MOMENT, MONEY, Columns
 from tillhouse.session import run_together
+from tillhouse.sources.compaction import compact_table
 from tillhouse.sources.storage import materialize
 from tillhouse.sources.table import Table
 from tillhouse.streaming.increments import for_each_increment
@@ -55,8 +56,12 @@ def start_milestones(lines: DataFrame, folder: str, every: str | None = None) ->
         )
         milestones.replace(_revise(milestones.read(), new_days, sales.read(), daily_spend.read()), str(number))
 
+    def compact() -> None:
+        compact_table(sales, lambda rows: rows.orderBy(*_SALE_ORDER))
+        compact_table(daily_spend)
+
     sold = valid_lines(lines).where(is_customer_sale()).withColumn("day", day_of("invoice_date"))
-    return for_each_increment(sold.select(*_SALES), f"{folder}/checkpoints/milestones", update, every)
+    return for_each_increment(sold.select(*_SALES), f"{folder}/checkpoints/milestones", update, every, upkeep=compact)
 
 
 def _spend_by_day(sales: DataFrame) -> DataFrame:
