@@ -4,12 +4,13 @@ import random
 from datetime import datetime
 from decimal import Decimal
 from fractions import Fraction
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, to_cents
-from tillhouse.functions.csv import non_empty_lines, normalize_name, split_fields
+from tillhouse.functions.csv import first_line, non_empty_lines, normalize_name, split_fields
 from tillhouse.functions.lines import batch_number, feeds_dimensions, feeds_fact, value_segment
 from tillhouse.functions.money import growth_pct, rounded_ratio
 from tillhouse.functions.text import ascii_upper, json_integer, read_as, strict_json
@@ -87,6 +88,12 @@ def test_lines_end_at_line_feeds_only(spark):
     assert_maps(spark, non_empty_lines(F.col("x")), cases)
 
 
+def test_the_first_line_is_that_of_the_split_file(spark):
+    texts = ["".join(letters) for length in range(6) for letters in product("a\r\n\ufeff", repeat=length)]
+    files = frame(spark, {"x": "string"}, [(text,) for text in (None, "\r\n\n" * 50_000 + "a" * 50_000, *texts)])
+    assert files.where(~first_line(F.col("x")).eqNullSafe(F.get(non_empty_lines(F.col("x")), 0))).isEmpty()
+
+
 def test_fields_are_split_only_when_well_formed(spark):
     cases = {"a,,b,": ["a", "", "b", ""], '"a,""b""","",c': ['a,"b"', "", "c"]}
     cases |= dict.fromkeys(['5" pot,a', '"a"b,c', ' "a",b', '"a'])
