@@ -97,8 +97,8 @@ def line(position: int | None, **changes: object) -> dict:
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each data set."""
     database = duckdb.connect()
-    for name in INPUTS:
-        database.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+    for path in Path(data_dir).glob("*.parquet"):
+        database.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
     return database
 
 

@@ -44,6 +44,13 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return _java_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\n").split("\n")
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file a new name on the same file system."""
+    file_system, location = _locate(spark, path)
+    if not file_system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"cannot rename {path} to {new_path}")
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The total length of the files under ``path``."""
     file_system, location = _locate(spark, path)
