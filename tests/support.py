@@ -2,6 +2,7 @@
 
 import math
 import os
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
@@ -159,6 +160,21 @@ def failing_write(table_name: str) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def opened_folders() -> Iterator[dict[str, set[str]]]:
+    """Records, by table name, the innermost folders that are read or written inside the block."""
+    opened: dict[str, set[str]] = defaultdict(set)
+    scan = Table._scan
+
+    def recording_scan(table: Table, paths: Sequence[str]) -> DataFrame:
+        rows = scan(table, paths)
+        opened[table.path.rpartition("/")[2]] |= {file.split("/")[-2] for file in rows.inputFiles()}
+        return rows
+
+    with patch.object(Table, "_scan", recording_scan):
+        yield opened
+
+
 def model_of(lake: Lake) -> list[list[tuple]]:
     """The content of staging, quarantine, the fact table and the dimensions, without the times of writing."""
     tables = [lake.staging.read(), quarantined(lake), lake.transactions.read()]

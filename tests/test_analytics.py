@@ -6,9 +6,10 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import failing_write, frame, line, plan_of, rows_of
+from tests.support import failing_write, frame, line, plan_of, rows_of, write_datasets
 from tillhouse.plans.analytics import jobs, serving
 from tillhouse.plans.analytics.publish import publish_views, published_views
+from tillhouse.plans.analytics.reports import Reports
 from tillhouse.plans.loading import upkeep
 from tillhouse.plans.loading.cleaning import valid_lines
 from tillhouse.plans.loading.lake import Lake
@@ -68,6 +69,24 @@ def test_a_view_filters_and_prunes_at_the_scan(spark, awkward_dir):
     assert "GreaterThan(quantity,0)" in plan and "description" not in plan
 
 
+@pytest.mark.parametrize(
+    "job", [jobs.returns_by_rate, jobs.countries_topk, jobs.overview_kpis, jobs.sales_metrics_range]
+)
+def test_the_lines_are_scanned_once(spark, awkward_dir, job):
+    assert plan_of(job(spark, awkward_dir)).count("ReadSchema") == 1
+
+
+def test_reports_serve_the_model_that_was_published(spark, lake, tmp_path):
+    lines = [line(1, quantity=4), line(2, quantity=-1), line(3, stock_code="B")]
+    jobs.analytics_publish(spark, write_datasets(tmp_path / "data", invoice_lines=lines), lake.root)
+    reports = Reports(lake)
+    assert rows_of(reports.summary(), "transactions", "products") == [(3, 2)]
+    for listing in (reports.products(), reports.top_products()):
+        assert rows_of(listing, "stock_code") == [("A",), ("B",)]
+    Loader(lake, frame(spark, "invoice_lines", [line(4, quantity=-3)])).load_all()
+    assert rows_of(reports.returns(), "stock_code", "sold_quantity", "return_rate") == [("A", 4, 0.25)]
+
+
 def test_readers_never_see_half_a_release(spark, lake):
     loader = Loader(lake, frame(spark, "invoice_lines", [line(1), line(2)]), batch_size=1)
     loader.load_batch(1)

@@ -5,7 +5,9 @@ import json
 import pytest
 
 from tests.awkward_data import HEADER, RECORD
+from tests.support import line, rows_of, write_datasets
 from tillhouse.cli import REPORTS, main
+from tillhouse.plans.analytics.reports import SUBJECTS
 from tillhouse.plans.loading.lake import Lake
 
 
@@ -54,6 +56,31 @@ def test_received_uploads_pass_the_audit_until_a_table_is_damaged(spark, run, tm
         run("audit", "--lake", lake.root)
 
 
+def test_requests_are_logged_and_counted_in_the_catalogue(spark, run, tmp_path):
+    assert list(SUBJECTS) == REPORTS
+    run("report", "products", "--lake", tmp_path, "--user", "ana")
+    with pytest.raises(SystemExit):
+        run("report", "products", "--lake", tmp_path, "--user", "bo", "--limit", 0)
+    lake = Lake(spark, str(tmp_path))
+    assert rows_of(lake.user_activity.read(), "user_name", "object_accessed", "rows_returned", "success") == [
+        ("ana", "RETAIL.PROCESSED_DATA.PRODUCTS", 0, True),
+        ("bo", "RETAIL.PROCESSED_DATA.PRODUCTS", None, False),
+    ]
+    run("deploy", "--lake", tmp_path)
+    products = lake.catalog.read().where("object_name = 'PRODUCTS'")
+    assert rows_of(products, "query_count_last_30_days", "quality_score", "dependent_objects") == [
+        (2, 1, "RETAIL.ANALYTICS.RETURNS_ANALYSIS,RETAIL.ANALYTICS.TOP_PRODUCTS")
+    ]
+
+
+def test_a_merge_into_a_store_needs_the_name_of_its_period(run, tmp_path):
+    data = write_datasets(tmp_path / "data", invoice_lines=[line(1)])
+    merge = ("job", "merge_prior_countries", "--data", data, "--store", tmp_path / "store")
+    with pytest.raises(SystemExit):
+        run(*merge)
+    assert [run(*merge, "--period", period)[0]["total_revenue"] for period in ("may", "may", "june")] == [2, 2, 4]
+
+
 def test_any_job_runs_by_name(run, empty_dir):
     assert run("job", "country_kpis", "--data", empty_dir) == [
         {"countries_shown": 0, "top_country": None, "top_country_revenue": None}

@@ -8,8 +8,8 @@ from decimal import Decimal
 import pytest
 
 from tests.awkward_data import HEADER, RECORD, invoice_lines
-from tests.support import failing_write, frame, line, model_of, plan_of, rows_of
-from tillhouse.plans.loading import jobs, stored_dimension, upkeep
+from tests.support import failing_write, frame, line, model_of, opened_folders, plan_of, rows_of
+from tillhouse.plans.loading import jobs, upkeep
 from tillhouse.plans.loading.cleaning import valid_lines
 from tillhouse.plans.loading.dimensions import customer_dimension, summarize
 from tillhouse.plans.loading.fact import read_days
@@ -17,6 +17,7 @@ from tillhouse.plans.loading.lake import Lake
 from tillhouse.plans.loading.loader import NOTHING_NEW, Batches, Loader, load_feed
 from tillhouse.plans.loading.staging import import_staging, quarantined
 from tillhouse.plans.loading.uploads import load_uploads
+from tillhouse.plans.loading.withdrawal import withdraw_batches
 from tillhouse.plans.metadata.runs import loaded_ranges
 from tillhouse.plans.quality.audit import audit_model
 from tillhouse.sources.datasets import read_dataset
@@ -126,33 +127,82 @@ def test_an_increment_is_merged_once_and_cannot_be_left_unfinished(spark, lake):
         lake.customers.merge(4, lines, lake.clock())
 
 
-def test_small_increments_patch_a_large_dimension(spark, lake, as_if_large, monkeypatch):
-    monkeypatch.setattr(stored_dimension, "MOST_PATCHES", 2)
-    customers = lake.customers
+@pytest.mark.parametrize("broadcast_threshold", ["-1", "10m"])
+def test_a_small_increment_opens_only_its_buckets_and_stores_what_is_read(spark, lake, configure, broadcast_threshold):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_threshold)
+    a_month_later = Lake(spark, lake.root, date(2025, 2, 1))
     increments = [
-        [line(n, customer_id=n, unit_price=f"{n}.37") for n in range(1, 5001)],
-        [line(6001, customer_id=7, invoice_no="I2"), line(6002, customer_id=-1)],
-        [line(6003, customer_id=7, invoice_no="I2", unit_price=9000), line(6004, customer_id=8)],
-        [line(6005, customer_id=-1, country="Southland")],
+        (lake, [line(n, customer_id=n, unit_price=f"{n}.37") for n in range(1, 5001)]),
+        (lake, [line(6001, customer_id=7, invoice_no="I2", unit_price=9000)]),
+        (a_month_later, [line(6002, customer_id=-1)]),
+        (a_month_later, [line(6003, customer_id=-1, country="Southland")]),
     ]
-    so_far, writes = [], []
-    for number, rows in enumerate(increments, start=1):
-        lines = valid_lines(frame(spark, "invoice_lines", rows))
-        if number == 2:
-            with failing_write("customers_patches"), pytest.raises(OSError):
-                customers.merge(number, lines, lake.clock())
-        updated = customers.merge(number, lines, lake.clock()).count()
-        assert customers.merge(number, lines, lake.clock()).isEmpty()
-        writes.append((updated, len(customers.table.history()), customers.patches.read().count()))
+    so_far, work = [], []
+    for number, (today, rows) in enumerate(increments, start=1):
+        customers, lines = today.customers, valid_lines(frame(spark, "invoice_lines", rows))
+        with opened_folders() as opened:
+            updated = customers.merge(number, lines, lake.clock())
+        work.append((updated, len(opened["customers"]), len(opened["customers_total_orders_ledger"])))
         so_far += rows
-        at_once = customer_dimension(valid_lines(frame(spark, "invoice_lines", so_far)), lake.as_of)
-        assert rows_of(customers.read(), *at_once.columns) == rows_of(at_once)
-    assert writes == [(0, 1, 0), (1, 1, 2), (2, 1, 4), (1, 2, 4)]
-
-    customers.merge(5, valid_lines(frame(spark, "invoice_lines", [line(6006)])), lake.clock())
-    assert rows_of(customers.table.read(), *customers.table.columns) != rows_of(customers.read())
-    customers.fold_patches()
-    assert rows_of(customers.table.read(), *customers.table.columns) == rows_of(customers.read())
+        at_once = customer_dimension(valid_lines(frame(spark, "invoice_lines", so_far)), today.as_of)
+        assert rows_of(today.tables()["processed_data", "customers"].read(), *at_once.columns) == rows_of(at_once)
+    # The first load of a new day renews everyone's recency.
+    assert work == [(0, 8, 8), (1, 1, 1), (0, 8, 1), (1, 1, 1)]
+
+
+def test_labels_survive_loads_and_reach_later_keys(spark, lake):
+    loader = Loader(lake, frame(spark, "invoice_lines", [line(1), line(2), line(3, stock_code="B")]), batch_size=1)
+    loader.load_batch(1)
+    labels = [{"stock_code": code, "product_category": f"KIND {code}"} for code in "ABC"]
+    lake.products.label(frame(spark, "prior_products", labels))
+    labelled = rows_of(lake.products.read())
+    lake.products.label(frame(spark, "prior_products", labels))
+    assert rows_of(lake.products.read()) == labelled
+    loader.load_range(2, 3)
+    upkeep.compact(lake)
+    assert rows_of(lake.products.read(), "product_category", "total_quantity_sold") == [("KIND A", 2), ("KIND B", 1)]
+
+
+@pytest.mark.parametrize("stopped_at", ["products_unique_customers_ledger", "staging"])
+def test_withdrawn_batches_leave_no_trace_and_can_be_loaded_again(
+    spark, lake, source, loaded_at_once, tmp_path, stopped_at
+):
+    loader, second = Loader(lake, source, SIZE), spark.range(2, 3).toDF("batch_number")
+    loader.load_all(runs=2)
+    with failing_write(stopped_at), pytest.raises(OSError):
+        withdraw_batches(lake, second, SIZE)
+    removed = [withdraw_batches(lake, second, SIZE).execution_context["rows_removed"] for _ in range(2)]
+    assert removed == [valid_lines(Batches(2, 2, SIZE).window(source)).count(), 0]
+
+    without = Lake(spark, str(tmp_path / "without"), lake.as_of)
+    Loader(without, source.where(~Batches(2, 2, SIZE).span.holds_row()), SIZE).load_all()
+    (staged, _, *model), (expected_staged, _, *expected_model) = model_of(lake), model_of(without)
+    assert (staged, model) == (expected_staged, expected_model)
+    loader.load_batch(2)
+    upkeep.compact(lake)
+    assert model_of(lake) == loaded_at_once
+
+
+def test_the_status_reports_skipped_batches(spark, lake):
+    loader = Loader(lake, frame(spark, "invoice_lines", [line(1, quantity=0), line(2), line(3), line(4)]), batch_size=1)
+    loader.load_batch(4)
+    assert rows_of(loader.status(), "next_batch", "skipped_batches", "first_skipped_batch") == [(None, 2, 2)]
+
+
+def test_a_new_file_name_opens_only_its_own_bucket(spark, lake):
+    files = [(n, f"till{n}.csv", "2024-01-10 10:00:00", f"{HEADER}\n{RECORD}\nbroken") for n in range(40)]
+    load_uploads(lake, frame(spark, "upload_files", files[1:]))
+    with opened_folders() as opened:
+        load_uploads(lake, frame(spark, "upload_files", files[:1]))
+    assert [len(opened[table]) for table in ("staging", "load_errors", "file_processing_log")] == [1, 1, 1]
+
+
+def test_underscores_do_not_make_two_uploaded_lines_one_transaction(spark, lake):
+    records = [RECORD.replace("I1,007", key) for key in ("A_B,C", "A,B_C", "A%5FB,C")]
+    files = [(n, "a.csv", "2024-01-10 10:00:00", f"{HEADER}\n{record}") for n, record in enumerate(records)]
+    load_uploads(lake, frame(spark, "upload_files", files))
+    ids = ["A%255FB_C_1_upload:a.csv", "A%5FB_C_1_upload:a.csv", "A_B%5FC_1_upload:a.csv"]
+    assert rows_of(lake.transactions.read(), "transaction_id") == list(zip(ids))
 
 
 def test_recency_is_renewed_without_a_load(spark, lake):

@@ -1,7 +1,7 @@
 """The learned models: accuracy on held-out data, no look at the future, and the same answer every time."""
 
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, timedelta
 from itertools import permutations
 
 import numpy as np
@@ -107,6 +107,26 @@ def test_the_forecast_beats_a_flat_one_without_seeing_the_future(spark):
     assert rows_of(blind.drop("actual_revenue")) == rows_of(forecast.drop("actual_revenue"))
 
 
+def test_the_forecast_job_beats_a_flat_one_on_all_lines(spark):
+    history = read_valid_lines(spark, sample_dir("sf0.1")).where("quantity > 0 AND invoice_date < '2024-11-01'")
+    days = (NOVEMBER - history.agg(F.min("invoice_date")).first()[0].date()).days
+    revenues = dict(history.groupBy("country").sum("total_amount").collect())
+    rows = jobs.daily_revenue_forecast(spark, sample_dir("sf0.1")).collect()
+    error = sum(abs(row.forecast_revenue - float(row.actual_revenue)) for row in rows)
+    assert error < sum(abs(revenues[row.country] / days - row.actual_revenue) for row in rows)
+    assert all(row.forecast_revenue > 0 for row in rows if revenues[row.country] > 0)
+
+
+@pytest.mark.parametrize("gap", [0, 60])
+def test_sparse_but_steady_sales_are_forecast_even_after_a_gap(spark, gap):
+    days = [f"{NOVEMBER - timedelta(days=gap + back)} 10:00:00" for back in range(1, 141)]
+    lines = [line(0, invoice_date=day, unit_price=100) for day in days]
+    lines += [line(0, invoice_date=day, unit_price=10, country="Southland") for day in days[::10]]
+    forecast = forecast_revenue(valid_lines(frame(spark, "invoice_lines", lines)), NOVEMBER)
+    means = dict(forecast.groupBy("country").avg("forecast_revenue").collect())
+    assert means == pytest.approx({"Northland": 100, "Southland": 1}, rel=0.15)
+
+
 def test_recommendations_equal_scoring_the_whole_catalogue(spark):
     draw = np.random.default_rng(8)
     baskets = [(int(draw.integers(25)), {f"P{int(n)}" for n in draw.geometric(0.08, 4)}) for _ in range(150)]

@@ -12,9 +12,9 @@ from tests.support import assert_same_rows, frame, plan_of, rows_of
 from tillhouse.operators.dedup import unseen
 from tillhouse.operators.graphs import connected_components, longest_path_depths, shortest_paths
 from tillhouse.operators.intervals import merge_intervals
-from tillhouse.operators.joins import as_of_join, prefilter, salted_join
+from tillhouse.operators.joins import as_of_join, many_to_many_join, salted_join
 from tillhouse.operators.merge import add, prefer_new, upsert
-from tillhouse.operators.pairs import frequent_pairs
+from tillhouse.operators.pairs import count_meetings, frequent_pairs
 from tillhouse.operators.ranking import exact_percentiles, with_ranks, with_tiles
 from tillhouse.operators.running import STRETCH, stretch_by_range, stretch_by_value, with_preceding, with_row_numbers
 
@@ -61,7 +61,7 @@ def test_a_hot_key_spans_several_stretches(spark):
 @pytest.mark.parametrize("count", [0, 1, 3, 5, 403])
 def test_ranks_and_tiles_equal_the_window_functions(spark, count):
     rows = skewed(spark, count)
-    result = with_ranks(with_tiles(rows, "id", {"t1": "value", "t2": "key"}, 5), "id", {"r1": "value", "r2": "key"})
+    result = with_ranks(with_tiles(rows, "id", {"t1": "value", "t2": "key"}, 5), {"r1": "value", "r2": "key"})
     expected = rows.select(
         "id",
         *(F.ntile(5).over(Window.orderBy(name, "id")) for name in ("value", "key")),
@@ -93,11 +93,18 @@ def test_salting_spreads_a_hot_key_over_tasks(spark):
     assert joined.select(F.spark_partition_id()).distinct().count() > 2
 
 
-@pytest.mark.parametrize("words, most_strangers", [(1, 5000), (1000, 50)])
-def test_a_prefilter_keeps_every_wanted_row_even_when_it_is_full(spark, words, most_strangers):
-    wanted = spark.range(0, 5000, 10).selectExpr("int(id) AS id")
-    kept = {number for (number,) in prefilter(spark.range(5000), wanted, ["id"], words).collect()}
-    assert set(range(0, 5000, 10)) <= kept and len(kept) - 500 <= most_strangers
+def test_every_one_of_many_hot_keys_is_split(spark):
+    rows = spark.range(300 * 200).selectExpr("id", "id % 300 AS key")
+    joined = salted_join(rows, spark.range(300).toDF("key"), ["key"], "id", rows_per_task=20)
+    tasks = joined.select("key", F.spark_partition_id().alias("task")).groupBy("key").agg(F.count_distinct("task") > 1)
+    assert rows_of(tasks) == [(key, True) for key in range(300)]
+
+
+def test_a_hub_is_split_by_the_pairs_that_it_yields(spark):
+    left, right = (spark.range(40).selectExpr(f"id AS {side}", "IF(id < 30, 0, id) AS key") for side in "ab")
+    joined = many_to_many_join(left, right, ["key"], "a", rows_per_task=100)
+    assert_same_rows(joined.collect(), left.join(right, "key").collect())
+    assert len({row.task for row in joined.withColumn("task", F.spark_partition_id()).collect() if row.key == 0}) > 2
 
 
 @pytest.mark.parametrize("stored_rows", [6, 5000])
@@ -152,7 +159,13 @@ def test_pair_counts_are_exact_with_deferred_and_blocked_baskets(spark, min_supp
     pairs = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
     expected = [(a, b, n, singles[a], singles[b]) for (a, b), n in pairs.items() if n >= min_support]
     members = numbers(spark, "basket item", [(n, item) for n, basket in enumerate(baskets) for item in basket])
-    assert_same_rows(frequent_pairs(members, min_support, oversized=8, block_size=6).collect(), expected)
+    assert_same_rows(frequent_pairs(members, min_support, oversized=8).collect(), expected)
+
+
+def test_pairs_are_counted_and_judged_without_being_shuffled(spark):
+    members = spark.range(99).selectExpr("id % 5 AS basket_id", "id AS item_id")
+    tree = plan_of(count_meetings(members, 2)).split("\n\n")[0]
+    assert "Exchange" not in tree[: tree.rindex("Generate")]
 
 
 @pytest.mark.parametrize("giants", [1, 4])

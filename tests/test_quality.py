@@ -5,7 +5,9 @@ import json
 import pytest
 
 from tests.support import frame, line, rows_of, write_datasets
-from tillhouse.plans.loading.lake import Lake
+from tillhouse.plans.loading.lake import Lake, open_lake
+from tillhouse.plans.loading.loader import Loader
+from tillhouse.plans.metadata import jobs as metadata
 from tillhouse.plans.metadata.runs import close_runs
 from tillhouse.plans.quality import jobs
 from tillhouse.plans.quality.audit import compare_tables
@@ -62,6 +64,42 @@ def test_the_audit_tells_each_kind_of_fault(spark):
     }
 
 
+def test_the_audit_leaves_a_given_lake_unchanged(spark, data_dir, tmp_path):
+    Loader(open_lake(spark, str(tmp_path / "lake")), frame(spark, "invoice_lines", [line(1)])).load_all()
+    files = set(tmp_path.rglob("*"))
+    findings = jobs.model_audit(spark, data_dir, str(tmp_path / "lake"))
+    assert rows_of(findings, "stored_rows", "is_consistent") == [(1, True)] * 4
+    assert set(tmp_path.rglob("*")) == files
+
+
+@pytest.fixture
+def catalogue_dir(tmp_path):
+    uses = {"VIEWED": "VIEW", "FETCHED": "DOWNLOAD", "FILLED": "UPLOAD", "BASE": "UPLOAD"}
+    objects = [(n, "DB", "S", name, "TABLE", "ana") for n, name in enumerate(uses)]
+    recent = {"activity_timestamp": "2024-12-20 10:00:00"}
+    activity = [recent | {"object_accessed": f"DB.S.{name}", "activity_type": kind} for name, kind in uses.items()]
+    edges = [{"source_object": "DB.S.BASE", "target_object": "DB.S.VIEWED"}]
+    return write_datasets(tmp_path / "data", catalog_objects=objects, user_activity=activity, lineage_edges=edges)
+
+
+def test_an_object_that_is_read_in_any_way_is_not_unused(spark, lake, catalogue_dir):
+    for _ in range(2):
+        impact = metadata.catalog_change_impact(spark, catalogue_dir, lake.root)
+        assert rows_of(impact.where("is_unused"), "full_name") == [("DB.S.FILLED",)]
+    assert len(lake.lineage.history()) == 1
+
+
+def test_refreshing_the_catalogue_again_changes_nothing(spark, lake, catalogue_dir):
+    states = []
+    for _ in range(2):
+        metadata.catalog_refresh(spark, catalogue_dir, lake.root)
+        states.append(rows_of(lake.catalog.read()))
+    assert states[0] == states[1] and len(states[0]) == 4 + 11
+    base = lake.catalog.read().where("object_name = 'BASE'")
+    assert rows_of(base, "catalog_id", "data_owner", "dependent_objects") == [(3, "ana", "DB.S.VIEWED")]
+    assert lake.quality_metrics.read().count() == 2 * 4
+
+
 def test_applying_end_messages_again_changes_nothing(spark, awkward_dir):
     log, endings = (read_dataset(spark, awkward_dir, name) for name in ("run_log", "run_endings"))
     closed = close_runs(log, endings)

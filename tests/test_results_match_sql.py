@@ -25,6 +25,8 @@ STATEMENTS = {
     loading.load_run_growth: loading_sql.GROWTH_BY_RUN,
     loading.backfill_batch_summary: loading_sql.GROWTH_BY_BATCH,
     loading.resume_stopped_load: loading_sql.RESUMED_BATCHES,
+    loading.batch_rollback: loading_sql.DIMENSIONS_OF_SOUND_BATCHES,
+    loading.dimension_labels_load: loading_sql.LABELLED_DIMENSIONS,
     loading.load_status: loading_sql.STAGING_STATUS,
     loading.csv_scan_positions: loading_sql.SCANNED_RECORDS,
     loading.normalize_headers: loading_sql.HEADER_LAYOUTS,
@@ -75,7 +77,7 @@ STATEMENTS = {
     quality.staging_reconciliation: quality_sql.RECONCILED_BATCHES,
     quality.source_tag_totals: quality_sql.FLOW_BY_TAG,
     quality.price_outliers: quality_sql.PRICE_OUTLIERS,
-    quality.model_audit: quality_sql.CONSISTENT_MODEL,
+    quality.model_audit: quality_sql.MODEL_FINDINGS,
     quality.profile_columns: quality_sql.COLUMN_COUNTS,
     metadata.lake_deploy: metadata_sql.MEASURED_CATALOG,
     metadata.run_log_close: metadata_sql.CLOSED_RUNS,
@@ -84,6 +86,7 @@ STATEMENTS = {
     metadata.run_health_daily: metadata_sql.DAILY_HEALTH,
     metadata.loaded_row_ranges: metadata_sql.LOADED_RANGES,
     metadata.catalog_usage_refresh: metadata_sql.CATALOG_USAGE,
+    metadata.catalog_refresh: metadata_sql.REFRESHED_CATALOG,
     metadata.user_access_audit: metadata_sql.MONTHLY_ACCESS,
     metadata.lineage_closure: metadata_sql.DEPENDENCIES,
     metadata.catalog_change_impact: metadata_sql.CHANGE_IMPACT,

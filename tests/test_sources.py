@@ -2,6 +2,7 @@
 
 import csv
 import json
+import random
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -12,16 +13,20 @@ from pyspark.sql import functions as F
 
 from tests.awkward_data import HEADER, RECORD, TEXTS
 from tests.support import frame, line, rows_of
+from tillhouse.plans.loading.loader import Loader
+from tillhouse.plans.loading.staging import quarantined
 from tillhouse.schemas import SOURCE
 from tillhouse.session import run_together
 from tillhouse.sources.bulk import bulk_load
 from tillhouse.sources.compaction import compact_table
 from tillhouse.sources.csv_files import read_csv, read_csv_with_positions, write_csv
 from tillhouse.sources.json_records import export_records
+from tillhouse.sources.landing import read_upload_folder
+from tillhouse.sources.partitions import BucketedTable
 from tillhouse.sources.spans import Span, read_span
 from tillhouse.sources.storage import checkpoint_root, scratch_folder, temporary_scratch
 from tillhouse.sources.table import Table
-from tillhouse.sources.uploads import LARGE_FILE_BYTES, read_upload_folder, scan_records, with_headers
+from tillhouse.sources.uploads import LARGE_FILE_BYTES, scan_records, with_headers
 
 
 @pytest.fixture
@@ -86,6 +91,31 @@ def test_a_span_opens_only_the_writes_that_can_hold_it(spark, tmp_path):
     assert all("rows_1_10" in file for file in within.inputFiles())
 
 
+def test_one_old_position_does_not_open_the_writes_in_between(spark, tmp_path):
+    positions = Table(spark, str(tmp_path / "positions"), {"row_number_in_file": "bigint"})
+    for low in (0, 1000, 2000):
+        positions.append(spark.range(low, low + 1000).toDF("row_number_in_file"), Span(low, low + 999).label)
+    delivered = frame(spark, positions.columns, [(5,), (3000,), (3001,)])
+    near = read_span(positions, Span(5, 3001), delivered)
+    assert rows_of(near) == [(5,)] and all("rows_0_999" in file for file in near.inputFiles())
+
+
+def test_an_overwrite_replaces_its_partitions_also_through_compaction(spark, configure, tmp_path):
+    def by_remainder():
+        return BucketedTable(spark, str(tmp_path / "ids"), {"id": "bigint"}, lambda buckets: F.col("id") % buckets)
+
+    table = by_remainder()
+    table.append(spark.range(50_000, numPartitions=1))
+    table.overwrite([1, 2], spark.range(1, 2))
+    table.append(spark.range(2, 3))
+    for _ in range(2):
+        assert (ids(table.read(partitions=[1, 2])), table.read().count()) == ([1, 2], 37_502)
+        compact_table(table, table.gathered, settled_bytes=50_000)
+    assert len(table.current()) == 2
+    configure("spark.tillhouse.buckets", "3")
+    assert by_remainder().touched_by(spark.range(7, 8)) == [7]
+
+
 def test_bulk_load_refuses_other_columns_modes_and_names(spark, tmp_path):
     bulk_load(spark.range(2), str(tmp_path), "ids")
     for rows, name, mode in [
@@ -124,6 +154,36 @@ def test_positions_run_through_files_and_blocks_in_order(spark, configure, tmp_p
     ]
 
 
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_quoted_line_breaks_across_blocks_give_exact_positions(spark, configure, tmp_path, ending):
+    configure("spark.sql.files.maxPartitionBytes", "900")
+    draw, pieces = random.Random(4), ["\n", "\n", '"', ",", "MUG", " ", "\r\n", "é" * 20]
+    texts = ["".join(draw.choices(pieces, k=draw.randint(1, 12))) for _ in range(300)] + ["long\n" * 600]
+    with (tmp_path / "export.csv").open("w", newline="") as file:
+        writer = csv.writer(file, lineterminator=ending)
+        writer.writerows([SOURCE, *([text, "A", text, 1, None, 2, 3, text] for text in texts)])
+        file.write(f'{ending}I1,A,12" RULER,1,,2,3,Northland{ending}I2,A,MUG,1,,2,3,Northland')
+    assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 20
+    scanned = read_csv_with_positions(spark, str(tmp_path))
+    expected = [*zip(texts, texts, texts), ("I1", '12" RULER', "Northland"), ("I2", "MUG", "Northland")]
+    assert rows_of(scanned, "row_number_in_file", "invoice_no", "description", "country") == [
+        (position, *fields) for position, fields in enumerate(expected, start=1)
+    ]
+
+
+def test_records_with_too_many_or_too_few_fields_are_quarantined(spark, lake, tmp_path):
+    # These records are damaged on purpose: a decimal comma, a cut-off record, and a quote that is never closed.
+    damaged = ["I1,A,MUG,1,2024-01-10 10:00:00,2,50,700001,Northland", "I1,A,MUG,1", 'I1,A,"MUG,1']
+    sound = "I2,A,MUG,1,2024-01-10 10:00:00,2.50,7,Northland"
+    (tmp_path / "export.csv").write_text("\n".join([HEADER, *damaged, sound]))
+    Loader(lake, read_csv_with_positions(spark, str(tmp_path / "export.csv"))).load_all()
+    assert rows_of(lake.transactions.read(), "transaction_id") == [("I2_A_4",)]
+    errors = rows_of(quarantined(lake), "row_number_in_file", "error_type", "raw_data_json")
+    assert [(position, kind, json.loads(raw)["line"]) for position, kind, raw in errors] == [
+        (position, "MALFORMED", record) for position, record in enumerate(damaged, start=1)
+    ]
+
+
 def test_a_csv_without_a_source_column_is_refused(spark, tmp_path):
     (tmp_path / "a.csv").write_text(HEADER.replace("UnitPrice", "Cost"))
     with pytest.raises(ValueError, match="unit_price"):
@@ -143,7 +203,7 @@ def test_the_csv_export_keeps_order_and_text(spark, tmp_path, as_if_large):
         assert header == list(SOURCE)
         records += rows
     assert [record[2] for record in records] == [*texts, ""]
-    read_back = read_csv_with_positions(spark, str(folder), multiline=True)
+    read_back = read_csv_with_positions(spark, str(folder))
     assert rows_of(read_back, "row_number_in_file", "invoice_no", "country") == [
         (n, text or None, text or None) for n, text in enumerate([*texts, None], start=1)
     ]

@@ -5,20 +5,23 @@ import random
 from datetime import date, datetime
 from decimal import Decimal
 from itertools import count
+from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward_data import HEADER, RECORD, invoice_lines
-from tests.support import arrow_table, failing_write, frame, line, model_of, rows_of
+from tests.support import arrow_table, failing_write, frame, line, model_of, opened_folders, rows_of
 from tillhouse.plans.loading.lake import Lake
 from tillhouse.plans.loading.loader import Loader
 from tillhouse.plans.loading.staging import quarantined
-from tillhouse.plans.loading.uploads import upload_totals
+from tillhouse.plans.loading.uploads import stage_uploads, upload_totals
 from tillhouse.schemas import INPUTS
 from tillhouse.sources.datasets import stream_dataset
-from tillhouse.sources.uploads import stream_upload_folder
+from tillhouse.sources.landing import read_upload_folder
+from tillhouse.streaming.activity import start_activity_log
 from tillhouse.streaming.daily_sales import daily_sales_table, start_daily_sales
 from tillhouse.streaming.dedup import distinct_lines_table, start_dedup
 from tillhouse.streaming.failure_alerts import alerts_table, start_failure_alerts
@@ -79,7 +82,7 @@ def test_landed_files_are_taken_once(spark, lake, tmp_path):
         (tmp_path / "in" / name).write_text(content)
 
     def ingest():
-        start_upload_ingest(lake, stream_upload_folder(spark, str(tmp_path / "in"))).awaitTermination()
+        start_upload_ingest(lake, str(tmp_path / "in")).awaitTermination()
 
     land("monday/a.csv", f"{HEADER}\n{RECORD}\nbroken")
     ingest()
@@ -95,6 +98,55 @@ def test_landed_files_are_taken_once(spark, lake, tmp_path):
     assert rows_of(quarantined(lake), "row_number_in_file", "resolved") == [(2, True)]
 
 
+@pytest.mark.parametrize("streamed", [False, True])
+def test_no_landed_file_is_passed_over(spark, lake, tmp_path, streamed):
+    landing = tmp_path / "in box"
+    (landing / "_late").mkdir(parents=True)
+
+    def land(files):
+        for name, content in files.items():
+            (landing / name).write_text(content)
+        if streamed:
+            start_upload_ingest(lake, str(landing)).awaitTermination()
+        else:
+            stage_uploads(lake, read_upload_folder(spark, str(landing)))
+
+    names = ["ok 1+%.csv", "TILL.CSV", "_till.csv", "_late/b.csv"]
+    land(dict.fromkeys(names, f"{HEADER}\n{RECORD}") | {"empty.csv": ""})
+    land({"ok 1+%.csv": f"{HEADER}\n{RECORD}\n{RECORD}"})
+    assert rows_of(upload_totals(lake)) == [
+        ("TILL.CSV", 1, 1, 0, 1),
+        ("_till.csv", 1, 1, 0, 1),
+        ("b.csv", 1, 1, 0, 1),
+        ("empty.csv", 1, 0, 0, 0),
+        ("ok 1+%.csv", 2, 3, 0, 2),
+    ]
+
+
+def test_access_events_are_logged_once_with_their_defaults(spark, feed, tmp_path):
+    lake = Lake(spark, str(tmp_path / "lake"), clock=lambda: datetime(2025, 1, 1))
+    deliver = feed("user_activity", lambda stream: start_activity_log(lake, stream))
+    bare, failed = {"activity_id": 1}, {"activity_id": 2, "success": False, "activity_timestamp": "2024-05-01 00:00:00"}
+    deliver([bare, bare])
+    deliver([bare, failed], crash_at="user_activity")
+    assert rows_of(lake.user_activity.read(), "activity_id", "activity_timestamp", "success") == [
+        (1, datetime(2025, 1, 1), True),
+        (2, datetime(2024, 5, 1), False),
+    ]
+
+
+@pytest.mark.parametrize(
+    "dataset, start",
+    [("invoice_lines", start_milestones), ("invoice_lines", start_daily_sales), ("run_log", start_failure_alerts)],
+)
+def test_a_new_checkpoint_over_existing_tables_is_refused(feed, folder, dataset, start):
+    deliver = feed(dataset, lambda stream: start(stream, folder))
+    deliver([line(1)])
+    os.rename(f"{folder}/checkpoints", f"{folder}/mislaid")
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        deliver([line(2)])
+
+
 def test_keys_stay_suppressed_after_a_restart(spark, feed, folder):
     deliver = feed("staged_lines", lambda stream: start_dedup(stream, folder))
     deliver([line(5), line(5), line(None)])
@@ -123,14 +175,24 @@ def test_a_late_failure_joins_two_bursts(spark, feed, folder):
         return [run | {"execution_id": minute, "start_time": datetime(2024, 1, 1, 9, minute)} for minute in minutes]
 
     deliver = feed("run_log", lambda stream: start_failure_alerts(stream, folder))
-    deliver(failures(0, 20, 21, 32))
+    deliver(failures(0, 20, 21, 32) + [failures(0)[0] | {"start_time": datetime(2024, 1, day)} for day in range(3, 20)])
     assert alerts_table(spark, folder).read().isEmpty()
     deliver(failures(10), crash_at="failure_alerts")
+    assert len(list(Path(folder).glob("failure_bursts/*00000002-*/bucket=*"))) == 1
     assert rows_of(alerts_table(spark, folder).read()) == [
         ("LOAD", datetime(2024, 1, 1, 9, 0), datetime(2024, 1, 1, 9, 21), 4, 8)
     ]
 
 
+def test_a_burst_grows_across_midnight_in_both_directions(spark, feed, folder):
+    deliver = feed("run_log", lambda stream: start_failure_alerts(stream, folder, min_failures=1))
+    for time in ("2024-01-02 00:04:00", "2024-01-01 23:55:00", "2024-01-02 00:14:00"):
+        deliver([{"job_name": "LOAD", "status": "FAILED", "start_time": time}])
+    assert rows_of(alerts_table(spark, folder).read()) == [
+        ("LOAD", datetime(2024, 1, 1, 23, 55), datetime(2024, 1, 2, 0, 14), 3, 0)
+    ]
+
+
 def test_late_sales_move_and_withdraw_milestones(spark, feed, folder):
     def sale(position, day, price, customer=1):
         return line(position, invoice_date=f"2024-01-{day:02} 10:00:00", unit_price=price, customer_id=customer)
@@ -143,5 +205,8 @@ def test_late_sales_move_and_withdraw_milestones(spark, feed, folder):
     assert reached() == [(1, "HIGH_VALUE", 3, 5200), (1, "MEDIUM_VALUE", 2, 1200), (2, "MEDIUM_VALUE", 4, 1000)]
     deliver([sale(6, 1, -300), sale(7, 20, 2000, 2)], crash_at="milestones")
     assert reached() == [(1, "MEDIUM_VALUE", 3, 4900), (2, "MEDIUM_VALUE", 4, 1000)]
-    deliver([sale(8, 2, 100)])
+    deliver([sale(100 + customer, 3, 5, customer) for customer in range(3, 60)])
+    with opened_folders() as opened, patch("tillhouse.streaming.increments.UPKEEP_EVERY", 100):
+        deliver([sale(8, 2, 100)])
+    assert [len(buckets) for buckets in opened.values()] == [1, 1, 1]
     assert reached() == [(1, "HIGH_VALUE", 3, 5000), (1, "MEDIUM_VALUE", 2, 1000), (2, "MEDIUM_VALUE", 4, 1000)]

@@ -6,13 +6,14 @@ import json
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.plans.analytics import jobs as analytics
 from tillhouse.plans.analytics.publish import publish_views
-from tillhouse.plans.analytics.reports import Reports
+from tillhouse.plans.analytics.reports import SUBJECTS, Reports
 from tillhouse.plans.insights import jobs as insights
 from tillhouse.plans.loading import jobs as loading
 from tillhouse.plans.loading import upkeep
@@ -20,6 +21,8 @@ from tillhouse.plans.loading.lake import Lake
 from tillhouse.plans.loading.loader import Loader, load_feed
 from tillhouse.plans.loading.uploads import load_uploads
 from tillhouse.plans.metadata import jobs as metadata
+from tillhouse.plans.metadata.activity import logged_request
+from tillhouse.plans.metadata.catalogue import refresh_own_catalogue
 from tillhouse.plans.metadata.deployment import Deployment
 from tillhouse.plans.migration import jobs as migration
 from tillhouse.plans.models import jobs as models
@@ -30,8 +33,8 @@ from tillhouse.settings import BATCH_SIZE
 from tillhouse.sources.csv_files import read_csv_with_positions
 from tillhouse.sources.datasets import stream_dataset
 from tillhouse.sources.json_records import client_records
+from tillhouse.sources.landing import read_upload_folder
 from tillhouse.sources.storage import materialize
-from tillhouse.sources.uploads import read_upload_folder, stream_upload_folder
 from tillhouse.streaming.ingest import start_line_load, start_upload_ingest
 
 JOBS = {
@@ -42,14 +45,14 @@ JOBS = {
 }
 REPORTS = [name for name in vars(Reports) if not name.startswith("_")]
 _REPORT_OPTIONS = {"limit": int, "sort_by": str, "segment": str, "start": date.fromisoformat, "end": date.fromisoformat}
-_STORE_PARAMETERS = {"lake_root", "output_dir"}
+_JOB_OPTIONS = {"store": {"lake_root", "output_dir"}, "period": {"period"}}
 
 Arguments = argparse.Namespace
 
 
 def number_csv(spark: SparkSession, arguments: Arguments) -> None:
     """Number the records of a CSV export once, and store them as a source for 'load'."""
-    read_csv_with_positions(spark, arguments.csv, arguments.multiline).write.parquet(arguments.output)
+    read_csv_with_positions(spark, arguments.csv).write.parquet(arguments.output)
 
 
 def load(spark: SparkSession, arguments: Arguments) -> None:
@@ -86,8 +89,7 @@ def watch(spark: SparkSession, arguments: Arguments) -> None:
     """Load the files that have landed in a folder since the last time."""
     lake = Lake(spark, arguments.lake)
     if arguments.uploads:
-        uploads = stream_upload_folder(spark, arguments.uploads)
-        start_upload_ingest(lake, uploads, arguments.every, update_model=True).awaitTermination()
+        start_upload_ingest(lake, arguments.uploads, arguments.every, update_model=True).awaitTermination()
     else:
         lines = stream_dataset(spark, arguments.lines, "invoice_lines")
         start_line_load(lake, lines, arguments.every).awaitTermination()
@@ -100,11 +102,12 @@ def publish(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def deploy(spark: SparkSession, arguments: Arguments) -> None:
-    """Create or refresh the lake's objects in Spark's catalog, verify them, and record their sizes."""
+    """Create or refresh the lake's objects in Spark's catalog, verify them, and record their sizes, quality and use."""
     deployment = Deployment(Lake(spark, arguments.lake), arguments.name)
     deployment.create()
     deployment.verify()
-    _print(deployment.record_sizes().select("schema_name", "object_name", "column_count", "row_count"))
+    refresh_own_catalogue(deployment.lake, arguments.name)
+    _print(deployment.record_sizes().select("schema_name", "object_name", "column_count", "row_count", "quality_score"))
 
 
 def maintain(spark: SparkSession, arguments: Arguments) -> None:
@@ -123,21 +126,26 @@ def audit(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def report(spark: SparkSession, arguments: Arguments) -> None:
-    """Answer a dashboard's request from the lake."""
-    answer = getattr(Reports(Lake(spark, arguments.lake)), arguments.name)
+    """Answer a dashboard's request from the lake. With a user, the request is entered in the activity log."""
+    lake = Lake(spark, arguments.lake)
+    answer = getattr(Reports(lake), arguments.name)
     given = {name: value for name in _REPORT_OPTIONS if (value := getattr(arguments, name)) is not None}
     if unknown := given.keys() - inspect.signature(answer).parameters.keys():
         raise ValueError(f"the report {arguments.name} takes no {', '.join(sorted(unknown))}")
-    _print(answer(**given))
+    request, subject = partial(answer, **given), f"{metadata.LAKE_NAME}.{SUBJECTS[arguments.name]}".upper()
+    _print(logged_request(lake, arguments.user, subject, request) if arguments.user else request())
 
 
 def job(spark: SparkSession, arguments: Arguments) -> None:
     """Run any job on a folder of data sets."""
     run = JOBS[arguments.name]
-    store = dict.fromkeys(_STORE_PARAMETERS & inspect.signature(run).parameters.keys(), arguments.store)
-    if arguments.store and not store:
-        raise ValueError(f"the job {arguments.name} takes no --store")
-    result = run(spark, arguments.data, **store)
+    given = {}
+    for option, parameters in _JOB_OPTIONS.items():
+        taken = dict.fromkeys(parameters & inspect.signature(run).parameters.keys(), getattr(arguments, option))
+        if getattr(arguments, option) and not taken:
+            raise ValueError(f"the job {arguments.name} takes no --{option}")
+        given |= taken
+    result = run(spark, arguments.data, **given)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
@@ -167,8 +175,7 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument("--batch-size", type=int, default=BATCH_SIZE)
         return options
 
-    options = command(number_csv, "csv", "output")
-    options.add_argument("--multiline", action="store_true", help="quoted fields may hold line breaks")
+    command(number_csv, "csv", "output")
 
     batches = command(load, "lake", "source").add_mutually_exclusive_group(required=True)
     batches.add_argument("--batch", type=int, metavar="NUMBER")
@@ -194,12 +201,14 @@ def _parser() -> argparse.ArgumentParser:
 
     options = command(report, "lake")
     options.add_argument("name", choices=REPORTS)
+    options.add_argument("--user", metavar="NAME")
     for name, kind in _REPORT_OPTIONS.items():
         options.add_argument(f"--{name.replace('_', '-')}", type=kind)
 
     options = command(job, "data")
     options.add_argument("name", choices=sorted(JOBS), metavar="NAME", help=", ".join(sorted(JOBS)))
     options.add_argument("--store", metavar="PATH", help="the lake or folder in which the job keeps its tables")
+    options.add_argument("--period", metavar="NAME", help="the period that a merge into a store applies once")
     options.add_argument("--output", metavar="PATH", help="write Parquet to this new folder instead of printing")
     return parser
 

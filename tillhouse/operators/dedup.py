@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import prefilter_if_larger
-from tillhouse.operators.sizing import fits_broadcast
 from tillhouse.sources.spans import span_of_rows
 
 
@@ -17,16 +15,8 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column |
 
 
 def unseen(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key is not among the stored ones. This check is what makes appending safe to repeat.
-
-    Few stored keys are broadcast. Many are shuffled, each key once; and when a small delivery meets a large table,
-    only those stored keys that might be in the delivery are.
-    """
-    known = stored.select(*key)
-    if fits_broadcast(known):
-        return rows.join(known, list(key), "left_anti").select(*rows.columns)
-
-    marks = prefilter_if_larger(known, rows, key).distinct().withColumn("_stored", F.lit(True))
+    """The rows whose key is not among the stored ones. This check is what makes appending safe to repeat."""
+    marks = stored.select(*key).distinct().withColumn("_stored", F.lit(True))
     # Spark would move an anti-join in front of ``first_per_key``, and so send all copies of a hot key to one task.
     return rows.join(marks, list(key), "left").where("_stored IS NULL").select(*rows.columns)
 
@@ -36,7 +26,7 @@ def unseen_lines(lines: DataFrame, stored: DataFrame, key: Sequence[str]) -> Dat
 
     Lines outside the span of the stored positions are new as they are, so only those inside it are shuffled.
     """
-    span = None if fits_broadcast(stored.select(*key)) else span_of_rows(stored)
+    span = span_of_rows(stored) if stored.inputFiles() else None
     if span is None:
         return unseen(lines, stored, key)
     return unseen(lines.where(span.holds_row()), stored, key).unionByName(lines.where(~span.holds_row()))

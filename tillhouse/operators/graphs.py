@@ -7,7 +7,7 @@ depth limit, and no node's neighbours are ever gathered into one row.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import salted_join
+from tillhouse.operators.joins import many_to_many_join, salted_join
 from tillhouse.sources.storage import materialize
 
 
@@ -26,9 +26,8 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     reach = 1
     while not frontier.isEmpty():
         heads = frontier.select("source", F.col("target").alias("via"))
-        # A hub can be heavy on either side; both are plain scans, so adaptive execution splits it on both.
         longer = (
-            heads.join(known.withColumnRenamed("source", "via"), "via")
+            many_to_many_join(heads, known.withColumnRenamed("source", "via"), ["via"], spread_by="source")
             .where("source <> target")
             .groupBy("source", "target")
             .agg((F.min("length") + reach).alias("length"))

@@ -2,53 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.running import stretch_by_range, with_preceding
-from tillhouse.operators.sizing import estimated_bytes, fits_broadcast
 
 ROWS_PER_TASK = 500_000
 _PROBES_PER_TASK = 100
-_MOST_HOT_KEYS = 256
-
-# Rows of the broadcast Bloom filter, at 16 bytes each. With five million keys it passes about one stranger in 70.
-FILTER_WORDS = 1 << 20
-# Building the filter takes an extra pass, which pays once the rows' keys outweigh the wanted ones this many times.
-_PREFILTER_FROM_RATIO = 8
-
-
-def prefilter(rows: DataFrame, wanted: DataFrame, key: Sequence[str], words: int = FILTER_WORDS) -> DataFrame:
-    """Keep every row whose key is in ``wanted`` and drop most others, without shuffling ``rows``.
-
-    Put it in front of an exact join that few rows survive. The wanted keys are folded into a Bloom filter of at most
-    ``words`` 64-bit words, so what is broadcast is bounded however many they are; more keys only let more rows pass.
-    """
-    types = dict(rows.dtypes)
-    digest = f"xxhash64({', '.join(f'CAST(`{name}` AS {types[name]})' for name in key)})"
-    word = F.expr(f"pmod({digest}, {words})")
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({digest}, {shift}) & 63))" for shift in (40, 48, 56)))
-    bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    may_be_wanted = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(bloom), may_be_wanted, "left_semi")
-
-
-def prefilter_if_larger(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-    """``prefilter`` where a long history meets a small increment; otherwise all the rows."""
-    history, increment = (estimated_bytes(side.select(*key)) for side in (rows, wanted))
-    is_larger = history > _PREFILTER_FROM_RATIO * increment and not fits_broadcast(rows)
-    return prefilter(rows, wanted, key) if is_larger else rows
-
-
-def _hot_keys(rows: DataFrame, key: Sequence[str], rows_per_task: int) -> dict[int, int]:
-    """Hashes of the heaviest keys and the tasks that each needs, estimated from a sample.
-
-    The estimate only steers how work is spread; it cannot change a join's result.
-    """
-    fraction = min(1.0, _PROBES_PER_TASK / rows_per_task)
-    probes = rows.select(*key).sample(fraction, seed=0).groupBy(F.xxhash64(*key).alias("hash"))
-    needs = probes.agg(F.ceil(F.count("*") / (fraction * rows_per_task)).alias("tasks")).where("tasks > 1")
-    return dict(needs.orderBy(F.desc("tasks")).limit(_MOST_HOT_KEYS).collect())
 
 
 def salted_join(
@@ -59,25 +19,51 @@ def salted_join(
     how: str = "inner",
     rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
-    """Join many ``rows`` to a ``lookup`` that has few rows per key, splitting hot keys over several tasks.
+    """Join many ``rows`` to a ``lookup`` that has few rows per key, splitting every hot key over several tasks.
 
-    Rows of a hot key are dealt out by the hash of ``spread_by``, which a retried task repeats exactly, and the
-    key's lookup rows are copied to each share. Other keys are not copied. When one side is small no key can be too
-    heavy, and the plain join is used; store a computed lookup first, so that its size is known.
+    This is for joins that adaptive execution cannot split, such as one that follows an aggregation by the same key.
+    The hot keys are estimated from a sample, which only steers how work is spread and cannot change the result.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted join cannot keep unmatched lookup rows: {how}")
-    hot = {} if fits_broadcast(lookup) or fits_broadcast(rows) else _hot_keys(rows, key, rows_per_task)
-    if not hot:
+    fraction = min(1.0, _PROBES_PER_TASK / rows_per_task)
+    probes = rows.select(*key).sample(fraction, seed=0).groupBy(F.xxhash64(*key).alias("_hash"))
+    needs = probes.agg(F.ceil(F.count("*") / (fraction * rows_per_task)).alias("_shares"))
+    return _join_in_shares(rows, lookup, key, spread_by, how, needs)
+
+
+def many_to_many_join(
+    left: DataFrame, right: DataFrame, key: Sequence[str], spread_by: str, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
+    """An inner join that splits a key by the rows that it yields, where adaptive execution only sees those it reads."""
+    hashed = F.xxhash64(*key).alias("_hash")
+    sides = left.select(hashed, F.lit(True).alias("left")).union(right.select(hashed, F.lit(False)))
+    lefts, rights = F.count_if("left"), F.count_if(~F.col("left"))
+    shares = F.least(F.ceil(lefts / rows_per_task * rights), lefts).alias("_shares")
+    return _join_in_shares(left, right, key, spread_by, "inner", sides.groupBy("_hash").agg(shares))
+
+
+def _join_in_shares(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread_by: str, how: str, needs: DataFrame
+) -> DataFrame:
+    """Deal out a hot key's rows by the hash of ``spread_by``, which a retried task repeats, and copy its lookup rows.
+
+    Each hot key stands for a whole task's rows, so there are fewer of them than tasks. That bounds the broadcast.
+    """
+    hot = needs.where("_shares > 1").toArrow()
+    if not hot.num_rows:
         return rows.join(lookup, list(key), how)
 
-    types = dict(rows.dtypes)
+    types, hot_keys = dict(rows.dtypes), F.broadcast(rows.sparkSession.createDataFrame(hot))
     key_hash = F.xxhash64(*(F.col(name).cast(types[name]) for name in key))
-    tasks = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
-    shares = F.when(key_hash.isin(*hot), tasks[key_hash]).otherwise(1).cast("bigint")
-    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), shares))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
-    return dealt.join(copied, [*key, "_salt"], how).drop("_salt")
+    shares = F.coalesce("_shares", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.withColumn("_hash", key_hash).join(hot_keys, "_hash", "left")
+        return marked.select(*side.columns, salt.alias("_salt"))
+
+    dealt = salted(rows, F.pmod(F.xxhash64(spread_by), shares))
+    return dealt.join(salted(lookup, F.explode(F.sequence(F.lit(0), shares - 1))), [*key, "_salt"], how).drop("_salt")
 
 
 def as_of_join(

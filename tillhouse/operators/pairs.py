@@ -6,22 +6,21 @@ deferred by either, so a pair with enough support is still met ``min_support - d
 looked up for those candidates alone. An invoice that lists the whole catalogue so yields no pairs at all.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import salted_join
 from tillhouse.operators.ranking import top_k_per_group
 from tillhouse.sources.storage import materialize, materialize_together
 
-# Basket sizes, in items: above which one can be deferred, is cut into blocks, and is deferred at any cost.
+# Basket sizes, in items: above which one can be deferred, and above which it is deferred at any cost.
 OVERSIZED = 32
-BLOCK_SIZE = 512
 _GIANT = 4096
+_CELLS_PER_TASK = 8
 
 
-def frequent_pairs(
-    members: DataFrame, min_support: int, oversized: int = OVERSIZED, block_size: int = BLOCK_SIZE
-) -> DataFrame:
+def frequent_pairs(members: DataFrame, min_support: int, oversized: int = OVERSIZED) -> DataFrame:
     """Pairs of items that share at least ``min_support`` baskets.
 
     ``members`` holds distinct, non-null ``basket`` and ``item`` and should be stored. The result has ``item_a`` below
@@ -33,14 +32,14 @@ def frequent_pairs(
     deferrals = _deferrals(baskets, min_support)
     large = numbered.where(F.col("size") > oversized)
     deferred = top_k_per_group(large, ["item_id"], [F.desc("size"), "basket_id"], deferrals)
-    met = _count_meetings(numbered.join(deferred, ["basket_id", "item_id"], "left_anti"), block_size)
+    met = count_meetings(numbered.join(deferred, ["basket_id", "item_id"], "left_anti"), min_support - deferrals)
     deferred_lists = deferred.groupBy("item_id").agg(F.collect_list("basket_id").alias("deferred"))
     listed = items.join(deferred_lists, "item_id", "left").withColumn("deferred", F.coalesce("deferred", F.array()))
-    candidates, details = materialize_together(met.where(F.col("met") >= min_support - deferrals), listed)
+    candidates, details = materialize_together(met, listed)
 
-    for side, other in ("ab", "ba"):
+    for side in "ab":
         renamed = details.toDF(*(f"{name}_{side}" for name in details.columns))
-        candidates = salted_join(candidates, renamed, [f"item_id_{side}"], spread_by=f"item_id_{other}", how="left")
+        candidates = candidates.join(renamed, f"item_id_{side}", "left")
 
     counted = _add_deferred_meetings(candidates, large, min_support)
     return counted.selectExpr(
@@ -60,8 +59,8 @@ def _number_members(members: DataFrame, min_support: int) -> tuple[DataFrame, Da
         frequent.withColumn("item_id", F.monotonically_increasing_id()),
         sizes.withColumn("basket_id", F.monotonically_increasing_id()),
     )
-    in_baskets = salted_join(members, baskets, ["basket"], spread_by="item")
-    numbered = salted_join(in_baskets, items, ["item"], spread_by="basket")
+    # All three are stored, so adaptive execution splits a hot basket or item.
+    numbered = members.join(baskets, "basket").join(items, "item")
     return items, baskets, materialize(numbered.select("basket_id", "item_id", "size"))
 
 
@@ -75,18 +74,28 @@ def _deferrals(baskets: DataFrame, min_support: int) -> int:
     return min_support - 1
 
 
-def _count_meetings(members: DataFrame, block_size: int) -> DataFrame:
-    """How often each pair meets. A large basket is cut into blocks, and each two blocks are paired separately."""
-    blocked = members.withColumn("blocks", F.ceil(F.col("size") / block_size)).selectExpr(
-        "basket_id", "item_id", "pmod(xxhash64(item_id), blocks) AS own", "explode(sequence(0, blocks - 1)) AS other"
-    )
-    cell = ["basket_id", "block_a", "block_b"]
+def count_meetings(members: DataFrame, least: int) -> DataFrame:
+    """``item_id_a``, ``item_id_b`` and how often they ``met``, for the pairs that met at ``least`` so often.
+
+    All baskets are cut into the same blocks of items, and a task gets two blocks of every basket. So each pair is
+    formed, counted and judged in one task, and only lists of items are shuffled.
+    """
     # Pairing multiplies the rows, so adaptive execution must not merge partitions by their size before it.
     tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    left = blocked.toDF("basket_id", "item_id_a", "block_a", "block_b").repartition(tasks, *cell)
-    right = blocked.toDF("basket_id", "item_id_b", "block_b", "block_a").repartition(tasks, *cell)
-    meetings = left.join(right, cell).where("item_id_a < item_id_b")
-    return meetings.groupBy("item_id_a", "item_id_b").agg(F.count("*").alias("met"))
+    block = F.pmod(F.xxhash64("item_id"), F.lit(math.isqrt(2 * _CELLS_PER_TASK * tasks)))
+    parts = members.groupBy("basket_id", block).agg(F.collect_list("item_id"))
+    left, right = (parts.toDF("basket_id", f"block_{side}", f"items_{side}") for side in "ab")
+    cells = left.join(right, "basket_id").where("block_a < block_b OR block_a = block_b AND size(items_a) > 1")
+    return (
+        cells.repartition(tasks, "block_a", "block_b")
+        .withColumn("item_id_a", F.explode("items_a"))
+        .withColumn("item_id_b", F.explode("items_b"))
+        .where("block_a < block_b OR item_id_a < item_id_b")
+        .groupBy("block_a", "block_b", "item_id_a", "item_id_b")
+        .agg(F.count("*").alias("met"))
+        .where(F.col("met") >= least)
+        .drop("block_a", "block_b")
+    )
 
 
 def _add_deferred_meetings(candidates: DataFrame, large: DataFrame, min_support: int) -> DataFrame:

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import salted_join
 from tillhouse.operators.running import stretch_by_value, with_preceding, with_row_numbers
 from tillhouse.session import run_together
 from tillhouse.sources.storage import materialize
@@ -29,7 +28,7 @@ def _stack(rows: DataFrame, keep: Sequence[str], measures: dict[str, str]) -> Da
     return named.unpivot(list(keep), list(measures), "_measure", "_value")
 
 
-def with_ranks(rows: DataFrame, key: str, ranks: dict[str, str]) -> DataFrame:
+def with_ranks(rows: DataFrame, ranks: dict[str, str]) -> DataFrame:
     """Add, for each ``{name: measure}``, 1 plus the number of rows with a strictly greater measure, like ``RANK``.
 
     Measures are counts or amounts in cents; a null one has a null rank. Only their distinct values are put in order,
@@ -41,11 +40,12 @@ def with_ranks(rows: DataFrame, key: str, ranks: dict[str, str]) -> DataFrame:
         with_preceding(stretched, [F.desc("_value")], sums={"_ahead": F.col("count")}, within=["_measure"])
     )
 
+    # The ladder is stored, so adaptive execution splits a value that many rows tie on.
     ranked = rows
     for name, measure in ranks.items():
         value = F.col("_value").cast(rows.schema[measure].dataType).alias(measure)
         rungs = ladder.where(F.col("_measure") == name).select(value, (F.col("_ahead") + 1).alias(name))
-        ranked = salted_join(ranked, rungs, [measure], spread_by=key, how="left")
+        ranked = ranked.join(rungs, measure, "left")
     return ranked.select(*rows.columns, *ranks)
 
 

@@ -11,9 +11,10 @@ from tillhouse.plans.analytics import serving, views
 from tillhouse.plans.analytics.publish import publish_views, published_views
 from tillhouse.plans.loading.cleaning import read_valid_lines
 from tillhouse.plans.loading.dimensions import COUNTRIES, PRODUCTS, customer_dimension, summarize
-from tillhouse.plans.loading.lake import PROCESSED, open_lake
-from tillhouse.plans.loading.model import build_model
+from tillhouse.plans.loading.lake import open_lake
+from tillhouse.plans.loading.loader import Loader
 from tillhouse.settings import REPORT_END, REPORT_START, REPORTING_DATE
+from tillhouse.sources.datasets import read_dataset
 from tillhouse.sources.json_records import export_records
 from tillhouse.sources.storage import materialize, scratch_folder
 
@@ -56,14 +57,14 @@ def returns_with_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def returns_by_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The returns page: all return figures per country and product, highest return rate first."""
-    return serving.returns_by_rate(returns_analysis(spark, data_dir), returns_with_rate(spark, data_dir))
+    return serving.returns_by_rate(views.returns_with_sales(read_valid_lines(spark, data_dir)))
 
 
 def analytics_publish(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Load the model, publish the six views, also by name in this session, and return their control totals."""
+    """Load the lake, publish the six views, also by name in this session, and return their control totals."""
     lake = open_lake(spark, lake_root)
-    folder = f"{lake.root}/{PROCESSED}/full_refresh"
-    controls = publish_views(lake, build_model(read_valid_lines(spark, data_dir), folder, lake.clock(), lake.as_of))
+    Loader(lake, read_dataset(spark, data_dir, "invoice_lines")).load_all()
+    controls = publish_views(lake)
     for name, view in published_views(lake).items():
         view.createOrReplaceTempView(name)
     return controls.drop("published_at")
@@ -79,8 +80,7 @@ def sales_metrics_range(
 ) -> DataFrame:
     """Net sales, orders and customers of all time and, if both dates are given, of that range."""
     lines = read_valid_lines(spark, data_dir)
-    all_time = serving.sales_metrics(lines)
-    return all_time.unionByName(serving.sales_metrics(lines, start, end)) if start and end else all_time
+    return serving.range_beside_all_time(lines, start, end) if start and end else serving.sales_metrics(lines)
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:

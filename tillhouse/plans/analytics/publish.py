@@ -15,7 +15,7 @@ from tillhouse.functions.times import moment
 from tillhouse.operators.combine import union_all
 from tillhouse.plans.analytics import views
 from tillhouse.plans.loading.lake import Lake
-from tillhouse.plans.loading.model import Model, current_model
+from tillhouse.plans.loading.model import current_model
 from tillhouse.session import run_together
 from tillhouse.sources.table import Version
 
@@ -30,19 +30,19 @@ CONTROL_COLUMNS = {
 }
 
 
-def publish_views(lake: Lake, model: Model | None = None) -> DataFrame:
-    """Compute all views from the lake's current model, or from the given one, and publish them in the lake.
+def publish_views(lake: Lake) -> DataFrame:
+    """Compute all views from the lake's current model and publish them in the lake.
 
     Returns each view's row count and control total, measured on what was stored.
     """
-    transactions, products, customers = model or current_model(lake)
+    transactions, products, customers = current_model(lake)
     builders = {
         "sales_by_country": partial(views.sales_by_country, transactions),
         "monthly_revenue_trend": partial(views.monthly_revenue_trend, transactions),
         "top_products": partial(views.top_products, products),
         "customer_analysis": partial(views.customer_analysis, customers),
         "daily_sales_summary": partial(views.daily_sales_summary, transactions),
-        "returns_analysis": partial(views.returns_analysis, transactions, products),
+        "returns_analysis": partial(views.returns_with_sales, transactions),
     }
     release = f"release_{uuid4().hex[:12]}"
 
@@ -67,6 +67,7 @@ def published_versions(lake: Lake) -> dict[str, list[Version]]:
     }
 
 
-def published_views(lake: Lake) -> dict[str, DataFrame]:
+def published_views(lake: Lake, with_helpers: bool = False) -> dict[str, DataFrame]:
     """The views of the latest release by name; empty before the first release."""
-    return {name: lake.views[name].read(versions) for name, versions in published_versions(lake).items()}
+    stored = {name: lake.views[name].read(versions) for name, versions in published_versions(lake).items()}
+    return stored if with_helpers else {name: rows.select(*lake.views[name].columns) for name, rows in stored.items()}

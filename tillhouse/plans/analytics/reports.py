@@ -5,15 +5,34 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.times import moment
-from tillhouse.plans.analytics import serving, views
+from tillhouse.plans.analytics import serving
 from tillhouse.plans.analytics.publish import published_views
 from tillhouse.plans.loading.fact import read_days
 from tillhouse.plans.loading.lake import Lake
 from tillhouse.plans.metadata.runs import recent_runs
 
+# The layer and the object that each report reads, as the activity log names them.
+SUBJECTS = {
+    "summary": "raw_data.staging",
+    "products": "processed_data.products",
+    "top_products": "analytics.top_products",
+    "customers": "processed_data.customers",
+    "customer_segments": "processed_data.customers",
+    "customer_analysis": "analytics.customer_analysis",
+    "countries": "processed_data.countries",
+    "country_headlines": "processed_data.countries",
+    "sales_metrics": "processed_data.transactions",
+    "daily_sales": "analytics.daily_sales_summary",
+    "monthly_revenue": "analytics.monthly_revenue_trend",
+    "sales_by_country": "analytics.sales_by_country",
+    "returns": "analytics.returns_analysis",
+    "recent_runs": "metadata.run_log",
+    "latest_run": "metadata.run_log",
+}
+
 
 class Reports:
-    """One method for each request of a dashboard or client. Only the sales metrics and return rates read lines."""
+    """One method for each request of a dashboard or client. Only the sales metrics read lines."""
 
     def __init__(self, lake: Lake):
         self._lake = lake
@@ -70,9 +89,7 @@ class Reports:
 
     def returns(self) -> DataFrame:
         """Returns per country and product, highest return rate first."""
-        lines = self._lake.transactions.read()
-        returned = views.returns_analysis(lines, self._lake.products.read())
-        return serving.returns_by_rate(returned, views.return_rates(lines))
+        return serving.returns_by_rate(published_views(self._lake, with_helpers=True)["returns_analysis"])
 
     def recent_runs(self, limit: int = 10) -> DataFrame:
         """The most recent load runs."""

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tillhouse.functions.lines import SEGMENTS, is_return, is_sale
 from tillhouse.functions.money import ratio, total
 from tillhouse.functions.times import moment
-from tillhouse.operators.combine import side_by_side
 from tillhouse.operators.ranking import top_k, top_k_per_group
 from tillhouse.plans.analytics.views import PRODUCT_RANKS
 
@@ -135,10 +134,9 @@ def country_headlines(countries: DataFrame, shown: int = 20) -> DataFrame:
     )
 
 
-def returns_by_rate(returns: DataFrame, rates: DataFrame) -> DataFrame:
-    """The returns view with units sold and the return rate, highest rate first."""
-    key = ["country", "stock_code"]
-    rated = returns.join(rates.select(*key, "sold_quantity", "return_rate"), key)
+def returns_by_rate(returns: DataFrame) -> DataFrame:
+    """Returns that come with their ``sold_quantity``, with the return rate, highest rate first."""
+    rated = returns.withColumn("return_rate", ratio(F.col("total_returned_quantity"), F.col("sold_quantity")))
     return rated.orderBy(*display_order("return_rates"))
 
 
@@ -154,31 +152,58 @@ def sales_metrics(
     The range ends at the midnight that starts ``end``, unless ``whole_end_day`` is set. Returns net out, unless
     ``transaction_type`` picks ``SALE`` or ``RETURN``.
     """
-    label = ALL_TIME
-    if start and end:
-        label, time = f"{start} to {end}", F.col("invoice_date")
-        before_end = time < moment(end + timedelta(days=1)) if whole_end_day else time <= moment(end)
-        transactions = transactions.where((time >= moment(start)) & before_end)
+    label, in_range = _date_range(start, end, whole_end_day)
     if transaction_type is not None:
         if transaction_type not in ("SALE", "RETURN"):
             raise ValueError(f"transaction_type must be SALE or RETURN, not {transaction_type!r}")
         transactions = transactions.where(is_sale() if transaction_type == "SALE" else is_return())
-    return transactions.agg(
-        F.lit(label).alias("date_range"),
-        total("total_amount").alias("total_sales"),
-        F.count_distinct("invoice_no").alias("total_orders"),
-        F.zeroifnull(ratio(total("total_amount"), F.count("*"))).alias("average_order_value"),
-        F.count_distinct("customer_id").alias("total_customers"),
-    )
+    return _orders(transactions.where(in_range)).agg(*_metrics(label, F.lit(True)))
+
+
+def range_beside_all_time(transactions: DataFrame, start: date, end: date) -> DataFrame:
+    """The ``sales_metrics`` of all time and of a range, from one pass."""
+    label, in_range = _date_range(start, end)
+    periods = (F.struct(*_metrics(*period)) for period in ((ALL_TIME, F.lit(True)), (label, F.col("in_range"))))
+    both = _orders(transactions, in_range.alias("in_range")).agg(F.array(*periods).alias("periods"))
+    return both.select(F.inline("periods"))
 
 
 def overview(transactions: DataFrame) -> DataFrame:
     """One row for the overview page: the size of the model and the sales metrics of all time."""
-    sizes = transactions.agg(
+    date_range, *metrics = _metrics(ALL_TIME, F.lit(True))
+    return transactions.withColumn("lines", F.lit(1)).agg(
         F.count("*").alias("transactions"),
         F.count_distinct("stock_code").alias("products"),
         F.count_distinct(F.when(is_sale(), F.col("customer_id"))).alias("customers"),
         F.count_distinct("country").alias("countries"),
+        *metrics,
+        date_range,
     )
-    metrics = ("total_sales", "total_orders", "average_order_value", "total_customers", "date_range")
-    return side_by_side(sizes, sales_metrics(transactions)).select(*sizes.columns, *metrics)
+
+
+def _date_range(start: date | None, end: date | None, whole_end_day: bool = False) -> tuple[str, Column]:
+    """A range's label, and whether a line lies in it."""
+    if not (start and end):
+        return ALL_TIME, F.lit(True)
+    time = F.col("invoice_date")
+    before_end = time < moment(end + timedelta(days=1)) if whole_end_day else time <= moment(end)
+    return f"{start} to {end}", (time >= moment(start)) & before_end
+
+
+def _orders(transactions: DataFrame, *also: Column) -> DataFrame:
+    """The lines summed per invoice and customer, so that far fewer rows are copied for the distinct counts."""
+    sums = F.sum("total_amount").alias("total_amount"), F.count("*").alias("lines")
+    return transactions.groupBy("invoice_no", "customer_id", *also).agg(*sums)
+
+
+def _metrics(label: str, counts: Column) -> list[Column]:
+    """The aggregates of the sales metrics over the rows for which ``counts`` holds."""
+    names = "total_amount", "invoice_no", "customer_id", "lines"
+    amount, invoice, customer, lines = (F.when(counts, F.col(name)) for name in names)
+    return [
+        F.lit(label).alias("date_range"),
+        total(amount).alias("total_sales"),
+        F.count_distinct(invoice).alias("total_orders"),
+        F.zeroifnull(ratio(total(amount), F.sum(lines))).alias("average_order_value"),
+        F.count_distinct(customer).alias("total_customers"),
+    ]

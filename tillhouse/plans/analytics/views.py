@@ -96,7 +96,7 @@ def daily_sales_summary(transactions: DataFrame) -> DataFrame:
 def top_products(products: DataFrame) -> DataFrame:
     """Every product of a stored dimension that earned revenue, ranked three ways, with figures per customer."""
     buyers = F.col("unique_customers")
-    ranked = with_ranks(products.where("total_revenue > 0"), "stock_code", PRODUCT_RANKS).withColumns(
+    ranked = with_ranks(products.where("total_revenue > 0"), PRODUCT_RANKS).withColumns(
         {
             "revenue_per_customer": rounded_ratio(F.col("total_revenue"), buyers),
             "items_per_customer": rounded_ratio(F.col("total_quantity_sold"), buyers),
@@ -149,3 +149,35 @@ def return_rates(transactions: DataFrame) -> DataFrame:
         .where("total_returned_quantity > 0")
         .withColumn("return_rate", ratio(F.col("total_returned_quantity"), F.col("sold_quantity")))
     )
+
+
+def returns_with_sales(transactions: DataFrame) -> DataFrame:
+    """``returns_analysis`` with ``sold_quantity``, from one pass over the lines and without the product dimension.
+
+    The first grouping is by hash and shrinks a hot product; only its result is sorted to take the greatest description.
+    """
+
+    def returned(value: Column) -> Column:
+        return F.when(is_return(), value)
+
+    measures = {
+        "return_transactions": (F.sum, is_return().cast("int")),
+        "total_returned_quantity": (F.sum, returned(-F.col("quantity").cast("bigint"))),
+        "total_return_value": (F.sum, returned(F.abs("total_amount"))),
+        "first_return_date": (F.min, returned(day_of("invoice_date"))),
+        "last_return_date": (F.max, returned(day_of("invoice_date"))),
+        "sold_quantity": (F.sum, F.greatest("quantity", F.lit(0))),
+    }
+    summed = (
+        transactions.groupBy("country", "stock_code", "description", returned(F.col("customer_id")).alias("returner"))
+        .agg(*(aggregate(value).alias(name) for name, (aggregate, value) in measures.items()))
+        .groupBy("country", "stock_code")
+        .agg(
+            *(aggregate(name).alias(name) for name, (aggregate, _) in measures.items()),
+            F.count_distinct("returner").alias("customers_with_returns"),
+            F.max("description").alias("description"),
+        )
+        .withColumn("description", F.max("description").over(Window.partitionBy("stock_code")))
+        .withColumn("avg_return_value", ratio(F.col("total_return_value"), F.col("return_transactions")))
+    )
+    return conform(summed.where("return_transactions > 0"), schemas.RETURNS_ANALYSIS | schemas.UNITS_SOLD)

@@ -71,3 +71,15 @@ def with_errors(rows: DataFrame) -> DataFrame:
         .withColumn("error_message", F.expr("error_column || ' is ' || nvl2(_lacking, lower(error_type), 'zero')"))
         .drop("_lacking")
     )
+
+
+def with_fault(rows: DataFrame, is_faulty: Column, error_type: str, message: str) -> DataFrame:
+    """Where a whole record or file is faulty, report that in place of the error in one of its fields."""
+    errors = {"error_type": error_type, "error_column": None, "error_message": message}
+    return rows.withColumns({name: F.when(is_faulty, value).otherwise(F.col(name)) for name, value in errors.items()})
+
+
+def with_malformed(rows: DataFrame) -> DataFrame:
+    """Report the rows whose ``is_malformed`` is set as ``MALFORMED``."""
+    message = "the record has a stray quote, or not as many fields as the header"
+    return with_fault(rows, F.col("is_malformed"), "MALFORMED", message)

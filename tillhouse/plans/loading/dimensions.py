@@ -15,6 +15,7 @@ from tillhouse import schemas
 from tillhouse.functions.lines import value_segment
 from tillhouse.functions.money import rounded_ratio
 from tillhouse.functions.times import days_until
+from tillhouse.operators.combine import union_all
 from tillhouse.operators.merge import Rule, add
 from tillhouse.schemas import MONEY, Columns, conform
 from tillhouse.settings import REPORTING_DATE
@@ -41,6 +42,8 @@ class Dimension:
     figures: Columns
     table: Columns
     helpers: Columns = field(default_factory=dict)
+    given_labels: tuple[str, ...] = ()
+    """Columns that no line tells, and that are handed over by key."""
 
     def merge_rules(self) -> dict[str, Rule]:
         """How the totals of two sets of lines combine, given that no member is counted in both."""
@@ -71,6 +74,7 @@ PRODUCTS = Dimension(
     figures=schemas.PRODUCT_FIGURES,
     table=schemas.PRODUCTS,
     helpers={"price_sum": MONEY, "sale_lines": "bigint"},
+    given_labels=("product_category",),
 )
 CUSTOMERS = Dimension(
     name="customers",
@@ -104,12 +108,15 @@ COUNTRIES = Dimension(
     means={},
     figures=schemas.COUNTRY_FIGURES,
     table=schemas.COUNTRIES,
+    given_labels=("country_code", "region"),
 )
+DIMENSIONS = (PRODUCTS, CUSTOMERS, COUNTRIES)
 
 
 def summarize(dimension: Dimension, lines: DataFrame) -> DataFrame:
     """The dimension's figures over valid lines."""
-    return conform(with_means(dimension, totals(dimension, lines)), dimension.figures)
+    per_key = totals(dimension, lines) if dimension.labels else _totals_in_one_scan(dimension, lines)
+    return conform(with_means(dimension, per_key), dimension.figures)
 
 
 def customer_dimension(lines: DataFrame, as_of: date = REPORTING_DATE) -> DataFrame:
@@ -161,3 +168,27 @@ def totals(dimension: Dimension, lines: DataFrame, counted: dict[str, DataFrame]
     for name, pairs in counted.items():
         per_key = per_key.join(pairs.groupBy(key).agg(F.count("*").alias(name)), key, "left")
     return per_key.withColumns({name: F.zeroifnull(name) for name in counted})
+
+
+def _totals_in_one_scan(dimension: Dimension, lines: DataFrame) -> DataFrame:
+    """``totals`` for a dimension without text labels, whose lines shrink to one row per combination of members."""
+    measures, counts = dimension.measures.items(), dimension.distinct.items()
+    counted = [F.expr(f"IF({condition}, {member}, NULL) AS {name}") for name, (member, condition) in counts]
+    return (
+        lines.where(dimension.covers)
+        .groupBy(dimension.key, *counted)
+        .agg(*(aggregate(F.expr(value)).alias(name) for name, (aggregate, value) in measures))
+        .groupBy(dimension.key)
+        .agg(
+            *(aggregate(name).alias(name) for name, (aggregate, _) in measures),
+            *(F.count_distinct(name).alias(name) for name in dimension.distinct),
+        )
+    )
+
+
+def stacked(dimensions: dict[str, DataFrame]) -> DataFrame:
+    """Dimensions whose first column is their key, as one table keyed by ``dimension`` and ``dimension_key``."""
+    return union_all(
+        rows.select(F.lit(name).alias("dimension"), rows[0].cast("string").alias("dimension_key"), "*")
+        for name, rows in dimensions.items()
+    )

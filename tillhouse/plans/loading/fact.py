@@ -10,6 +10,7 @@ from tillhouse.functions.lines import feeds_fact, is_guest, is_sale, line_amount
 from tillhouse.functions.money import total
 from tillhouse.functions.times import day_of, moment, month_of, weekday_of
 from tillhouse.operators.dedup import first_per_key, unseen
+from tillhouse.sources.partitions import PartitionedTable
 from tillhouse.sources.spans import read_span, span_of_rows
 from tillhouse.sources.table import Table
 
@@ -19,9 +20,9 @@ _HELPERS = {"row_number_in_file": "bigint", "invoice_day": "date", "invoice_peri
 _CLUSTER_ORDER = ["invoice_date", "country", "row_number_in_file"]
 
 
-def fact_table(spark: SparkSession, path: str) -> Table:
+def fact_table(spark: SparkSession, path: str) -> PartitionedTable:
     """The fact table at ``path``, with a folder for each month."""
-    return Table(spark, path, schemas.TRANSACTIONS, _HELPERS, partition_by=["invoice_period"])
+    return PartitionedTable(spark, path, schemas.TRANSACTIONS, _HELPERS, partition_by=["invoice_period"])
 
 
 def has_key_and_goods() -> Column:
@@ -89,9 +90,15 @@ def _admitted(staged: DataFrame) -> DataFrame:
 
 
 def _with_id(staged: DataFrame) -> DataFrame:
-    """Positions in a named ``feed`` are unrelated to those of the main source, so its name joins the id."""
-    feed = F.nullif(F.col("feed"), F.lit("")) if "feed" in staged.columns else F.lit(None)
-    return staged.withColumn("transaction_id", F.concat_ws("_", transaction_id(), feed))
+    """Positions in a named ``feed`` are unrelated to those of the main source, so its name joins the id.
+
+    A feed can also bring several lines for one position, so its ids escape the underscores within their parts.
+    """
+    if "feed" not in staged.columns:
+        return staged.withColumn("transaction_id", transaction_id())
+    parts = ("invoice_no", "stock_code", "string(row_number_in_file)", "feed")
+    in_feed = F.concat_ws("_", *(F.expr(f"replace(replace({part}, '%', '%25'), '_', '%5F')") for part in parts))
+    return staged.withColumn("transaction_id", F.when(F.col("feed") != "", in_feed).otherwise(transaction_id()))
 
 
 def read_days(table: Table, first: date, last: date) -> DataFrame:

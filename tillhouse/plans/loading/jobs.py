@@ -12,11 +12,14 @@ from tillhouse.functions.lines import batch_number
 from tillhouse.functions.money import sum_or_zero, total
 from tillhouse.operators.combine import side_by_side, union_all
 from tillhouse.plans.loading import cleaning, fact, progress, staging, uploads
-from tillhouse.plans.loading.lake import RAW, Lake, open_lake
+from tillhouse.plans.loading.dimensions import stacked
+from tillhouse.plans.loading.lake import MAIN_FEED, RAW, Lake, open_lake
 from tillhouse.plans.loading.loader import Batches, Loader, validate_feed, plan_runs, stage_rows
 from tillhouse.plans.loading.model import update_model
 from tillhouse.plans.loading.stored_dimension import StoredDimension
-from tillhouse.schemas import CUSTOMER_STANDING, SOURCE, STAGING, TRANSACTION_FIGURES
+from tillhouse.plans.loading.withdrawal import withdraw_batches
+from tillhouse.schemas import AUDIT, CUSTOMER_STANDING, SOURCE, STAGING, TRANSACTION_FIGURES
+from tillhouse.session import run_together
 from tillhouse.settings import BATCH_SIZE, REPORT_END, REPORT_START
 from tillhouse.sources.bulk import bulk_load
 from tillhouse.sources.datasets import read_dataset
@@ -60,7 +63,7 @@ def backfill_batch_summary(
     lake, source = open_lake(spark, lake_root), read_dataset(spark, data_dir, "invoice_lines")
     for batches in plan_runs(source, 1, batch_size):
         Loader(lake, source, batch_size).backfill(batches.first, batches.last)
-    staged = lake.staging.read().where(F.col("feed") == staging.MAIN_FEED)
+    staged = lake.staging.read().where(F.col("feed") == MAIN_FEED)
     return progress.growth_by_batch(source, staged, batch_size)
 
 
@@ -78,6 +81,45 @@ def resume_stopped_load(spark: SparkSession, data_dir: str, lake_root: str | Non
     )
 
 
+def dimension_labels_load(spark: SparkSession, data_dir: str, lake_root: str | None = None, runs: int = 2) -> DataFrame:
+    """Load the invoice lines in several runs, handing over categories, country codes and regions after the first.
+
+    Returns the labels and the revenue of each product and country as the lake holds them after the last run.
+    """
+    lake, source = open_lake(spark, lake_root), read_dataset(spark, data_dir, "invoice_lines")
+    loader, planned = Loader(lake, source), plan_runs(source, runs)
+    for batches in planned[:1]:
+        loader.load_range(batches.first, batches.last)
+    run_together(
+        spark,
+        lambda: lake.products.label(read_dataset(spark, data_dir, "prior_products")),
+        lambda: lake.countries.label(read_dataset(spark, data_dir, "prior_countries")),
+    )
+    for batches in planned[1:]:
+        loader.load_range(batches.first, batches.last)
+    labelled = stacked({stored.dimension.name.upper(): stored.read() for stored in (lake.products, lake.countries)})
+    return labelled.select("dimension", "dimension_key", "product_category", "country_code", "region", "total_revenue")
+
+
+def batch_rollback(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Load the invoice lines, then withdraw every batch that has a loadable line with a negative price.
+
+    Returns the three dimensions as they are stored afterwards, with each key's rows in the fact table.
+    """
+    lake, source = open_lake(spark, lake_root), read_dataset(spark, data_dir, "invoice_lines")
+    Loader(lake, source).load_all()
+    mispriced = cleaning.valid_lines(source).where("unit_price < 0")
+    withdraw_batches(lake, mispriced.select(batch_number().alias("batch_number")))
+
+    def with_fact_rows(stored: StoredDimension) -> DataFrame:
+        key = stored.dimension.key
+        counts = lake.transactions.read().groupBy(key).agg(F.count("*").alias("fact_rows"))
+        return counts.join(stored.read().drop(*AUDIT, *stored.dimension.given_labels), key, "right")
+
+    rows = stacked({stored.dimension.name.upper(): with_fact_rows(stored) for stored in lake.dimensions})
+    return rows.drop("stock_code", "customer_id")
+
+
 def load_status(spark: SparkSession, data_dir: str, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Table sizes, the last processed row, progress and the next batch, as the staged lines imply them."""
     staged, source = (read_dataset(spark, data_dir, name) for name in ("staged_lines", "invoice_lines"))
@@ -153,7 +195,7 @@ def quarantine_rows(spark: SparkSession, data_dir: str, lake_root: str | None =
     """Enter the outlet's rejected rows in the load errors table, and return them with reason and resolution."""
     lake = open_lake(spark, lake_root)
     rows = validate_feed(read_dataset(spark, data_dir, "csv_rows"), OUTLET_FEED)
-    if delivery := staging.measure_delivery(rows):
+    if delivery := staging.measure_delivery(lake, rows):
         staging.quarantine(lake, rows, delivery)
     return staging.quarantined(lake).selectExpr(
         "delivery_id AS receipt_id", "row_number_in_file", "error_type", "error_column", "resolved", "raw_data_json"
@@ -180,7 +222,7 @@ def file_audit(spark: SparkSession, data_dir: str, lake_root: str | None = None)
     """Fill the file processing log for all uploads and return it."""
     lake = open_lake(spark, lake_root)
     uploads.log_files(lake, uploads.typed_records(read_dataset(spark, data_dir, "upload_files")), lake.clock())
-    return lake.file_log.read().drop("processing_start_time", "processing_end_time", "processing_duration_seconds")
+    return lake.file_log.read().select(*(name for name in lake.file_log.columns if not name.startswith("processing_")))
 
 
 def csv_upload_load(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:

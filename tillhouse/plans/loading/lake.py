@@ -1,26 +1,36 @@
 """The lake: four layers of tables under one root folder."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import schemas
 from tillhouse.functions.times import utc_now
 from tillhouse.operators.combine import side_by_side
-from tillhouse.plans.loading.dimensions import COUNTRIES, CUSTOMERS, PRODUCTS
+from tillhouse.plans.loading.dimensions import DIMENSIONS
 from tillhouse.plans.loading.fact import fact_table
-from tillhouse.plans.loading.run_log import RunLog
+from tillhouse.plans.loading.run_log import Run, RunLog
 from tillhouse.plans.loading.stored_dimension import StoredDimension
 from tillhouse.settings import REPORTING_DATE
-from tillhouse.sources.storage import scratch_folder
-from tillhouse.sources.table import Table
+from tillhouse.sources.partitions import BucketedTable, by_hash
+from tillhouse.sources.storage import scratch_folder, temporary_scratch
+from tillhouse.sources.table import Table, as_only_writer
 
 RAW, PROCESSED, ANALYTICS, METADATA = LAYERS = ("raw_data", "processed_data", "analytics", "metadata")
 
 # Where a row came from: the feed whose numbering its position follows, and the delivery that brought it.
 _ORIGIN = {"feed": "string", "delivered_at": schemas.MOMENT, "delivery_id": "bigint"}
+_LANDED_AT = {"file_path": "string"}
+
+MAIN_FEED, MAIN_BUCKET = "", 0
+
+
+def _by_feed(buckets: int) -> Column:
+    """The main source has a bucket to itself, so no upload is ever checked against it."""
+    return F.when(F.col("feed") == MAIN_FEED, MAIN_BUCKET).otherwise(by_hash("feed")(buckets) + 1)
 
 
 class Lake:
@@ -38,18 +48,18 @@ class Lake:
         self._as_of = as_of
         raw, processed, analytics, metadata = (f"{self.root}/{layer}" for layer in LAYERS)
 
-        self.staging = Table(spark, f"{raw}/staging", schemas.STAGING, _ORIGIN)
-        self.load_errors = Table(spark, f"{raw}/load_errors", schemas.LOAD_ERRORS, _ORIGIN)
-        self.file_log = Table(spark, f"{raw}/file_processing_log", schemas.FILE_PROCESSING_LOG)
+        self.staging = BucketedTable(spark, f"{raw}/staging", schemas.STAGING, _by_feed, _ORIGIN)
+        self.load_errors = BucketedTable(spark, f"{raw}/load_errors", schemas.LOAD_ERRORS, _by_feed, _ORIGIN)
+        self.file_log = BucketedTable(
+            spark, f"{raw}/file_processing_log", schemas.FILE_PROCESSING_LOG, by_hash("file_name"), _LANDED_AT
+        )
 
         self.transactions = fact_table(spark, f"{processed}/transactions")
-        self.dimensions = tuple(
-            StoredDimension(spark, processed, dimension, lambda: self.as_of)
-            for dimension in (PRODUCTS, CUSTOMERS, COUNTRIES)
-        )
+        self.dimensions = tuple(StoredDimension(spark, processed, kind, lambda: self.as_of) for kind in DIMENSIONS)
         self.products, self.customers, self.countries = self.dimensions
 
         self.views = {name: Table(spark, f"{analytics}/{name}", columns) for name, columns in schemas.VIEWS.items()}
+        self.views["returns_analysis"].stored_columns |= schemas.UNITS_SOLD
         self.releases = Table(spark, f"{metadata}/view_releases", schemas.VIEW_RELEASES)
 
         self.run_log = RunLog(Table(spark, f"{metadata}/run_log", schemas.RUN_LOG), clock)
@@ -63,6 +73,12 @@ class Lake:
         """The day that recency is counted up to."""
         return self._as_of or self.clock().date()
 
+    @contextmanager
+    def writing(self, job_name: str, kind: str, context: dict | None = None) -> Iterator[Run]:
+        """A logged run that has the lake to itself, and whose scratch space is removed when it ends."""
+        with as_only_writer(), temporary_scratch(self.spark), self.run_log.run(job_name, kind, context) as run:
+            yield run
+
     def tables(self) -> dict[tuple[str, str], Table]:
         """The tables that the lake publishes, by layer and name."""
         tables = [self.staging, self.load_errors, self.file_log, self.transactions]

@@ -9,19 +9,20 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.lines import batch_number
+from tillhouse.functions.lines import batch_number, is_valid
 from tillhouse.functions.money import ratio
 from tillhouse.operators.combine import side_by_side
-from tillhouse.plans.loading.cleaning import keep_arrived, type_fields, with_raw_data, with_errors
-from tillhouse.plans.loading.lake import Lake
+from tillhouse.plans.loading.cleaning import keep_arrived, type_fields, with_errors, with_malformed, with_raw_data
+from tillhouse.plans.loading.lake import MAIN_BUCKET, MAIN_FEED, Lake
 from tillhouse.plans.loading.model import update_model
 from tillhouse.plans.loading.progress import batch_counts
 from tillhouse.plans.loading.run_log import COMPLETED, Run
-from tillhouse.plans.loading.staging import MAIN_FEED, Delivery, take_in, with_batch_origin
-from tillhouse.schemas import INPUTS, SOURCE_TEXT, conform
+from tillhouse.plans.loading.staging import Delivery, take_in, with_batch_origin
+from tillhouse.schemas import INPUTS, MALFORMED_RECORD, SOURCE_TEXT, conform
 from tillhouse.settings import BATCH_SIZE
 from tillhouse.sources.spans import Span
 from tillhouse.sources.storage import materialize, temporary_scratch
+from tillhouse.sources.table import as_only_writer
 
 SOURCE_JOB = "INCREMENTAL_ETL"
 FEED_JOB = "OUTLET_FEED_LOAD"
@@ -77,11 +78,14 @@ def load_rows(lake: Lake, run: Run, rows: DataFrame, delivery: Delivery | None =
 
 def validate_lines(lines: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Give numbered lines of the main source, typed or all text, their errors and origin. Text is parsed once."""
-    if SOURCE_TEXT.items() <= dict(lines.dtypes).items():
-        typed = materialize(with_raw_data(type_fields(lines, whole_seconds=False)))
-    else:
+    if not SOURCE_TEXT.items() <= dict(lines.dtypes).items():
         typed = with_raw_data(keep_arrived(conform(lines, INPUTS["invoice_lines"])))
-    return with_batch_origin(with_errors(typed), batch_size)
+        return with_batch_origin(with_errors(typed), batch_size)
+    unsplit = F.col(MALFORMED_RECORD) if MALFORMED_RECORD in lines.columns else F.lit(None).cast("string")
+    raw_data = F.nvl2(unsplit, F.to_json(F.struct(unsplit.alias("line"))), F.col("raw_data_json"))
+    typed = with_raw_data(type_fields(lines, whole_seconds=False))
+    stored = materialize(typed.withColumns({"raw_data_json": raw_data, "is_malformed": unsplit.isNotNull()}))
+    return with_batch_origin(with_malformed(with_errors(stored)), batch_size)
 
 
 def validate_feed(text_rows: DataFrame, feed: str, batch_size: int = BATCH_SIZE) -> DataFrame:
@@ -94,7 +98,7 @@ def load_feed(lake: Lake, text_rows: DataFrame, feed: str, batch_size: int = BAT
     """Load a named feed of text rows, in which a position can arrive again, unchanged or corrected."""
     if feed == MAIN_FEED:
         raise ValueError("a feed needs a name, which keeps its positions apart from those of the main source")
-    with temporary_scratch(lake.spark), lake.run_log.run(FEED_JOB, "TRIGGERED", {"feed": feed}) as run:
+    with lake.writing(FEED_JOB, "TRIGGERED", {"feed": feed}) as run:
         load_rows(lake, run, validate_feed(text_rows, feed, batch_size))
     return run
 
@@ -110,7 +114,7 @@ class Loader:
         if batch_size < 1:
             raise ValueError("batch_size must be at least 1")
         self.lake = lake
-        self.source = source.select(*INPUTS["invoice_lines"])
+        self.source = source.select(*INPUTS["invoice_lines"], *{MALFORMED_RECORD} & set(source.columns))
         self.batch_size = batch_size
 
     def load_batch(self, number: int) -> Run:
@@ -154,7 +158,11 @@ class Loader:
         return (waiting if close_by.isEmpty() else close_by).agg(F.min(batch_number(self.batch_size))).first()[0]
 
     def status(self) -> DataFrame:
-        """One row: the lake's table sizes, the last row read, the next batch and its window, and the staged share."""
+        """One row: the lake's table sizes, the last row read, the next batch and its window, and the staged share.
+
+        ``skipped_batches`` counts the batches up to the last row read that have loadable lines which are not staged,
+        and ``first_skipped_batch`` names the first. ``load_next`` does not return to those; ``load_all`` does.
+        """
         extent = self.source.agg(F.count("*").alias("source_rows"), F.max("row_number_in_file").alias("_last_row"))
         next_batch = F.lit(self.next_batch()).cast("bigint")
         window_end = next_batch * self.batch_size
@@ -165,7 +173,15 @@ class Loader:
             "next_end_row": F.when(next_batch.isNotNull(), F.least(window_end, "_last_row")),
             "progress_pct": ratio(F.col("staging_records") * 100, F.col("source_rows")),
         }
-        return side_by_side(self.lake.summary(), extent).withColumns(progress).drop("_last_row")
+        return side_by_side(self.lake.summary(), extent, self._gaps()).withColumns(progress).drop("_last_row")
+
+    def _gaps(self) -> DataFrame:
+        batch = batch_number(self.batch_size).alias("batch")
+        due = self.source.where(F.col("row_number_in_file") <= self.last_row_read())
+        loadable = validate_lines(due, self.batch_size).where(is_valid()).select(batch, F.lit(1).alias("lacking"))
+        staged = self.lake.staging.read(partitions=[MAIN_BUCKET]).select(batch, F.lit(-1))
+        skipped = loadable.union(staged).groupBy("batch").agg(F.sum("lacking").alias("lacking")).where("lacking > 0")
+        return skipped.agg(F.count("*").alias("skipped_batches"), F.min("batch").alias("first_skipped_batch"))
 
     def _load(self, first: int, last: int, log_each_batch: bool) -> Run:
         if last < first:
@@ -173,10 +189,10 @@ class Loader:
         batches = Batches(first, last, self.batch_size)
         context = {"batch_number": first, "start_row": batches.span.low, "end_row": batches.span.high}
         name = f"BATCH_{first}" if first == last else f"BATCH_{first}_TO_{last}"
-        with temporary_scratch(self.lake.spark):
+        with as_only_writer(), temporary_scratch(self.lake.spark):
             with self.lake.run_log.run(SOURCE_JOB, name, context) as run:
                 rows = validate_lines(batches.window(self.source), self.batch_size)
-                load_rows(self.lake, run, rows, Delivery(batches.span, has_repeats=False))
+                load_rows(self.lake, run, rows, Delivery(batches.span, [MAIN_BUCKET], has_repeats=False))
             if log_each_batch:
                 self.lake.run_log.log_batches(run, self._batch_entries(rows), first, last)
         return run

@@ -1,27 +1,30 @@
-"""The model, which is the fact table and the dimensions: kept up with staging, or built from lines in one go.
+"""The model, which is the fact table and the dimensions, kept up with staging.
 
 Each append to staging is an *increment*, numbered like the write. The fact table and each dimension label their own
 writes with that number and catch up from the last one, so a run that stopped between any two steps is finished by the
 next run.
 """
 
-from datetime import date, datetime
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.functions.lines import feeds_dimensions, feeds_fact
-from tillhouse.functions.times import moment
 from tillhouse.operators.dedup import first_per_key
 from tillhouse.plans.loading import fact
-from tillhouse.plans.loading.dimensions import CUSTOMERS, PRODUCTS, Dimension, customer_dimension, summarize
+from tillhouse.plans.loading.dimensions import CUSTOMERS, DIMENSIONS
 from tillhouse.plans.loading.lake import Lake
-from tillhouse.plans.loading.staging import IMPORTED, LINE_KEY, with_batch_origin
-from tillhouse.schemas import AUDIT
+from tillhouse.plans.loading.staging import IMPORTED, LINE_KEY
+from tillhouse.schemas import CUSTOMER_STANDING
 from tillhouse.session import run_together
+from tillhouse.sources.datasets import read_dataset
 from tillhouse.sources.storage import materialize
-from tillhouse.sources.table import APPEND, Table, Version
+from tillhouse.sources.table import APPEND, Version
+
+# The column that identifies a row in each table of the model.
+MODEL_KEYS = {"transactions": "transaction_id"} | {dimension.name: dimension.key for dimension in DIMENSIONS}
 
 
 class Model(NamedTuple):
@@ -35,7 +38,7 @@ class Model(NamedTuple):
 def update_model(lake: Lake) -> int:
     """Bring the fact table and the dimensions up to date with staging; return how many dimension rows were updated.
 
-    Increments that have piled up are taken in together, so that each dimension is rewritten once for all of them.
+    Increments that have piled up are taken in together, so that each bucket is rewritten once for all of them.
     Only a step that an earlier run began is first finished as it was begun.
     """
     reached = [table.last_increment() for table in (lake.transactions, *lake.dimensions, *lake.ledgers())]
@@ -56,8 +59,8 @@ def _apply(lake: Lake, increments: list[Version]) -> int:
             fact.append_new_transactions(lake.transactions, lines, now, str(number))
 
     merges = (partial(stored.merge, number, lines, now) for stored in lake.dimensions)
-    _, *merged = run_together(lake.spark, append_to_fact, *merges)
-    return sum(run_together(lake.spark, *(rows.count for rows in merged)))
+    _, *updated = run_together(lake.spark, append_to_fact, *merges)
+    return sum(updated)
 
 
 def _distinct_lines(lake: Lake, increments: list[Version]) -> DataFrame:
@@ -93,22 +96,17 @@ def current_model(lake: Lake) -> Model:
     return model
 
 
-def build_model(lines: DataFrame, folder: str, now: datetime, as_of: date) -> Model:
-    """A full refresh: store the model of all valid ``lines`` in ``folder``, in place of the one that was there.
+def stored_model(lake: Lake) -> dict[str, DataFrame]:
+    """The lake's fact table and dimensions by name."""
+    dimensions = {stored.dimension.name: stored.read() for stored in lake.dimensions}
+    return {"transactions": lake.transactions.read(), **dimensions}
 
-    It keeps no staging and no ledgers, so it costs about half of a first load but cannot be continued by increments.
-    """
-    spark = lines.sparkSession
-
-    def store(dimension: Dimension, rows: DataFrame) -> DataFrame:
-        table = Table(spark, f"{folder}/{dimension.name}", dimension.table)
-        return table.replace(rows.withColumns(dict.fromkeys(AUDIT, moment(now))))
-
-    transactions = fact.fact_table(spark, f"{folder}/transactions")
-    stored = run_together(
-        spark,
-        lambda: transactions.replace(fact.to_transactions(with_batch_origin(lines), now)),
-        lambda: store(PRODUCTS, summarize(PRODUCTS, lines)),
-        lambda: store(CUSTOMERS, customer_dimension(lines, as_of)),
-    )
-    return Model(*stored)
+
+def exported_model(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The same from the export of another lake, whose dimensions are stacked. Rows without a key belong to none."""
+    tables = {"transactions": read_dataset(spark, data_dir, "model_transactions")}
+    stack = read_dataset(spark, data_dir, "model_dimensions")
+    for dimension in DIMENSIONS:
+        own = stack.where(F.col("dimension") == dimension.name.upper()).dropna(subset=dimension.key)
+        tables[dimension.name] = own.select(*dimension.figures, *(CUSTOMER_STANDING if dimension is CUSTOMERS else ()))
+    return tables

@@ -4,7 +4,7 @@ from tillhouse.plans.sql import AMOUNT, BATCH, IS_VALID, MODEL, SOURCE_COLUMNS,
 
 _KEY = "invoice_no, stock_code, row_number_in_file"
 _ADMITTED = "quantity <> 0 AND row_number_in_file IS NOT NULL AND starts_with(data_source, 'CSV_BATCH_')"
-_FACT_COLUMNS = f"""invoice_no || '_' || stock_code || '_' || row_number_in_file AS transaction_id, {SOURCE_COLUMNS},
+FACT_COLUMNS = f"""invoice_no || '_' || stock_code || '_' || row_number_in_file AS transaction_id, {SOURCE_COLUMNS},
     {AMOUNT} AS total_amount, year(invoice_date)::INT AS invoice_year, month(invoice_date)::INT AS invoice_month,
     dayofweek(invoice_date)::INT AS invoice_day_of_week,
     CASE WHEN quantity > 0 THEN 'SALE' ELSE 'RETURN' END AS transaction_type,
@@ -71,10 +71,10 @@ records AS (
 ),
 typed AS ({_typed("records")})"""
 
-FACT_OF_SOURCE = f"{MODEL} SELECT {_FACT_COLUMNS}, batch_number FROM valid"
+FACT_OF_SOURCE = f"{MODEL} SELECT {FACT_COLUMNS}, batch_number FROM valid"
 
 FACT_OF_STAGING = f"""
-SELECT {_FACT_COLUMNS}, file_name AS source_file FROM staged_lines WHERE {_ADMITTED}
+SELECT {FACT_COLUMNS}, file_name AS source_file FROM staged_lines WHERE {_ADMITTED}
 QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY load_timestamp, {SOURCE_COLUMNS}, file_name) = 1"""
 
 GROWTH_BY_BATCH = f"""{MODEL},
@@ -209,3 +209,23 @@ BULK_TABLE_STATES = f"""
 SELECT 1 AS load_number, 'append' AS load_mode, {_TABLE_STATE} FROM staged_lines
 UNION ALL SELECT 2, 'replace', {_TABLE_STATE} FROM invoice_lines
 UNION ALL SELECT 3, 'append', {_TABLE_STATE} FROM (FROM invoice_lines UNION ALL BY NAME FROM staged_lines)"""
+
+LABELLED_DIMENSIONS = f"""{MODEL}
+SELECT 'PRODUCTS' AS dimension, stock_code AS dimension_key, product_category, NULL AS country_code, NULL AS region,
+    products.total_revenue
+FROM products LEFT JOIN prior_products USING (stock_code)
+UNION ALL
+SELECT 'COUNTRIES', country, NULL, country_code, region, countries.total_revenue
+FROM countries LEFT JOIN prior_countries USING (country)"""
+
+_SOUND_BATCHES = f"""(FROM invoice_lines
+    WHERE {BATCH} NOT IN (SELECT {BATCH} FROM invoice_lines WHERE {IS_VALID} AND unit_price < 0))"""
+
+_STACKED_WITH_FACT_ROWS = " UNION ALL BY NAME ".join(
+    f"""SELECT '{name.upper()}' AS dimension, {key}::VARCHAR AS dimension_key, *
+    FROM (SELECT {key}, count(*) AS fact_rows FROM valid GROUP BY ALL) JOIN {name} USING ({key})"""
+    for name, key in {"products": "stock_code", "customers": "customer_id", "countries": "country"}.items()
+)
+
+DIMENSIONS_OF_SOUND_BATCHES = f"""{MODEL.replace("FROM invoice_lines", f"FROM {_SOUND_BATCHES}")}
+SELECT * EXCLUDE (stock_code, customer_id) FROM ({_STACKED_WITH_FACT_ROWS})"""

@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 from tillhouse.functions.lines import BATCH_TAG, batch_number, is_guest, is_return, is_valid, line_amount
 from tillhouse.functions.times import moment
 from tillhouse.operators.dedup import first_per_key, unseen, unseen_lines
-from tillhouse.operators.joins import prefilter, salted_join
-from tillhouse.plans.loading.lake import Lake
+from tillhouse.operators.joins import salted_join
+from tillhouse.plans.loading.lake import MAIN_FEED, Lake
 from tillhouse.schemas import MOMENT, SOURCE, conform
 from tillhouse.session import run_together
 from tillhouse.settings import BATCH_SIZE
+from tillhouse.sources.partitions import BUCKET, BucketedTable
 from tillhouse.sources.spans import POSITION, Span, read_span
+from tillhouse.sources.storage import counting
 
-MAIN_FEED = ""
 IMPORTED = "imported"
 
 PLACE = ["feed", "row_number_in_file"]
@@ -30,10 +31,25 @@ DELIVERY_ORDER = ["delivered_at", "delivery_id"]
 
 
 class Delivery(NamedTuple):
-    """Where a delivery's positions lie, and whether one of them may occur in it more than once."""
+    """Where a delivery's positions lie, the buckets of its feeds, and whether a place may occur in it more than once.
+
+    ``scattered`` are its rows, unless they are known to fill the span.
+    """
 
     span: Span
+    buckets: list[int]
     has_repeats: bool
+    scattered: DataFrame | None = None
+
+    def neighbours_in(self, table: BucketedTable) -> DataFrame:
+        """The stored rows that may have the place of a delivered one."""
+        return read_span(table, self.span, self.scattered, partitions=self.buckets)
+
+    def append_to(self, table: BucketedTable, rows: DataFrame) -> int:
+        """Append some of its rows and return their number. Those of a single feed are written where they are."""
+        rows, written = counting(table.gathered(rows) if len(self.buckets) > 1 else rows)
+        table.append(rows, self.span.label)
+        return written()
 
 
 class Intake(NamedTuple):
@@ -61,29 +77,30 @@ def with_batch_origin(
     )
 
 
-def measure_delivery(rows: DataFrame) -> Delivery | None:
+def measure_delivery(lake: Lake, rows: DataFrame) -> Delivery | None:
     """Describe rows that carry an origin; None when there are none.
 
-    Only a hash of each row's place is shuffled. A delivery without repeats is then staged with no shuffle of its rows.
+    Only each row's place is shuffled. A delivery without repeats is then staged with no shuffle of its rows.
     """
-    has_repeats = F.count("*") > F.count_distinct(F.xxhash64(*PLACE))
-    low, high, repeats = rows.agg(F.min(POSITION), F.max(POSITION), has_repeats).first()
-    return None if low is None else Delivery(Span(low, high), repeats)
+    places = rows.groupBy(POSITION, F.xxhash64("feed"), lake.staging.bucket.alias(BUCKET)).count()
+    figures = F.min(POSITION), F.max(POSITION), F.collect_set(BUCKET), F.max("count") > 1
+    low, high, buckets, repeats = places.agg(*figures).first()
+    return None if low is None else Delivery(Span(low, high), buckets, repeats, rows if len(buckets) == 1 else None)
 
 
 def take_in(lake: Lake, rows: DataFrame, delivery: Delivery | None = None) -> Intake:
     """Stage the loadable lines that are not staged yet and quarantine the rejected rows.
 
     ``rows`` are typed and carry their errors and origin. Of several deliveries of a line, the earliest wins. Stored
-    rows are read only within the span of the ``delivery``, which is measured unless the caller can describe it.
+    rows are read only within the span and the buckets of the ``delivery``, which is measured unless it is given.
     """
-    delivery = delivery or measure_delivery(rows)
+    delivery = delivery or measure_delivery(lake, rows)
     if delivery is None:
         return Intake()
 
     def count_and_quarantine() -> Intake:
         intake = Intake(*rows.agg(F.count("*"), F.count_if(~is_valid()), F.max(POSITION)).first())
-        if intake.rows_rejected or not read_span(lake.load_errors, delivery.span).isEmpty():
+        if intake.rows_rejected or delivery.neighbours_in(lake.load_errors).inputFiles():
             quarantine(lake, rows, delivery)
         return intake
 
@@ -95,8 +112,8 @@ def _stage(lake: Lake, rows: DataFrame, delivery: Delivery) -> int:
     lines = rows.where(is_valid())
     if delivery.has_repeats:
         lines = first_per_key(lines, LINE_KEY, [*DELIVERY_ORDER, *SOURCE])
-    fresh = _with_flags(unseen_lines(lines, read_span(lake.staging, delivery.span), LINE_KEY))
-    return lake.staging.append(fresh.withColumn("load_timestamp", moment(lake.clock())), delivery.span.label).count()
+    fresh = _with_flags(unseen_lines(lines, delivery.neighbours_in(lake.staging), LINE_KEY))
+    return delivery.append_to(lake.staging, fresh.withColumn("load_timestamp", moment(lake.clock())))
 
 
 def _with_flags(lines: DataFrame) -> DataFrame:
@@ -121,18 +138,18 @@ def quarantine(lake: Lake, rows: DataFrame, delivery: Delivery) -> None:
     An error is resolved once a loadable line arrives for its position. For an error from an earlier run that adds a
     second, resolved entry; ``quarantined`` shows the latest.
     """
-    stored = read_span(lake.load_errors, delivery.span)
+    stored = delivery.neighbours_in(lake.load_errors)
     stamps = {"error_id": F.xxhash64(*ERROR_KEY), "load_timestamp": moment(lake.clock()), "resolved": F.lit(False)}
-    errors = conform(rows.where(~is_valid()).withColumns(stamps), lake.load_errors.stored_columns)
+    errors = conform(rows.where(~is_valid()).withColumns(stamps), dict(stored.dtypes))
     if delivery.has_repeats or not stored.isEmpty():
         errors = _resolve(errors.unionByName(stored), rows.where(is_valid()))
-    lake.load_errors.append(unseen(errors, stored, [*ERROR_KEY, "resolved"]), delivery.span.label)
+    delivery.append_to(lake.load_errors, unseen(errors, stored, [*ERROR_KEY, "resolved"]))
 
 
 def _resolve(errors: DataFrame, lines: DataFrame) -> DataFrame:
     """Each error once, marked as resolved if one of the loadable ``lines`` for its place was delivered after it."""
     delivery = F.struct(*DELIVERY_ORDER)
-    corrections = prefilter(lines, errors, PLACE).groupBy(*PLACE).agg(F.max(delivery).alias("corrected_by"))
+    corrections = lines.groupBy(*PLACE).agg(F.max(delivery).alias("corrected_by"))
     compared = salted_join(_latest_entries(errors), corrections, PLACE, spread_by="delivery_id", how="left")
     return compared.withColumn("resolved", F.when(F.col("corrected_by") >= delivery, True).otherwise(F.col("resolved")))
 

@@ -1,13 +1,12 @@
 """A dimension kept as a table and maintained increment by increment.
 
-Three kinds of table work together:
+Three kinds of table work together. All are laid out in hash buckets, and a change opens only the buckets it touches:
 
 * the *dimension table* has one row per key, with sums and counts beside each mean so that it can be merged exactly;
 * a *ledger* for each distinct count lists the members that have been counted, such as a product's buyers;
-* *patches* hold the new rows of the keys that a small increment changed, so that a large dimension is not rewritten
-  for every batch. Reading applies them, and they are folded into the table once they have piled up.
+* the *given labels*, such as categories, are kept for keys that are only loaded later.
 
-Every write is labelled with the number of its increment.
+Every write of a load is labelled with the number of its increment.
 """
 
 from collections.abc import Callable
@@ -19,17 +18,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import moment
 from tillhouse.operators.dedup import first_per_key, unseen
-from tillhouse.operators.joins import prefilter
 from tillhouse.operators.merge import prefer_new, prefer_old, upsert
-from tillhouse.operators.sizing import estimated_bytes, fits_broadcast
 from tillhouse.plans.loading.dimensions import CUSTOMERS, Dimension, members, totals, with_means, with_standing
 from tillhouse.schemas import AUDIT, SOURCE, Columns
 from tillhouse.session import run_together
-from tillhouse.sources.table import Table, Version
-
-# The table is rewritten once there are this many patches, or they and the new lines reach this share of its size.
-MOST_PATCHES = 100
-PATCH_SHARE = 0.25
+from tillhouse.sources.partitions import BucketedTable, by_hash
+from tillhouse.sources.storage import counting, materialize
 
 _INCREMENTS: Columns = {"created_in": "bigint", "updated_in": "bigint"}
 _STAMP_RULES = {"created_at": prefer_old, "created_in": prefer_old, "updated_at": prefer_new, "updated_in": prefer_new}
@@ -41,94 +35,118 @@ class StoredDimension:
     def __init__(self, spark: SparkSession, folder: str, dimension: Dimension, today: Callable[[], date]):
         self.dimension = dimension
         self._today = today
-        path, helpers = f"{folder}/{dimension.name}", dimension.helpers | _INCREMENTS
-        self.table = Table(spark, path, dimension.table, helpers)
-        self.patches = Table(spark, f"{path}_patches", dimension.table, helpers)
+        path, key = f"{folder}/{dimension.name}", dimension.key
+        self.table = BucketedTable(spark, path, dimension.table, by_hash(key), dimension.helpers | _INCREMENTS)
+        label_columns = {name: dimension.table[name] for name in (key, *dimension.given_labels)}
+        self.given_labels = BucketedTable(spark, f"{path}_given_labels", label_columns, by_hash(key))
         self.ledgers = {
-            count: Table(spark, f"{path}_{count}_ledger", {name: SOURCE[name] for name in (dimension.key, member)})
+            count: BucketedTable(
+                spark, f"{path}_{count}_ledger", {name: SOURCE[name] for name in (key, member)}, by_hash(key, member)
+            )
             for count, (member, _) in dimension.distinct.items()
         }
 
     def read(self) -> DataFrame:
         """The published columns as of the last increment. Every customer's segment and recency are current."""
-        return self._refreshed(self._rows()).select(*self.table.columns)
+        return self._refreshed(self.table.read()).select(*self.table.columns)
 
     def last_increment(self) -> int:
         """The number of the last increment that was merged in full, -1 before the first."""
-        return max(self.table.last_increment(), self.patches.last_increment())
+        return self.table.last_increment()
 
-    def merge(self, increment: int, lines: DataFrame, now: datetime) -> DataFrame:
-        """Merge valid lines that no earlier increment held, and return the rows of the known keys that they updated.
+    def merge(self, increment: int, lines: DataFrame, now: datetime) -> int:
+        """Merge valid lines that no earlier increment held, and return how many known keys they updated.
 
         Increments are numbered in ascending order. The ledgers are written first and the merged rows last, so
         repeating an increment does nothing, and repeating one that stopped half-way finishes it.
         """
         merged_through = self.last_increment()
         if increment <= merged_through:
-            return self.table.read([])
+            return 0
         begun = max(ledger.last_increment() for ledger in self.ledgers.values())
         if begun not in (merged_through, increment):
             raise RuntimeError(f"increment {begun} of {self.dimension.name} must be finished before {increment}")
 
-        changes, is_changed = self._changes(increment, lines, now), F.col("updated_in") == increment
-        if self._is_worth_patching(lines):
-            nearby = prefilter(self._rows(), lines, [self.dimension.key])
-            write_patch = self.patches.append if self._has_patches() else self.patches.replace
-            stored = write_patch(self._merged(nearby, changes).where(is_changed), str(increment))
-        else:
-            stored = self.table.replace(self._merged(self._rows(), changes), str(increment))
-        return stored.where(is_changed & (F.col("created_in") < increment))
-
-    def rewrite(self) -> None:
-        """Store the table as ``read`` gives it, for clients that read its files directly."""
-        if (increment := self.last_increment()) >= 0:
-            self.table.replace(self._refreshed(self._rows()), str(increment))
-
-    def fold_patches(self) -> None:
-        """Rewrite the table if patches are waiting to be applied to it."""
-        if self._has_patches():
-            self.rewrite()
-
-    def _has_patches(self) -> bool:
-        return self.patches.last_increment() > self.table.last_increment()
-
-    def _table_and_patches(self) -> tuple[DataFrame, list[Version]]:
-        """The table and the patches that are newer. Patches are listed first, in case a rewrite comes in between."""
-        patches, current = self.patches.history(), self.table.current()
-        folded_through = int(current[-1].label) if current else -1
-        return self.table.read(current), [patch for patch in patches if int(patch.label) > folded_through]
-
-    def _rows(self) -> DataFrame:
-        """Every key's latest stored row."""
-        table, patches = self._table_and_patches()
-        if not patches:
-            return table
-        key, patched = [self.dimension.key], self.patches.read(patches)
-        return unseen(table, patched, key).unionByName(first_per_key(patched, key, [F.desc("updated_in")]))
-
-    def _is_worth_patching(self, lines: DataFrame) -> bool:
-        table, patches = self._table_and_patches()
-        if fits_broadcast(table) or len(patches) >= MOST_PATCHES:
-            return False
-        unfolded = estimated_bytes(self.patches.read(patches)) + estimated_bytes(lines)
-        return unfolded < PATCH_SHARE * estimated_bytes(table)
-
-    def _changes(self, increment: int, lines: DataFrame, now: datetime) -> DataFrame:
-        """What the lines add to each key. Only members that are new to a ledger raise its distinct count."""
         entries = (partial(self._enter_members, count, increment, lines) for count in self.ledgers)
-        newcomers = dict(zip(self.ledgers, run_together(self.table.spark, *entries)))
+        covered = lines.where(self.dimension.covers)
+        buckets, *newcomers = run_together(self.table.spark, partial(self._buckets_to_rewrite, covered), *entries)
         stamps = dict.fromkeys(AUDIT, moment(now)) | dict.fromkeys(_INCREMENTS, F.lit(increment))
-        return totals(self.dimension, lines, newcomers).withColumns(stamps)
+        changes = totals(self.dimension, lines, dict(zip(self.ledgers, newcomers))).withColumns(stamps)
+
+        rules = self.dimension.merge_rules() | _STAMP_RULES
+        merged = upsert(self.table.read(partitions=buckets), changes, [self.dimension.key], rules)
+        was_updated = f"created_in < {increment} AND updated_in = {increment}"
+        rows, updated = counting(self._finished(merged, buckets), was_updated)
+        self._store(rows, buckets, increment)
+        return updated()
+
+    def label(self, labels: DataFrame) -> None:
+        """Take over the dimension's given labels, for the keys that it has and for those that it gets later.
+
+        A null leaves a label as it is. Of several rows for one key, the greatest counts.
+        """
+        key, names = [self.dimension.key], self.dimension.given_labels
+        given = first_per_key(labels.select(*key, *names).dropna(subset=key), key, list(map(F.desc, names)))
+        buckets = self.given_labels.touched_by(given)
+        merged = upsert(self.given_labels.read(partitions=buckets), given, key, dict.fromkeys(names, prefer_new))
+        self.given_labels.overwrite(buckets, self.given_labels.gathered(merged))
+        self.rewrite(buckets)
+
+    def forget(self, withdrawn: DataFrame, remaining: DataFrame, now: datetime) -> None:
+        """Compute the keys of the ``withdrawn`` lines anew from the ``remaining`` ones. Doing it twice does no harm.
+
+        An extreme cannot be taken back by arithmetic, so this reads the remaining lines; it writes only what changes.
+        """
+        dimension, key = self.dimension, [self.dimension.key]
+        affected = materialize(withdrawn.where(dimension.covers).select(*key).distinct())
+        lines = remaining.join(affected, key, "left_semi")
+        counted = {count: members(dimension, count, lines).distinct() for count in self.ledgers}
+
+        def correct_ledger(count: str) -> None:
+            ledger, pair = self.ledgers[count], list(self.ledgers[count].columns)
+            lost = materialize(members(dimension, count, withdrawn).distinct().join(counted[count], pair, "left_anti"))
+            if buckets := ledger.touched_by(lost):
+                kept = ledger.read(partitions=buckets).join(lost, pair, "left_anti")
+                ledger.overwrite(buckets, ledger.gathered(kept))
+
+        def correct_table() -> None:
+            buckets = self._buckets_to_rewrite(affected)
+            stored = self.table.read(partitions=buckets)
+            renewed = totals(dimension, lines, counted).join(stored.select(*key, "created_at", *_INCREMENTS), key)
+            renewed = renewed.withColumn("updated_at", moment(now))
+            rows = stored.join(affected, key, "left_anti").unionByName(renewed, allowMissingColumns=True)
+            self._store(self._finished(rows, buckets), buckets, self.last_increment())
+
+        run_together(self.table.spark, correct_table, *(partial(correct_ledger, count) for count in self.ledgers))
+
+    def rewrite(self, buckets: list[int] | None = None) -> None:
+        """Store some buckets, or the whole table, as one write with the given labels and today's recency."""
+        if (increment := self.last_increment()) >= 0:
+            self._store(self._finished(self.table.read(partitions=buckets), buckets), buckets, increment)
+
+    def _buckets_to_rewrite(self, keys: DataFrame) -> list[int] | None:
+        """The buckets of the keys; or None for all, when the table is new or its recency is not today's."""
+        current = self.table.current()
+        if not current or self.dimension is CUSTOMERS and not current[-1].label.endswith(f".{self._today()}"):
+            return None
+        return self.table.touched_by(keys)
 
     def _enter_members(self, count: str, increment: int, lines: DataFrame) -> DataFrame:
         """Enter the increment's members in the ledger and return those that were new to it."""
-        ledger = self.ledgers[count]
-        pairs = members(self.dimension, count, lines).distinct()
-        return ledger.append_once(unseen(pairs, ledger.read(), pairs.columns), str(increment))
-
-    def _merged(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        merged = upsert(rows, changes, [self.dimension.key], self.dimension.merge_rules() | _STAMP_RULES)
-        return self._refreshed(with_means(self.dimension, merged))
+        ledger, pairs = self.ledgers[count], members(self.dimension, count, lines)
+        newcomers = unseen(pairs.distinct(), ledger.read_near(pairs), pairs.columns)
+        return ledger.append_once(ledger.gathered(newcomers), str(increment))
+
+    def _finished(self, rows: DataFrame, buckets: list[int] | None) -> DataFrame:
+        """The rows of these buckets with all that is derived or given, ready to be stored."""
+        if self.dimension.given_labels and self.given_labels.history():
+            labels = self.given_labels.read(partitions=buckets).select(*self.given_labels.columns)
+            rows = rows.drop(*self.dimension.given_labels).join(labels, self.dimension.key, "left")
+        return self.table.gathered(self._refreshed(with_means(self.dimension, rows)))
+
+    def _store(self, rows: DataFrame, buckets: list[int] | None, increment: int) -> None:
+        write = self.table.replace if buckets is None else partial(self.table.overwrite, buckets)
+        write(rows, f"{increment}.{self._today()}")
 
     def _refreshed(self, rows: DataFrame) -> DataFrame:
         return with_standing(rows, self._today()) if self.dimension is CUSTOMERS else rows

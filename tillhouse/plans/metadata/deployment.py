@@ -16,16 +16,16 @@ from tillhouse.plans.analytics.publish import published_versions
 from tillhouse.plans.loading.lake import ANALYTICS, LAYERS, METADATA, PROCESSED, RAW, Lake
 from tillhouse.schemas import AUDIT, ddl
 from tillhouse.session import run_together
-from tillhouse.sources.storage import make_folder, matching_paths, size_in_bytes
-from tillhouse.sources.table import REPLACE, VERSION_COLUMN, Table, Version
+from tillhouse.sources.storage import make_folder, size_in_bytes
+from tillhouse.sources.table import OVERWRITE, REPLACE, VERSION_COLUMN, Table, Version
 
-# The objects that the catalogue starts with: layer, name, owner and description.
+# The objects that the catalogue starts with: layer, name and description.
 INITIAL_ENTRIES = (
-    (RAW, "staging", "Data Engineering Team", "Cleaned invoice lines with their load metadata"),
-    (PROCESSED, "transactions", "Data Engineering Team", "One row for each sale or return line"),
-    (PROCESSED, "products", "Product Management Team", "Sales figures for each stock code"),
-    (PROCESSED, "customers", "Customer Analytics Team", "Purchases, segment and recency of each customer"),
-    (ANALYTICS, "sales_by_country", "Business Intelligence Team", "Sales and revenue share of each country"),
+    (RAW, "staging", "Cleaned invoice lines with their load metadata"),
+    (PROCESSED, "transactions", "One row for each sale or return line"),
+    (PROCESSED, "products", "Sales figures for each stock code"),
+    (PROCESSED, "customers", "Purchases, segment and recency of each customer"),
+    (ANALYTICS, "sales_by_country", "Sales and revenue share of each country"),
 )
 _ENTRY_KEY = ["database_name", "schema_name", "object_name"]
 _BASE = "base"
@@ -36,14 +36,18 @@ def _quoted(text: str) -> str:
 
 
 class Deployment:
-    """A lake under a name in Spark's catalog. Every step can be repeated."""
+    """A lake under a name in Spark's catalog. Every step can be repeated.
 
-    def __init__(self, lake: Lake, name: str):
+    ``owners`` names, by object, who answers for the objects that the catalogue starts with.
+    """
+
+    def __init__(self, lake: Lake, name: str, owners: dict[str, str] | None = None):
         if not re.fullmatch(r"[a-z][a-z0-9_]*", name):
             raise ValueError(f"a lake's name may hold only lower-case letters, digits and '_': {name!r}")
         self.lake = lake
         self.spark = lake.spark
         self.name = name
+        self.owners = owners or {}
 
     def qualified(self, layer: str, name: str) -> str:
         """An object's name in SQL."""
@@ -61,8 +65,6 @@ class Deployment:
 
     def refresh(self) -> None:
         """Show SQL clients the tables as they are now, and the views of the latest release."""
-        for stored in self.lake.dimensions:
-            stored.fold_patches()
         tables = (partial(self._refresh_table, *place) for place in self.lake.tables())
         views = (partial(self._refresh_view, *view) for view in published_versions(self.lake).items())
         run_together(self.spark, *tables, *views)
@@ -91,7 +93,7 @@ class Deployment:
             figures = self._identity(layer, name) | {"column_count": len(rows.columns), "data_size_bytes": size}
             return rows.agg(F.count("*").alias("row_count"), *(F.lit(v).alias(key) for key, v in figures.items()))
 
-        sizes = union_all(measure(layer, name) for layer, name, _, _ in INITIAL_ENTRIES)
+        sizes = union_all(measure(layer, name) for layer, name, _ in INITIAL_ENTRIES)
         sizes = sizes.withColumn("updated_at", moment(self.lake.clock()))
         rules = {name: prefer_new for name in sizes.columns if name not in _ENTRY_KEY}
         catalog = self.lake.catalog.replace(upsert(self.lake.catalog.read(), sizes, _ENTRY_KEY, rules))
@@ -125,15 +127,14 @@ class Deployment:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(ANALYTICS, name)} AS {body}")
 
     def _refresh_table(self, layer: str, name: str) -> None:
-        """Make the table's partitions its current writes. A replacement moves the one base partition in one step."""
+        """Make the table's partitions its current writes. What was replaced is moved, one step for each partition."""
         qualified, table = self.qualified(layer, name), self.lake.tables()[layer, name]
         if not table.history():
             return
         wanted = {}
-        for version in table.current():
-            slot = f"{VERSION_COLUMN}={_BASE if version.mode == REPLACE else version.number}"
-            for folder in matching_paths(self.spark, version.path + "/*=*" * len(table.partition_by)):
-                wanted[slot + folder.removeprefix(version.path)] = folder
+        for version, *inner in table.live_partitions(table.current()) if table.partition_by else zip(table.current()):
+            slot = f"{VERSION_COLUMN}={_BASE if version.mode in (REPLACE, OVERWRITE) else version.number}"
+            wanted["/".join([slot, *inner])] = "/".join([version.path, *inner])
         present = {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {qualified}").collect()}
 
         def clause(partition: str) -> str:
@@ -163,11 +164,11 @@ class Deployment:
                 "catalog_id": number,
                 **self._identity(layer, name),
                 "object_type": "VIEW" if layer == ANALYTICS else "TABLE",
-                "data_owner": owner,
+                "data_owner": self.owners.get(name),
                 "description": description,
                 "query_count_last_30_days": 0,
                 **dict.fromkeys(AUDIT, self.lake.clock()),
             }
-            for number, (layer, name, owner, description) in enumerate(INITIAL_ENTRIES, start=1)
+            for number, (layer, name, description) in enumerate(INITIAL_ENTRIES, start=1)
         ]
         return literal_rows(self.spark, entries, self.lake.catalog.columns)

@@ -3,7 +3,7 @@
 Jobs that store tables do so under ``lake_root``; without one they use a new lake that lasts as long as the session.
 """
 
-from datetime import date
+from datetime import date, datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,15 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.plans.analytics.publish import publish_views
 from tillhouse.plans.loading.lake import METADATA, open_lake
 from tillhouse.plans.loading.loader import Loader
-from tillhouse.plans.metadata import lineage, runs, usage
+from tillhouse.plans.loading.model import exported_model
+from tillhouse.plans.metadata import catalogue, lineage, runs, usage
 from tillhouse.plans.metadata.deployment import Deployment
 from tillhouse.schemas import RUN_FIGURES
-from tillhouse.settings import REPORTING_DATE
+from tillhouse.settings import REPORTING_DATE, REPORTING_TIME
 from tillhouse.sources.datasets import read_dataset
 from tillhouse.sources.storage import materialize
 from tillhouse.sources.table import Table
 
 LAKE_NAME = "retail"
+_CATALOGUE_INPUTS = ("catalog_objects", "lineage_edges", "user_activity")
 
 
 def lake_deploy(spark: SparkSession, data_dir: str, lake_root: str | None = None, name: str = LAKE_NAME) -> DataFrame:
@@ -77,6 +79,17 @@ def catalog_usage_refresh(
     )
 
 
+def catalog_refresh(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None, name: str = "lake", now: datetime = REPORTING_TIME
+) -> DataFrame:
+    """Fill the lake's catalogue with every object's dependents and usage, and the quality of the exported model."""
+    checked = catalogue.check_keys_and_values(exported_model(spark, data_dir), name)
+    given = (read_dataset(spark, data_dir, dataset) for dataset in _CATALOGUE_INPUTS)
+    refreshed = catalogue.refresh_catalogue(open_lake(spark, lake_root), name, checked, *given, now)
+    quality = ("row_count", "failed_rows", "quality_score", "last_quality_check")
+    return refreshed.select("full_name", *quality, "dependent_objects", "query_count_last_30_days", "last_accessed")
+
+
 def user_access_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's monthly use of the data: sessions, objects, failures, downloads and query time."""
     return usage.monthly_access(read_dataset(spark, data_dir, "user_activity"))
@@ -89,11 +102,17 @@ def lineage_closure(spark: SparkSession, data_dir: str, lake_root: str | None =
     return stored.select("source_object", "target_object", "dependency_level", "dependency_type")
 
 
-def catalog_change_impact(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
-    """How many objects and recent queries a change to each catalogued object would reach, and which are unused."""
-    names = ("catalog_objects", "lineage_edges", "user_activity")
-    catalog, edges, activity = (read_dataset(spark, data_dir, name) for name in names)
-    return lineage.change_impact(catalog, edges, materialize(usage.usage_by_object(activity, as_of)))
+def catalog_change_impact(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None, as_of: date = REPORTING_DATE
+) -> DataFrame:
+    """How many objects and recent queries a change to each catalogued object would reach, and which are unused.
+
+    The dependencies come from the lake's lineage table, which is brought up to date if the edges have changed.
+    """
+    lake = open_lake(spark, lake_root)
+    catalog, edges, activity = (read_dataset(spark, data_dir, name) for name in _CATALOGUE_INPUTS)
+    paths = lineage.store_dependencies(lake.lineage, edges, lake.clock())
+    return lineage.change_impact(catalog, paths, materialize(usage.usage_by_object(activity, as_of)))
 
 
 def lineage_refresh_order(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.text import ascii_upper
 from tillhouse.functions.times import moment
 from tillhouse.operators.graphs import longest_path_depths, shortest_paths
-from tillhouse.operators.joins import salted_join
-from tillhouse.plans.metadata.usage import full_name, with_usage
+from tillhouse.plans.metadata.usage import full_name
 from tillhouse.schemas import AUDIT
 from tillhouse.sources.table import Table
 
@@ -31,20 +30,26 @@ def dependencies(edges: DataFrame) -> DataFrame:
 
 
 def store_dependencies(table: Table, edges: DataFrame, now: datetime) -> DataFrame:
-    """Put all dependencies in the lineage table. A direct one keeps the details of its first registered edge."""
+    """All dependencies, from the lineage table. They are only computed if it does not hold those of these very edges.
+
+    A direct one keeps the details of its first registered edge.
+    """
+    fingerprint = edges.agg(F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38,0)"))).first()[0]
+    label = f"edges_{fingerprint or 0}"
+    if [version.label for version in table.current()] == [label]:
+        return table.read()
     details = F.min(F.struct("lineage_id", "transformation_type", "transformation_frequency"))
     direct = edges.groupBy(*_ENDS).agg(details.alias("edge")).select(*_ENDS, "edge.*")
     described = dependencies(edges).join(direct, _ENDS, "left")
-    return table.replace(described.withColumns(dict.fromkeys(AUDIT, moment(now))))
+    return table.replace(described.withColumns(dict.fromkeys(AUDIT, moment(now))), label)
 
 
-def change_impact(catalog: DataFrame, edges: DataFrame, usage: DataFrame) -> DataFrame:
+def change_impact(catalog: DataFrame, paths: DataFrame, usage: DataFrame) -> DataFrame:
     """For each catalogued object: what is built from it, directly and at all, and how much that is queried.
 
-    ``usage`` comes from ``usage_by_object``. An object ``is_unused`` when neither it nor anything built from it was
-    queried lately, which makes it a candidate for retiring.
+    ``paths`` is the lineage table and ``usage`` the stored result of ``usage_by_object``. An object ``is_unused`` when
+    neither it nor anything built from it was read lately in any way, which makes it a candidate for retiring.
     """
-    paths = dependencies(edges).withColumn("object_key", ascii_upper("target_object"))
     figures = {
         "direct_dependents": F.count_if(F.col("dependency_level") == 1),
         "all_dependents": F.count("*"),
@@ -52,17 +57,22 @@ def change_impact(catalog: DataFrame, edges: DataFrame, usage: DataFrame) -> Dat
         "dependent_queries": F.sum("queries"),
     }
     reach = (
-        salted_join(paths, usage, ["object_key"], spread_by="source_object", how="left")
+        paths.withColumn("object_key", ascii_upper("target_object"))
+        .join(usage, "object_key", "left")
         .groupBy(F.col("source_object").alias("full_name"))
-        .agg(*(figure.alias(name) for name, figure in figures.items()))
-    )
-    objects = with_usage(catalog, usage).select(
-        "catalog_id", full_name().alias("full_name"), F.col("query_count_last_30_days").alias("own_queries")
+        .agg(*(figure.alias(name) for name, figure in figures.items()), F.sum("reads").alias("dependent_reads"))
     )
-    return salted_join(objects, reach, ["full_name"], spread_by="catalog_id", how="left").select(
-        *objects.columns,
-        *(F.zeroifnull(name).alias(name) for name in figures),
-        (F.col("own_queries") + F.zeroifnull("dependent_queries") == 0).alias("is_unused"),
+    objects = catalog.select("catalog_id", full_name().alias("full_name"), ascii_upper(full_name()).alias("object_key"))
+    return (
+        objects.join(usage, "object_key", "left")
+        .join(reach, "full_name", "left")
+        .select(
+            "catalog_id",
+            "full_name",
+            F.zeroifnull("queries").alias("own_queries"),
+            *(F.zeroifnull(name).alias(name) for name in figures),
+            (F.zeroifnull("reads") + F.zeroifnull("dependent_reads") == 0).alias("is_unused"),
+        )
     )
 
 

@@ -1,6 +1,6 @@
 """The results of the deployment, monitoring, usage and lineage jobs in plain SQL."""
 
-from tillhouse.plans.sql import MODEL, ascii_upper, whole_sum
+from tillhouse.plans.sql import MODEL, ascii_upper, rounded, whole_sum
 
 _DURATION = "date_diff('second', date_trunc('second', start_time), date_trunc('second', end_time))"
 
@@ -91,6 +91,53 @@ LEFT JOIN (FROM user_activity WHERE activity_timestamp < '2025-01-01')
     ON {ascii_upper("full_name")} = {ascii_upper("object_accessed")}
 GROUP BY ALL"""
 
+REFRESHED_CATALOG = f"""
+WITH own_edges AS (
+    SELECT 'LAKE.RAW_DATA.STAGING' AS source_object,
+        'LAKE.PROCESSED_DATA.' || unnest(['TRANSACTIONS', 'PRODUCTS', 'CUSTOMERS', 'COUNTRIES']) AS target_object
+    UNION ALL
+    SELECT 'LAKE.PROCESSED_DATA.' || source, 'LAKE.ANALYTICS.' || unnest(targets)
+    FROM (VALUES
+        ('TRANSACTIONS', ['SALES_BY_COUNTRY', 'MONTHLY_REVENUE_TREND', 'DAILY_SALES_SUMMARY', 'RETURNS_ANALYSIS']),
+        ('PRODUCTS', ['TOP_PRODUCTS', 'RETURNS_ANALYSIS']), ('CUSTOMERS', ['CUSTOMER_ANALYSIS'])
+    ) built (source, targets)
+),
+objects AS (
+    SELECT database_name || '.' || schema_name || '.' || object_name AS full_name FROM catalog_objects
+    UNION SELECT unnest([source_object, target_object]) FROM own_edges
+),
+stored AS (
+    SELECT 'TRANSACTIONS' AS name, transaction_id AS key, list_count([invoice_no, stock_code, quantity::TEXT,
+        invoice_date::TEXT, unit_price::TEXT, total_amount::TEXT, country]) < 7 AS lacks_value
+    FROM model_transactions
+    UNION ALL
+    SELECT dimension, CASE dimension WHEN 'PRODUCTS' THEN stock_code WHEN 'CUSTOMERS' THEN customer_id::TEXT
+        WHEN 'COUNTRIES' THEN country END, dimension = 'CUSTOMERS' AND country IS NULL
+    FROM model_dimensions
+),
+checked AS (
+    SELECT target_object AS full_name, count(key) AS row_count, count(*) FILTER (fails) AS failed_rows,
+        TIMESTAMP '2025-01-01' AS last_quality_check
+    FROM (FROM own_edges WHERE source_object LIKE '%STAGING')
+    LEFT JOIN (SELECT *, lacks_value OR count(*) OVER (PARTITION BY name, key) > 1 AS fails FROM stored)
+        ON target_object = 'LAKE.PROCESSED_DATA.' || name AND key IS NOT NULL
+    GROUP BY ALL
+),
+dependents AS (
+    SELECT source_object AS full_name, string_agg(target_object, ',' ORDER BY target_object) AS dependent_objects
+    FROM (SELECT source_object, target_object FROM lineage_edges UNION FROM own_edges)
+    WHERE source_object <> target_object GROUP BY ALL
+)
+SELECT full_name, row_count, failed_rows,
+    if(row_count = 0, 1, {rounded("row_count - failed_rows", "row_count")})::DECIMAL(3,2) AS quality_score,
+    last_quality_check, dependent_objects,
+    count(*) FILTER (activity_type = 'QUERY' AND activity_timestamp >= '2024-12-02') AS query_count_last_30_days,
+    max(activity_timestamp) AS last_accessed
+FROM objects LEFT JOIN checked USING (full_name) LEFT JOIN dependents USING (full_name)
+LEFT JOIN (FROM user_activity WHERE activity_timestamp < '2025-01-01')
+    ON {ascii_upper("full_name")} = {ascii_upper("object_accessed")}
+GROUP BY ALL"""
+
 MONTHLY_ACCESS = f"""
 SELECT user_name, date_trunc('month', activity_timestamp)::DATE AS month, count(*) AS activities,
     count(DISTINCT session_id) AS sessions, count(DISTINCT {ascii_upper("object_accessed")}) AS objects_accessed,
@@ -117,14 +164,16 @@ FROM paths WHERE head <> tail"""
 
 CHANGE_IMPACT = f"""{_PATHS},
 queried AS (
-    SELECT {ascii_upper("object_accessed")} AS object_key, count(*) AS queries FROM user_activity
-    WHERE activity_type = 'QUERY' AND activity_timestamp >= '2024-12-02' AND activity_timestamp < '2025-01-01'
+    SELECT {ascii_upper("object_accessed")} AS object_key, count(*) FILTER (activity_type = 'QUERY') AS queries
+    FROM user_activity
+    WHERE activity_type IS DISTINCT FROM 'UPLOAD'
+        AND activity_timestamp >= '2024-12-02' AND activity_timestamp < '2025-01-01'
     GROUP BY ALL
 )
 SELECT catalog_id, full_name, coalesce(max(own.queries), 0) AS own_queries,
     count(*) FILTER (steps = 1) AS direct_dependents, count(tail) AS all_dependents,
     coalesce(max(steps), 0) AS deepest_level, {whole_sum("later.queries")} AS dependent_queries,
-    own_queries + dependent_queries = 0 AS is_unused
+    count(own.object_key) + count(later.object_key) = 0 AS is_unused
 FROM (SELECT *, database_name || '.' || schema_name || '.' || object_name AS full_name FROM catalog_objects)
 LEFT JOIN queried own ON own.object_key = {ascii_upper("full_name")}
 LEFT JOIN (FROM paths WHERE head <> tail) ON head = full_name

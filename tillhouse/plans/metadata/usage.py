@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import sum_or_zero
 from tillhouse.functions.text import ascii_upper
 from tillhouse.functions.times import moment, month_of
-from tillhouse.operators.joins import salted_join
 
 USAGE_DAYS = 30
 
@@ -23,13 +22,20 @@ def _is(activity_type: str) -> Column:
 
 
 def usage_by_object(activity: DataFrame, as_of: date) -> DataFrame:
-    """Per upper-cased ``object_key``: the ``latest_access`` before ``as_of``, and the last 30 days' ``queries``."""
+    """Per upper-cased ``object_key``: the ``latest_access`` before ``as_of``, and the last 30 days' ``queries``.
+
+    ``reads`` counts that period's accesses of every kind but uploads, failed ones included.
+    """
     time = F.col("activity_timestamp")
     recent = time >= moment(as_of - timedelta(days=USAGE_DAYS))
     return (
         activity.where(time < moment(as_of))
         .groupBy(ascii_upper("object_accessed").alias("object_key"))
-        .agg(F.count_if(_is("QUERY") & recent).alias("queries"), F.max(time).alias("latest_access"))
+        .agg(
+            F.count_if(_is("QUERY") & recent).alias("queries"),
+            F.count_if(~F.col("activity_type").eqNullSafe("UPLOAD") & recent).alias("reads"),
+            F.max(time).alias("latest_access"),
+        )
     )
 
 
@@ -37,7 +43,7 @@ def with_usage(catalog: DataFrame, usage: DataFrame) -> DataFrame:
     """The catalogue with each object's recent queries and last access, taken from ``usage_by_object``."""
     named = catalog.withColumn("object_key", ascii_upper(full_name()))
     return (
-        salted_join(named, usage, ["object_key"], spread_by="catalog_id", how="left")
+        named.join(usage, "object_key", "left")
         .withColumns({"query_count_last_30_days": F.zeroifnull("queries"), "last_accessed": F.col("latest_access")})
         .drop(*usage.columns)
     )

@@ -1,6 +1,7 @@
 """Entry points for a migration. Each reads the data sets in ``data_dir``.
 
-The merges keep their table under ``output_dir``, or in session scratch space, and apply each named period once.
+The merges keep their table under ``output_dir``, or in session scratch space, and apply each named ``period`` once.
+A lasting store needs that name: it is how a retry is told from new lines.
 """
 
 from collections.abc import Callable
@@ -8,10 +9,9 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillhouse.operators.combine import union_all
 from tillhouse.plans.loading.cleaning import read_valid_lines
+from tillhouse.plans.loading.dimensions import stacked
 from tillhouse.plans.migration import carry_over, legacy
 from tillhouse.schemas import Columns
 from tillhouse.settings import BATCH_SIZE, REPORTING_DATE
@@ -19,11 +19,9 @@ from tillhouse.sources.datasets import read_dataset
 from tillhouse.sources.storage import scratch_folder
 from tillhouse.sources.table import Table
 
-PERIOD = f"until_{REPORTING_DATE:%Y%m%d}"
-
 
 def merge_prior_products(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, period: str = PERIOD
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, period: str | None = None
 ) -> DataFrame:
     """Merge the invoice lines' product figures into the carried-over product dimension."""
     columns, merge = carry_over.CARRIED_PRODUCTS, carry_over.merge_products
@@ -34,7 +32,7 @@ def merge_prior_customers(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    period: str = PERIOD,
+    period: str | None = None,
     as_of: date = REPORTING_DATE,
 ) -> DataFrame:
     """Merge the invoice lines' customer figures into the carried-over dimension; renew segments and recency."""
@@ -43,7 +41,7 @@ def merge_prior_customers(
 
 
 def merge_prior_countries(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, period: str = PERIOD
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, period: str | None = None
 ) -> DataFrame:
     """Merge the invoice lines' country figures into the carried-over dimension, keeping codes and regions."""
     columns, merge = carry_over.CARRIED_COUNTRIES, carry_over.merge_countries
@@ -59,9 +57,11 @@ def _merge_period(
     columns: Columns,
     merge: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> DataFrame:
+    if output_dir and not period:
+        raise ValueError("name the period that these lines cover, so that it is merged into the store exactly once")
     table = Table(spark, f"{output_dir or scratch_folder(spark, 'dimensions')}/{dataset}", columns)
     prior, lines = read_dataset(spark, data_dir, dataset), read_valid_lines(spark, data_dir)
-    return carry_over.merge_once(table, prior, period, lambda stored: merge(stored, lines))
+    return carry_over.merge_once(table, prior, period or "only", lambda stored: merge(stored, lines))
 
 
 def cumulative_merge_overcount(spark: SparkSession, data_dir: str, batch_size: int = BATCH_SIZE) -> DataFrame:
@@ -73,8 +73,4 @@ def legacy_dimension_replay(
     spark: SparkSession, data_dir: str, batch_size: int = BATCH_SIZE, as_of: date = REPORTING_DATE
 ) -> DataFrame:
     """All three dimensions as the legacy loader leaves them, stacked and keyed by ``dimension`` and its key."""
-    dimensions = legacy.legacy_dimensions(read_valid_lines(spark, data_dir), as_of, batch_size)
-    return union_all(
-        rows.select(F.lit(name).alias("dimension"), rows[0].cast("string").alias("dimension_key"), "*")
-        for name, rows in dimensions.items()
-    )
+    return stacked(legacy.legacy_dimensions(read_valid_lines(spark, data_dir), as_of, batch_size))

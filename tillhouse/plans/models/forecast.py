@@ -1,13 +1,14 @@
 """A daily revenue forecast for every country.
 
 The whole market is forecast as its recent level for the weekday, times the change that the same weeks brought a year
-earlier. A country gets its usual share of that. Every figure is a median of days, so one mistyped line moves nothing.
+earlier. A country gets its usual share of that. The market's figures are medians of days and a day's share is at most
+1, so one mistyped line moves little. No figure depends on there being recent sales.
 After the first pass all work is on daily totals, which do not grow with the lines.
 """
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.lines import is_sale
@@ -18,8 +19,8 @@ from tillhouse.sources.storage import materialize
 
 WEEK = 7
 YEAR = 52 * WEEK
-LEVEL_DAYS = 8 * WEEK
-SHARE_DAYS = 26 * WEEK
+LEVEL_WEEKS = 8
+SHARE_HALF_LIFE = 13 * WEEK
 SEASON_RADIUS = 10
 
 
@@ -34,15 +35,14 @@ def forecast_revenue(transactions: DataFrame, start: date, days: int = 28) -> Da
     )
     history = daily.where("day < 0")
     market = history.groupBy("day").agg(F.sum("revenue").cast("double").alias("market")).where("market > 0")
-    countries = history.select("country").distinct()
 
     expected = F.col("share") * F.col("level") * F.coalesce("season", F.lit(1.0))
     return (
-        countries.withColumn("day", _each_day(0, days - 1))
+        _shares(history, market)
+        .withColumn("day", _each_day(0, days - 1))
         .withColumn("weekday", F.pmod("day", F.lit(WEEK)))
         .join(_weekday_levels(market), "weekday", "left")
         .join(_seasons(market), "day", "left")
-        .join(_shares(countries, history, market), "country", "left")
         .join(daily, ["country", "day"], "left")
         .select(
             "country",
@@ -57,27 +57,29 @@ def _each_day(first: Column | int, last: Column | int) -> Column:
     return F.explode(F.sequence(F.lit(first), F.lit(last)))
 
 
+def _last_weeks(market: DataFrame) -> DataFrame:
+    week = F.dense_rank().over(Window.orderBy(F.floor(F.col("day") / WEEK).desc()))
+    return market.withColumn("week", week).where(F.col("week") <= LEVEL_WEEKS)
+
+
 def _weekday_levels(market: DataFrame) -> DataFrame:
-    """The market's usual revenue on each weekday of the last weeks."""
-    recent = market.where(F.col("day") >= -LEVEL_DAYS)
+    """The market's usual revenue on each weekday of its last weeks of trading, however long ago they were."""
+    recent = _last_weeks(market)
     return recent.groupBy(F.pmod("day", F.lit(WEEK)).alias("weekday")).agg(F.median("market").alias("level"))
 
 
 def _seasons(market: DataFrame) -> DataFrame:
     """For each day: the market around it a year earlier, against the weeks that set the level a year earlier."""
     day = F.col("day")
-    base = market.where(day.between(-YEAR - LEVEL_DAYS, -YEAR - 1)).agg(F.median("market")).scalar()
+    base = market.join(_last_weeks(market).select((day - YEAR).alias("day")), "day").agg(F.median("market")).scalar()
     around = market.select("market", _each_day(day + YEAR - SEASON_RADIUS, day + YEAR + SEASON_RADIUS).alias("day"))
     typical = around.groupBy("day").agg(F.median("market").alias("typical"))
     return typical.select("day", ratio(F.col("typical"), base).alias("season"))
 
 
-def _shares(countries: DataFrame, history: DataFrame, market: DataFrame) -> DataFrame:
-    """Each country's usual share of a trading day. Days on which it bought nothing count."""
-    return (
-        countries.withColumn("day", _each_day(-SHARE_DAYS, -1))
-        .join(market, "day")
-        .join(history, ["country", "day"], "left")
-        .groupBy("country")
-        .agg(F.median(ratio(F.zeroifnull("revenue"), F.col("market"))).alias("share"))
-    )
+def _shares(history: DataFrame, market: DataFrame) -> DataFrame:
+    """Each country's mean share of a trading day, later days weighing more. Days on which it bought nothing count."""
+    days = market.withColumn("weight", F.pow(2.0, F.col("day") / SHARE_HALF_LIFE))
+    share = F.least(F.greatest(ratio(F.col("revenue"), F.col("market")), F.lit(0.0)), F.lit(1.0))
+    weighted = history.join(days, "day", "left").groupBy("country").agg(F.sum(share * F.col("weight")).alias("share"))
+    return weighted.withColumn("share", ratio(F.col("share"), days.agg(F.sum("weight")).scalar()))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.lines import is_customer_sale
 from tillhouse.functions.money import ratio
-from tillhouse.operators.joins import salted_join
+from tillhouse.operators.joins import many_to_many_join
 from tillhouse.operators.ranking import top_k_per_group
 from tillhouse.operators.running import with_row_numbers
 from tillhouse.plans.insights.orders import baskets, bought_together
@@ -36,7 +36,7 @@ def recommend(transactions: DataFrame, limit: int = 10, min_baskets: int = 5, mi
         lambda: materialize(_best_sellers(members)),
     )
     causes = purchases.withColumnRenamed("stock_code", "because_of")
-    by_rule = salted_join(causes, rules, ["because_of"], spread_by="customer_id")
+    by_rule = many_to_many_join(causes, rules, ["because_of"], spread_by="customer_id")
     scored = (
         by_rule.unionByName(_unbought_best_sellers(purchases, best_sellers, limit), allowMissingColumns=True)
         .groupBy(*_PURCHASE)
@@ -71,10 +71,10 @@ def _unbought_best_sellers(purchases: DataFrame, best_sellers: DataFrame, limit:
     ``limit`` places of the first ``limit`` gaps.
     """
     place = ["customer_id", "rank"]
-    bought = materialize(salted_join(purchases, best_sellers, ["stock_code"], spread_by="customer_id").select(*place))
+    bought = materialize(purchases.join(best_sellers, "stock_code").select(*place))
     tops = purchases.select("customer_id").distinct().withColumn("rank", F.lit(1))
     gaps = bought.withColumn("rank", F.col("rank") + 1).unionByName(tops).join(bought, place, "left_anti")
     first_gaps = top_k_per_group(gaps, ["customer_id"], ["rank"], limit)
     reach = F.sequence("rank", F.col("rank") + limit - F.col("position"))
     places = materialize(first_gaps.select("customer_id", F.explode(reach).alias("rank")).distinct())
-    return salted_join(places, best_sellers, ["rank"], spread_by="customer_id").drop("rank")
+    return places.join(best_sellers, "rank").drop("rank")

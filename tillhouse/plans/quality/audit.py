@@ -5,31 +5,34 @@ The audit computes every table again from staging and compares fingerprints of t
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import sum_or_zero
 from tillhouse.operators.combine import union_all
-from tillhouse.plans.loading.dimensions import summarize
+from tillhouse.plans.loading.dimensions import CUSTOMERS, DIMENSIONS, summarize, with_standing
 from tillhouse.plans.loading.fact import as_transactions
 from tillhouse.plans.loading.lake import Lake
-from tillhouse.plans.loading.model import counted_lines
+from tillhouse.plans.loading.model import MODEL_KEYS, counted_lines, stored_model
 from tillhouse.schemas import TRANSACTION_FIGURES, Columns, conform
 
 
 def audit_model(lake: Lake) -> DataFrame:
-    """``compare_tables`` for the fact table and each dimension, by ``table_name``. Run it between loads."""
-    lines = counted_lines(lake)
+    """``audit_tables`` for a lake, which is only read. Run it between loads."""
+    return audit_tables(stored_model(lake), counted_lines(lake), lake.as_of)
+
+
+def audit_tables(stored: dict[str, DataFrame], lines: DataFrame, as_of: date) -> DataFrame:
+    """``compare_tables`` for the fact table and each dimension, by ``table_name``, against the staged ``lines``."""
+    expected = {"transactions": as_transactions(lines).select(*TRANSACTION_FIGURES)}
+    expected |= {dimension.name: summarize(dimension, lines) for dimension in DIMENSIONS}
+    expected[CUSTOMERS.name] = with_standing(expected[CUSTOMERS.name], as_of)
     findings = {
-        "transactions": compare_tables(
-            lake.transactions.read(), as_transactions(lines), ["transaction_id"], TRANSACTION_FIGURES
-        )
+        name: compare_tables(stored[name], rows, [MODEL_KEYS[name]], dict(rows.dtypes))
+        for name, rows in expected.items()
     }
-    for stored in lake.dimensions:
-        dimension = stored.dimension
-        expected = summarize(dimension, lines)
-        findings[dimension.name] = compare_tables(stored.read(), expected, [dimension.key], dimension.figures)
     return union_all(row.select(F.lit(name).alias("table_name"), "*") for name, row in findings.items())
 
 
@@ -38,16 +41,17 @@ def compare_tables(stored: DataFrame, expected: DataFrame, key: Sequence[str], c
     # A hash skips nulls, so whether each value is null goes into the fingerprint too.
     fingerprint = F.xxhash64(*columns, *map(F.isnull, columns))
     sides = {"stored": stored, "expected": expected}
+    greatest = (F.max(side).alias(side) for side in sides)
     keys = (
         union_all(conform(rows, columns).select(*key, fingerprint.alias(side)) for side, rows in sides.items())
         .groupBy(*key)
-        .agg(F.count("stored").alias("copies"), *(F.max(side).alias(side) for side in sides))
+        .agg(F.count("stored").alias("copies"), F.min("stored").alias("other"), *greatest)
     )
     faults = {
         "repeated_keys": "copies > 1",
         "missing_keys": "stored IS NULL",
         "unexpected_keys": "expected IS NULL",
-        "changed_keys": "stored <> expected",
+        "changed_keys": "stored <> expected OR other <> expected",
     }
     counts = (F.count_if(F.expr(condition)).alias(name) for name, condition in faults.items())
     found = keys.agg(sum_or_zero("copies").alias("stored_rows"), *counts)

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from tillhouse.functions.lines import is_sale, line_amount, transaction_id
 from tillhouse.functions.money import percentage
 from tillhouse.functions.times import moment
-from tillhouse.operators.joins import salted_join
 from tillhouse.operators.ranking import exact_percentiles
 from tillhouse.schemas import AMOUNT_DIGITS, SOURCE, TEXT_LIMITS
 from tillhouse.sources.storage import materialize
@@ -55,8 +54,6 @@ def run_checks(
     warn_below: Decimal | int = 99,
 ) -> DataFrame:
     """Failures, pass rate and status of each check, and of the check for repeated rows."""
-    if not 0 <= error_below <= warn_below <= 100:
-        raise ValueError("thresholds must satisfy 0 <= error_below <= warn_below <= 100")
 
     def result(check: Check, failures: str) -> Column:
         return F.struct(
@@ -68,21 +65,32 @@ def run_checks(
         )
 
     results = [result(check, check.name) for check in checks] + [result(_DUPLICATES, "total_duplicates")]
+    counted = count_failures(rows, {check.name: check.fails_when for check in checks})
+    listed = counted.select(F.col("total_rows").alias("total_records"), F.inline(F.array(*results)))
+    return with_status(listed, error_below, warn_below)
+
+
+def with_status(results: DataFrame, error_below: Decimal | int = 95, warn_below: Decimal | int = 99) -> DataFrame:
+    """Add the pass rate and its status to ``total_records`` and ``failed_records``."""
+    if not 0 <= error_below <= warn_below <= 100:
+        raise ValueError("thresholds must satisfy 0 <= error_below <= warn_below <= 100")
     records, rate = F.col("total_records"), F.col("pass_rate")
     passed = F.coalesce(percentage(records - F.col("failed_records"), records), F.lit(100))
     status = F.when(rate < error_below, "ERROR").when(rate < warn_below, "WARNING").otherwise("PASS")
-    return (
-        count_failures(rows, {check.name: check.fails_when for check in checks})
-        .select(F.col("total_rows").alias("total_records"), F.inline(F.array(*results)))
-        .withColumn("pass_rate", passed.cast("decimal(5,2)"))
-        .withColumns({"status": status, "error_threshold": F.lit(error_below), "warning_threshold": F.lit(warn_below)})
+    return results.withColumn("pass_rate", passed.cast("decimal(5,2)")).withColumns(
+        {"status": status, "error_threshold": F.lit(error_below), "warning_threshold": F.lit(warn_below)}
     )
 
 
+def with_metric_ids(results: DataFrame, now: datetime) -> DataFrame:
+    """Stamp check results, which name their table, for the quality table."""
+    stamped = results.withColumn("check_timestamp", moment(now))
+    return stamped.withColumn("metric_id", F.xxhash64("table_name", "check_name", "check_timestamp"))
+
+
 def record_checks(metrics: Table, results: DataFrame, table_name: str, now: datetime) -> DataFrame:
     """Append check results to the quality table and return them as stored."""
-    stamped = results.withColumns({"table_name": F.lit(table_name), "check_timestamp": moment(now)})
-    return metrics.append(stamped.withColumn("metric_id", F.xxhash64("table_name", "check_name", "check_timestamp")))
+    return metrics.append(with_metric_ids(results.withColumn("table_name", F.lit(table_name)), now))
 
 
 def repeated_lines(lines: DataFrame) -> DataFrame:
@@ -146,7 +154,7 @@ def price_outliers(transactions: DataFrame, factor: int = 5) -> DataFrame:
     usual = exact_percentiles(priced, ["stock_code"], "unit_price", {"median_price": 50}, steps_per_unit=100)
     direction = F.when(price > median * factor, "HIGH").when(price * factor < median, "LOW")
     return (
-        salted_join(priced, materialize(usual), ["stock_code"], spread_by="row_number_in_file")
+        priced.join(materialize(usual), "stock_code")
         .select(*priced.columns, median, F.col("value_count").alias("priced_lines"), direction.alias("direction"))
         .dropna(subset="direction")
     )

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import utc_now
 from tillhouse.operators.combine import side_by_side
-from tillhouse.plans.loading.cleaning import read_valid_lines
+from tillhouse.plans.loading.cleaning import read_valid_lines, valid_lines
 from tillhouse.plans.loading.lake import open_lake
-from tillhouse.plans.loading.loader import Loader
+from tillhouse.plans.loading.model import exported_model
+from tillhouse.plans.loading.staging import with_batch_origin
 from tillhouse.plans.quality import audit, checks, profile, reconciliation, sketches
 from tillhouse.schemas import SOURCE
 from tillhouse.session import run_together
-from tillhouse.settings import BATCH_SIZE
+from tillhouse.settings import BATCH_SIZE, REPORTING_DATE
 from tillhouse.sources.csv_files import read_csv, write_csv
 from tillhouse.sources.datasets import read_dataset
 from tillhouse.sources.storage import scratch_folder
@@ -32,7 +33,7 @@ def source_export_and_profile(spark: SparkSession, data_dir: str, output_dir: st
         lambda: profile.write_profile(lines, f"{folder}/profile", "invoice_lines", utc_now()),
         lambda: write_csv(lines, f"{folder}/csv"),
     )
-    exported = read_csv(spark, f"{folder}/csv", multiline=True).agg(F.count("*").alias("exported_rows"))
+    exported = read_csv(spark, f"{folder}/csv").agg(F.count("*").alias("exported_rows"))
     return side_by_side(summary, exported)
 
 
@@ -113,7 +114,8 @@ def source_tag_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_audit(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Bring the lake up to date with the source, then check the fact table and the dimensions against staging."""
-    lake = open_lake(spark, lake_root)
-    Loader(lake, read_dataset(spark, data_dir, "invoice_lines")).load_all()
-    return audit.audit_model(lake)
+    """Check a stored fact table and its dimensions against staging: those of the given lake, else the exported ones."""
+    if lake_root:
+        return audit.audit_model(open_lake(spark, lake_root))
+    lines = with_batch_origin(valid_lines(read_dataset(spark, data_dir, "model_staging")))
+    return audit.audit_tables(exported_model(spark, data_dir), lines, REPORTING_DATE)

@@ -1,6 +1,8 @@
 """The results of the profiles and quality checks in plain SQL."""
 
-from tillhouse.plans.sql import AMOUNT, BATCH, MODEL, SOURCE_COLUMNS, money, rounded
+from tillhouse.plans.loading.sql import FACT_COLUMNS
+from tillhouse.plans.sql import AMOUNT, BATCH, MODEL, SOURCE_COLUMNS, money, rounded, whole_sum
+from tillhouse.schemas import COUNTRY_FIGURES, CUSTOMER_FIGURES, CUSTOMER_STANDING, PRODUCT_FIGURES, TRANSACTION_FIGURES
 
 _NAMES = SOURCE_COLUMNS.split(", ")
 _KEY = "invoice_no, stock_code, row_number_in_file"
@@ -118,10 +120,27 @@ SELECT country, coalesce(data_source LIKE '%BATCH_%', false) AS feeds_dimensions
     count(DISTINCT data_source) AS distinct_tags, {money(AMOUNT)} AS net_amount
 FROM staged_lines GROUP BY ALL"""
 
-CONSISTENT_MODEL = f"""{MODEL}
-SELECT *, 0::BIGINT AS repeated_keys, 0::BIGINT AS missing_keys, 0::BIGINT AS unexpected_keys,
-    0::BIGINT AS changed_keys, true AS is_consistent
-FROM (VALUES
-    ('transactions', (SELECT count(*) FROM valid)), ('products', (SELECT count(*) FROM products)),
-    ('customers', (SELECT count(*) FROM customers)), ('countries', (SELECT count(*) FROM countries))
-) sizes (table_name, stored_rows)"""
+
+def _findings(table: str, key: str, stored: str, columns: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, {whole_sum("copies")} AS stored_rows, count(*) FILTER (copies > 1) AS repeated_keys,
+    count(*) FILTER (copies = 0) AS missing_keys, count(*) FILTER (wanted = 0) AS unexpected_keys,
+    count(*) FILTER (copies > 0 AND wanted > 0 AND versions > 1) AS changed_keys,
+    repeated_keys + missing_keys + unexpected_keys + changed_keys = 0 AS is_consistent
+FROM (
+    SELECT count(*) FILTER (is_stored) AS copies, count(*) FILTER (NOT is_stored) AS wanted,
+        count(DISTINCT ({columns})) AS versions
+    FROM (SELECT true AS is_stored, {columns} FROM {stored} AND {key} IS NOT NULL
+          UNION ALL SELECT false, {columns} FROM {table})
+    GROUP BY {key}
+)"""
+
+
+_STACKED = "model_dimensions WHERE dimension ="
+MODEL_FINDINGS = f"""{MODEL.replace("FROM invoice_lines", "FROM model_staging")},
+transactions AS (SELECT {FACT_COLUMNS} FROM valid)
+{_findings("transactions", "transaction_id", "model_transactions WHERE true", ", ".join(TRANSACTION_FIGURES))}
+UNION ALL {_findings("products", "stock_code", f"{_STACKED} 'PRODUCTS'", ", ".join(PRODUCT_FIGURES))}
+UNION ALL {_findings("countries", "country", f"{_STACKED} 'COUNTRIES'", ", ".join(COUNTRY_FIGURES))}
+UNION ALL
+{_findings("customers", "customer_id", f"{_STACKED} 'CUSTOMERS'", ", ".join(CUSTOMER_FIGURES | CUSTOMER_STANDING))}"""

@@ -21,6 +21,8 @@ SOURCE: Columns = {
     "country": "string",
 }
 SOURCE_TEXT: Columns = dict.fromkeys(SOURCE, "string")
+# In a text source, the column that holds a record which could not be split into the source columns.
+MALFORMED_RECORD = "malformed_record"
 
 # A line cannot be loaded without these; a rejected line is reported under the first that it lacks.
 REQUIRED = ("invoice_no", "stock_code", "invoice_date", "quantity", "unit_price", "country")
@@ -206,6 +208,8 @@ RETURNS_ANALYSIS: Columns = {
     "first_return_date": "date",
     "last_return_date": "date",
 }
+# Stored beside the returns view, so that return rates come from the same release.
+UNITS_SOLD: Columns = {"sold_quantity": "bigint"}
 VIEWS: dict[str, Columns] = {
     "sales_by_country": SALES_BY_COUNTRY,
     "monthly_revenue_trend": MONTHLY_REVENUE_TREND,
@@ -324,6 +328,16 @@ INPUTS: dict[str, Columns] = {
     "catalog_objects": CATALOG_IDENTITY,
     "lineage_edges": LINEAGE_EDGES,
     "user_activity": USER_ACTIVITY,
+    "model_staging": {"row_number_in_file": "bigint"} | SOURCE,
+    "model_transactions": TRANSACTION_FIGURES | {"total_amount": "decimal(18,2)"},
+    "model_dimensions": {
+        "dimension": "string",
+        **PRODUCT_FIGURES,
+        **CUSTOMER_FIGURES,
+        **CUSTOMER_STANDING,
+        **COUNTRY_FIGURES,
+        **dict.fromkeys(("total_revenue", "total_amount_spent", "average_order_value"), "decimal(18,2)"),
+    },
 }
 
 

@@ -1,12 +1,13 @@
 """Business defaults shared by the jobs. Functions that depend on one take it as a parameter."""
 
-from datetime import date
+from datetime import date, datetime, time
 
 # Source rows per load batch.
 BATCH_SIZE = 200
 
 # The day that recency and usage figures are counted up to. It is fixed so that reruns give the same report.
 REPORTING_DATE = date(2025, 1, 1)
+REPORTING_TIME = datetime.combine(REPORTING_DATE, time())
 
 # The period that range reports cover unless another is asked for.
 REPORT_START = date(2024, 4, 1)

@@ -1,48 +1,102 @@
-"""Large CSV exports: written in source order, and read back in parallel with every record's true position."""
+"""Large CSV exports: written in source order, and read back in parallel with every record's true position.
+
+Spark reads a file either in blocks, cutting records at quoted line breaks, or correctly in a single task. Here files
+are read in blocks as plain lines. Whether a line starts inside a quoted field is then worked out from the lines with
+quotes alone, carried from block to block, and the few records that span lines are put together again.
+"""
+
+import csv
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.csv import normalize_name
-from tillhouse.operators.running import number_through
-from tillhouse.schemas import SOURCE, SOURCE_TEXT, conform
+from tillhouse.functions.csv import ends_inside_quotes, normalize_name
+from tillhouse.operators.running import number_through, stretch_by_value, with_preceding, with_row_numbers
+from tillhouse.schemas import MALFORMED_RECORD, SOURCE, SOURCE_TEXT, conform, ddl
+from tillhouse.sources.storage import materialize
 
-_DIALECT = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# A quote that is still open after this many lines is taken for a stray one, and the lines after it stay records.
+MOST_LINES_PER_RECORD = 10_000
+
+_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+_IS_BLANK = r"line IN ('', '\r')"
 
 
 def write_csv(lines: DataFrame, folder: str) -> None:
     """Write the eight source columns to a new folder of CSV parts, whose names sort in source order."""
-    conform(lines.orderBy("row_number_in_file"), SOURCE_TEXT).write.options(**_DIALECT).csv(folder)
+    conform(lines.orderBy("row_number_in_file"), SOURCE_TEXT).write.options(**_DIALECT).csv(folder, header=True)
 
 
-def normalize_columns(rows: DataFrame) -> DataFrame:
-    """Rename columns to the model's spelling, so that ``InvoiceNo`` and ``Invoice No`` become ``invoice_no``."""
-    spelled = rows.sparkSession.sql("SELECT 1").select(*(normalize_name(F.lit(name)) for name in rows.columns))
-    return rows.toDF(*(name.lower() for name in spelled.first()))
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The eight source columns, as text, of CSV files that share one header. Lines end in LF or CRLF.
 
+    A record with more or fewer fields than the header has nulls in them, and its text in ``malformed_record``.
+    """
+    return _parsed(*_records(spark, path)).drop("line_no")
 
-def read_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-    """The eight source columns, as text, of CSV files that share one header.
 
-    With ``multiline`` a quoted field may hold line breaks; each file is then read by one task instead of in blocks.
-    """
-    return _read_blocks(spark, path, multiline).select(*SOURCE)
+def read_csv_with_positions(spark: SparkSession, path: str) -> DataFrame:
+    """Like ``read_csv``, with ``row_number_in_file`` counting records from 1 through the files in name order."""
+    numbered = with_row_numbers(_parsed(*_records(spark, path)), ["line_no"], "row_number_in_file")
+    return numbered.select("row_number_in_file", *SOURCE, MALFORMED_RECORD)
 
 
-def read_csv_with_positions(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-    """Like ``read_csv``, with ``row_number_in_file`` counting records from 1 through the files in name order.
+def _records(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
+    """Each record as a ``line`` with the ``line_no`` at which it starts, and the names in the header."""
+    text = spark.read.text(path, lineSep="\n")
+    blocks = text.selectExpr("value AS line", "_metadata.file_path AS file", "_metadata.file_block_start AS block")
+    lines = number_through(blocks, ["file", "block"], "line_no")
+    first = F.min(F.struct("line_no", "line")).alias("first")
+    headers = materialize(lines.where(f"block = 0 AND NOT {_IS_BLANK}").groupBy("file").agg(first).select("first.*"))
+    names = _header_names(headers, path)
 
-    A task reads each block of a file in order, so the records are never sorted. The text is parsed once and stored.
-    """
-    numbered = number_through(_read_blocks(spark, path, multiline), ["_file", "_block"], "row_number_in_file")
-    return numbered.select("row_number_in_file", *SOURCE)
+    parts = materialize(_parts_of_broken_records(lines))
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
+    rejoined = lines.join(parts, "line_no").groupBy("first_line").agg(F.array_join(in_order, "\n"))
+    whole = lines.join(parts.select("line_no").union(headers.select("line_no")), "line_no", "left_anti")
+    return whole.where(f"NOT {_IS_BLANK}").select("line_no", "line").union(rejoined), names
 
 
-def _read_blocks(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
-    text = spark.read.options(**_DIALECT, multiLine=multiline, inferSchema=False, enforceSchema=False).csv(path)
-    located = text.selectExpr("*", "_metadata.file_path AS _file", "_metadata.file_block_start AS _block")
-    records = normalize_columns(located)
-    unmatched = [name for name in SOURCE if records.columns.count(name) != 1]
-    if unmatched:
+def _header_names(headers: DataFrame, path: str) -> list[str]:
+    """In the model's spelling, so that ``InvoiceNo`` and ``Invoice No`` become ``invoice_no``."""
+    layouts = [line for (line,) in headers.select(F.rtrim("line", F.lit("\r"))).distinct().take(2)]
+    if len(layouts) > 1:
+        raise ValueError(f"the files in {path} have different headers")
+    given = next(csv.reader(layouts), list(SOURCE))
+    spelled = headers.sparkSession.sql("SELECT 1").select(F.transform(F.lit(given), normalize_name)).first()[0]
+    names = [name.lower() for name in spelled]
+    if unmatched := [name for name in SOURCE if names.count(name) != 1]:
         raise ValueError(f"the header of {path} must name each of these exactly once: {', '.join(unmatched)}")
-    return records.select(*SOURCE, "_file", "_block")
+    return names
+
+
+def _parts_of_broken_records(lines: DataFrame) -> DataFrame:
+    """``line_no`` and the record's ``first_line`` for each line of the records that span several.
+
+    A line either swaps inside and outside, leaves them as they are, or ends the same way however it starts. So the
+    state before a line is that after the last line of the third kind, swapped as often as has happened since.
+    """
+    line = F.col("line")
+    ends = {"if_out": ends_inside_quotes(line, False).cast("int"), "if_in": ends_inside_quotes(line, True).cast("int")}
+    quoted = materialize(lines.where(line.contains('"')).withColumns(ends).select("file", "line_no", *ends))
+    stretched, scan = stretch_by_value(quoted, F.col("line_no")), {"order": ["line_no"], "within": ["file"]}
+    swapped = with_preceding(stretched, sums={"swaps": F.expr("int(if_out > if_in)")}, **scan)
+    settling = F.expr("IF(if_out = if_in, struct(line_no, if_out - swaps AS state), NULL)")
+    states = with_preceding(swapped, maxima={"settled": settling}, **scan)
+    states = states.withColumn("inside", F.expr("pmod(nvl(settled.state, 0) + swaps, 2) = 1"))
+
+    turns = materialize(states.where("IF(inside, if_in = 0, if_out = 1)"))
+    paired = with_preceding(turns, maxima={"first_line": F.col("line_no")}, **scan)
+    closing = paired.where(F.col("inside") & (F.col("line_no") - F.col("first_line") < MOST_LINES_PER_RECORD))
+    return closing.select("first_line", F.explode(F.sequence("first_line", "line_no")).alias("line_no"))
+
+
+def _parsed(records: DataFrame, names: list[str]) -> DataFrame:
+    schema = ddl({f"field_{slot}": "string" for slot in range(len(names))} | {MALFORMED_RECORD: "string"})
+    options = _DIALECT | {"columnNameOfCorruptRecord": MALFORMED_RECORD}
+    line = F.expr(r"IF(endswith(line, '\r'), left(line, length(line) - 1), line)")
+    split = records.select("line_no", F.from_csv(line, schema, options).alias("fields"))
+    malformed = F.col("fields")[MALFORMED_RECORD]
+    values = (F.when(malformed.isNull(), F.col(f"fields.field_{names.index(name)}")) for name in SOURCE)
+    texts = (F.nullif(value, F.lit("")).alias(name) for name, value in zip(SOURCE, values))
+    return split.select("line_no", *texts, malformed.alias(MALFORMED_RECORD))

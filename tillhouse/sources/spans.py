@@ -6,6 +6,8 @@ can hold, and a later delivery opens only the writes whose span meets its own. N
 
 import re
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 from tillhouse.sources.table import Table, Version
 
 POSITION = "row_number_in_file"
+_STRETCHES = 32
 
 
 class Span(NamedTuple):
@@ -46,11 +49,24 @@ def span_of_writes(versions: Sequence[Version]) -> Span | None:
     return Span(min(int(match[1]) for match in bounds), max(int(match[2]) for match in bounds))
 
 
-def read_span(table: Table, span: Span) -> DataFrame:
-    """The table's rows within the span. Writes that are labelled with a span outside it are not even listed."""
+def writes_meeting(versions: Sequence[Version], spans: Sequence[Span]) -> list[Version]:
+    """The writes that can hold a position in one of the spans."""
 
     def may_meet(version: Version) -> bool:
         held = span_of_writes([version])
-        return held is None or (held.low <= span.high and span.low <= held.high)
+        return held is None or any(held.low <= span.high and span.low <= held.high for span in spans)
 
-    return table.read([version for version in table.current() if may_meet(version)]).where(span.holds_row())
+    return list(filter(may_meet, versions))
+
+
+def read_span(table: Table, span: Span, delivered: DataFrame | None = None, **where: object) -> DataFrame:
+    """The table's rows within the span. Writes that are labelled with a span outside it are not even listed.
+
+    Given the ``delivered`` rows, the stretches of the span in which they have no position are left out too, so one old
+    line among new ones does not open everything in between. Further arguments go to the table's ``read``.
+    """
+    spans = [span]
+    if delivered is not None and len(writes_meeting(table.current(), spans)) > 1:
+        stretch = F.floor(F.col(POSITION) / float((span.high - span.low) // _STRETCHES + 1))
+        spans = [Span(*row[1:]) for row in delivered.groupBy(stretch).agg(F.min(POSITION), F.max(POSITION)).collect()]
+    return table.read(writes_meeting(table.current(), spans), **where).where(reduce(or_, map(Span.holds_row, spans)))

@@ -1,13 +1,14 @@
 """Shared storage: listing files, and scratch space that outlives the loss of an executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.session import run_together
 
@@ -26,6 +27,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path with its file system's scheme."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     """Make a folder unless it exists, and return its absolute path with the file system's scheme."""
     file_system, location = _locate(spark, path)
@@ -33,6 +40,12 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def record_once(spark: SparkSession, folder: str, name: str, value: object) -> str:
+    """The value that is recorded in ``folder`` under this name, after recording the given one if there was none."""
+    recorded = matching_paths(spark, f"{folder}/_{name}.*") or [make_folder(spark, f"{folder}/_{name}.{value}")]
+    return recorded[0].rpartition(f"/_{name}.")[2]
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, on any file system that Spark can read."""
     file_system, location = _locate(spark, pattern)
@@ -110,3 +123,9 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
 def materialize_together(*frames: DataFrame) -> list[DataFrame]:
     """``materialize`` several independent frames at once."""
     return run_together(frames[0].sparkSession, *(partial(materialize, rows) for rows in frames))
+
+
+def counting(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, Callable[[], int]]:
+    """The rows, and a function that tells how many met the condition once they are written, without another job."""
+    observation = Observation()
+    return rows.observe(observation, F.count_if(F.expr(condition)).alias("rows")), lambda: observation.get["rows"]

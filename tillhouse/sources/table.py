@@ -9,20 +9,22 @@ it. By a write's label a retried job recognises work that it has already done.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.schemas import Columns, conform, ddl
-from tillhouse.sources.storage import matching_paths
+from tillhouse.sources.storage import make_folder, matching_paths
 
-APPEND, REPLACE, REWRITE = "append", "replace", "rewrite"
+APPEND, REPLACE, REWRITE, OVERWRITE = "append", "replace", "rewrite", "overwrite"
 VERSION_COLUMN = "table_version"
 
 _LABEL = r"[A-Za-z0-9_.-]*"
-_MODE = rf"{APPEND}|{REPLACE}|{REWRITE}_\d+_\d+"
+_MODE = rf"{APPEND}|{REPLACE}|{OVERWRITE}|{REWRITE}_\d+_\d+"
 _MARKER = re.compile(rf"(.*/{VERSION_COLUMN}=(\d+)-({_MODE})-({_LABEL})-\w+)/_SUCCESS")
 
 
@@ -34,6 +36,11 @@ class Version(NamedTuple):
     label: str
     path: str
 
+    @property
+    def name(self) -> str:
+        """The name of its folder."""
+        return self.path.rpartition("/")[2]
+
     @property
     def supersedes(self) -> range:
         """The numbers of the earlier writes that this one takes the place of."""
@@ -43,6 +50,19 @@ class Version(NamedTuple):
         return range(self.number if self.mode == REPLACE else 0)
 
 
+_histories: ContextVar[dict[str, list[Version]] | None] = ContextVar("table_histories", default=None)
+
+
+@contextmanager
+def as_only_writer() -> Iterator[None]:
+    """Inside the block a table's writes are listed once, and again only after it has been written to."""
+    token = _histories.set({})
+    try:
+        yield
+    finally:
+        _histories.reset(token)
+
+
 class Table:
     """A table in a folder, for one writer at a time and any number of readers.
 
@@ -65,6 +85,14 @@ class Table:
 
     def history(self) -> list[Version]:
         """Every finished write, oldest first."""
+        histories = _histories.get()
+        if histories is None:
+            return self._list_writes()
+        if self.path not in histories:
+            histories[self.path] = self._list_writes()
+        return histories[self.path]
+
+    def _list_writes(self) -> list[Version]:
         markers = matching_paths(self.spark, f"{self.path}/{VERSION_COLUMN}=*/_SUCCESS")
         parts = (_MARKER.fullmatch(marker).groups() for marker in markers)
         versions = sorted(Version(int(number), mode, label, path) for path, number, mode, label in parts)
@@ -90,12 +118,15 @@ class Table:
         return any(version.label == label for version in self.history())
 
     def last_increment(self) -> int:
-        """The highest number among the labels, -1 without one. Jobs that number their input resume after it."""
-        return max((int(version.label) for version in self.history() if version.label.isdigit()), default=-1)
+        """The highest number that a label has before any dot, else -1. Jobs that number their input resume after it."""
+        numbers = (version.label.partition(".")[0] for version in self.history())
+        return max((int(number) for number in numbers if number.isdigit()), default=-1)
 
     def read(self, versions: Sequence[Version] | None = None) -> DataFrame:
         """The table as it is now, or the rows of the given writes. Later writes do not change the result."""
-        paths = [version.path for version in (self.current() if versions is None else versions)]
+        return self._scan([version.path for version in (self.current() if versions is None else versions)])
+
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
         if not paths:
             return conform(self.spark.range(1).limit(0), self.stored_columns)
         reader = self.spark.read.schema(ddl(self.stored_columns)).option("basePath", self.path)
@@ -121,11 +152,14 @@ class Table:
             raise ValueError("only consecutive current writes can be rewritten")
         return self._write(rows, f"{REWRITE}_{first}_{last}", label)
 
-    def _write(self, rows: DataFrame, mode: str, label: str) -> DataFrame:
+    def _write(self, rows: DataFrame, mode: str, label: str, subfolders: Sequence[str] = ()) -> DataFrame:
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-': {label!r}")
         number = max((version.number for version in self.history()), default=0) + 1
         path = f"{self.path}/{VERSION_COLUMN}={number:08d}-{mode}-{label}-{uuid4().hex[:8]}"
-        writer = conform(rows, self.stored_columns).write.partitionBy(self.partition_by)
+        for name in subfolders:
+            make_folder(self.spark, f"{path}/{name}")
+        writer = conform(rows, self.stored_columns).write.mode("append").partitionBy(self.partition_by)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
-        return self.read([Version(number, mode, label, path)])
+        (_histories.get() or {}).pop(self.path, None)
+        return self._scan([path])

@@ -59,4 +59,5 @@ def start_daily_sales(
         table.replace(upsert(table.read(), changed, list(_KEY), dict.fromkeys(_FIGURES, prefer_new)), str(number))
 
     with overridden(lines.sparkSession, {"spark.sql.shuffle.partitions": str(state_partitions)}):
-        return for_each_increment(daily_totals(lines), f"{folder}/checkpoints/daily_sales", update, every, "update")
+        checkpoint = f"{folder}/checkpoints/daily_sales"
+        return for_each_increment(daily_totals(lines), checkpoint, update, every, "update", numbered=table)

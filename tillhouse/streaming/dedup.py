@@ -25,7 +25,7 @@ def start_dedup(staged: DataFrame, folder: str, every: str | None = None) -> Str
     def pass_on(rows: DataFrame, number: int) -> None:
         if span := span_of_rows(rows):
             firsts = first_per_key(rows, TRANSACTION_KEY, load_order())
-            output.append(unseen(firsts, read_span(output, span), TRANSACTION_KEY), span.label)
+            output.append(unseen(firsts, read_span(output, span, rows), TRANSACTION_KEY), span.label)
 
     def compact() -> None:
         compact_table(output, lambda rows: rows.orderBy("row_number_in_file", "invoice_no", "stock_code"))

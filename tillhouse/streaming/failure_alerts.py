@@ -2,14 +2,17 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.functions.times import day_of
+from tillhouse.operators.combine import union_all
 from tillhouse.operators.intervals import merge_intervals
 from tillhouse.plans.loading.run_log import FAILED
 from tillhouse.schemas import MOMENT, Columns
-from tillhouse.sources.table import Table
+from tillhouse.sources.compaction import compact_table
+from tillhouse.sources.partitions import BucketedTable
 from tillhouse.streaming.increments import for_each_increment
 
 _BURST: Columns = {
@@ -20,10 +23,17 @@ _BURST: Columns = {
     "rows_affected": "bigint",
 }
 
+# Spark cannot skip Parquet data by a time without zone, so the days that a burst can reach are stored as numbers.
+_REACH: Columns = {"first_day": "int", "last_day": "int"}
 
-def alerts_table(spark: SparkSession, folder: str) -> Table:
+
+def _by_first_day(buckets: int) -> Column:
+    return F.pmod(F.unix_date(day_of("first_failure")), F.lit(buckets))
+
+
+def alerts_table(spark: SparkSession, folder: str) -> BucketedTable:
     """The bursts that are long enough to report."""
-    return Table(spark, f"{folder}/failure_alerts", _BURST)
+    return BucketedTable(spark, f"{folder}/failure_alerts", _BURST, _by_first_day)
 
 
 def start_failure_alerts(
@@ -36,19 +46,39 @@ def start_failure_alerts(
     """Report each burst of at least ``min_failures`` failures of a job that start at most ``max_gap`` apart.
 
     All bursts are kept, also short ones, but not their failures: a new failure is an interval of no length, and
-    merging it into the stored ones lets a late row extend a burst or join two.
+    merging it into the stored ones lets a late row extend a burst or join two. Only the bursts that reach a new
+    failure's day are merged, and only the buckets of the days on which those begin are written again.
     """
     alerts = alerts_table(runs.sparkSession, folder)
-    bursts = Table(runs.sparkSession, f"{folder}/failure_bursts", _BURST)
+    bursts = BucketedTable(runs.sparkSession, f"{folder}/failure_bursts", _BURST, _by_first_day, _REACH)
+    gap = F.expr(f"INTERVAL {max_gap // timedelta(microseconds=1)} MICROSECONDS")
+    ends = F.col("first_failure") - gap, F.col("last_failure") + gap
+    reach = {name: F.unix_date(end.cast("date")) for name, end in zip(_REACH, ends)}
+
+    def merge(failures: DataFrame, number: int) -> None:
+        days = failures.agg(F.collect_set(F.unix_date(day_of("first_failure")))).first()[0] or [0]
+        is_near = (F.col("last_day") >= min(days)) & (F.col("first_day") <= max(days))
+        is_near &= F.exists(F.lit(days), lambda day: day.between(F.col("first_day"), F.col("last_day")))
+        intervals = bursts.read().where(is_near).select(*_BURST).unionByName(failures)
+        buckets = bursts.touched_by(intervals)
+        sums = ["failures", "rows_affected"]
+        merged = merge_intervals(intervals, ["job_name"], "first_failure", "last_failure", gap, sums).withColumns(reach)
+        rows = union_all([bursts.read(partitions=buckets).where(~is_near), merged])
+        bursts.overwrite(buckets, bursts.gathered(rows), str(number))
 
     def update(failures: DataFrame, number: int) -> None:
         if number > bursts.last_increment():
-            gap = F.expr(f"INTERVAL {max_gap // timedelta(microseconds=1)} MICROSECONDS")
-            intervals, sums = bursts.read().unionByName(failures), ["failures", "rows_affected"]
-            merged = merge_intervals(intervals, ["job_name"], "first_failure", "last_failure", gap, sums)
-            bursts.replace(merged, str(number))
-        alerts.replace(bursts.read().where(F.col("failures") >= min_failures), str(number))
+            merge(failures, number)
+        if number > alerts.last_increment():
+            buckets = [name.partition("=")[2] for _, name in bursts.live_partitions(bursts.history()[-1:])]
+            long_enough = bursts.read(partitions=buckets).where(F.col("failures") >= min_failures)
+            alerts.overwrite(buckets, long_enough, str(number))
+
+    def compact() -> None:
+        for table in (bursts, alerts):
+            compact_table(table, table.gathered)
 
     failed = runs.where((F.col("status") == FAILED) & F.col("start_time").isNotNull())
     points = failed.select("job_name", "start_time", "start_time", F.lit(1), F.zeroifnull("rows_processed"))
-    return for_each_increment(points.toDF(*_BURST), f"{folder}/checkpoints/failure_alerts", update, every)
+    checkpoint = f"{folder}/checkpoints/failure_alerts"
+    return for_each_increment(points.toDF(*_BURST), checkpoint, update, every, upkeep=compact, numbered=bursts)

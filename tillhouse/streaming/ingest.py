@@ -8,11 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.plans.loading.lake import Lake
 from tillhouse.plans.loading.loader import validate_lines, load_rows
-from tillhouse.plans.loading.upkeep import compact
+from tillhouse.plans.loading.upkeep import compact, compact_intake
 from tillhouse.plans.loading.uploads import load_uploads, stage_uploads
-from tillhouse.session import overridden
+from tillhouse.session import LISTING, overridden
 from tillhouse.settings import BATCH_SIZE
-from tillhouse.sources.storage import materialize
+from tillhouse.sources.landing import passed_over, stream_upload_folder
+from tillhouse.sources.storage import materialize, temporary_scratch
+from tillhouse.sources.table import as_only_writer
 from tillhouse.streaming.increments import for_each_increment
 
 STREAM_JOB = "STREAMING_ETL"
@@ -34,13 +36,30 @@ def start_line_load(
 
 
 def start_upload_ingest(
-    lake: Lake, uploads: DataFrame, every: str | None = None, update_model: bool = False
+    lake: Lake, folder: str, every: str | None = None, update_model: bool = False
 ) -> StreamingQuery:
-    """Take CSV uploads into staging, quarantine and the file log as they land, and optionally on into the model."""
-    take, upkeep = (load_uploads, partial(compact, lake)) if update_model else (stage_uploads, None)
-    checkpoint = f"{lake.root}/checkpoints/uploads"
-    with overridden(uploads.sparkSession, _SMALL_FILES):
-        return for_each_increment(uploads, checkpoint, lambda rows, _: take(lake, rows), every, upkeep=upkeep)
+    """Take CSV files into staging, quarantine and the file log as they land, and optionally on into the model.
+
+    The files that Spark's file source passes over are looked for at the start, and after each increment of a stream
+    that keeps running.
+    """
+    take, upkeep = (load_uploads, compact) if update_model else (stage_uploads, compact_intake)
+
+    def take_passed_over() -> None:
+        uploads = materialize(passed_over(lake.spark, folder, lake.file_log.read()))
+        if not uploads.isEmpty():
+            take(lake, uploads)
+
+    def handle(uploads: DataFrame, number: int) -> None:
+        take(lake, uploads)
+        if every:
+            take_passed_over()
+
+    with as_only_writer(), temporary_scratch(lake.spark):
+        take_passed_over()
+    with overridden(lake.spark, LISTING | _SMALL_FILES):
+        landed, checkpoint = stream_upload_folder(lake.spark, folder), f"{lake.root}/checkpoints/uploads"
+        return for_each_increment(landed, checkpoint, handle, every, upkeep=partial(upkeep, lake))
 
 
 def product_totals(lake: Lake) -> DataFrame:

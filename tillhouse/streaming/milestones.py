@@ -11,14 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions.lines import SEGMENT_THRESHOLDS, is_customer_sale
 from tillhouse.functions.times import day_of
 from tillhouse.operators.dedup import first_per_key
-from tillhouse.operators.joins import prefilter_if_larger, salted_join
 from tillhouse.operators.running import stretch_by_range, with_preceding
 from tillhouse.plans.loading.cleaning import valid_lines
 from tillhouse.schemas import LINE_AMOUNT, MOMENT, MONEY, Columns
 from tillhouse.session import run_together
 from tillhouse.sources.compaction import compact_table
+from tillhouse.sources.partitions import BucketedTable, by_hash
 from tillhouse.sources.storage import materialize
-from tillhouse.sources.table import Table
 from tillhouse.streaming.increments import for_each_increment
 
 _DAY: Columns = {"customer_id": "bigint", "day": "date"}
@@ -34,34 +33,41 @@ _MILESTONES: Columns = {
 _SALE_ORDER = ["invoice_date", "row_number_in_file"]
 
 
-def milestones_table(spark: SparkSession, folder: str) -> Table:
+def milestones_table(spark: SparkSession, folder: str) -> BucketedTable:
     """One row per customer and segment reached."""
-    return Table(spark, f"{folder}/milestones", _MILESTONES)
+    return BucketedTable(spark, f"{folder}/milestones", _MILESTONES, by_hash("customer_id"))
 
 
 def start_milestones(lines: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
-    """Keep the milestone table up to date as invoice lines arrive, in any order."""
+    """Keep the milestone table up to date as invoice lines arrive, in any order.
+
+    All its tables are in buckets of customers, and an increment opens only those of the customers that it brings.
+    """
     spark = lines.sparkSession
     milestones = milestones_table(spark, folder)
-    sales = Table(spark, f"{folder}/customer_sales", _SALES)
-    daily_spend = Table(spark, f"{folder}/customer_daily_spend", _DAILY_SPEND)
+    sales = BucketedTable(spark, f"{folder}/customer_sales", _SALES, by_hash("customer_id"))
+    daily_spend = BucketedTable(spark, f"{folder}/customer_daily_spend", _DAILY_SPEND, by_hash("customer_id"))
 
     def update(new_sales: DataFrame, number: int) -> None:
         if number <= milestones.last_increment():
             return
         _, new_days = run_together(
             spark,
-            lambda: sales.append_once(new_sales, str(number)),
-            lambda: daily_spend.append_once(_spend_by_day(new_sales), str(number)),
+            lambda: sales.append_once(sales.gathered(new_sales), str(number)),
+            lambda: daily_spend.append_once(daily_spend.gathered(_spend_by_day(new_sales)), str(number)),
         )
-        milestones.replace(_revise(milestones.read(), new_days, sales.read(), daily_spend.read()), str(number))
+        buckets = milestones.touched_by(new_days)
+        stored = (table.read(partitions=buckets) for table in (milestones, sales, daily_spend))
+        milestones.overwrite(buckets, milestones.gathered(_revise(new_days, *stored)), str(number))
 
     def compact() -> None:
-        compact_table(sales, lambda rows: rows.orderBy(*_SALE_ORDER))
-        compact_table(daily_spend)
+        compact_table(sales, lambda rows: rows.orderBy(sales.bucket, *_SALE_ORDER))
+        for table in (daily_spend, milestones):
+            compact_table(table, table.gathered)
 
-    sold = valid_lines(lines).where(is_customer_sale()).withColumn("day", day_of("invoice_date"))
-    return for_each_increment(sold.select(*_SALES), f"{folder}/checkpoints/milestones", update, every, upkeep=compact)
+    sold = valid_lines(lines).where(is_customer_sale()).withColumn("day", day_of("invoice_date")).select(*_SALES)
+    checkpoint = f"{folder}/checkpoints/milestones"
+    return for_each_increment(sold, checkpoint, update, every, upkeep=compact, numbered=sales)
 
 
 def _spend_by_day(sales: DataFrame) -> DataFrame:
@@ -69,14 +75,14 @@ def _spend_by_day(sales: DataFrame) -> DataFrame:
     return sales.groupBy(*_DAY).agg(F.sum("total_amount").alias("net"), F.sum(gains).alias("gains"))
 
 
-def _revise(milestones: DataFrame, new_days: DataFrame, sales: DataFrame, daily_spend: DataFrame) -> DataFrame:
+def _revise(new_days: DataFrame, milestones: DataFrame, sales: DataFrame, daily_spend: DataFrame) -> DataFrame:
     """The milestones after sales arrived for ``new_days``. Those before a customer's earliest cannot have changed."""
     touched = new_days.groupBy("customer_id").agg(F.min("day").alias("changed_from"))
-    histories = prefilter_if_larger(daily_spend, new_days, ["customer_id"]).join(touched, "customer_id")
+    histories = daily_spend.join(touched, "customer_id")
     days = materialize(_crossing_days(histories).where("day >= changed_from"))
     first_day, last_day = days.agg(F.min("day").cast("string"), F.max("day").cast("string")).first()
-    in_reach = prefilter_if_larger(sales.where(F.col("day").between(first_day, last_day)), days, list(_DAY))
-    found = _crossings(salted_join(in_reach, days, list(_DAY), spread_by="row_number_in_file"))
+    in_reach = sales.where(F.col("day").between(first_day, last_day))
+    found = _crossings(in_reach.join(days, list(_DAY)))
 
     standing = milestones.join(touched, "customer_id", "left").where(
         F.col("changed_from").isNull() | (day_of("reached_at") < F.col("changed_from"))
