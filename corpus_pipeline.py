@@ -1,9 +1,9 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the documents that the one before it kept, and ``sf_dir``, the folder with the ``labels`` and
-``benchmark`` tables. All but the last return the columns of ``documents``; any other columns are dropped. Documents with
-a null or empty text are kept throughout. From the second stage on, rows without an id are left out, and of rows that
-share one the greatest text stays. An empty table stays empty.
+``benchmark`` tables. All but the last return the columns of ``documents``; any other columns are dropped. Documents
+with a null or empty text are kept throughout. From the second stage on, rows without an id are left out, and of rows
+that share one the greatest text stays. An empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,7 +56,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to shared storage, and the next stage reads it there."""
+    """Apply the stages to ``documents``. Each result is written to shared storage, where the next stage reads it."""
     docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
