@@ -18,13 +18,15 @@ def convert_arc_to_warc(
     revisit_from_bytes: int = 0,
     precedence: Column | str = "date",
 ) -> DataFrame:
-    """Write a WARC record for each capture into the new ``warc_folder``. Return ``file``, ``record_no`` and ``error`` of
-    the places where an ARC file was damaged; what came before them is converted.
+    """Write a WARC record for each capture into the new ``warc_folder``.
 
-    A capture with an HTTP header becomes a ``response``, any other a ``resource``. Of captures with equal payloads of at
-    least ``revisit_from_bytes``, the one with the least ``precedence`` (over the columns of ``read_arc``; then by file
-    and place) keeps it, and the others become a ``revisit`` of that one. Repeated captures stay separate records. Empty
-    payloads are payloads like any other, and no captures give archives without records.
+    Returns ``file``, ``record_no`` and ``error`` of the places where an ARC file was damaged; what came before them is
+    converted.
+
+    A capture with an HTTP header becomes a ``response``, any other a ``resource``. Of captures with equal payloads of
+    at least ``revisit_from_bytes``, the one with the least ``precedence`` (over the columns of ``read_arc``; then by
+    file and place) keeps it, and the others become a ``revisit`` of that one. Repeated captures stay separate records.
+    Empty payloads are payloads like any other, and no captures give archives without records.
 
     The files are read twice. The first pass compares digests only, so payloads are not shuffled to find their copies.
     """

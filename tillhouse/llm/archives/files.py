@@ -115,7 +115,8 @@ def write_records(
 def _member_without_last_zero(record: bytes) -> bytes:
     """Spark's text writer copies bytes but ends each row with a separator, so that is made the member's last byte.
 
-    A member ends with the high byte of its length, which is zero below 16 MiB. Longer ones get an empty member appended.
+    A member ends with the high byte of its length, which is zero below 16 MiB. Longer ones get an empty member
+    appended.
     """
     member = gzip.compress(record, compresslevel=3, mtime=0)
     return (member if member.endswith(b"\0") else member + gzip.compress(b"", mtime=0))[:-1]

@@ -85,11 +85,11 @@ def benchmark_overlaps(
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
-    """``doc_id``, ``contaminated``, ``n_items``, the smallest ``item_id``, ``first_word`` and ``last_word`` per document.
+    """``doc_id``, ``contaminated``, ``n_items``, the smallest ``item_id``, ``first_word`` and ``last_word``.
 
     Null and empty texts overlap nothing, in either table, and a text of any length is searched whole. Repeated items
-    count once, and an item without an id still counts. Documents without an id are left out; rows that share one are one
-    document with the greatest of their texts. Other columns are ignored. With an empty benchmark all are clean.
+    count once, and an item without an id still counts. Documents without an id are left out; rows that share one are
+    one document with the greatest of their texts. Other columns are ignored. With an empty benchmark all are clean.
     """
     docs = one_row_per_id(docs.select("doc_id", "text"))
     leaks = benchmark_overlaps(docs, benchmark, overlap).groupBy("doc_id").agg(

@@ -1,7 +1,8 @@
 """Exact deduplication by sorting on content, in DataFrame functions only.
 
 Sampled splitters cut the order of the normalised texts into ranges. Spark's external sort puts the equal texts of a
-range next to each other, and each text is compared in full with the one before it. No hash decides that texts are equal.
+range next to each other, and each text is compared in full with the one before it. No hash decides that texts are
+equal.
 """
 
 from pyspark.sql import Column, DataFrame, Window

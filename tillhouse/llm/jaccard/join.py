@@ -108,8 +108,8 @@ def _prepare(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFr
             yield pa.record_batch({"doc_id": chunk["doc_id"], "n_shingles": sizes, "digest": digests})
 
     described = materialize(texts.mapInArrow(describe, "doc_id bigint, n_shingles bigint, digest binary"))
-    classes = described.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
-    copied = materialize(classes.where("n > 1"))
+    equal_sets = described.where("n_shingles > 0").groupBy("digest")
+    copied = materialize(equal_sets.agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1"))
     members = materialize(
         described.join(copied, "digest", "left").selectExpr("doc_id", "n_shingles", "nvl(first, doc_id) AS set_id")
     )

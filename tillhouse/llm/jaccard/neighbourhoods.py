@@ -3,8 +3,8 @@
 Count vectors cannot do this themselves: unrelated texts of one length crowd around one point, so boxes of thousands of
 them all overlap. The partitions come from the prefix principle instead, applied twice and without loss:
 
-1. A set of ``n`` shingles shares at least ``t * n`` with a partner. Its *sketch* leaves out the ``2/3 * t * n`` with the
-   greatest hashes, so the sketches of partners still share ``t * n / 3``.
+1. A set of ``n`` shingles shares at least ``t * n`` with a partner. Its *sketch* leaves out the ``2/3 * t * n`` with
+   the greatest hashes, so the sketches of partners still share ``t * n / 3``.
 2. The rarest of those is therefore left when each sketch gives up one fewer than that of its most frequent shingles.
    This is what keeps boilerplate from bringing unrelated texts together.
 

@@ -6,7 +6,7 @@ shows how the model does on texts that it has not seen.
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import in_fold, read_table, spread_single_file
@@ -83,7 +83,7 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layout_of(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack documents, with a checksum in place of each piece's ids. The tokenizers' folder defaults to ``TOKENIZER_DIR``."""
+    """Pack documents, with a checksum in place of each piece's ids. The folder defaults to ``TOKENIZER_DIR``."""
     tokenizer_path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = token_pieces(docs, tokenizer_path, SEQUENCE_TOKENS, END_OF_DOCUMENT)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
@@ -94,5 +94,5 @@ def with_char_counts(cleaned: DataFrame) -> DataFrame:
     return cleaned.withColumn("n_chars", F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("n_chars")))
 
 
-def _marking(result: DataFrame, held_out: F.Column) -> DataFrame:
+def _marking(result: DataFrame, held_out: Column) -> DataFrame:
     return result.select("doc_id", held_out.alias("held_out"), *result.columns[1:])

@@ -30,7 +30,7 @@ _CC = "creative commons attribution"
 _NC, _SA, _ND = "non ?commercial", "share ?alike", "no ?deriv(?:s|atives|ative works)"
 _BSD = "redistribution and use in source and binary forms with or without modification are permitted"
 _MIT = "permission is hereby granted free of charge to any person obtaining a copy"
-_ISC = "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby"
+_ISC = "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee"
 
 
 def _gap(words: int) -> str:
@@ -61,9 +61,9 @@ _TEXTS = [
     ("mit", "substantial portions", "permission notice shall be included in all copies or substantial portions"),
     ("bsd-3-clause", "endorse or promote", f"{_BSD} {_gap(100)}to endorse or promote products"),
     ("bsd-2-clause", "binary forms", _BSD),
-    ("isc", "without fee", f"{_ISC} granted provided that the above copyright notice"),
-    ("0bsd", "without fee", f"{_ISC} granted the software is provided"),
-    ("apache-2.0", "in compliance with", "apache license version 2 0 the license you may not use this file except in compliance with"),
+    ("isc", "without fee", f"{_ISC} is hereby granted provided that the above copyright notice"),
+    ("0bsd", "without fee", f"{_ISC} is hereby granted the software is provided"),
+    ("apache-2.0", "this file except", "apache license version 2 0 the license you may not use this file except"),
     ("apache-2.0", "use reproduction and", "terms and conditions for use reproduction and distribution"),
     ("apache-2.0", "apache software foundation", "licensed to the apache software foundation asf under one or more"),
     ("gpl-3.0", "copyleft license", "gnu general public license is a free copyleft license for software"),
@@ -74,14 +74,14 @@ _TEXTS = [
     ("unlicense", "unencumbered", "free and unencumbered software released into the public domain"),
     ("zlib", "misrepresented", "the origin of this software must not be misrepresented"),
     ("bsl-1.0", "or organization", "granted free of charge to any person or organization obtaining a copy"),
-    ("postgresql", "written agreement", "for any purpose without fee and without a written agreement is hereby granted"),
+    ("postgresql", "written agreement", "without fee and without a written agreement is hereby granted"),
     ("ofl-1.1", "font software", "to any person obtaining a copy of the font software"),
     ("beerware", "beer", "you can buy me a beer in return"),
     ("openssl", "openssl project", "this product includes software developed by the openssl project"),
     ("fsfap", "without royalty", "are permitted in any medium without royalty provided the copyright notice"),
     ("fsful", "unlimited permission", "free software foundation gives unlimited permission to copy"),
     ("blessing", "blessing", "in place of a legal notice here is a blessing"),
-    ("hpnd", "supporting documentation", "copyright notice and this permission notice appear in supporting documentation"),
+    ("hpnd", "supporting", "copyright notice and this permission notice appear in supporting documentation"),
     ("cc0-1.0", "waived all copyright", "has waived all copyright and related or neighbou?ring rights"),
     ("gfdl", "invariant sections", "with no invariant sections no front cover texts"),
     ("pdm-1.0", "known restrictions", "free of known restrictions under copyright law"),
@@ -273,12 +273,12 @@ _NOTICES = [
     ("proprietary", "proprietary", "proprietary and confidential|confidential and proprietary"),
     ("proprietary", "user license|user licence", f"end user {_LICENSE} agreement"),
     ("no-redistribution", "be reproduced", f"no part of this {_gap(4)}may be reproduced"),
-    ("no-redistribution", "may not be", f"may not be (?:copied|reproduced|redistributed) {_gap(12)}without {_gap(4)}permission"),
+    ("no-redistribution", "may not be", f"may not be (?:copied|reproduced|redistributed) {_gap(16)}permission"),
     ("no-redistribution", "prohibited", f"unauthori[sz]ed (?:copying|reproduction|distribution) {_gap(10)}prohibited"),
     ("non-commercial", "commercial|noncommercial", f"for (?:personal )?{_NC} (?:use|purposes) only"),
     ("research-only", "purposes only", "for (?:academic|research|educational) purposes only"),
     ("no-data-mining", "data mining", f"rights {_gap(4)}for text and data mining"),
-    ("no-data-mining", "be used", "not be used (?:to train|for training) (?:ai|artificial intelligence|machine learning)"),
+    ("no-data-mining", "be used", "not be used (?:to train|for training) (?:ai|machine learning|language models)"),
 ]
 
 # Lowest priority first, each with the confidence that a detection deserves.

@@ -24,7 +24,8 @@ from tillhouse.llm.words import AT_PUNCTUATION, split_words, text_chunks
 BASE_PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 _BASE_CONFIDENCE = 0.3
 
-_FINDINGS = pa.list_(pa.struct({"label": pa.string(), "start": pa.int64(), "end": pa.int64(), "confidence": pa.float64()}))
+_FINDING = pa.struct({"label": pa.string(), "start": pa.int64(), "end": pa.int64(), "confidence": pa.float64()})
+_FINDINGS = pa.list_(_FINDING)
 _SCAN = pa.schema({"doc_id": pa.int64(), "n_words": pa.int64(), "base": _FINDINGS, "detections": _FINDINGS})
 
 
@@ -85,9 +86,9 @@ def resolve(matches: Sequence[Detection]) -> list[Detection]:
 def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES, phrases: dict[str, str] = BASE_PHRASES) -> DataFrame:
     """``doc_id``, ``n_words``, the places of the ``base`` phrases and the rules' ``detections`` for every row.
 
-    Both are lists of ``label``, ``start``, ``end`` (in words from 0) and ``confidence``. Words are separated by any ASCII
-    character but letters and digits. A null or empty text has no words and no findings, and a text of any length is
-    scanned whole. Rows with null or repeated ids are treated like any other. Other columns are ignored.
+    Both are lists of ``label``, ``start``, ``end`` (in words from 0) and ``confidence``. Words are separated by any
+    ASCII character but letters and digits. A null or empty text has no words and no findings, and a text of any length
+    is scanned whole. Rows with null or repeated ids are treated like any other. Other columns are ignored.
     """
     base_rules = {Rule(label, phrase, re.escape(phrase), -1, _BASE_CONFIDENCE) for phrase, label in phrases.items()}
 
@@ -107,8 +108,9 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES, phrases: dict[
 
 
 def summarise_licenses(scanned: DataFrame) -> DataFrame:
-    """One flat row per scanned document. Labels are distinct, sorted and joined by commas; ``score`` is the highest
-    confidence, 0 without findings.
+    """One flat row per scanned document.
+
+    Labels are distinct, sorted and joined by commas; ``score`` is the highest confidence, 0 without findings.
     """
     findings = F.concat("base", "detections")
 

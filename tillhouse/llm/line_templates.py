@@ -60,8 +60,9 @@ class TemplateTree:
 def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), leaf_tokens: int = LEAF_TOKENS) -> DataFrame:
     """One row per line of a recurring template, for documents with unique ids.
 
-    The columns are ``doc_id``, ``line_no`` (from 0), ``template_id``, ``wildcards`` (the places of its variable tokens),
-    ``n_documents`` and ``is_first``, which marks the template's first line in the document with the smallest id.
+    The columns are ``doc_id``, ``line_no`` (from 0), ``template_id``, ``wildcards`` (the places of its variable
+    tokens), ``n_documents`` and ``is_first``, which marks the template's first line in the document with the smallest
+    id.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     lines = texts.mapInArrow(partial(_descend, tree), _LINES)
@@ -89,11 +90,12 @@ def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), leaf_t
 def drop_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), keep_first: bool = True) -> DataFrame:
     """The documents without their lines of recurring templates, and with ``n_lines`` and ``n_dropped``.
 
-    With ``keep_first`` one line of each template stays in the corpus, so a text with many copies is not lost altogether.
-    Lines end at line feeds, tokens at ASCII white space, and case matters. Blank lines always stay, and so does a line
-    that only repeats within fewer documents than the tree asks for. A null text stays null and has no lines; lines and
-    texts of any length are parsed whole. Rows without an id are left out, and of rows that share one the greatest text
-    is taken. Other columns are passed on, unless they have the name of a new one. An empty table stays empty.
+    With ``keep_first`` one line of each template stays in the corpus, so a text with many copies is not lost
+    altogether. Lines end at line feeds, tokens at ASCII white space, and case matters. Blank lines always stay, and so
+    does a line that only repeats within fewer documents than the tree asks for. A null text stays null and has no
+    lines; lines and texts of any length are parsed whole. Rows without an id are left out, and of rows that share one
+    the greatest text is taken. Other columns are passed on, unless they have the name of a new one. An empty table
+    stays empty.
     """
     docs = one_row_per_id(docs).drop("n_lines", "n_dropped")
     recurring = recurring_lines(docs, tree)

@@ -9,7 +9,7 @@ _ROUNDING_STEPS = range(1, 21)
 
 
 def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each item's bin and its offset there: longest first, into the fullest bin that has room. Ties keep their order."""
+    """Each item's bin and its offset there: longest first, into the fullest bin with room. Ties keep their order."""
     bins, offsets = np.empty((2, len(lengths)), np.int64)
     rooms: list[int] = []
     bins_with_room: dict[int, list[int]] = defaultdict(list)

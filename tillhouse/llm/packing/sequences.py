@@ -26,12 +26,13 @@ _PLACEMENT = {"sequence_id": "bigint", "offset": "bigint", "certified": "boolean
 def pack(
     pieces: DataFrame, capacity: int, exchanges: int = 3, pieces_per_partition: int = PIECES_PER_PARTITION
 ) -> DataFrame:
-    """Add ``sequence_id``, ``offset`` and ``certified`` to pieces with a unique ``doc_id`` and ``piece``, and a ``length``.
+    """Add ``sequence_id``, ``offset`` and ``certified`` to pieces that have a ``length``.
 
-    Offsets are gapless from 0. ``certified`` says that the partition in which the piece was placed provably needs all
-    its sequences. Exchanging ends after ``exchanges`` passes, or once a pass saves nothing. Equal lengths are taken in
-    the order of their ids, so reruns agree. Other columns travel with their piece, unless they have the name of a new
-    one; leave out the token ids, which ``assemble`` joins back. No pieces give no rows.
+    ``doc_id`` and ``piece`` identify a piece. Offsets are gapless from 0. ``certified`` says that the partition in
+    which the piece was placed provably needs all its sequences. Exchanging ends after ``exchanges`` passes, or once a
+    pass saves nothing. Equal lengths are taken in the order of their ids, so reruns agree. Other columns travel with
+    their piece, unless they have the name of a new one; leave out the token ids, which ``assemble`` joins back. No
+    pieces give no rows.
     """
     unplaced = {name: F.lit(None).cast(kind) for name, kind in _PLACEMENT.items()}
     waiting = materialize(pieces).withColumns(unplaced)

@@ -75,7 +75,10 @@ def train_toxicity(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``doc_id``, ``score`` and ``predicted`` (1 from a score of 0.5) for every row, whatever its id, from its text alone."""
+    """``doc_id``, ``score`` and ``predicted`` (1 from a score of 0.5) for every row, from its text alone.
+
+    Rows with null or repeated ids are treated like any other. Other columns are ignored; no rows give no rows.
+    """
     scored = docs.select("doc_id", model.score(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 

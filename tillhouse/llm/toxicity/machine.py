@@ -13,7 +13,7 @@ from tillhouse.llm.words import bounds_of, places_in_runs, sums_between
 
 @dataclass(frozen=True)
 class Training:
-    """Mini-batch Adam on the logistic loss. ``shrinkage`` is an L1 penalty on weights, ``decay`` an L2 one on factors."""
+    """Mini-batch Adam on the logistic loss. ``shrinkage`` is the L1 penalty on weights, ``decay`` the L2 on factors."""
 
     rank: int = 4
     steps: int = 600
