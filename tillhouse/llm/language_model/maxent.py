@@ -38,7 +38,8 @@ class Shape:
     smoothing: float = 0.1
 
     def zero_weights(self) -> np.ndarray:
-        return np.zeros((1 << self.hash_bits, self.classes), np.float32)
+        """Weights travel at half precision; tasks compute at single precision."""
+        return np.zeros((1 << self.hash_bits, self.classes), np.float16)
 
 
 class Tokens(NamedTuple):

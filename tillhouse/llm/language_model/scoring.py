@@ -20,6 +20,8 @@ from tillhouse.llm.words import run_bounds, sums_between, text_chunks
 from tillhouse.sources.storage import materialize
 
 _BLOCKS = 1024
+# A task's change is as large as the model however little it has read, so small partitions are read by one task.
+_TOKENS_PER_LEARNER = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -52,13 +54,14 @@ def train_language_model(
     common = _commonest(counts, common_tokens)
     vocabulary = Vocabulary(shape, common["token"].to_numpy(), common["count"].to_numpy(), total_mass)
     weights = shape.zero_weights()
+    learners = max(train_tokens // updates // _TOKENS_PER_LEARNER, docs.sparkSession.sparkContext.defaultParallelism)
     for update in range(updates):
-        share = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(updates)) == update)
+        share = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(updates)) == update).coalesce(learners)
         learn = partial(_learn, vocabulary, weights, rate / (update + 1))
         changes = share.mapInArrow(learn, "block bigint, rows binary, visits binary, change binary")
         averaged = changes.groupBy("block").applyInArrow(_averager(shape), "block bigint, change binary")
         for block, change in averaged.collect():
-            weights.reshape(_BLOCKS, -1)[block] += np.frombuffer(change, np.float32)
+            weights.reshape(_BLOCKS, -1)[block] += np.frombuffer(change, np.float16)
     return LanguageModel(counts, train_tokens, total_mass, vocabulary, weights)
 
 
@@ -112,7 +115,7 @@ def _learn(
     vocabulary: Vocabulary, start: np.ndarray, rate: float, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """One task's change to the rows that it visited, block by block and at half precision."""
-    weights, visits = start.copy(), np.zeros(len(start), np.int64)
+    weights, visits = start.astype(np.float32), np.zeros(len(start), np.int64)
     for chunk in text_chunks(batches):
         descend(vocabulary, weights, visits, tokenise(chunk["text"]), rate)
 
@@ -138,7 +141,7 @@ def _averager(shape: Shape):
             rows, visits = np.frombuffer(task["rows"], np.int32), np.frombuffer(task["visits"], np.float32)[:, None]
             totals[rows] += visits * np.frombuffer(task["change"], np.float16).reshape(len(rows), -1)
             all_visits[rows] += visits
-        change = (totals / np.maximum(all_visits, 1)).astype(np.float32)
+        change = (totals / np.maximum(all_visits, 1)).astype(np.float16)
         yield pa.record_batch({"block": [key[0].as_py()], "change": [change.tobytes()]})
 
     return average
@@ -146,7 +149,7 @@ def _averager(shape: Shape):
 
 def _scan(vocabulary: Vocabulary, weights: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """All of each text's score that the bounded part of the model knows, and its ``rare`` tokens."""
-    log_counts = np.log10(vocabulary.counts + vocabulary.shape.smoothing)
+    weights, log_counts = weights.astype(np.float32), np.log10(vocabulary.counts + vocabulary.shape.smoothing)
     for chunk in text_chunks(batches):
         tokens = tokenise(chunk["text"])
         places = vocabulary.find(tokens)
