@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -16,7 +17,8 @@ from tillhouse.llm.words import bounds_of, flat_bytes, places_in_runs, text_chun
 
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 600_000
+_BATCH_BYTES = 48 << 20
+_WORDS_PER_CALL = 64
 # Shows whether a tokenizer looks across white space, or keeps any of it.
 _PROBE = " It's  one, two\nthree\r\n\t4 5\x0b\x0c. . the end "
 
@@ -25,36 +27,39 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
     """``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids`` (little-endian unsigned 32-bit) of each piece.
 
     A document is the ids of its whole text, without special tokens, and then ``end_id``; a null or empty text is just
-    that id. A document longer than ``capacity`` is cut into full pieces and a rest. Rows without an id are left out, and
-    of rows that share one the greatest text is taken. Other columns are ignored; no documents give no pieces.
+    that id. A document longer than ``capacity`` is cut into full pieces and a rest. Rows without an id are left out,
+    and of rows that share one the greatest text is taken. Other columns are ignored; no documents give no pieces.
     ``tokenizer_path`` is a file of the ``tokenizers`` package, which only the submitting machine has to see.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for chunk in text_chunks(batches, 4 << 20):
-            encoder = encoder or _Encoder(definition.value)
-            ids, bounds = encoder.encode(chunk["text"].fill_null(""))
-            ids, lengths = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
-            counts = -(-lengths // capacity)
-            pieces = places_in_runs(counts)
-            sizes = np.minimum(np.repeat(lengths, counts) - pieces * capacity, capacity)
-            buffers = [None, pa.py_buffer(bounds_of(sizes) * ID_TYPE.itemsize), pa.py_buffer(ids)]
-            yield pa.record_batch(
-                {
-                    "doc_id": np.repeat(chunk["doc_id"].to_numpy(), counts),
-                    "piece": pieces.astype(np.int32),
-                    "start": pieces * capacity,
-                    "length": sizes,
-                    "ids": pa.Array.from_buffers(pa.large_binary(), len(sizes), buffers).cast(pa.binary()),
-                }
-            )
+        for batch in text_chunks(batches, _BATCH_BYTES):
+            encoder, chunks = encoder or _Encoder(definition.value), list(text_chunks([batch]))
+            for chunk, (data, bounds) in zip(chunks, encoder.encode([chunk["text"].fill_null("") for chunk in chunks])):
+                ids, bounds = np.frombuffer(data, ID_TYPE), bounds // ID_TYPE.itemsize
+                yield _pieces(chunk["doc_id"], np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1, capacity)
 
     texts = one_row_per_id(docs.select(F.col("doc_id").cast("bigint"), "text"))
     return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
 
 
+def _pieces(doc_ids: pa.Array, ids: np.ndarray, lengths: np.ndarray, capacity: int) -> pa.RecordBatch:
+    counts = -(-lengths // capacity)
+    pieces = places_in_runs(counts)
+    sizes = np.minimum(np.repeat(lengths, counts) - pieces * capacity, capacity)
+    return pa.record_batch(
+        {
+            "doc_id": np.repeat(doc_ids.to_numpy(), counts),
+            "piece": pieces.astype(np.int32),
+            "start": pieces * capacity,
+            "length": sizes,
+            "ids": _id_lists(ids, sizes).cast(pa.binary()),
+        }
+    )
+
+
 class _Encoder:
     """A tokenizer for one task. If it treats each word on its own, each distinct word is encoded only once."""
 
@@ -63,30 +68,39 @@ class _Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.by_word = self._each([_PROBE]) == [b"".join(self._each(_PROBE.split()))]
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all the texts end to end, and the bounds of each text in them."""
-        if self.by_word:
-            words = pc.ascii_split_whitespace(texts)
-            coded = words.flatten().dictionary_encode()
-            data, word_bounds = flat_bytes(self._remembered(coded.dictionary.to_pylist()).take(coded.indices))
-            bounds = word_bounds[bounds_of(words.value_lengths().to_numpy())]
-        else:
-            data, bounds = flat_bytes(pa.array(self._each(texts.to_pylist()), pa.large_binary()))
-        return np.frombuffer(data, ID_TYPE), bounds // ID_TYPE.itemsize
-
-    def _remembered(self, words: list[str]) -> pa.Array:
-        if len(self.known) > _REMEMBERED_WORDS:
-            self.known.clear()
-        new = [word for word in words if word not in self.known]
-        self.known.update(zip(new, self._each(new)))
-        return pa.array(list(map(self.known.get, words)), pa.large_binary())
-
-    def _each(self, texts: list[str], at_once: int = 256) -> list[bytes]:
-        return [
-            np.array(encoding.ids, ID_TYPE).tobytes()
-            for start in range(0, len(texts), at_once)
-            for encoding in self.tokenizer.encode_batch_fast(texts[start : start + at_once], add_special_tokens=False)
-        ]
+        whole, *words = self._each_text([_PROBE, *_PROBE.split()]).to_pylist()
+        self.by_word = whole == b"".join(words) and words == self._each_word(pa.array(_PROBE.split())).to_pylist()
+
+    def encode(self, chunks: list[pa.Array]) -> Iterator[tuple[memoryview, np.ndarray]]:
+        """For each chunk of texts, the bytes of their ids end to end and the bounds of each text in them."""
+        if not self.by_word:
+            yield from (flat_bytes(self._each_text(texts.to_pylist())) for texts in chunks)
+            return
+        split = pc.ascii_split_whitespace(pa.concat_arrays(chunks))
+        words, text_bounds = split.flatten().dictionary_encode(), bounds_of(split.value_lengths().to_numpy())
+        ids_of_word = self._each_word(words.dictionary)
+        for first, end in pairwise(bounds_of([len(texts) for texts in chunks])):
+            data, word_bounds = flat_bytes(ids_of_word.take(words.indices[text_bounds[first] : text_bounds[end]]))
+            yield data, word_bounds[text_bounds[first : end + 1] - text_bounds[first]]
+
+    def _each_text(self, texts: list[str]) -> pa.Array:
+        encodings = (self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
+        return pa.array([np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings], pa.large_binary())
+
+    def _each_word(self, words: pa.Array) -> pa.Array:
+        """A call costs more than a word does, so words go in together and their ids are told apart by their offsets."""
+        ids, counts = [np.empty(0, ID_TYPE)], [np.empty(0, np.int64)]
+        starts = bounds_of(pc.utf8_length(words).to_numpy() + 1)
+        cuts = [*range(0, len(words), _WORDS_PER_CALL), len(words)]
+        for (first, end), line in zip(pairwise(cuts), pc.binary_join(pa.ListArray.from_arrays(cuts, words), " ")):
+            encoding = self.tokenizer.encode(line.as_py(), add_special_tokens=False)
+            word_ends = starts[first + 1 : end + 1] - starts[first] - 1
+            owners = word_ends.searchsorted([start for start, _ in encoding.offsets], "right")
+            ids.append(np.array(encoding.ids, ID_TYPE))
+            counts.append(np.bincount(owners, minlength=end - first))
+        return _id_lists(np.concatenate(ids), np.concatenate(counts))
+
+
+def _id_lists(ids: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(bounds_of(sizes) * ID_TYPE.itemsize), pa.py_buffer(ids)]
+    return pa.Array.from_buffers(pa.large_binary(), len(sizes), buffers)
