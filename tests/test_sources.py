@@ -25,7 +25,7 @@ from tillhouse.sources.landing import read_upload_folder
 from tillhouse.sources.partitions import BucketedTable
 from tillhouse.sources.spans import Span, read_span
 from tillhouse.sources.storage import checkpoint_root, scratch_folder, temporary_scratch
-from tillhouse.sources.table import Table
+from tillhouse.sources.table import Table, as_only_writer
 from tillhouse.sources.uploads import LARGE_FILE_BYTES, scan_records, with_headers
 
 
@@ -62,6 +62,16 @@ def test_a_labelled_append_happens_once(spark, table):
         table.append(spark.range(1), "../elsewhere")
 
 
+def test_the_only_writer_lists_a_table_again_only_after_writing(spark, table, monkeypatch):
+    listings, list_writes = [], table._list_writes
+    monkeypatch.setattr(table, "_list_writes", lambda: listings.append(1) or list_writes())
+    with as_only_writer():
+        assert table.history() == table.current() == []
+        with as_only_writer():
+            table.append(spark.range(1))
+        assert (ids(table.read()), len(table.history()), len(listings)) == ([0], 1, 2)
+
+
 def test_a_rewrite_takes_the_place_of_consecutive_writes_only(spark, table):
     for start in range(3):
         table.append(spark.range(start, start + 1))

@@ -76,9 +76,13 @@ def load_rows(lake: Lake, run: Run, rows: DataFrame, delivery: Delivery | None =
     run.rows_updated = update_model(lake)
 
 
+def _is_text(lines: DataFrame) -> bool:
+    return SOURCE_TEXT.items() <= dict(lines.dtypes).items()
+
+
 def validate_lines(lines: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Give numbered lines of the main source, typed or all text, their errors and origin. Text is parsed once."""
-    if not SOURCE_TEXT.items() <= dict(lines.dtypes).items():
+    if not _is_text(lines):
         typed = with_raw_data(keep_arrived(conform(lines, INPUTS["invoice_lines"])))
         return with_batch_origin(with_errors(typed), batch_size)
     unsplit = F.col(MALFORMED_RECORD) if MALFORMED_RECORD in lines.columns else F.lit(None).cast("string")
@@ -178,7 +182,8 @@ class Loader:
     def _gaps(self) -> DataFrame:
         batch = batch_number(self.batch_size).alias("batch")
         due = self.source.where(F.col("row_number_in_file") <= self.last_row_read())
-        loadable = validate_lines(due, self.batch_size).where(is_valid()).select(batch, F.lit(1).alias("lacking"))
+        typed = type_fields(due, whole_seconds=False) if _is_text(due) else due
+        loadable = typed.where(is_valid()).select(batch, F.lit(1).alias("lacking"))
         staged = self.lake.staging.read(partitions=[MAIN_BUCKET]).select(batch, F.lit(-1))
         skipped = loadable.union(staged).groupBy("batch").agg(F.sum("lacking").alias("lacking")).where("lacking > 0")
         return skipped.agg(F.count("*").alias("skipped_batches"), F.min("batch").alias("first_skipped_batch"))

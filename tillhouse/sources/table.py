@@ -56,7 +56,8 @@ _histories: ContextVar[dict[str, list[Version]] | None] = ContextVar("table_hist
 @contextmanager
 def as_only_writer() -> Iterator[None]:
     """Inside the block a table's writes are listed once, and again only after it has been written to."""
-    token = _histories.set({})
+    outer = _histories.get()
+    token = _histories.set({} if outer is None else outer)
     try:
         yield
     finally:
