@@ -91,13 +91,28 @@ def test_the_tree_yields_exactly_the_pairs_whose_summed_minima_allow_a_link():
     assert pairs(few, rest) == sorted((a, b) for a, b in allowed if a < 21 <= b)
 
 
-def test_a_large_group_of_near_copies_is_never_compared_tile_by_tile(spark, monkeypatch):
-    base, sent = " ".join(prose(random.Random(3), 80)), []
-    search = join._search
-    monkeypatch.setattr(join, "_search", lambda tiled, *rest: sent.append(tiled.count()) or search(tiled, *rest))
+@pytest.fixture
+def sent(monkeypatch) -> list[int]:
+    """How many texts each pass sends to the tasks that compare them."""
+    counts, search = [], join._search
+    monkeypatch.setattr(join, "_search", lambda tiled, *rest: counts.append(tiled.count()) or search(tiled, *rest))
+    return counts
+
+
+def test_a_large_group_of_near_copies_is_never_compared_tile_by_tile(spark, sent):
+    base = " ".join(prose(random.Random(3), 80))
     found = similarity_components(documents(spark, [f"{base} end{n}" for n in range(3000)]), tile_size=100)
     assert rows_of(found.groupBy("component_id").count()) == [(0, 3000)]
-    assert sum(sent) <= 2 * 3000
+    assert sum(sent) < 3 * 3000
+
+
+def test_nor_are_many_texts_that_are_mostly_one_passage(spark, sent):
+    draw = random.Random(5)
+    passage = prose(draw, 64)
+    texts = [" ".join(passage + [f"own{n}x{k}" for k in range(5 + n % 50)]) for n in range(3000)]
+    found = similarity_components(documents(spark, texts), tile_size=100)
+    assert rows_of(found, "doc_id", "component_id") == [(n, 0 if n % 50 <= 10 else n) for n in range(3000)]
+    assert sum(sent[1:]) < 3000
 
 
 def test_boilerplate_brings_no_texts_together(spark):

@@ -9,6 +9,7 @@ out, and rows that share one are one document with the greatest of their texts.
 table gives empty results. A text of any length is compared whole.
 """
 
+from collections.abc import Callable, Iterable
 from functools import partial
 from typing import NamedTuple
 
@@ -31,6 +32,7 @@ TILE_SIZE = 1000
 
 _WEIGHT = "1 + n_shingles div 1000"
 _LINKS = "left_id bigint, right_id bigint, intersection_size bigint, union_size bigint"
+_MERGERS = "source bigint, target bigint"
 
 
 class JaccardJoin(NamedTuple):
@@ -55,9 +57,8 @@ class JaccardJoin(NamedTuple):
 def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity(), tile_size: int = TILE_SIZE) -> JaccardJoin:
     """Every link between different shingle sets. Many near copies of one text have quadratically many."""
     members, places, texts = _prepare(docs, similarity)
-    unsettled = places.withColumns({"component": F.col("doc_id"), "settled": F.lit(False)})
-    links = _search(_tile_pairs(unsettled, tile_size), texts, similarity, every_link=True)
-    return JaccardJoin(members, materialize(links.distinct()))
+    tiled = _tile_pairs(places.withColumns({"component": F.col("doc_id"), "settled": F.lit(False)}), tile_size)
+    return JaccardJoin(members, materialize(_search(tiled, texts, partial(_all_links, similarity), _LINKS).distinct()))
 
 
 def similarity_components(
@@ -66,26 +67,24 @@ def similarity_components(
     """``doc_id``, ``n_shingles``, ``component_id`` (the smallest id reachable by links) and ``set_id`` per document.
 
     These are exactly the components of ``jaccard_join``, but pairs that are already connected are not compared. A first
-    pass looks inside overlapping tiles only, which connects a group of near copies in linear time however large it is.
-    The second compares across tiles, leaving out the pairs within each neighbourhood's largest component.
+    pass looks inside overlapping tiles only. That finishes every neighbourhood that fits a tile, and connects a group
+    of near copies in linear time however large it is. What it leaves open goes to ``_finish``.
     """
     members, places, texts = _prepare(docs, similarity)
     weights = places.groupBy("leader").agg(F.expr(f"sum({_WEIGHT})").alias("weight"))
     crowded = materialize(weights.where(F.col("weight") > tile_size))
 
     tiles = F.coalesce(F.ceil(2 * F.col("weight") / tile_size), F.lit(1))
+    any_two = F.array_distinct(F.array(_tile_among(tiles, 1), _tile_among(tiles, 2)))
+    own_tiles = F.when(F.col("doc_id") == F.col("leader"), F.sequence(F.lit(0), tiles - 1)).otherwise(any_two)
     overlapping = (
         places.join(crowded, "leader", "left")
-        .withColumn("tile", F.explode(F.array_distinct(F.array(_tile_among(tiles, 1), _tile_among(tiles, 2)))))
+        .withColumn("tile", F.explode(own_tiles))
         .selectExpr("leader", "doc_id", "doc_id AS component", "tile", "tile AS low", "tile AS high")
     )
-    components = connected_components(_edges(_search(overlapping, texts, similarity)))
-
+    components = connected_components(_search(overlapping, texts, partial(_mergers, similarity), _MERGERS))
     if not crowded.isEmpty():
-        open_places = _with_settled(places.join(crowded, "leader", "left_semi"), components)
-        further = materialize(_edges(_search(_tile_pairs(open_places, tile_size), texts, similarity)))
-        if not further.isEmpty():
-            components = connected_components(further.union(components))
+        components = _finish(places.join(crowded, "leader", "left_semi"), texts, components, similarity, tile_size)
 
     labelled = members.join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
     return labelled.select("doc_id", "n_shingles", F.coalesce("component", "set_id").alias("component_id"), "set_id")
@@ -125,18 +124,31 @@ def _tile_among(tiles: Column, draw: int = 0) -> Column:
     return F.pmod(F.xxhash64("leader", "doc_id", F.lit(draw)), tiles)
 
 
-def _edges(links: DataFrame) -> DataFrame:
-    return links.selectExpr("left_id AS source", "right_id AS target")
+def _finish(
+    places: DataFrame, texts: DataFrame, components: DataFrame, similarity: Similarity, tile_size: int
+) -> DataFrame:
+    """The components after comparing across the tiles of the crowded neighbourhoods that are not connected yet.
+
+    Their members are first partitioned again by their whole sets, which parts those that only share a long passage.
+    Pairs within a neighbourhood's largest component are *settled* and left out.
+    """
+
+    def labelled(rows: DataFrame) -> DataFrame:
+        known = rows.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        return materialize(known.withColumn("component", F.coalesce("component", "doc_id")))
 
+    places = labelled(places)
+    divided = places.groupBy("leader").agg(F.expr("min(component) < max(component) AS divided")).where("divided")
+    sizes = materialize(places.join(materialize(divided), "leader").select("doc_id", "n_shingles").distinct())
+    if sizes.isEmpty():
+        return components
+    places = labelled(neighbourhoods(texts.join(sizes, "doc_id", "left_semi"), sizes, similarity, whole=True))
 
-def _with_settled(places: DataFrame, components: DataFrame) -> DataFrame:
-    """Add each member's ``component`` so far, and ``settled``: whether that is the largest in its neighbourhood."""
-    known = places.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    labelled = materialize(known.withColumn("component", F.coalesce("component", "doc_id")))
-    sizes = labelled.groupBy("leader", "component").count()
-    largest = materialize(sizes.groupBy("leader").agg(F.max(F.struct("count", "component")).alias("largest")))
-    marked = labelled.join(largest, "leader").withColumn("settled", F.expr("component = largest.component"))
-    return materialize(marked.drop("largest"))
+    shares = places.groupBy("leader", "component").count()
+    largest = materialize(shares.groupBy("leader").agg(F.max(F.struct("count", "component")).alias("largest")))
+    marked = places.join(largest, "leader").withColumn("settled", F.expr("component = largest.component"))
+    mergers = materialize(_search(_tile_pairs(marked, tile_size), texts, partial(_mergers, similarity), _MERGERS))
+    return components if mergers.isEmpty() else connected_components(mergers.union(components))
 
 
 def _tile_pairs(places: DataFrame, tile_size: int) -> DataFrame:
@@ -156,31 +168,44 @@ def _tile_pairs(places: DataFrame, tile_size: int) -> DataFrame:
     )
 
 
-def _search(tiled: DataFrame, texts: DataFrame, similarity: Similarity, every_link: bool = False) -> DataFrame:
-    search = partial(_links_between_tiles, similarity, every_link)
-    return tiled.join(texts, "doc_id").groupBy("leader", "low", "high").applyInArrow(lambda rows: search(rows), _LINKS)
+def _search(tiled: DataFrame, texts: DataFrame, compare: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    return tiled.join(texts, "doc_id").groupBy("leader", "low", "high").applyInArrow(lambda rows: compare(rows), schema)
 
 
-def _links_between_tiles(similarity: Similarity, every_link: bool, rows: pa.Table) -> pa.Table:
-    """The links within one tile or between two: all of them, or enough to connect what all of them connect."""
-    ids, components = rows["doc_id"].to_pylist(), rows["component"].to_numpy().copy()
+def _candidates(similarity: Similarity, rows: pa.Table) -> tuple[list[np.ndarray], Iterable[tuple]]:
+    """The rows' sets, and batches of the pairs within one tile or between two that the R-trees cannot rule out."""
     tiles = {rows["low"][0].as_py(), rows["high"][0].as_py()}
     sides = [np.flatnonzero(rows["tile"].to_numpy() == tile) for tile in tiles]
-    links = []
-    if all(len(side) for side in sides):
-        sets = [own for chunk in text_chunks(rows.to_batches()) for own in similarity.sets(chunk["text"])]
-        points = count_vectors(sets)
-        trees = [CountTree(points, side) for side in sides]
-        for lefts, rights in trees[0].join(trees[-1], similarity):
-            apart = components[lefts] != components[rights]
-            for left, right in zip(lefts[apart].tolist(), rights[apart].tolist()):
-                if components[left] == components[right]:
-                    continue
-                both_sizes = len(sets[left]) + len(sets[right])
-                overlap = len(np.intersect1d(sets[left], sets[right], assume_unique=True))
-                if similarity.reached(overlap, both_sizes):
-                    links.append((*sorted((ids[left], ids[right])), overlap, both_sizes - overlap))
-                    if not every_link:
-                        components[components == components[right]] = components[left]
+    if not all(len(side) for side in sides):
+        return [], []
+    sets = [own for chunk in text_chunks(rows.to_batches()) for own in similarity.sets(chunk["text"])]
+    points = count_vectors(sets)
+    trees = [CountTree(points, side) for side in sides]
+    return sets, trees[0].join(trees[-1], similarity)
+
+
+def _overlap(left: np.ndarray, right: np.ndarray) -> int:
+    return len(np.intersect1d(left, right, assume_unique=True))
+
+
+def _all_links(similarity: Similarity, rows: pa.Table) -> pa.Table:
+    (sets, batches), ids, links = _candidates(similarity, rows), rows["doc_id"].to_pylist(), []
+    for left, right in (pair for batch in batches for pair in zip(*batch)):
+        overlap, both_sizes = _overlap(sets[left], sets[right]), len(sets[left]) + len(sets[right])
+        if similarity.reached(overlap, both_sizes):
+            links.append((*sorted((ids[left], ids[right])), overlap, both_sizes - overlap))
     columns = np.array(links, np.int64).reshape(-1, 4).T
     return pa.table(list(columns), names=["left_id", "right_id", "intersection_size", "union_size"])
+
+
+def _mergers(similarity: Similarity, rows: pa.Table) -> pa.Table:
+    """Each component that links connect with a smaller one here, and the smallest that it is connected with."""
+    (sets, batches), before = _candidates(similarity, rows), rows["component"].to_numpy()
+    labels = before.copy()
+    for lefts, rights in batches:
+        apart = labels[lefts] != labels[rights]
+        for left, right in zip(lefts[apart].tolist(), rights[apart].tolist()):
+            low, high = sorted((labels[left], labels[right]))
+            if low < high and similarity.reached(_overlap(sets[left], sets[right]), len(sets[left]) + len(sets[right])):
+                labels[labels == high] = low
+    return pa.table({"source": before, "target": labels}).filter(before != labels)

@@ -8,7 +8,11 @@ them all overlap. The partitions come from the prefix principle instead, applied
 2. The rarest of those is therefore left when each sketch gives up one fewer than that of its most frequent shingles.
    This is what keeps boilerplate from bringing unrelated texts together.
 
-Texts that keep the same shingle join the neighbourhood of the smallest id among them, their *leader*.
+Texts that keep the same shingle join the neighbourhood of the shortest among them, their *leader*.
+
+Sketches halve the shuffle, but a text that is more than half boilerplate has to keep some of it. Working on ``whole``
+sets raises that share to ``t``. It also bounds the overlap by the rank of the rarest common shingle, so a text stays
+out if that would not even link it with the leader.
 """
 
 from collections.abc import Iterable, Iterator
@@ -24,40 +28,48 @@ from tillhouse.llm.jaccard.shingles import Similarity
 from tillhouse.llm.words import mix, places_in_runs, run_bounds, text_chunks
 from tillhouse.sources.storage import materialize
 
-_SHINGLES_PER_TASK = 4_000_000
+_SHINGLES_PER_TASK = 3_000_000
 _CHUNK_BYTES = 4 << 20
 # A shingle's key is its bucket and 32 more bits. Two shingles with one key can only add a candidate.
 _POSTINGS = "task int, bucket int, keys array<int>, doc_ids array<bigint>"
 
 
-def neighbourhoods(texts: DataFrame, sizes: DataFrame, similarity: Similarity) -> DataFrame:
+def neighbourhoods(texts: DataFrame, sizes: DataFrame, similarity: Similarity, whole: bool = False) -> DataFrame:
     """``leader``, ``doc_id`` and ``n_shingles`` of each membership. A text that can have no partner has none.
 
     ``sizes`` is a stored table with the ``n_shingles`` of each ``doc_id`` in ``texts``.
     """
+    thirds_left_out = 0 if whole else 2
     buckets = task_count(texts, sizes.agg(F.sum("n_shingles")).first()[0] or 0, _SHINGLES_PER_TASK)
-    postings = texts.mapInArrow(partial(_post_sketches, similarity, buckets), _POSTINGS)
+    # Where a posting goes depends on its chunk, so a retried task must see its texts in the same order.
+    in_order = texts.sortWithinPartitions("doc_id")
+    postings = in_order.mapInArrow(partial(_post_sketches, similarity, thirds_left_out, buckets), _POSTINGS)
     shared = materialize(postings.repartitionById(buckets, "task").mapInArrow(_repeated, "key bigint, doc_id bigint"))
 
     frequent = materialize(shared.groupBy("key").count().where("count > 2"))
     commonest_first = Window.partitionBy("doc_id").orderBy(F.desc_nulls_last("count"), "key")
+    rank, size = F.col("rank"), F.col("n_shingles")
     rarest = materialize(
         shared.join(frequent, "key", "left")
         .withColumn("rank", F.row_number().over(commonest_first).cast("bigint"))
         .join(sizes, "doc_id")
-        .where(300 * F.col("rank") >= similarity.percent * F.col("n_shingles"))
-        .select("key", "doc_id", "n_shingles")
+        .where(300 * rank >= (3 - thirds_left_out) * similarity.percent * size)
+        .select("key", "doc_id", size, rank)
     )
-    holders = rarest.groupBy("key").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
-    leaders = materialize(holders.where("leader < last").drop("last"))
-    return materialize(rarest.join(leaders, "key").select("leader", "doc_id", "n_shingles").distinct())
+    holders = rarest.groupBy("key").agg(F.min(F.struct(size, "doc_id")).alias("first"), F.count("*").alias("n"))
+    leaders = materialize(holders.where("n > 1").selectExpr("key", "first.doc_id leader", "first.n_shingles shortest"))
+    led = rarest.join(leaders, "key")
+    within_reach = led.where(similarity.reached(rank, size + F.col("shortest"))) if whole else led
+    return materialize(within_reach.select("leader", "doc_id", size).distinct())
 
 
-def _post_sketches(similarity: Similarity, buckets: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _post_sketches(
+    similarity: Similarity, thirds_left_out: int, buckets: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """The keys of the sketches with their documents, packed into one row per chunk, bucket and task."""
     for chunk in text_chunks(batches, _CHUNK_BYTES):
         sets = similarity.sets(chunk["text"])
-        sketches = [own[: len(own) - 2 * similarity.percent * len(own) // 300] for own in sets]
+        sketches = [own[: len(own) - thirds_left_out * similarity.percent * len(own) // 300] for own in sets]
         keys = (mix(np.concatenate(sketches)) % (buckets << 32)).view(np.int64)
         doc_ids = np.repeat(chunk["doc_id"].to_numpy(), [len(sketch) for sketch in sketches])
 
