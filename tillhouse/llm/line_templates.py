@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import broadcast_if_few, one_row_per_id
+from tillhouse.llm.corpus import broadcast_if_few, one_row_per_id, task_count
 from tillhouse.llm.words import (
     AT_WHITE_SPACE_KEEPING_CASE,
     bounds_of,
@@ -30,8 +30,10 @@ from tillhouse.llm.words import (
 )
 from tillhouse.sources.storage import materialize
 
-# A leaf with more tokens is not given to one task, but counted token by token across the cluster.
+# A leaf with more tokens than this, or with more than a task's fair share of the lines, is not given to one task but
+# counted token by token across the cluster.
 LEAF_TOKENS = 500_000
+_FEW_LINES = 1000
 
 # A line's ``fields`` are positive 31-bit hashes of its tokens, or one of two wildcards.
 _MASKED, _VARIED = 0, -1
@@ -66,8 +68,9 @@ def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), leaf_t
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     lines = texts.mapInArrow(partial(_descend, tree), _LINES)
-    sizes = lines.groupBy("leaf").agg(F.sum(F.size("fields")).alias("tokens"))
-    large = materialize(sizes.where(F.col("tokens") > leaf_tokens).select("leaf"))
+    sizes = materialize(lines.groupBy("leaf").agg(F.count("*").alias("lines"), F.sum(F.size("fields")).alias("tokens")))
+    fair_share = max((sizes.agg(F.sum("lines")).first()[0] or 0) // task_count(texts), _FEW_LINES)
+    large = sizes.where((F.col("tokens") > leaf_tokens) | (F.col("lines") > fair_share)).select("leaf")
     large_leaves = large.count()
     large = broadcast_if_few(large, large_leaves)
 
