@@ -28,7 +28,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def spread_single_file(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     """Deal out a table that lies in one file, which is often one row group and would be read by one task."""
-    return rows.repartition(task_count(rows), key) if len(rows.inputFiles()) == 1 else rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, key) if len(rows.inputFiles()) == 1 else rows
 
 
 def task_count(rows: DataFrame, work: int = 0, work_per_task: int = 1) -> int:
