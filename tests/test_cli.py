@@ -43,6 +43,8 @@ def test_from_a_csv_export_to_every_report(run, tmp_path):
     assert [entry["execution_type"] for entry in answers["recent_runs"]] == ["BATCH_2", "BATCH_1"]
     (metrics,) = run("report", "sales_metrics", *lake, "--start", "2024-01-10", "--end", "2024-01-11")
     assert metrics["total_sales"] == 4.5
+    assert run("withdraw", *lake, "--batch-size", 2, 2)[0]["execution_context"] == {"rows_removed": 2}
+    assert run("status", *lake, *source)[0]["first_skipped_batch"] == 2
 
 
 def test_received_uploads_pass_the_audit_until_a_table_is_damaged(spark, run, tmp_path):

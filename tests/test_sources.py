@@ -19,7 +19,7 @@ from tillhouse.schemas import SOURCE
 from tillhouse.session import run_together
 from tillhouse.sources.bulk import bulk_load
 from tillhouse.sources.compaction import compact_table
-from tillhouse.sources.csv_files import read_csv, read_csv_with_positions, write_csv
+from tillhouse.sources.csv_files import read_csv_with_positions, write_csv
 from tillhouse.sources.json_records import export_records
 from tillhouse.sources.landing import read_upload_folder
 from tillhouse.sources.partitions import BucketedTable
@@ -197,7 +197,7 @@ def test_records_with_too_many_or_too_few_fields_are_quarantined(spark, lake, tm
 def test_a_csv_without_a_source_column_is_refused(spark, tmp_path):
     (tmp_path / "a.csv").write_text(HEADER.replace("UnitPrice", "Cost"))
     with pytest.raises(ValueError, match="unit_price"):
-        read_csv(spark, str(tmp_path))
+        read_csv_with_positions(spark, str(tmp_path))
 
 
 def test_the_csv_export_keeps_order_and_text(spark, tmp_path, as_if_large):

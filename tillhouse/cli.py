@@ -20,6 +20,7 @@ from tillhouse.plans.loading import upkeep
 from tillhouse.plans.loading.lake import Lake
 from tillhouse.plans.loading.loader import Loader, load_feed
 from tillhouse.plans.loading.uploads import load_uploads
+from tillhouse.plans.loading.withdrawal import withdraw_batches
 from tillhouse.plans.metadata import jobs as metadata
 from tillhouse.plans.metadata.activity import logged_request
 from tillhouse.plans.metadata.catalogue import refresh_own_catalogue
@@ -80,6 +81,12 @@ def receive(spark: SparkSession, arguments: Arguments) -> None:
     print(json.dumps(asdict(run), default=str))
 
 
+def withdraw(spark: SparkSession, arguments: Arguments) -> None:
+    """Take loaded batches back out of staging, the fact table and the dimensions."""
+    run = withdraw_batches(Lake(spark, arguments.lake), arguments.batches, arguments.batch_size)
+    print(json.dumps(asdict(run), default=str))
+
+
 def status(spark: SparkSession, arguments: Arguments) -> None:
     """Show the table sizes, the progress through a source, and the next batch."""
     _print(_loader(spark, arguments).status())
@@ -171,7 +178,7 @@ def _parser() -> argparse.ArgumentParser:
         options.set_defaults(action=action)
         for path in paths:
             options.add_argument(f"--{path}", required=True, metavar="PATH")
-        if "source" in paths:
+        if action in (load, status, withdraw):
             options.add_argument("--batch-size", type=int, default=BATCH_SIZE)
         return options
 
@@ -183,6 +190,7 @@ def _parser() -> argparse.ArgumentParser:
     batches.add_argument("--next", action="store_true")
     batches.add_argument("--all", action="store_true")
     command(status, "lake", "source")
+    command(withdraw, "lake").add_argument("batches", type=int, nargs="+", metavar="BATCH")
 
     deliveries = command(receive, "lake").add_mutually_exclusive_group(required=True)
     deliveries.add_argument("--uploads", metavar="PATH", help="a folder of CSV uploads")

@@ -7,7 +7,6 @@ from tillhouse.functions.lines import is_sale
 from tillhouse.functions.money import total
 from tillhouse.functions.sketches import distinct_estimate, distinct_sketch
 from tillhouse.functions.times import month_of
-from tillhouse.operators.joins import salted_join
 from tillhouse.schemas import Columns
 
 UNASSIGNED = "UNASSIGNED"
@@ -31,7 +30,7 @@ def region_rollup(transactions: DataFrame, countries: DataFrame) -> DataFrame:
         .agg(F.sum("total_amount").alias("amount"))
     )
     regions = countries.select("country", "region")
-    placed = salted_join(orders, regions, ["country"], "invoice_no", "left").fillna({"region": UNASSIGNED})
+    placed = orders.join(regions, "country", "left").fillna({"region": UNASSIGNED})
     # A row of nulls counts nowhere, but makes sure that there is a total even without sales.
     nothing = placed.sparkSession.range(1, numPartitions=1).select()
     level = F.expr("CASE grouping_id() WHEN 0 THEN 'COUNTRY' WHEN 1 THEN 'REGION' ELSE 'TOTAL' END")

@@ -1,5 +1,6 @@
 """Taking loaded batches back out of a lake, as if they had never been loaded."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.lines import batch_number, transaction_id
 from tillhouse.functions.times import month_of
+from tillhouse.operators.combine import literal_rows
 from tillhouse.plans.loading.fact import clustered
 from tillhouse.plans.loading.lake import MAIN_FEED, Lake
 from tillhouse.plans.loading.model import counted_lines, update_model
@@ -19,12 +21,15 @@ from tillhouse.sources.storage import materialize
 WITHDRAWAL_JOB = "BATCH_WITHDRAWAL"
 
 
-def withdraw_batches(lake: Lake, batches: DataFrame, batch_size: int = BATCH_SIZE) -> Run:
-    """Remove the main source's lines of each ``batch_number`` from staging, the fact table and the dimensions.
+def withdraw_batches(lake: Lake, batches: DataFrame | Sequence[int], batch_size: int = BATCH_SIZE) -> Run:
+    """Remove the main source's lines of these batches from staging, the fact table and the dimensions.
 
-    The run is logged with its ``rows_removed``. Staging is changed last, so a withdrawal that stopped still finds its
-    lines there when it is run again, and one that finished finds none. A withdrawn batch can be loaded again.
+    ``batches`` are numbers, or rows with a ``batch_number``. The run is logged with its ``rows_removed``. Staging is
+    changed last, so a withdrawal that stopped still finds its lines there when it is run again, and one that finished
+    finds none. A withdrawn batch can be loaded again.
     """
+    if not isinstance(batches, DataFrame):
+        batches = literal_rows(lake.spark, [{"batch_number": number} for number in batches], {"batch_number": "bigint"})
     with lake.writing(WITHDRAWAL_JOB, "MANUAL") as run:
         update_model(lake)
         numbers = materialize(batches.select(F.col("batch_number").alias("withdrawn_batch")).distinct())

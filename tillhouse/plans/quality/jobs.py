@@ -3,7 +3,6 @@
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.functions.times import utc_now
 from tillhouse.operators.combine import side_by_side
@@ -15,7 +14,7 @@ from tillhouse.plans.quality import audit, checks, profile, reconciliation, sket
 from tillhouse.schemas import SOURCE
 from tillhouse.session import run_together
 from tillhouse.settings import BATCH_SIZE, REPORTING_DATE
-from tillhouse.sources.csv_files import read_csv, write_csv
+from tillhouse.sources.csv_files import count_written, write_csv
 from tillhouse.sources.datasets import read_dataset
 from tillhouse.sources.storage import scratch_folder
 
@@ -33,8 +32,7 @@ def source_export_and_profile(spark: SparkSession, data_dir: str, output_dir: st
         lambda: profile.write_profile(lines, f"{folder}/profile", "invoice_lines", utc_now()),
         lambda: write_csv(lines, f"{folder}/csv"),
     )
-    exported = read_csv(spark, f"{folder}/csv").agg(F.count("*").alias("exported_rows"))
-    return side_by_side(summary, exported)
+    return side_by_side(summary, count_written(spark, f"{folder}/csv"))
 
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,16 +27,18 @@ def write_csv(lines: DataFrame, folder: str) -> None:
     conform(lines.orderBy("row_number_in_file"), SOURCE_TEXT).write.options(**_DIALECT).csv(folder, header=True)
 
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The eight source columns, as text, of CSV files that share one header. Lines end in LF or CRLF.
-
-    A record with more or fewer fields than the header has nulls in them, and its text in ``malformed_record``.
-    """
-    return _parsed(*_records(spark, path)).drop("line_no")
+def count_written(spark: SparkSession, folder: str) -> DataFrame:
+    """One row: the ``exported_rows`` in a folder that ``write_csv`` wrote, each of whose parts fits one task."""
+    parts = spark.read.options(**_DIALECT).csv(folder, ddl(SOURCE_TEXT), header=True, multiLine=True)
+    return parts.agg(F.count("*").alias("exported_rows"))
 
 
 def read_csv_with_positions(spark: SparkSession, path: str) -> DataFrame:
-    """Like ``read_csv``, with ``row_number_in_file`` counting records from 1 through the files in name order."""
+    """The eight source columns, as text, of CSV files that share one header. Lines end in LF or CRLF.
+
+    ``row_number_in_file`` counts records from 1 through the files in name order. A record with more or fewer fields
+    than the header has nulls in the source columns, and its text in ``malformed_record``.
+    """
     numbered = with_row_numbers(_parsed(*_records(spark, path)), ["line_no"], "row_number_in_file")
     return numbered.select("row_number_in_file", *SOURCE, MALFORMED_RECORD)
 
