@@ -20,6 +20,8 @@ TABLES = {
 # The most ids, or values of that size, that are sent to every executor: 16 MB before Spark's own overhead.
 BROADCAST_VALUES = 2_000_000
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` with its declared schema."""
@@ -32,6 +34,17 @@ def spread_single_file(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     return rows.repartition(cores, key) if len(rows.inputFiles()) == 1 else rows
 
 
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """The documents, in a session that sends texts to Python 4 MB at a time unless it has a setting of its own.
+
+    Spark's default is 64 MB, which every task holds twice outside the heap. Spark only reads the setting once a plan
+    runs, so it stays in the session.
+    """
+    if docs.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        docs.sparkSession.conf.set(_BATCH_SETTING, "4m")
+    return docs
+
+
 def task_count(rows: DataFrame, work: int = 0, work_per_task: int = 1) -> int:
     """The session's shuffle partitions, or as many more as keep a task's share of ``work`` within the bound."""
     return max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(work / work_per_task))

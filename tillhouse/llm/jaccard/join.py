@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import broadcast_if_few, one_row_per_id
+from tillhouse.llm.corpus import broadcast_if_few, in_small_batches, one_row_per_id
 from tillhouse.llm.jaccard.count_tree import CountTree, count_vectors
 from tillhouse.llm.jaccard.neighbourhoods import neighbourhoods
 from tillhouse.llm.jaccard.shingles import Similarity
@@ -98,7 +98,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def _prepare(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The members of each set, the representatives' places in neighbourhoods, and the texts that have a place."""
-    texts = one_row_per_id(docs.select(F.col("doc_id").cast("bigint"), "text"))
+    texts = one_row_per_id(in_small_batches(docs).select(F.col("doc_id").cast("bigint"), "text"))
 
     def describe(batches):
         for chunk in text_chunks(batches):
@@ -178,7 +178,7 @@ def _candidates(similarity: Similarity, rows: pa.Table) -> tuple[list[np.ndarray
     sides = [np.flatnonzero(rows["tile"].to_numpy() == tile) for tile in tiles]
     if not all(len(side) for side in sides):
         return [], []
-    sets = [own for chunk in text_chunks(rows.to_batches()) for own in similarity.sets(chunk["text"])]
+    sets = similarity.sets(rows["text"].combine_chunks())
     points = count_vectors(sets)
     trees = [CountTree(points, side) for side in sides]
     return sets, trees[0].join(trees[-1], similarity)

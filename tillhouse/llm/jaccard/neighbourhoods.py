@@ -29,7 +29,7 @@ from tillhouse.llm.words import mix, places_in_runs, run_bounds, text_chunks
 from tillhouse.sources.storage import materialize
 
 _SHINGLES_PER_TASK = 3_000_000
-_CHUNK_BYTES = 4 << 20
+_CHUNK_BYTES = 8 << 20
 # A shingle's key is its bucket and 32 more bits. Two shingles with one key can only add a candidate.
 _POSTINGS = "task int, bucket int, keys array<int>, doc_ids array<bigint>"
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from tillhouse.llm.words import chain, run_bounds, split_words
+from tillhouse.llm.words import chain, chunk_slices, run_bounds, split_words
 
 
 @dataclass(frozen=True)
@@ -25,6 +25,9 @@ class Similarity:
 
     def sets(self, texts: pa.Array) -> list[np.ndarray]:
         """Each text's distinct shingles, in ascending order."""
+        return [own for rows in chunk_slices(texts) for own in self._sets_of_chunk(texts[rows])]
+
+    def _sets_of_chunk(self, texts: pa.Array) -> list[np.ndarray]:
         found, gap = split_words(texts), self.words - 1
         # Zeros after each text keep shingles from running into the next, and complete the one shingle of a short text.
         spaced = np.zeros(len(found.starts) + gap * (len(texts) + 1), np.uint64)

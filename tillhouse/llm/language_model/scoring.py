@@ -8,18 +8,20 @@ commonest tokens go to every task, which also keeps the hot keys out of all shuf
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import one_row_per_id
+from tillhouse.llm.corpus import in_small_batches, one_row_per_id
 from tillhouse.llm.language_model.maxent import Shape, Vocabulary, context_gains, descend, tokenise
 from tillhouse.llm.words import run_bounds, sums_between, text_chunks
 from tillhouse.sources.storage import materialize
 
 _BLOCKS = 1024
+_CHUNKS_PER_COUNT = 48
 # A task's change is as large as the model however little it has read, so small partitions are read by one task.
 _TOKENS_PER_LEARNER = 4_000_000
 
@@ -45,7 +47,7 @@ def train_language_model(
     the counts do not. Rows without an id are left out, and of rows that share one the greatest text is taken. With no
     documents every token is unknown and has probability 1.
     """
-    texts = one_row_per_id(docs.select("doc_id", "text"))
+    texts = one_row_per_id(in_small_batches(docs).select("doc_id", "text"))
     partial_counts = texts.mapInArrow(_count_tokens, "token bigint, count bigint")
     counts = materialize(partial_counts.groupBy("token").agg(F.sum("count").alias("count")))
     train_tokens, distinct = counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
@@ -72,7 +74,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     unigram counts alone. Rows without an id are left out, and of rows that share one the greatest text is scored. Other
     columns are ignored; no documents give no rows.
     """
-    texts = one_row_per_id(docs.select(F.col("doc_id").cast("bigint"), "text"))
+    texts = one_row_per_id(in_small_batches(docs).select(F.col("doc_id").cast("bigint"), "text"))
     columns = "doc_id bigint, n_tokens bigint, n_common bigint, log_counts double, gain double, rare array<bigint>"
     scanned = materialize(texts.mapInArrow(partial(_scan, model.vocabulary, model.weights), columns))
 
@@ -95,8 +97,8 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_chunks(batches, 32 << 20):
-        tokens = np.concatenate([tokenise(chunk["text"]).hashes for chunk in text_chunks([batch])]).view(np.int64)
+    for parts in batched((tokenise(chunk["text"]).hashes for chunk in text_chunks(batches)), _CHUNKS_PER_COUNT):
+        tokens = np.concatenate(parts).view(np.int64)
         tokens.sort()
         runs = run_bounds(tokens)
         yield pa.record_batch({"token": tokens[runs[:-1]], "count": np.diff(runs)})

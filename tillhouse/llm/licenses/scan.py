@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tillhouse.llm.corpus import in_small_batches
 from tillhouse.llm.licenses.rules import RULES, Rule
 from tillhouse.llm.words import AT_PUNCTUATION, split_words, text_chunks
 
@@ -104,7 +105,8 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES, phrases: dict[
             detections = [listed(resolve([match for match in own if match.rule not in base_rules])) for own in matches]
             yield pa.record_batch([chunk["doc_id"], words.per_text, base, detections], schema=_SCAN)
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(scan, from_arrow_schema(_SCAN))
+    texts = in_small_batches(docs).select(F.col("doc_id").cast("bigint"), "text")
+    return texts.mapInArrow(scan, from_arrow_schema(_SCAN))
 
 
 def summarise_licenses(scanned: DataFrame) -> DataFrame:

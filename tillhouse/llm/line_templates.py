@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import broadcast_if_few, one_row_per_id, task_count
+from tillhouse.llm.corpus import broadcast_if_few, in_small_batches, one_row_per_id, task_count
 from tillhouse.llm.words import (
     AT_WHITE_SPACE_KEEPING_CASE,
     bounds_of,
@@ -66,7 +66,7 @@ def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), leaf_t
     tokens), ``n_documents`` and ``is_first``, which marks the template's first line in the document with the smallest
     id.
     """
-    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
+    texts = in_small_batches(docs).select(F.col("doc_id").cast("bigint"), "text")
     lines = texts.mapInArrow(partial(_descend, tree), _LINES)
     sizes = materialize(lines.groupBy("leaf").agg(F.count("*").alias("lines"), F.sum(F.size("fields")).alias("tokens")))
     fair_share = max((sizes.agg(F.sum("lines")).first()[0] or 0) // task_count(texts), _FEW_LINES)

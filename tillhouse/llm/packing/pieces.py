@@ -2,7 +2,7 @@
 
 import os
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillhouse.llm.corpus import one_row_per_id
+from tillhouse.llm.corpus import in_small_batches, one_row_per_id
 from tillhouse.llm.words import bounds_of, flat_bytes, places_in_runs, text_chunks
 
 ID_TYPE = np.dtype("<u4")
 
-_BATCH_BYTES = 48 << 20
+_CHUNKS_PER_VOCABULARY = 48
 _WORDS_PER_CALL = 64
 # Shows whether a tokenizer looks across white space, or keeps any of it.
 _PROBE = " It's  one, two\nthree\r\n\t4 5\x0b\x0c. . the end "
@@ -34,24 +34,21 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
-        for batch in text_chunks(batches, _BATCH_BYTES):
-            encoder, chunks = encoder or _Encoder(definition.value), list(text_chunks([batch]))
-            for chunk, (data, bounds) in zip(chunks, encoder.encode([chunk["text"].fill_null("") for chunk in chunks])):
-                ids, bounds = np.frombuffer(data, ID_TYPE), bounds // ID_TYPE.itemsize
-                yield _pieces(chunk["doc_id"], np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1, capacity)
-
-    texts = one_row_per_id(docs.select(F.col("doc_id").cast("bigint"), "text"))
+        for doc_ids, data, bounds in _Encoder(definition.value).encode(text_chunks(batches)):
+            ids, bounds = np.frombuffer(data, ID_TYPE), bounds // ID_TYPE.itemsize
+            yield _pieces(doc_ids, np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1, capacity)
+
+    texts = one_row_per_id(in_small_batches(docs).select(F.col("doc_id").cast("bigint"), "text"))
     return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
 
 
-def _pieces(doc_ids: pa.Array, ids: np.ndarray, lengths: np.ndarray, capacity: int) -> pa.RecordBatch:
+def _pieces(doc_ids: np.ndarray, ids: np.ndarray, lengths: np.ndarray, capacity: int) -> pa.RecordBatch:
     counts = -(-lengths // capacity)
     pieces = places_in_runs(counts)
     sizes = np.minimum(np.repeat(lengths, counts) - pieces * capacity, capacity)
     return pa.record_batch(
         {
-            "doc_id": np.repeat(doc_ids.to_numpy(), counts),
+            "doc_id": np.repeat(doc_ids, counts),
             "piece": pieces.astype(np.int32),
             "start": pieces * capacity,
             "length": sizes,
@@ -71,17 +68,18 @@ class _Encoder:
         whole, *words = self._each_text([_PROBE, *_PROBE.split()]).to_pylist()
         self.by_word = whole == b"".join(words) and words == self._each_word(pa.array(_PROBE.split())).to_pylist()
 
-    def encode(self, chunks: list[pa.Array]) -> Iterator[tuple[memoryview, np.ndarray]]:
-        """For each chunk of texts, the bytes of their ids end to end and the bounds of each text in them."""
+    def encode(self, chunks: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, memoryview, np.ndarray]]:
+        """For each chunk its ``doc_id`` values, the bytes of their ids end to end, and each text's bounds in those."""
+        texts = ((chunk["doc_id"].to_numpy().copy(), chunk["text"].fill_null("")) for chunk in chunks)
         if not self.by_word:
-            yield from (flat_bytes(self._each_text(texts.to_pylist())) for texts in chunks)
+            yield from ((doc_ids, *flat_bytes(self._each_text(own.to_pylist()))) for doc_ids, own in texts)
             return
-        split = pc.ascii_split_whitespace(pa.concat_arrays(chunks))
-        words, text_bounds = split.flatten().dictionary_encode(), bounds_of(split.value_lengths().to_numpy())
-        ids_of_word = self._each_word(words.dictionary)
-        for first, end in pairwise(bounds_of([len(texts) for texts in chunks])):
-            data, word_bounds = flat_bytes(ids_of_word.take(words.indices[text_bounds[first] : text_bounds[end]]))
-            yield data, word_bounds[text_bounds[first : end + 1] - text_bounds[first]]
+        for group in batched(((doc_ids, *_numbered_words(own)) for doc_ids, own in texts), _CHUNKS_PER_VOCABULARY):
+            unified = pa.chunked_array([words for _, words, _ in group]).unify_dictionaries().chunks
+            ids_of_word = self._each_word(unified[0].dictionary)
+            for (doc_ids, _, text_bounds), words in zip(group, unified, strict=True):
+                data, word_bounds = flat_bytes(ids_of_word.take(words.indices))
+                yield doc_ids, data, word_bounds[text_bounds]
 
     def _each_text(self, texts: list[str]) -> pa.Array:
         encodings = (self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
@@ -101,6 +99,12 @@ class _Encoder:
         return _id_lists(np.concatenate(ids), np.concatenate(counts))
 
 
+def _numbered_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words and each text's bounds among them. Only this is held while a vocabulary is gathered, not the texts."""
+    split = pc.ascii_split_whitespace(texts)
+    return split.flatten().dictionary_encode(), bounds_of(split.value_lengths().to_numpy())
+
+
 def _id_lists(ids: np.ndarray, sizes: np.ndarray) -> pa.Array:
     buffers = [None, pa.py_buffer(bounds_of(sizes) * ID_TYPE.itemsize), pa.py_buffer(ids)]
     return pa.Array.from_buffers(pa.large_binary(), len(sizes), buffers)

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import broadcast_if_few, one_row_per_id
+from tillhouse.llm.corpus import broadcast_if_few, in_small_batches, one_row_per_id
 from tillhouse.llm.toxicity.machine import FactorizationMachine, Training, fit
 from tillhouse.llm.words import AT_PUNCTUATION, chunk_slices, mix, run_bounds, split_words, text_chunks
 from tillhouse.sources.storage import materialize
@@ -60,7 +60,7 @@ def train_toxicity(
     known = labels.select("doc_id", F.col("toxic").cast("int")).dropna()
     verdicts = known.groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic"))
     drawn = broadcast_if_few(verdicts.orderBy(F.xxhash64("doc_id")).limit(sample_rows), sample_rows)
-    sample = one_row_per_id(materialize(docs.select("doc_id", "text").join(drawn, "doc_id")))
+    sample = one_row_per_id(materialize(in_small_batches(docs).select("doc_id", "text").join(drawn, "doc_id")))
     terms, values = _choose_terms(sample, telling_terms, common_terms)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,13 +79,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     Rows with null or repeated ids are treated like any other. Other columns are ignored; no rows give no rows.
     """
-    scored = docs.select("doc_id", model.score(F.col("text")).alias("score"))
+    scored = in_small_batches(docs).select("doc_id", model.score(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """The rows that the model does not predict to be toxic, with all their columns."""
-    return docs.where(model.score(F.col("text")) < THRESHOLD)
+    return in_small_batches(docs).where(model.score(F.col("text")) < THRESHOLD)
 
 
 def _terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

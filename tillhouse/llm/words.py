@@ -85,6 +85,8 @@ def chunk_slices(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[sl
 
 def text_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """The rows of a task in chunks with about ``chunk_bytes`` of ``text``."""
+    # Python workers are reused, and Arrow would keep what earlier tasks needed on top of what this one allocates.
+    pa.default_memory_pool().release_unused()
     return (batch[rows] for batch in batches for rows in chunk_slices(batch["text"], chunk_bytes))
 
 
