@@ -27,10 +27,10 @@ from tillhouse.llm.words import text_chunks
 from tillhouse.operators.graphs import connected_components
 from tillhouse.sources.storage import materialize
 
-# The size of a tile, where a document counts once and once more for each thousand shingles.
-TILE_SIZE = 1000
+# The size of a tile, where a document counts once and once more for every 4,000 shingles.
+TILE_SIZE = 250
 
-_WEIGHT = "1 + n_shingles div 1000"
+_WEIGHT = "1 + n_shingles div 4000"
 _LINKS = "left_id bigint, right_id bigint, intersection_size bigint, union_size bigint"
 _MERGERS = "source bigint, target bigint"
 
