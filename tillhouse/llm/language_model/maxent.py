@@ -37,6 +37,10 @@ class Shape:
     features: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,), (3,))
     smoothing: float = 0.1
 
+    def __post_init__(self):
+        if self.classes < 2 or self.classes % 2 or self.hash_bits < 10:
+            raise ValueError("the model needs an even number of classes and at least 10 hash bits")
+
     def zero_weights(self) -> np.ndarray:
         """Weights travel at half precision; tasks compute at single precision."""
         return np.zeros((1 << self.hash_bits, self.classes), np.float16)
@@ -128,11 +132,12 @@ def descend(vocabulary: Vocabulary, weights: np.ndarray, visits: np.ndarray, tok
 
     As in AdaGrad, a row's steps shrink with the root of its visits, so frequent features settle while rare ones learn.
     """
-    columns = np.arange(vocabulary.shape.classes)
+    # Scattered additions are paid for one by one, so two neighbouring weights are added as one complex number.
+    paired, columns = weights.view(np.complex64).reshape(-1), np.arange(vocabulary.shape.classes // 2)
     for choices in _choices(vocabulary, tokens, vocabulary.find(tokens)):
         gradients = choices.probabilities(weights)
         gradients[choices.taken] -= 1
         for rows in choices.rows:
             np.add.at(visits, rows, 1)
             steps = gradients * (-rate / np.sqrt(visits[rows] + 8, dtype=np.float32))[:, None]
-            np.add.at(weights.reshape(-1), (rows[:, None] * len(columns) + columns).ravel(), steps.ravel())
+            np.add.at(paired, (rows[:, None] * len(columns) + columns).ravel(), steps.view(np.complex64).ravel())
