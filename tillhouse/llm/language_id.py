@@ -9,7 +9,7 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import broadcast_if_few
+from tillhouse.llm.corpus import broadcast_if_few, in_small_batches
 from tillhouse.llm.words import AT_PUNCTUATION, split_words, text_chunks
 from tillhouse.sources.storage import materialize
 
@@ -33,8 +33,12 @@ def train_dictionaries(
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_HAS_LETTER))
     usable = usable.select("lang", "text", F.xxhash64("doc_id").alias("draw"))
+    draws = materialize(usable.drop("text"))
+    # About twice the sample is drawn where the rows lie, so that no language's documents meet in one task.
+    counted = draws.join(materialize(draws.groupBy("lang").count()), "lang")
+    likely = counted.where(F.pmod("draw", "count") < 2 * sample_per_language)
     by_draw = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    drawn = usable.select("lang", "draw", by_draw.alias("turn")).where(F.col("turn") <= sample_per_language)
+    drawn = likely.select("lang", "draw", by_draw.alias("turn")).where(F.col("turn") <= sample_per_language)
     sample = usable.join(broadcast_if_few(materialize(drawn)), ["lang", "draw"], "left_semi")
 
     words = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)))
@@ -73,7 +77,7 @@ def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], min_marg
             yield pa.record_batch(columns, ["doc_id", "has_letter", "best", "saved"])
 
     rows = docs.select(F.col("doc_id").cast("bigint"), F.col("text").rlike(_HAS_LETTER).alias("has_letter"), "text")
-    compared = rows.mapInArrow(classify, "doc_id bigint, has_letter boolean, best string, saved double")
+    compared = in_small_batches(rows).mapInArrow(classify, "doc_id long, has_letter boolean, best string, saved double")
     lang = F.when(F.col("has_letter"), F.col("best")).otherwise(UNDETERMINED)
     margin = F.when(F.col("has_letter"), F.col("saved")).otherwise(0.0)
     return compared.select(
