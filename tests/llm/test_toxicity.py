@@ -15,7 +15,8 @@ from tests.support import frame, rows_of, sample_dir
 from tillhouse.llm import jobs
 from tillhouse.llm.corpus import read_table
 from tillhouse.llm.toxicity.classifier import drop_toxic, score_toxicity, train_toxicity
-from tillhouse.llm.toxicity.machine import FactorizationMachine, Training
+from tillhouse.llm.toxicity.machine import FactorizationMachine, Training, fit
+from tillhouse.llm.words import bounds_of
 
 
 def labels(spark, rows):
@@ -52,6 +53,15 @@ def test_words_that_are_only_toxic_in_pairs_need_the_factors(spark, rank, accura
     assert accuracies[0] <= np.mean([predicted == verdicts[pairs[n]] for n, predicted in held_out]) <= accuracies[1]
 
 
+@pytest.mark.parametrize("training, convicts", [(Training(), True), (Training(dropout=0), False)])
+def test_an_insult_that_was_only_seen_beside_others_convicts_alone_thanks_to_dropout(training, convicts):
+    rows = [[0, 1, 2, 3]] * 30 + [[0]] * 70 + [[0, 4]] * 100
+    toxic = np.array([1 in row for row in rows])
+    machine = fit(np.concatenate(rows), bounds_of([len(row) for row in rows]), toxic, np.ones(5), training)
+    clean, insulting = machine.predict(np.array([0, 4, 0, 3]), np.array([0, 2, 4]))
+    assert clean < 0.5 and (insulting >= 0.5) == convicts
+
+
 def test_held_out_documents_are_judged_well(spark):
     scored = jobs.document_toxicity(spark, sample_dir("sf0.1")).where("held_out")
     counts = scored.join(read_table(spark, sample_dir("sf0.1"), "labels"), "doc_id").groupBy("toxic").avg("predicted")

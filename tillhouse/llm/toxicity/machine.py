@@ -13,14 +13,19 @@ from tillhouse.llm.words import bounds_of, places_in_runs, sums_between
 
 @dataclass(frozen=True)
 class Training:
-    """Mini-batch Adam on the logistic loss. ``shrinkage`` is the L1 penalty on weights, ``decay`` the L2 on factors."""
+    """Mini-batch Adam on the logistic loss. ``shrinkage`` is the L1 penalty on weights, ``decay`` the L2 on factors.
+
+    ``dropout`` is the share of terms hidden from each step. Toxic texts tend to hold several insults, and without it
+    the commonest would explain the label while the rare ones stayed too weak to convict a text alone.
+    """
 
     rank: int = 4
     steps: int = 600
     batch_rows: int = 256
     learning_rate: float = 0.05
-    shrinkage: float = 1e-4
+    shrinkage: float = 1e-5
     decay: float = 1e-3
+    dropout: float = 0.2
 
 
 @dataclass
@@ -72,7 +77,8 @@ def fit(
     for step in range(1, training.steps + 1 if len(labels) else 0):
         rows = random.integers(len(labels), size=training.batch_rows)
         present = columns[np.repeat(bounds[rows], sizes[rows]) + places_in_runs(sizes[rows])].astype(np.intp)
-        gradients = machine.gradients(present, bounds_of(sizes[rows]), labels[rows])
+        shown = random.random(len(present)) >= training.dropout
+        gradients = machine.gradients(present[shown], bounds_of(shown)[bounds_of(sizes[rows])], labels[rows])
         gradients[1] += training.shrinkage * np.sign(machine.weights)
         gradients[2] += training.decay * machine.factors
         rate = 2 * training.learning_rate * (1 - step / (training.steps + 1))
