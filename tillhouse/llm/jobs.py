@@ -18,8 +18,9 @@ from tillhouse.llm.language_model.scoring import score_texts, train_language_mod
 from tillhouse.llm.licenses.scan import scan_licenses, summarise_licenses
 from tillhouse.llm.line_templates import drop_recurring_lines
 from tillhouse.llm.packing.pieces import token_pieces
-from tillhouse.llm.packing.sequences import pack
+from tillhouse.llm.packing.sequences import assemble, pack
 from tillhouse.llm.toxicity.classifier import score_toxicity, train_toxicity
+from tillhouse.sources.storage import materialize
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
@@ -56,6 +57,11 @@ def sequence_layout(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
     return layout_of(read_documents(spark, data_dir), tokenizer_dir)
 
 
+def training_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The token ids of each training sequence, and the offsets at which its documents begin."""
+    return sequences_of(read_documents(spark, data_dir), tokenizer_dir)
+
+
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each document for toxicity, having learned from the labels of four fifths of them."""
     docs, held_out = read_documents(spark, data_dir), in_fold(5, 0)
@@ -84,9 +90,13 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layout_of(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack documents, with a checksum in place of each piece's ids. The folder defaults to ``TOKENIZER_DIR``."""
-    tokenizer_path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = token_pieces(docs, tokenizer_path, SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pack(_pieces_of(docs, tokenizer_dir).withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def sequences_of(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The sequences that ``layout_of`` describes, with their token ids. The texts are tokenised once."""
+    pieces = materialize(_pieces_of(docs, tokenizer_dir))
+    return assemble(pieces, pack(pieces.drop("ids"), SEQUENCE_TOKENS))
 
 
 def with_char_counts(cleaned: DataFrame) -> DataFrame:
@@ -94,5 +104,10 @@ def with_char_counts(cleaned: DataFrame) -> DataFrame:
     return cleaned.withColumn("n_chars", F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("n_chars")))
 
 
+def _pieces_of(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    tokenizer_path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return token_pieces(docs, tokenizer_path, SEQUENCE_TOKENS, END_OF_DOCUMENT)
+
+
 def _marking(result: DataFrame, held_out: Column) -> DataFrame:
     return result.select("doc_id", held_out.alias("held_out"), *result.columns[1:])
