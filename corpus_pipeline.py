@@ -57,7 +57,16 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written to shared storage, where the next stage reads it."""
+    return _apply(STAGES, spark, sf_dir)
+
+
+def clean_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The documents as they reach the packing. ``tillhouse.llm.jobs.sequences_of`` turns them into token ids."""
+    return _apply(STAGES[:-1], spark, sf_dir)
+
+
+def _apply(stages: list[tuple], spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
+    for _, stage in stages:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
