@@ -1,11 +1,13 @@
 """Each stage of the pipeline removes what was planted for it and nothing else. The insults are made up for the test."""
 
 import random
+import zlib
 
 import corpus_pipeline
 from tests.llm.corpora import ODD_TEXTS, prose, write_corpus
 from tests.support import rows_of
 from tillhouse.llm.corpus import read_table
+from tillhouse.llm.jobs import sequences_of
 from tillhouse.sources.storage import materialize
 
 
@@ -41,5 +43,18 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     }
 
 
+def test_the_sequences_of_the_clean_documents_are_those_that_the_layout_describes(spark, tmp_path):
+    draw = random.Random(2)
+    texts = [" ".join(prose(draw, words)) for words in (5, 40, 200, 300, 350, 900)]
+    rows = [(n, text, None, None, None) for n, text in enumerate([*texts, texts[1], None])]
+    data_dir = write_corpus(tmp_path, documents=rows)
+    ids = dict(rows_of(sequences_of(corpus_pipeline.clean_documents(spark, data_dir)), "sequence_id", "ids"))
+    layout = corpus_pipeline.run(spark, data_dir).collect()
+    assert {piece.doc_id for piece in layout} == {0, 1, 2, 3, 4, 5, 7}
+    assert sum(map(len, ids.values())) == 4 * sum(piece.length for piece in layout)
+    for piece in layout:
+        assert zlib.crc32(ids[piece.sequence_id][4 * piece.offset :][: 4 * piece.length]) == piece.ids_crc32
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).isEmpty()
