@@ -107,11 +107,15 @@ def catalog_change_impact(
 ) -> DataFrame:
     """How many objects and recent queries a change to each catalogued object would reach, and which are unused.
 
-    The dependencies come from the lake's lineage table, which is brought up to date if the edges have changed.
+    The dependencies come from the lake's lineage table, which is brought up to date if the edges have changed. Without
+    a lake nobody could read that table again, so they are only counted.
     """
-    lake = open_lake(spark, lake_root)
     catalog, edges, activity = (read_dataset(spark, data_dir, name) for name in _CATALOGUE_INPUTS)
-    paths = lineage.store_dependencies(lake.lineage, edges, lake.clock())
+    if lake_root:
+        lake = open_lake(spark, lake_root)
+        paths = lineage.store_dependencies(lake.lineage, edges, lake.clock())
+    else:
+        paths = lineage.dependencies(edges)
     return lineage.change_impact(catalog, paths, materialize(usage.usage_by_object(activity, as_of)))
 
 
