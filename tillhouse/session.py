@@ -24,6 +24,9 @@ TUNING = LISTING | {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+_EXCLUDED_RULES = "spark.sql.optimizer.excludedRules"
+_LOCAL_EVALUATION = "org.apache.spark.sql.catalyst.optimizer.ConvertToLocalRelation"
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master`` the one given to ``spark-submit`` is used."""
@@ -41,7 +44,10 @@ def overridden(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
         yield
     finally:
         for key, value in originals.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
@@ -49,6 +55,8 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 
     Every step ends before the first failure is raised, so none is still writing when the caller reacts.
     """
-    with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
+    # The optimizer would evaluate in-memory frames itself, and steps that share one would race in its ``to_json``.
+    excluded = ",".join(filter(None, [spark.conf.get(_EXCLUDED_RULES), _LOCAL_EVALUATION]))
+    with overridden(spark, {_EXCLUDED_RULES: excluded}), ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]
