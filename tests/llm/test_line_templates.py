@@ -11,23 +11,35 @@ from tests.support import assert_same_rows, rows_of
 from tillhouse.llm.line_templates import TemplateTree, drop_recurring_lines, recurring_lines
 
 
+def plain_votes(lines: list[tuple], tree: TemplateTree) -> list[tuple]:
+    voters, counted = defaultdict(set), []
+    for doc_id, _, node, tokens in lines:
+        for field in enumerate(tokens):
+            voters[node, field].add(doc_id)
+    for doc_id, line_no, node, tokens in lines:
+        votes = [0 if token == "<masked>" else len(voters[node, (place, token)]) for place, token in enumerate(tokens)]
+        masked, support = tokens.count("<masked>"), 0
+        for least in votes:
+            fixed = sum(count >= least for count in votes)
+            if 100 * fixed >= tree.fixed_percent * (len(tokens) - masked) and fixed >= masked:
+                support = max(support, least)
+        counted.append((doc_id, line_no, node, tokens, votes, support))
+    return counted
+
+
 def plain_recurring_lines(texts: list[str | None], tree: TemplateTree) -> list[tuple]:
-    lines, voters, instances = [], defaultdict(set), defaultdict(list)
+    lines, branched, instances = [], [], defaultdict(list)
     for doc_id, text in enumerate(texts):
         for line_no, line in enumerate((text or "").split("\n")):
             if tokens := ["<masked>" if re.search(rb"[0-9@/]", token) else token for token in line.encode().split()]:
                 lines.append((doc_id, line_no, (len(tokens), *tokens[: tree.leading_tokens]), tokens))
-    for doc_id, _, leaf, tokens in lines:
-        for field in enumerate(tokens):
-            voters[leaf, field].add(doc_id)
-    for doc_id, line_no, leaf, tokens in lines:
-        template = tuple(
-            token if token == "<masked>" or len(voters[leaf, (place, token)]) >= tree.min_documents else "<varied>"
-            for place, token in enumerate(tokens)
-        )
-        varied, masked = template.count("<varied>"), template.count("<masked>")
-        if tree.is_template(len(template) - varied - masked, varied, masked):
-            instances[leaf, template].append((doc_id, line_no))
+    for doc_id, line_no, leaf, tokens, votes, support in plain_votes(lines, tree):
+        if support >= tree.min_documents:
+            place = votes.index(support)
+            branched.append((doc_id, line_no, (leaf, place, tokens[place]), tokens))
+    for doc_id, line_no, (leaf, *_), tokens, votes, support in plain_votes(branched, tree):
+        template = tuple("<varied>" if 0 < count < support else token for token, count in zip(tokens, votes))
+        instances[leaf, template].append((doc_id, line_no))
     return [
         (*place, [n for n, token in enumerate(template) if isinstance(token, str)], count, place == min(places))
         for (_, template), places in instances.items()
@@ -64,6 +76,19 @@ def test_variable_fields_are_generalised_and_prose_stays(spark, keep_first):
     assert rows_of(cleaned, "doc_id", "text", "n_lines", "n_dropped") == expected
 
 
+@pytest.mark.parametrize("count, leaf_tokens", [(200, 10**9), (1000, 10**9), (10_000, 0)])
+def test_variable_words_are_generalised_however_often_each_occurs(spark, count, leaf_tokens):
+    draw = random.Random(3)
+    names, topics = prose(draw, 500), prose(draw, 200)
+    forms = ["This entry was posted by {} and is filed under {}"] * count
+    forms += ["This entry got comments from {} but none mention any {}"] * 12
+    texts = [form.format(draw.choice(names), draw.choice(topics)) for form in forms]
+    found = recurring_lines(documents(spark, texts), leaf_tokens=leaf_tokens)
+    assert rows_of(found, "doc_id", "wildcards", "is_first") == [
+        (n, [5, 10], n in (0, count)) for n in range(len(texts))
+    ]
+
+
 def test_odd_texts_and_other_columns_pass_unchanged(spark):
     docs = documents(spark, [*ODD_TEXTS, "a refrain\n" * 9])
     cleaned = drop_recurring_lines(docs)

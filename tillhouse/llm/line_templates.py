@@ -2,8 +2,12 @@
 
 As in Drain (He et al., 2017), a line descends a tree of fixed depth: first by its number of tokens, then by its leading
 tokens. In the leaf, its variable fields become wildcards. Drain finds those by comparing lines in the order of their
-arrival. Here a token is variable unless enough documents have it at the same place in the same leaf, which gives one
-result for any order and partitioning. Lines whose template recurs across documents are then dropped.
+arrival. Here they are found by counting, which gives one result for any order and partitioning.
+
+A token's votes are the documents that have it at the same place. A line's support is the most votes that enough of its
+tokens for a template all reach. The first token with just that many votes in the leaf leads on to a branch, which parts
+the templates that share a leaf. There the votes are counted again, and a token with fewer than its line's support is
+variable, however often it occurs. Lines whose template recurs across documents are then dropped.
 """
 
 from collections.abc import Iterable, Iterator
@@ -13,7 +17,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import broadcast_if_few, in_small_batches, one_row_per_id, task_count
@@ -46,17 +50,21 @@ _LINES = "doc_id bigint, line_no int, leaf bigint, fields array<int>"
 class TemplateTree:
     """The tree's depth, and when a line counts as an instance of a recurring template.
 
-    A token is fixed, and a template recurs, from ``min_documents`` different documents on. At least ``fixed_percent``
-    of a template's unmasked tokens are fixed, and it has no more masked tokens than fixed ones. So neither prose that
-    merely begins alike nor rows of figures count as templates.
+    A template recurs from ``min_documents`` different documents on. At least ``fixed_percent`` of its unmasked tokens
+    are fixed, and it has no more masked tokens than fixed ones. So neither prose that merely begins alike nor rows of
+    figures count as templates.
     """
 
     leading_tokens: int = 2
     min_documents: int = 5
     fixed_percent: int = 70
 
-    def is_template(self, fixed, varied, masked):
-        return (100 * fixed >= self.fixed_percent * (fixed + varied)) & (fixed >= masked)
+    def fewest_fixed(self, tokens: np.ndarray | Column, masked: np.ndarray | Column) -> np.ndarray | Column:
+        """How many of a line's tokens must be fixed."""
+        hundredths = self.fixed_percent * (tokens - masked)
+        if isinstance(tokens, Column):
+            return F.greatest(F.ceil(hundredths / 100).cast("int"), masked, F.lit(1))
+        return np.maximum((hundredths + 99) // 100, masked).clip(1)
 
 
 def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), leaf_tokens: int = LEAF_TOKENS) -> DataFrame:
@@ -153,37 +161,72 @@ def _generalise_small_leaves(tree: TemplateTree, batches: Iterable[pa.RecordBatc
     """The lines that are instances of a template, with their varied fields replaced."""
     for lines in _whole_leaves(batches):
         per_leaf = np.diff(run_bounds(lines["leaf"].to_numpy()))
-        lines = lines.filter(np.repeat(per_leaf >= tree.min_documents, per_leaf)).sort_by("doc_id")
-        lengths, fields = lines["fields"].value_lengths().to_numpy(), lines["fields"].flatten().to_numpy()
-        leaves, doc_ids = (np.repeat(lines[name].to_numpy().view(np.uint64), lengths) for name in ("leaf", "doc_id"))
-        votes = chain(leaves, (places_in_runs(lengths) << 32 | fields).view(np.uint64))
-
-        order = np.argsort(votes, kind="stable")
-        tallies = run_bounds(votes[order])
-        is_new_voter = np.zeros(len(order) + 1, bool)
-        is_new_voter[tallies] = is_new_voter[run_bounds(doc_ids[order])] = True
-        documents = np.empty(len(order), np.int64)
-        documents[order] = np.repeat(sums_between(is_new_voter[:-1], tallies), np.diff(tallies))
-
-        general = np.where((documents >= tree.min_documents) | (fields == _MASKED), fields, np.int32(_VARIED))
-        bounds = bounds_of(lengths)
-        kinds = (sums_between(kind, bounds) for kind in (general > _MASKED, general == _VARIED, general == _MASKED))
-        lines = lines.drop_columns("fields").append_column("fields", pa.ListArray.from_arrays(bounds, general))
-        yield lines.filter(tree.is_template(*kinds))
+        lines = lines.filter(np.repeat(per_leaf, per_leaf) >= tree.min_documents).sort_by("doc_id")
+        tokens, votes, support = _count_votes(tree, lines, lines["leaf"].to_numpy().view(np.uint64))
+        lengths = _lengths(lines)
+        at_support = np.flatnonzero(votes == np.repeat(support, lengths))
+        branches = mix(tokens[at_support[np.searchsorted(at_support, bounds_of(lengths)[:-1])]])
+        supported = support >= tree.min_documents
+
+        lines, lengths = lines.filter(supported), lengths[supported]
+        _, votes, support = _count_votes(tree, lines, branches[supported])
+        fields = lines["fields"].flatten().to_numpy()
+        general = np.where((votes >= np.repeat(support, lengths)) | (fields == _MASKED), fields, np.int32(_VARIED))
+        general = pa.ListArray.from_arrays(bounds_of(lengths), general)
+        yield lines.drop_columns("fields").append_column("fields", general)
+
+
+def _lengths(lines: pa.RecordBatch) -> np.ndarray:
+    return lines["fields"].value_lengths().to_numpy()
+
+
+def _count_votes(tree: TemplateTree, lines: pa.RecordBatch, nodes: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each token's hash with its node and place, its votes there, and each line's support. Lines come by document."""
+    lengths, fields = _lengths(lines), lines["fields"].flatten().to_numpy()
+    doc_ids = np.repeat(lines["doc_id"].to_numpy(), lengths)
+    tokens = chain(np.repeat(nodes, lengths), (places_in_runs(lengths) << 32 | fields).view(np.uint64))
+
+    order = np.argsort(tokens, kind="stable")
+    tallies = run_bounds(tokens[order])
+    is_new_voter = np.zeros(len(order) + 1, bool)
+    is_new_voter[tallies] = is_new_voter[run_bounds(doc_ids[order])] = True
+    votes = np.empty(len(order), np.int64)
+    votes[order] = np.repeat(sums_between(is_new_voter[:-1], tallies), np.diff(tallies))
+    votes[fields == _MASKED] = 0
+
+    # With the line's number in the high bits, one sort ranks the votes within every line.
+    bounds, numbers = bounds_of(lengths), np.arange(len(lengths)) << 32
+    ranked = np.sort(np.repeat(numbers, lengths) - votes)
+    fewest_fixed = tree.fewest_fixed(lengths, sums_between(fields == _MASKED, bounds))
+    return tokens, votes, numbers - ranked[bounds[:-1] + fewest_fixed - 1]
 
 
 def _generalise_large_leaves(tree: TemplateTree, lines: DataFrame) -> DataFrame:
     """The same for leaves of any size: votes are added up before they are shuffled, and no leaf is brought together."""
-    tokens = lines.select("doc_id", "line_no", "leaf", F.posexplode("fields").alias("place", "field"))
-    votes = tokens.groupBy("leaf", "place", "field").agg(F.count_distinct("doc_id").alias("documents"))
-    fixed = materialize(votes.where(F.col("documents") >= tree.min_documents))
-    stays = F.col("documents").isNotNull() | (F.col("field") == _MASKED)
-    general = F.when(stays, F.col("field")).otherwise(_VARIED)
-    kinds = (F.count_if(kind) for kind in (general > _MASKED, general == _VARIED, general == _MASKED))
-    in_order = F.sort_array(F.collect_list(F.struct("place", general.alias("field"))))
+    in_leaves = _join_votes(tree, lines.withColumn("node", F.col("leaf")))
+    place = F.array_position("votes", F.col("support")) - 1
+    branch = F.xxhash64("leaf", place, F.col("fields")[place]).alias("node")
+    supported = in_leaves.where(F.col("support") >= tree.min_documents)
+
+    in_branches = _join_votes(tree, materialize(supported.select(*lines.columns, branch)))
+    is_fixed = F.zip_with("votes", F.array_repeat("support", F.size("votes")), lambda votes, support: votes >= support)
+    general = F.zip_with(
+        "fields", is_fixed, lambda field, fixed: F.when(fixed | (field == _MASKED), field).otherwise(_VARIED)
+    )
+    return in_branches.select("doc_id", "line_no", "leaf", general.alias("fields"))
+
+
+def _join_votes(tree: TemplateTree, lines: DataFrame) -> DataFrame:
+    """Stored lines with the ``votes`` of their tokens in their ``node``, and with their ``support``."""
+    tokens = lines.select("doc_id", "line_no", "leaf", "node", F.posexplode("fields").alias("place", "field"))
+    is_masked = F.col("field") == _MASKED
+    tallies = tokens.where(~is_masked).groupBy("node", "place", "field").agg(F.count_distinct("doc_id").alias("votes"))
+    votes = F.when(is_masked, 0).otherwise(F.coalesce("votes", F.lit(1))).alias("votes")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "field", votes)))
     rebuilt = (
-        tokens.join(fixed, ["leaf", "place", "field"], "left")
+        tokens.join(materialize(tallies.where("votes > 1")), ["node", "place", "field"], "left")
         .groupBy("doc_id", "line_no", "leaf")
-        .agg(in_order["field"].alias("fields"), tree.is_template(*kinds).alias("is_template"))
+        .agg(in_order.alias("tokens"), tree.fewest_fixed(F.count("*"), F.count_if(is_masked)).alias("fewest_fixed"))
+        .withColumns({"fields": F.col("tokens.field"), "votes": F.col("tokens.votes")})
     )
-    return rebuilt.where("is_template").drop("is_template")
+    return rebuilt.withColumn("support", F.sort_array("votes", asc=False)[F.col("fewest_fixed") - 1])
