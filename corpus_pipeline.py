@@ -13,7 +13,7 @@ from tillhouse.llm.corpus import read_table
 from tillhouse.llm.decontamination import drop_contaminated
 from tillhouse.llm.jaccard.join import drop_near_duplicates
 from tillhouse.llm.jobs import layout_of, read_documents, with_char_counts
-from tillhouse.llm.line_templates import drop_recurring_lines
+from tillhouse.llm.line_templates import TemplateTree, drop_recurring_lines
 from tillhouse.llm.toxicity.classifier import drop_toxic, train_toxicity
 from tillhouse.sources.storage import materialize
 
@@ -26,14 +26,20 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the lines of recurring templates, and the documents that consisted of nothing else."""
-    cleaned = with_char_counts(drop_recurring_lines(docs.select(COLUMNS)))
-    return cleaned.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S")).select(COLUMNS)
+    """Drop the lines of recurring templates, and the documents that consisted of nothing else.
+
+    Passages that only a few documents share wait for the next stage: a near copy that had lost them would no longer be
+    recognised, and its remainder would stay in the corpus.
+    """
+    return _without_lines(docs, TemplateTree(passage_documents=TemplateTree.min_documents))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of copies and near copies."""
-    return drop_near_duplicates(docs.select(COLUMNS))
+    """Keep the document with the smallest id of each group of copies and near copies.
+
+    A passage that those still share stays only in the first of them.
+    """
+    return _without_lines(drop_near_duplicates(docs.select(COLUMNS)), TemplateTree())
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,6 +71,11 @@ def clean_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _apply(STAGES[:-1], spark, sf_dir)
 
 
+def _without_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
+    cleaned = with_char_counts(drop_recurring_lines(docs.select(COLUMNS), tree))
+    return cleaned.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S")).select(COLUMNS)
+
+
 def _apply(stages: list[tuple], spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_documents(spark, sf_dir)
     for _, stage in stages:

@@ -34,7 +34,7 @@ def plain_recurring_lines(texts: list[str | None], tree: TemplateTree) -> list[t
             if tokens := ["<masked>" if re.search(rb"[0-9@/]", token) else token for token in line.encode().split()]:
                 lines.append((doc_id, line_no, (len(tokens), *tokens[: tree.leading_tokens]), tokens))
     for doc_id, line_no, leaf, tokens, votes, support in plain_votes(lines, tree):
-        if support >= tree.min_documents:
+        if support >= tree.fewest_documents(len(tokens)):
             place = votes.index(support)
             branched.append((doc_id, line_no, (leaf, place, tokens[place]), tokens))
     for doc_id, line_no, (leaf, *_), tokens, votes, support in plain_votes(branched, tree):
@@ -43,7 +43,7 @@ def plain_recurring_lines(texts: list[str | None], tree: TemplateTree) -> list[t
     return [
         (*place, [n for n, token in enumerate(template) if isinstance(token, str)], count, place == min(places))
         for (_, template), places in instances.items()
-        if (count := len({doc_id for doc_id, _ in places})) >= tree.min_documents
+        if (count := len({doc_id for doc_id, _ in places})) >= tree.fewest_documents(len(template))
         for place in places
     ]
 
@@ -89,6 +89,16 @@ def test_variable_words_are_generalised_however_often_each_occurs(spark, count,
     ]
 
 
+@pytest.mark.parametrize("leaf_tokens", [0, 10**9], ids=["all large", "all small"])
+def test_a_line_of_over_fifty_tokens_recurs_from_two_documents_on(spark, leaf_tokens):
+    draw = random.Random(4)
+    passage, shorter, refrain = (" ".join(prose(draw, words)) for words in (51, 50, 60))
+    shared = [passage] * 2 + [shorter] * 4 + [f"{refrain}\n{refrain}"]
+    texts = [f"{' '.join(prose(draw, 80))}\n{line}" for line in shared]
+    found = recurring_lines(documents(spark, texts), leaf_tokens=leaf_tokens)
+    assert rows_of(found, "doc_id", "line_no", "is_first") == [(0, 1, True), (1, 1, False)]
+
+
 def test_odd_texts_and_other_columns_pass_unchanged(spark):
     docs = documents(spark, [*ODD_TEXTS, "a refrain\n" * 9])
     cleaned = drop_recurring_lines(docs)

@@ -43,6 +43,15 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     }
 
 
+def test_a_shared_passage_stays_once_and_near_copies_end_as_one_document(spark, tmp_path):
+    draw = random.Random(3)
+    passage, first, second, ending = (" ".join(prose(draw, words)) for words in (60, 120, 120, 10))
+    texts = [f"{first}\n{passage}", f"{second}\n{passage}\n{ending}", f"{second}\n{passage}\nanother ending"]
+    data_dir = write_corpus(tmp_path, documents=[(n, text, None, None, len(text)) for n, text in enumerate(texts)])
+    expected = [(n, text, len(text)) for n, text in enumerate([texts[0], f"{second}\n{ending}"])]
+    assert rows_of(corpus_pipeline.clean_documents(spark, data_dir), "doc_id", "text", "n_chars") == expected
+
+
 def test_the_sequences_of_the_clean_documents_are_those_that_the_layout_describes(spark, tmp_path):
     draw = random.Random(2)
     texts = [" ".join(prose(draw, words)) for words in (5, 40, 200, 300, 350, 900)]

@@ -52,12 +52,22 @@ class TemplateTree:
 
     A template recurs from ``min_documents`` different documents on. At least ``fixed_percent`` of its unmasked tokens
     are fixed, and it has no more masked tokens than fixed ones. So neither prose that merely begins alike nor rows of
-    figures count as templates.
+    figures count as templates. A line of over ``passage_tokens`` tokens does not repeat by chance, and recurs from
+    ``passage_documents`` on.
     """
 
     leading_tokens: int = 2
     min_documents: int = 5
     fixed_percent: int = 70
+    passage_tokens: int = 50
+    passage_documents: int = 2
+
+    def fewest_documents(self, tokens: np.ndarray | Column) -> np.ndarray | Column:
+        """From how many documents on a line of this length recurs."""
+        for_passages = min(self.passage_documents, self.min_documents)
+        if isinstance(tokens, Column):
+            return F.when(tokens > self.passage_tokens, for_passages).otherwise(self.min_documents)
+        return np.where(tokens > self.passage_tokens, for_passages, self.min_documents)
 
     def fewest_fixed(self, tokens: np.ndarray | Column, masked: np.ndarray | Column) -> np.ndarray | Column:
         """How many of a line's tokens must be fixed."""
@@ -89,13 +99,14 @@ def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), leaf_t
 
     wildcards = F.filter(F.sequence(F.lit(0), F.size("fields") - 1), lambda place: F.col("fields")[place] <= _MASKED)
     template_id = F.xxhash64("leaf", "fields").alias("template_id")
-    instances = materialize(general.select("doc_id", "line_no", template_id, wildcards.alias("wildcards")))
-    templates = instances.groupBy("template_id").agg(
+    fewest = tree.fewest_documents(F.size("fields")).alias("fewest")
+    instances = materialize(general.select("doc_id", "line_no", template_id, wildcards.alias("wildcards"), fewest))
+    templates = instances.groupBy("template_id", "fewest").agg(
         F.count_distinct("doc_id").alias("n_documents"), F.min(F.struct("doc_id", "line_no")).alias("first")
     )
-    recurring = materialize(templates.where(F.col("n_documents") >= tree.min_documents))
+    recurring = materialize(templates.where("n_documents >= fewest").drop("fewest"))
     is_first = (F.struct("doc_id", "line_no") == F.col("first")).alias("is_first")
-    return instances.join(recurring, "template_id").select(*instances.columns, "n_documents", is_first)
+    return instances.join(recurring, "template_id").select(*instances.columns, "n_documents", is_first).drop("fewest")
 
 
 def drop_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), keep_first: bool = True) -> DataFrame:
@@ -161,12 +172,12 @@ def _generalise_small_leaves(tree: TemplateTree, batches: Iterable[pa.RecordBatc
     """The lines that are instances of a template, with their varied fields replaced."""
     for lines in _whole_leaves(batches):
         per_leaf = np.diff(run_bounds(lines["leaf"].to_numpy()))
-        lines = lines.filter(np.repeat(per_leaf, per_leaf) >= tree.min_documents).sort_by("doc_id")
+        lines = lines.filter(np.repeat(per_leaf, per_leaf) >= tree.fewest_documents(_lengths(lines))).sort_by("doc_id")
         tokens, votes, support = _count_votes(tree, lines, lines["leaf"].to_numpy().view(np.uint64))
         lengths = _lengths(lines)
         at_support = np.flatnonzero(votes == np.repeat(support, lengths))
         branches = mix(tokens[at_support[np.searchsorted(at_support, bounds_of(lengths)[:-1])]])
-        supported = support >= tree.min_documents
+        supported = support >= tree.fewest_documents(lengths)
 
         lines, lengths = lines.filter(supported), lengths[supported]
         _, votes, support = _count_votes(tree, lines, branches[supported])
@@ -206,7 +217,7 @@ def _generalise_large_leaves(tree: TemplateTree, lines: DataFrame) -> DataFrame:
     in_leaves = _join_votes(tree, lines.withColumn("node", F.col("leaf")))
     place = F.array_position("votes", F.col("support")) - 1
     branch = F.xxhash64("leaf", place, F.col("fields")[place]).alias("node")
-    supported = in_leaves.where(F.col("support") >= tree.min_documents)
+    supported = in_leaves.where(F.col("support") >= tree.fewest_documents(F.size("fields")))
 
     in_branches = _join_votes(tree, materialize(supported.select(*lines.columns, branch)))
     is_fixed = F.zip_with("votes", F.array_repeat("support", F.size("votes")), lambda votes, support: votes >= support)
