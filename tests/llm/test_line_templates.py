@@ -31,7 +31,11 @@ def plain_recurring_lines(texts: list[str | None], tree: TemplateTree) -> list[t
     lines, branched, instances = [], [], defaultdict(list)
     for doc_id, text in enumerate(texts):
         for line_no, line in enumerate((text or "").split("\n")):
-            if tokens := ["<masked>" if re.search(rb"[0-9@/]", token) else token for token in line.encode().split()]:
+            words = line.encode().split()
+            tokens = ["<masked>" if re.search(rb"[0-9@/]", word) else word for word in words]
+            if 2 * tokens.count("<masked>") > len(tokens):
+                lines.append((doc_id, line_no, tuple(words), words))
+            elif tokens:
                 lines.append((doc_id, line_no, (len(tokens), *tokens[: tree.leading_tokens]), tokens))
     for doc_id, line_no, leaf, tokens, votes, support in plain_votes(lines, tree):
         if support >= tree.fewest_documents(len(tokens)):
@@ -99,6 +103,17 @@ def test_a_line_of_over_fifty_tokens_recurs_from_two_documents_on(spark, leaf_to
     assert rows_of(found, "doc_id", "line_no", "is_first") == [(0, 1, True), (1, 1, False)]
 
 
+@pytest.mark.parametrize("leaf_tokens", [0, 10**9], ids=["all large", "all small"])
+def test_lines_of_links_and_numbers_recur_only_verbatim(spark, leaf_tokens):
+    # The addresses and the telephone number are made up for the test.
+    footer = "https://example.com/privacy\nTel. +49 30 1234567\nContact: info@example.com https://example.com/contact"
+    texts = [f"{footer}\nTel. +49 30 {n}\n1 2 {n // 4}" for n in range(20)]
+    found = recurring_lines(documents(spark, texts), leaf_tokens=leaf_tokens)
+    assert rows_of(found, "doc_id", "line_no", "wildcards", "is_first") == [
+        (n, line_no, [], n == 0) for n in range(20) for line_no in range(3)
+    ]
+
+
 def test_odd_texts_and_other_columns_pass_unchanged(spark):
     docs = documents(spark, [*ODD_TEXTS, "a refrain\n" * 9])
     cleaned = drop_recurring_lines(docs)

@@ -53,7 +53,7 @@ class TemplateTree:
     A template recurs from ``min_documents`` different documents on. At least ``fixed_percent`` of its unmasked tokens
     are fixed, and it has no more masked tokens than fixed ones. So neither prose that merely begins alike nor rows of
     figures count as templates. A line of over ``passage_tokens`` tokens does not repeat by chance, and recurs from
-    ``passage_documents`` on.
+    ``passage_documents`` on. A line of mostly masked tokens is compared verbatim, as a template without wildcards.
     """
 
     leading_tokens: int = 2
@@ -138,16 +138,25 @@ def drop_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), k
 
 
 def _descend(tree: TemplateTree, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every line that has tokens, with its fields and the leaf that its length and leading fields lead to."""
+    """Every line that has tokens, with its fields and the leaf that its length and leading fields lead to.
+
+    A line with too many masked tokens for a template stays unmasked, and shares its leaf only with its own copies.
+    """
     for chunk in text_chunks(batches):
         lines = pc.split_pattern(chunk["text"].fill_null(""), "\n")
         per_document = lines.value_lengths().to_numpy()
         tokens = split_words(lines.flatten(), AT_WHITE_SPACE_KEEPING_CASE)
-        fields = np.where(tokens.containing(_MASKING), _MASKED, np.maximum(tokens.hashes() >> 33, 1))
+        hashes, masked = tokens.hashes(), tokens.containing(_MASKING)
+        verbatim = 2 * sums_between(masked, tokens.bounds) > tokens.per_text
+        in_verbatim = np.repeat(verbatim, tokens.per_text)
+        fields = np.where(masked & ~in_verbatim, _MASKED, np.maximum(hashes >> 33, 1))
         leaves = mix(tokens.per_text.view(np.uint64))
         for place in range(tree.leading_tokens):
             deeper = tokens.per_text > place
             leaves[deeper] = mix(chain(leaves[deeper], fields[tokens.bounds[:-1][deeper] + place]))
+        lengths = tokens.per_text[verbatim]
+        placed = mix(chain(hashes[in_verbatim], places_in_runs(lengths).view(np.uint64)))
+        leaves[verbatim] = sums_between(placed, bounds_of(lengths))
         columns = {
             "doc_id": np.repeat(chunk["doc_id"].to_numpy(), per_document),
             "line_no": places_in_runs(per_document).astype(np.int32),
