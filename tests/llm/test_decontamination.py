@@ -56,8 +56,33 @@ def test_odd_rows_on_both_sides(spark):
     docs = documents(spark, [*ODD_TEXTS, (90, long), (90, long), (91, unnamed), (None, item)])
     found = contamination(docs, bench)
     assert found.count() == len(ODD_TEXTS) + 2
-    assert rows_of(found.where("contaminated")) == [(90, True, 1, 50, 300_000, 300_019), (91, True, 1, None, 0, 19)]
-    assert rows_of(drop_contaminated(docs, bench)) == rows_of(docs.where("doc_id < 90"))
+    long_word = ODD_TEXTS.index("x" * 5000)
+    assert rows_of(found.where("contaminated")) == [
+        (long_word, True, 1, long_word, 0, 0),
+        (90, True, 1, 50, 300_000, 300_019),
+        (91, True, 1, None, 0, 19),
+    ]
+    assert rows_of(drop_contaminated(docs, bench)) == rows_of(docs.where(f"doc_id < 90 AND doc_id <> {long_word}"))
+
+
+def test_short_items_are_found_whole_if_they_have_enough_characters(spark):
+    # The questions are made up for the test.
+    bench = benchmark(spark, ["Which river crosses Lower Varnia?", "Define photolithography", "All of them"])
+    texts = [
+        "Quiz: which river crosses lower Varnia, and where?",
+        "Which river crosses Upper Varnia?",
+        "First define photolithography",
+        "We saw all of them",
+    ]
+    assert rows_of(benchmark_overlaps(documents(spark, texts), bench)) == [(0, 0, 1, 5), (2, 1, 1, 2)]
+
+
+def test_scripts_without_spaces_are_compared_by_character(spark):
+    # The questions are made up for the test.
+    chinese, japanese = "小明有五个苹果又买了三个，现在有几个？", "この町でいちばん古いタワーはどれですか"
+    texts = [f"请问{chinese}答案是八", chinese.replace("五", "六"), f"では{japanese}と聞いた", "小明今天去学校上课了，他很高兴"]
+    found = benchmark_overlaps(documents(spark, texts), benchmark(spark, [chinese, japanese]))
+    assert rows_of(found, "doc_id", "item_id") == [(0, 0), (1, 0), (2, 1)]
 
 
 def test_empty_tables(spark):

@@ -3,7 +3,7 @@
 A seed hashes the words under the ones of a mask and ignores those under its zeros, so it survives substitutions there.
 The seeds of the benchmark are joined with those of every position in the corpus, and the words around each hit are
 then compared one by one. The masks form a lossless family (Kucherov, Noé and Roytberg, "Multiseed Lossless Filtration",
-2005): every overlap that the comparison would accept has a hit.
+2005): every overlap that the comparison would accept has a hit. An item that is too short for them is hashed whole.
 """
 
 import math
@@ -20,20 +20,31 @@ from tillhouse.sources.storage import materialize
 # Seeds that are broadcast at once, at about 300 bytes each. A larger benchmark is searched for block by block.
 SEEDS_PER_BLOCK = 400_000
 
+# A character of a script that is written without spaces, with its marks. The first range spares most texts the lookups.
+_UNSPACED = (
+    r"[[^\x00-\x{DFF}]&&[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\x{30FC}"
+    r"\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]]\p{M}*"
+)
+
+
+def _offsets(mask: str) -> list[int]:
+    return [offset for offset, bit in enumerate(mask) if bit == "1"]
+
 
 @dataclass(frozen=True)
 class Overlap:
     """A text overlaps an item if ``window`` consecutive words agree with it in all but ``substitutions`` places.
 
-    An item with fewer words than must agree has to occur whole. One with fewer than ``shortest_item`` is no evidence of
-    a leak and is ignored. Words are runs of letters and digits, in lower case. Masks that could miss an overlap are
-    refused.
+    An item with fewer words than must agree has to occur whole. One with fewer than ``shortest_item`` words is evidence
+    of a leak only if they have ``fewest_characters`` together. Words are runs of letters and digits, in lower case, or
+    single characters in scripts without spaces. Masks that could miss an overlap are refused.
     """
 
     window: int = 13
     substitutions: int = 2
     shortest_item: int = 8
     masks: tuple[str, ...] = ("11110111", "111101011", "11001001111")
+    fewest_characters: int = 20
 
     def __post_init__(self):
         whole_items = [range(self.shortest_item)]
@@ -49,7 +60,7 @@ class Overlap:
     @property
     def offsets(self) -> list[list[int]]:
         """For each mask, the places that it reads."""
-        return [[offset for offset, bit in enumerate(mask) if bit == "1"] for mask in self.masks]
+        return list(map(_offsets, self.masks))
 
     @property
     def surroundings(self) -> range:
@@ -65,9 +76,12 @@ def benchmark_overlaps(
     The corpus is scanned and never shuffled. Where several items share a passage with all its surroundings, the
     smallest ``item_id`` stands for them, so a phrase that is common on both sides does not multiply the hits.
     """
-    seeds = materialize(_benchmark_seeds(benchmark, overlap))
+    items = _usable_items(benchmark, overlap)
+    short = items.where(F.col("length") < overlap.shortest_item).agg(F.collect_set("length")).first()[0]
+    masks = [*overlap.masks, *("1" * length for length in sorted(short))]
+    seeds = materialize(_benchmark_seeds(items, overlap, masks))
     blocks = max(math.ceil(seeds.count() / seeds_per_block), 1)
-    probes = _seeds(docs.select("doc_id", "text"), overlap)
+    probes = _seeds(docs.select("doc_id", "text"), masks)
     hits = union_all(
         probes.join(F.broadcast(seeds.where(F.pmod(F.xxhash64("seed", "around"), F.lit(blocks)) == block)), "seed")
         .select("doc_id", "item_id", "place", "mask", "needed", _agreement(overlap).alias("agreement"))
@@ -77,7 +91,7 @@ def benchmark_overlaps(
     windows = (F.shiftright("agreement", start).bitwiseAND((1 << overlap.window) - 1) for start in starts)
     # A filter here would be pushed into the join with one copy of the comparison per window.
     verified_place = F.when(F.array_max(F.array(*map(F.bit_count, windows))) >= F.col("needed"), F.col("place"))
-    seed_end = verified_place + F.lit([len(mask) - 1 for mask in overlap.masks])[F.col("mask")]
+    seed_end = verified_place + F.lit([len(mask) - 1 for mask in masks])[F.col("mask")]
     spans = hits.groupBy("doc_id", "item_id").agg(
         F.min(verified_place).cast("bigint").alias("first_word"), F.max(seed_end).cast("bigint").alias("last_word")
     )
@@ -115,23 +129,34 @@ def _word(offset: int) -> Column:
     return F.get("words", F.col("place") + offset)
 
 
-def _seeds(texts: DataFrame, overlap: Overlap) -> DataFrame:
+def _split_text() -> Column:
+    spaced = F.regexp_replace(F.lower("text"), _UNSPACED, " $0 ")
+    return F.array_remove(F.split(spaced, r"[^\p{L}\p{M}\p{N}]+"), "")
+
+
+def _usable_items(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
+    """The items whose quotation is evidence of a leak, with their ``length`` in words."""
+    items = benchmark.select("item_id", "text", F.array_size(_split_text()).alias("length")).where("length > 0")
+    characters = F.length(F.array_join(_split_text(), ""))
+    return items.where((F.col("length") >= overlap.shortest_item) | (characters >= overlap.fewest_characters))
+
+
+def _seeds(texts: DataFrame, masks: list[str]) -> DataFrame:
     """One row per place and mask that fits there. ``words`` is passed along by reference until the next exchange."""
-    split = F.split(F.lower("text"), r"[^\p{L}\p{M}\p{N}]+")
-    hashed = texts.withColumn("words", F.transform(F.array_remove(split, ""), lambda word: F.xxhash64(word)))
+    hashed = texts.withColumn("words", F.transform(_split_text(), lambda word: F.xxhash64(word)))
     places = hashed.drop("text").withColumn("place", F.explode(F.sequence(F.lit(0), F.array_size("words"))))
     seeds = (
         F.when(_word(offsets[-1]).isNotNull(), F.xxhash64(F.lit(mask), *map(_word, offsets)))
-        for mask, offsets in enumerate(overlap.offsets)
+        for mask, offsets in enumerate(map(_offsets, masks))
     )
     return places.select("*", F.posexplode(F.array(*seeds)).alias("mask", "seed"))
 
 
-def _benchmark_seeds(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
+def _benchmark_seeds(items: DataFrame, overlap: Overlap, masks: list[str]) -> DataFrame:
     """Each distinct ``seed`` with the words ``around`` it and the number of them that is ``needed`` to agree."""
-    length = F.array_size("words")
-    seeds = _seeds(benchmark.select("item_id", "text"), overlap)
-    usable = seeds.where(F.col("seed").isNotNull() & (length >= overlap.shortest_item))
+    length = F.col("length")
+    is_whole = F.lit([mask.count("1") for mask in masks])[F.col("mask")] == length
+    usable = _seeds(items, masks).where(F.col("seed").isNotNull() & ((length >= overlap.shortest_item) | is_whole))
     around = F.array(*map(_word, overlap.surroundings)).alias("around")
     needed = F.least(length, F.lit(overlap.agreeing)).alias("needed")
     return usable.groupBy("seed", around, needed).agg(F.min("item_id").alias("item_id"))
