@@ -12,7 +12,7 @@ import pytest
 from tests.llm.corpora import ODD_TEXTS, documents, prose, words_of
 from tests.support import assert_same_rows, rows_of, sample_dir
 from tillhouse.llm import jobs
-from tillhouse.llm.language_model.maxent import context_gains, tokenise
+from tillhouse.llm.language_model.maxent import Shape, context_gains, tokenise
 from tillhouse.llm.language_model.scoring import score_texts, train_language_model
 
 WORDS = prose(random.Random(0), 40)
@@ -62,6 +62,25 @@ def test_the_probabilities_after_a_history_sum_to_one(model):
     assert following[4] > 0.5
 
 
+@pytest.mark.parametrize("common_tokens", [0, 10_000], ids=["all rare", "all common"])
+def test_the_history_chooses_among_the_words_of_one_subclass(spark, common_tokens):
+    draw = random.Random(4)
+    docs = documents(spark, [" ".join(skipping(draw)) for _ in range(600)])
+    trained = train_language_model(docs, Shape(classes=2), common_tokens)
+    texts = [f"{WORDS[3]} {WORDS[9]} {following}" for following in [*WORDS, "unknown", ""]]
+    vocabulary, tokens = trained.vocabulary, tokenise(pa.array(texts))
+    leaves = vocabulary.leaves_if_seen(tokens, vocabulary.find(tokens))
+    gains = context_gains(vocabulary, trained.weights.astype(np.float32), tokens, leaves)
+    counts = dict(trained.counts.collect())
+    unigram = np.array([counts.get(token, 0) + 0.1 for token in tokens.hashes.view(np.int64)]) / trained.total_mass
+    following = (unigram * 10**gains)[tokens.bounds[:-1] + 2]
+    assert following.sum() == pytest.approx(1, abs=1e-4)
+    assert following[4] > 0.5
+    scores = score_texts(documents(spark, texts), trained).orderBy("doc_id").collect()
+    expected = np.add.reduceat(gains, tokens.bounds[:-1])
+    assert [row.score - row.base_score for row in scores] == pytest.approx(expected, abs=1e-4)
+
+
 def test_unseen_texts_score_far_better_in_order_than_shuffled(spark, model):
     draw = random.Random(3)
     words = skipping(draw)

@@ -3,10 +3,11 @@
 As in Mikolov et al., "Strategies for Training Large Scale Neural Network Language Models" (2011), features are hashed
 into one table of weights, and the softmax is factored by classes (Goodman, 2001)::
 
-    P(word | history) = P(class | history) * P(subclass | class, history) * P(word | subclass)
+    P(word | history) = P(class | history) * P(subclass | class, history) * P(word | subclass, history)
 
-Words are binned by frequency, so a frequent word is a subclass of its own and rare ones share one by their counts. With
-all weights at zero this is exactly the smoothed unigram model; the weights learn what the history adds to it.
+Words are binned by frequency into subclasses, and within its subclass a word is chosen by a tree of further softmaxes.
+Each common word is a leaf of it. Rare words are hashed to leaves, and those that collide share theirs by their counts.
+With all weights at zero this is exactly the smoothed unigram model; the weights learn what the history adds to it.
 """
 
 from collections.abc import Iterator
@@ -17,11 +18,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from tillhouse.llm.words import bounds_of, chain, mix, places_in_runs, split_words
+from tillhouse.llm.words import bounds_of, chain, mix, places_in_runs, run_bounds, split_words
 
 _START, END = np.uint64(1), np.uint64(2)
 _BATCH_TOKENS = 2048
+_BLOCK_CHOICES = 1000
 _MOST_LOGIT = 30
+RARE_BUCKETS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -59,71 +62,125 @@ def tokenise(texts: pa.Array) -> Tokens:
 
 
 class Vocabulary:
-    """The commonest tokens with their counts and subclasses. All other tokens, seen or not, share the last subclass.
+    """The commonest tokens with their counts, and the tree of choices that leads to every token.
 
-    ``tokens`` are in descending order of ``counts``, and ``total_mass`` is the smoothed count of everything.
+    ``tokens`` are in descending order of ``counts``, and ``rare`` is the smoothed count of the others by hash bucket.
+    The leaves are the tokens, then the buckets, then the unknown word; all but the tokens lie in the last subclass. A
+    slot is a node's number times ``classes``, plus the choice taken there.
     """
 
-    def __init__(self, shape: Shape, tokens: np.ndarray, counts: np.ndarray, total_mass: float):
-        self.shape, self.tokens, self.counts = shape, pd.Index(tokens), np.append(counts, 0)
-        masses = counts + shape.smoothing
-        masses, last = np.append(masses, total_mass - masses.sum()), shape.classes**2 - 1
+    def __init__(self, shape: Shape, tokens: np.ndarray, counts: np.ndarray, rare: pd.Series):
+        self.shape, self.tokens, self.counts, self.buckets = shape, pd.Index(tokens), np.append(counts, 0), rare.index
+        masses, last = np.concatenate([counts + shape.smoothing, rare, [shape.smoothing]]), shape.classes**2 - 1
 
         # Bins hold equal sums of square roots of counts, but no token skips a bin.
         roots = np.sqrt(counts)
         even = (last * (np.cumsum(roots) - roots) / max(roots.sum(), 1)).astype(np.int64)
-        self.subclasses = np.append(np.minimum(even, np.arange(len(counts))), last)
+        subclasses = np.pad(np.minimum(even, np.arange(len(counts))), (0, len(rare) + 1), constant_values=last)
+        self.leaf_slots, self.node_slots = _grow_tree(subclasses, shape.classes)
 
-        # Node 0 chooses the class, and node 1 + c the subclass within class c.
-        shares = np.bincount(self.subclasses, masses).reshape(shape.classes, -1) / total_mass
-        of_class = shares.sum(axis=1)
-        self.priors = np.vstack([of_class, shares / np.where(of_class > 0, of_class, 1)[:, None]]).astype(np.float32)
+        leaves, slots = self.paths(np.arange(len(masses)))
+        shares = np.bincount(slots, masses[leaves], len(self.node_slots) * shape.classes).reshape(-1, shape.classes)
+        of_node = shares.sum(axis=1, keepdims=True)
+        self.priors = (shares / np.where(of_node > 0, of_node, 1)).astype(np.float32)
 
     def find(self, tokens: Tokens) -> np.ndarray:
-        """Each token's place here, or -1, which stands for all others in ``counts`` and ``subclasses``."""
+        """Each token's place here, or -1, which stands for the unknown word in ``counts`` and among the leaves."""
         return self.tokens.get_indexer(tokens.hashes.view(np.int64))
 
+    def leaves_if_seen(self, tokens: Tokens, places: np.ndarray) -> np.ndarray:
+        """The ``places`` that were found, with each other token at the leaf that it has if it occurred in training."""
+        leaves, rare = places.copy(), places < 0
+        buckets = self.buckets.get_indexer(tokens.hashes[rare].view(np.int64) % RARE_BUCKETS)
+        leaves[rare] = np.where(buckets < 0, -1, len(self.tokens) + buckets)
+        return leaves
+
+    def paths(self, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For every choice between these leaves and the root, the position of its leaf in ``leaves``, and its slot."""
+        owners, slots = [np.arange(len(leaves))], [self.leaf_slots[leaves]]
+        while len(slots[-1]):
+            nodes = slots[-1] // self.shape.classes
+            owners.append(owners[-1][nodes > 0])
+            slots.append(self.node_slots[nodes[nodes > 0]])
+        return np.concatenate(owners), np.concatenate(slots, dtype=np.int64)
+
+
+def _grow_tree(subclasses: np.ndarray, classes: int) -> list[np.ndarray]:
+    """The slots that the leaves and the nodes hang in, for leaves in ascending ``subclasses``.
+
+    Node 0 chooses the class, and node 1 + c the subclass within class c. The members of a subclass are gathered under
+    new nodes, ``classes`` at a time, until one is left.
+    """
+    leaves = len(subclasses)
+    members, slots = np.arange(leaves), np.concatenate([np.zeros(leaves + 1, np.int64), np.arange(classes)])
+    while len(members):
+        sizes = np.diff(run_bounds(subclasses))
+        alone = np.repeat(sizes == 1, sizes)
+        slots[members[alone]] = classes + subclasses[alone]
+        taken = places_in_runs(sizes)[~alone] % classes
+        slots[members[~alone]] = (len(slots) - leaves + np.cumsum(taken == 0) - 1) * classes + taken
+        subclasses = subclasses[~alone][taken == 0]
+        members, slots = len(slots) + np.arange(len(subclasses)), np.pad(slots, (0, len(subclasses)))
+    return np.split(slots.astype(np.int32), [leaves])
+
 
 class _Choices(NamedTuple):
-    """A batch of softmax decisions: first the tokens' classes, then their subclasses."""
+    """A batch of softmax decisions. ``owners`` has the number in the batch of each one's token."""
 
+    owners: np.ndarray
     rows: np.ndarray
     priors: np.ndarray
     taken: tuple[np.ndarray, np.ndarray]
 
     def probabilities(self, weights: np.ndarray) -> np.ndarray:
-        odds = weights.take(self.rows[0], axis=0)
-        for rows in self.rows[1:]:
-            odds += weights.take(rows, axis=0)
-        np.exp(np.clip(odds, -_MOST_LOGIT, _MOST_LOGIT, out=odds), out=odds)
-        odds *= self.priors
-        odds /= np.einsum("ij->i", odds)[:, None]
-        return odds
+        probabilities = np.empty_like(self.priors)
+        for block in _blocks(len(probabilities)):
+            odds = weights.take(self.rows[0, block], axis=0)
+            for rows in self.rows[1:, block]:
+                odds += weights.take(rows, axis=0)
+            np.exp(odds.clip(-_MOST_LOGIT, _MOST_LOGIT, out=odds), out=odds)
+            odds *= self.priors[block]
+            np.einsum("ij,i->ij", odds, 1 / np.einsum("ij->i", odds), out=probabilities[block])
+        return probabilities
+
 
+def _blocks(choices: int) -> Iterator[slice]:
+    """Stretches of a batch whose working arrays stay in the processor's cache."""
+    return (slice(start, start + _BLOCK_CHOICES) for start in range(0, choices, _BLOCK_CHOICES))
 
-def _choices(vocabulary: Vocabulary, tokens: Tokens, places: np.ndarray) -> Iterator[_Choices]:
+
+def _choices(
+    vocabulary: Vocabulary, tokens: Tokens, leaves: np.ndarray, wanted: np.ndarray | slice = slice(None)
+) -> Iterator[_Choices]:
     shape, in_text = vocabulary.shape, places_in_runs(np.diff(tokens.bounds))
-    contexts = np.empty((len(shape.features), len(places)), np.uint64)
+    contexts = np.empty((len(shape.features), len(leaves)), np.uint64)
     for number, distances in enumerate(shape.features):
         contexts[number] = number + 1
         for distance in distances:
             earlier = np.where(in_text >= distance, np.roll(tokens.hashes, distance), _START)
             contexts[number] = chain(contexts[number], earlier)
 
-    for start in range(0, len(places), _BATCH_TOKENS):
-        batch = slice(start, start + _BATCH_TOKENS)
-        classes, subclasses = np.divmod(vocabulary.subclasses[places[batch]], shape.classes)
-        nodes, taken = np.concatenate([np.zeros_like(classes), classes + 1]), np.concatenate([classes, subclasses])
-        rows = mix(chain(np.tile(contexts[:, batch], 2), nodes.view(np.uint64))) >> (64 - shape.hash_bits)
-        yield _Choices(rows.view(np.int64), vocabulary.priors.take(nodes, axis=0), (np.arange(len(taken)), taken))
-
-
-def context_gains(vocabulary: Vocabulary, weights: np.ndarray, tokens: Tokens, places: np.ndarray) -> np.ndarray:
-    """For each token, the log10 of its probability after its history over its unigram probability."""
-    gains = []
-    for choices in _choices(vocabulary, tokens, places):
+    contexts, leaves = contexts[:, wanted], leaves[wanted]
+    for start in range(0, len(leaves), _BATCH_TOKENS):
+        owners, slots = vocabulary.paths(leaves[start : start + _BATCH_TOKENS])
+        nodes, taken = np.divmod(slots, shape.classes)
+        rows = mix(chain(contexts.take(start + owners, axis=1), nodes.view(np.uint64))) >> (64 - shape.hash_bits)
+        priors = vocabulary.priors.take(nodes, axis=0)
+        yield _Choices(owners, rows.view(np.int64), priors, (np.arange(len(taken)), taken))
+
+
+def context_gains(
+    vocabulary: Vocabulary,
+    weights: np.ndarray,
+    tokens: Tokens,
+    leaves: np.ndarray,
+    wanted: np.ndarray | slice = slice(None),
+) -> np.ndarray:
+    """For each ``wanted`` token, the log10 of its probability after its history over its unigram probability."""
+    gains = [np.zeros(0)]
+    for choices in _choices(vocabulary, tokens, leaves, wanted):
         ratios = choices.probabilities(weights)[choices.taken] / choices.priors[choices.taken]
-        gains.append(np.log10(ratios, dtype=np.float64).reshape(2, -1).sum(axis=0))
+        gains.append(np.bincount(choices.owners, np.log10(ratios, dtype=np.float64)))
     return np.concatenate(gains)
 
 
@@ -132,12 +189,29 @@ def descend(vocabulary: Vocabulary, weights: np.ndarray, visits: np.ndarray, tok
 
     As in AdaGrad, a row's steps shrink with the root of its visits, so frequent features settle while rare ones learn.
     """
-    # Scattered additions are paid for one by one, so two neighbouring weights are added as one complex number.
-    paired, columns = weights.view(np.complex64).reshape(-1), np.arange(vocabulary.shape.classes // 2)
-    for choices in _choices(vocabulary, tokens, vocabulary.find(tokens)):
+    writers = np.empty(len(weights), np.int32)
+    for choices in _choices(vocabulary, tokens, vocabulary.leaves_if_seen(tokens, vocabulary.find(tokens))):
         gradients = choices.probabilities(weights)
         gradients[choices.taken] -= 1
         for rows in choices.rows:
             np.add.at(visits, rows, 1)
-            steps = gradients * (-rate / np.sqrt(visits[rows] + 8, dtype=np.float32))[:, None]
-            np.add.at(paired, (rows[:, None] * len(columns) + columns).ravel(), steps.view(np.complex64).ravel())
+            sizes = -rate / np.sqrt(visits.take(rows) + 8, dtype=np.float32)
+            for block in _blocks(len(rows)):
+                _add_rows(weights, rows[block], np.einsum("ij,i->ij", gradients[block], sizes[block]), writers)
+
+
+def _add_rows(weights: np.ndarray, rows: np.ndarray, steps: np.ndarray, writers: np.ndarray) -> None:
+    """Add the steps to rows that may repeat. ``writers`` is working space with a place for every row of weights.
+
+    Scattered additions are paid for one by one. So each row's last step is written with the row as a whole, and in its
+    other steps two neighbouring weights are added as one complex number.
+    """
+    whole_row, numbers = f"V{weights.strides[0]}", np.arange(len(rows), dtype=np.int32)
+    stepped = weights.take(rows, axis=0)
+    stepped += steps
+    weights.view(whole_row).put(rows, stepped.view(whole_row))
+    writers.put(rows, numbers)
+
+    others, pairs = np.flatnonzero(writers.take(rows) != numbers), weights.shape[1] // 2
+    places = (rows[others, None] * pairs + np.arange(pairs)).ravel()
+    np.add.at(weights.view(np.complex64).reshape(-1), places, steps.take(others, axis=0).view(np.complex64).ravel())

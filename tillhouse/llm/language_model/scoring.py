@@ -11,12 +11,13 @@ from functools import partial
 from itertools import batched
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import in_small_batches, one_row_per_id
-from tillhouse.llm.language_model.maxent import Shape, Vocabulary, context_gains, descend, tokenise
+from tillhouse.llm.language_model.maxent import RARE_BUCKETS, Shape, Vocabulary, context_gains, descend, tokenise
 from tillhouse.llm.words import run_bounds, sums_between, text_chunks
 from tillhouse.sources.storage import materialize
 
@@ -54,7 +55,8 @@ def train_language_model(
     total_mass = train_tokens + shape.smoothing * (distinct + 1)
 
     common = _commonest(counts, common_tokens)
-    vocabulary = Vocabulary(shape, common["token"].to_numpy(), common["count"].to_numpy(), total_mass)
+    rare = _rare_masses(counts, int(common["count"].to_numpy().min(initial=train_tokens + 1)), shape.smoothing)
+    vocabulary = Vocabulary(shape, common["token"].to_numpy(), common["count"].to_numpy(), rare)
     weights = shape.zero_weights()
     learners = max(train_tokens // updates // _TOKENS_PER_LEARNER, docs.sparkSession.sparkContext.defaultParallelism)
     for update in range(updates):
@@ -75,17 +77,22 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     columns are ignored; no documents give no rows.
     """
     texts = one_row_per_id(in_small_batches(docs).select(F.col("doc_id").cast("bigint"), "text"))
-    columns = "doc_id bigint, n_tokens bigint, n_common bigint, log_counts double, gain double, rare array<bigint>"
+    columns = (
+        "doc_id bigint, n_tokens bigint, n_common bigint, log_counts double, gain double, "
+        "rare array<struct<token bigint, gain float>>"
+    )
     scanned = materialize(texts.mapInArrow(partial(_scan, model.vocabulary, model.weights), columns))
 
     # The scan took every rare token for unknown. Those that were seen add the difference.
     smoothing = model.vocabulary.shape.smoothing
-    seen = scanned.select("doc_id", F.explode("rare").alias("token")).join(model.counts, "token")
+    seen = scanned.select("doc_id", F.inline("rare")).join(model.counts, "token")
     corrections = seen.groupBy("doc_id").agg(
-        F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") / smoothing + 1)).alias("correction")
+        F.count("*").alias("n_rare"),
+        F.sum(F.log10(F.col("count") / smoothing + 1)).alias("correction"),
+        F.sum("gain").alias("rare_gain"),
     )
     base_score = F.col("log_counts") + F.zeroifnull("correction") - F.col("n_tokens") * F.log10(F.lit(model.total_mass))
-    score = base_score + F.col("gain")
+    score = base_score + F.col("gain") + F.zeroifnull("rare_gain")
     return scanned.join(corrections, "doc_id", "left").select(
         "doc_id",
         "n_tokens",
@@ -113,6 +120,13 @@ def _commonest(counts: DataFrame, most: int) -> pa.Table:
     return common.sort_by([("count", "descending"), ("token", "ascending")])
 
 
+def _rare_masses(counts: DataFrame, below: int, smoothing: float) -> pd.Series:
+    """The smoothed count, by hash bucket, of the tokens whose count is below the given one."""
+    buckets = counts.where(F.col("count") < below).groupBy(F.pmod("token", F.lit(RARE_BUCKETS)).alias("bucket"))
+    masses = buckets.agg(F.sum(F.col("count") + smoothing).alias("mass")).toArrow().sort_by("bucket")
+    return pd.Series(masses["mass"].to_numpy(), masses["bucket"].to_numpy())
+
+
 def _learn(
     vocabulary: Vocabulary, start: np.ndarray, rate: float, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -157,13 +171,16 @@ def _scan(vocabulary: Vocabulary, weights: np.ndarray, batches: Iterable[pa.Reco
         places = vocabulary.find(tokens)
         rare = np.flatnonzero(places < 0)
         rare_bounds = np.searchsorted(rare, tokens.bounds)
+        gains = context_gains(vocabulary, weights, tokens, places)
+        if_seen = context_gains(vocabulary, weights, tokens, vocabulary.leaves_if_seen(tokens, places), rare)
+        of_rare = [tokens.hashes[rare].view(np.int64), (if_seen - gains[rare]).astype(np.float32)]
         yield pa.record_batch(
             {
                 "doc_id": chunk["doc_id"],
                 "n_tokens": np.diff(tokens.bounds),
                 "n_common": np.diff(tokens.bounds - rare_bounds),
                 "log_counts": sums_between(log_counts[places], tokens.bounds),
-                "gain": sums_between(context_gains(vocabulary, weights, tokens, places), tokens.bounds),
-                "rare": pa.ListArray.from_arrays(rare_bounds, tokens.hashes[rare].view(np.int64)),
+                "gain": sums_between(gains, tokens.bounds),
+                "rare": pa.ListArray.from_arrays(rare_bounds, pa.StructArray.from_arrays(of_rare, ["token", "gain"])),
             }
         )
