@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.running import stretch_by_range, with_preceding
+from tillhouse.session import ROWS_PER_TASK
 
-ROWS_PER_TASK = 500_000
 _PROBES_PER_TASK = 100
 
 

@@ -1,23 +1,39 @@
-"""Exact counts of items that occur together, without pairing up the contents of huge baskets.
+"""Exact counts of items that occur together, without shuffling pairs or pairing up the contents of huge baskets.
 
-This is prefix filtering from set-similarity joins (Chaudhuri et al., 2006). Each item *defers* its ``d`` largest
-oversized baskets and is paired only in its others. Of the baskets that two items share, only the ``d`` largest can be
-deferred by either, so a pair with enough support is still met ``min_support - d`` times. The deferred baskets are then
-looked up for those candidates alone. An invoice that lists the whole catalogue so yields no pairs at all.
+Items are hashed into blocks, and each two blocks make a *cell*, whose task gets its part of every basket. So a pair is
+formed, counted and judged in one task, and only the frequent ones leave it.
+
+Huge baskets are met with prefix filtering from set-similarity joins (Chaudhuri et al., 2006). Each item *defers* up to
+``min_support - 1`` of its largest oversized baskets and is paired only in its others, where it still meets every
+partner with enough support. The deferred baskets are then looked up for those partners alone. An invoice that lists
+the whole catalogue so yields no pairs at all.
 """
 
 import math
-
+import sys
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import pairwise
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.ranking import top_k_per_group
-from tillhouse.sources.storage import materialize, materialize_together
+from tillhouse.session import sized_for
+from tillhouse.sources.storage import materialize
+
+# The size, in items, above which looking partners up in a basket is cheaper than pairing it up.
+OVERSIZED = 2048
+_MEMBERS_PER_BLOCK = 8_000_000
+_CELLS_PER_CORE = 2
+_PAIRS_AT_ONCE = 1 << 19
 
-# Basket sizes, in items: above which one can be deferred, and above which it is deferred at any cost.
-OVERSIZED = 32
-_GIANT = 4096
-_CELLS_PER_TASK = 8
+# Tasks carry the code that they run, so executors do not need this library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def frequent_pairs(members: DataFrame, min_support: int, oversized: int = OVERSIZED) -> DataFrame:
@@ -28,86 +44,85 @@ def frequent_pairs(members: DataFrame, min_support: int, oversized: int = OVERSI
     """
     if min_support < 1:
         raise ValueError("min_support must be at least 1")
-    items, baskets, numbered = _number_members(members, min_support)
-    deferrals = _deferrals(baskets, min_support)
-    large = numbered.where(F.col("size") > oversized)
-    deferred = top_k_per_group(large, ["item_id"], [F.desc("size"), "basket_id"], deferrals)
-    met = count_meetings(numbered.join(deferred, ["basket_id", "item_id"], "left_anti"), min_support - deferrals)
-    deferred_lists = deferred.groupBy("item_id").agg(F.collect_list("basket_id").alias("deferred"))
-    listed = items.join(deferred_lists, "item_id", "left").withColumn("deferred", F.coalesce("deferred", F.array()))
-    candidates, details = materialize_together(met, listed)
-
+    frequent = members.groupBy("item").agg(F.count("*").alias("support")).where(F.col("support") >= min_support)
+    with sized_for(members.sparkSession, members.count()):
+        items = materialize(frequent.withColumn("item_id", F.monotonically_increasing_id()))
+        # Both sides of each join are stored, so adaptive execution splits a hot item.
+        numbered = materialize(members.join(items, "item").selectExpr("basket AS basket_id", "item_id"))
+        pairs = materialize(count_meetings(numbered, min_support, oversized))
     for side in "ab":
-        renamed = details.toDF(*(f"{name}_{side}" for name in details.columns))
-        candidates = candidates.join(renamed, f"item_id_{side}", "left")
-
-    counted = _add_deferred_meetings(candidates, large, min_support)
-    return counted.selectExpr(
+        pairs = pairs.join(items.toDF(*(f"{name}_{side}" for name in items.columns)), f"item_id_{side}", "left")
+    return pairs.selectExpr(
         "least(item_a, item_b) AS item_a",
         "greatest(item_a, item_b) AS item_b",
-        "support",
+        "met AS support",
         "IF(item_a < item_b, support_a, support_b) AS support_a",
         "IF(item_a < item_b, support_b, support_a) AS support_b",
     )
 
 
-def _number_members(members: DataFrame, min_support: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The items and the baskets that can be part of a pair, each with an id, and their members as pairs of ids."""
-    frequent = members.groupBy("item").agg(F.count("*").alias("support")).where(F.col("support") >= min_support)
-    sizes = members.groupBy("basket").agg(F.count("*").alias("size")).where("size > 1")
-    items, baskets = materialize_together(
-        frequent.withColumn("item_id", F.monotonically_increasing_id()),
-        sizes.withColumn("basket_id", F.monotonically_increasing_id()),
-    )
-    # All three are stored, so adaptive execution splits a hot basket or item.
-    numbered = members.join(baskets, "basket").join(items, "item")
-    return items, baskets, materialize(numbered.select("basket_id", "item_id", "size"))
-
-
-def _deferrals(baskets: DataFrame, min_support: int) -> int:
-    """How many baskets an item may defer: any number below ``min_support`` gives the same result.
-
-    Leaving two meetings rather than one drops the many pairs that met by chance, unless that pairs up a giant basket.
-    """
-    if min_support > 2 and baskets.where(F.col("size") > _GIANT).count() <= min_support - 2:
-        return min_support - 2
-    return min_support - 1
-
-
-def count_meetings(members: DataFrame, least: int) -> DataFrame:
+def count_meetings(members: DataFrame, least: int, oversized: int = OVERSIZED) -> DataFrame:
     """``item_id_a``, ``item_id_b`` and how often they ``met``, for the pairs that met at ``least`` so often.
 
-    All baskets are cut into the same blocks of items, and a task gets two blocks of every basket. So each pair is
-    formed, counted and judged in one task, and only lists of items are shuffled.
+    The number of blocks follows the number of members, so a cell does not grow with them.
     """
-    # Pairing multiplies the rows, so adaptive execution must not merge partitions by their size before it.
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    block = F.pmod(F.xxhash64("item_id"), F.lit(math.isqrt(2 * _CELLS_PER_TASK * tasks)))
-    parts = members.groupBy("basket_id", block).agg(F.collect_list("item_id"))
+    cores = members.sparkSession.sparkContext.defaultParallelism
+    blocks = max(math.isqrt(2 * _CELLS_PER_CORE * cores), math.ceil(members.count() / _MEMBERS_PER_BLOCK))
+    block = F.pmod(F.xxhash64("item_id"), F.lit(blocks))
+    parts = members.repartition("basket_id").groupBy("basket_id", block).agg(F.collect_list("item_id"))
     left, right = (parts.toDF("basket_id", f"block_{side}", f"items_{side}") for side in "ab")
-    cells = left.join(right, "basket_id").where("block_a < block_b OR block_a = block_b AND size(items_a) > 1")
-    return (
-        cells.repartition(tasks, "block_a", "block_b")
-        .withColumn("item_id_a", F.explode("items_a"))
-        .withColumn("item_id_b", F.explode("items_b"))
-        .where("block_a < block_b OR item_id_a < item_id_b")
-        .groupBy("block_a", "block_b", "item_id_a", "item_id_b")
-        .agg(F.count("*").alias("met"))
-        .where(F.col("met") >= least)
-        .drop("block_a", "block_b")
-    )
-
-
-def _add_deferred_meetings(candidates: DataFrame, large: DataFrame, min_support: int) -> DataFrame:
-    """The candidates' full support. A basket that one item deferred counts if the other is in it too."""
-    probes = (
-        candidates.where(F.expr("met + least(size(deferred_a), size(deferred_b))") >= min_support)
-        .withColumn("basket_id", F.explode_outer(F.array_union("deferred_a", "deferred_b")))
-        .withColumn("item_id", F.expr("IF(array_contains(deferred_a, basket_id), item_id_b, item_id_a)"))
-    )
-    return (
-        probes.join(large, ["basket_id", "item_id"], "left")
-        .groupBy("item_a", "item_b", "support_a", "support_b")
-        .agg((F.max("met") + F.count("size")).alias("support"))
-        .where(F.col("support") >= min_support)
+    cells = (
+        left.join(right.hint("merge"), "basket_id")
+        .where("IF(block_a = block_b, size(items_a) > 1, block_a < block_b)")
+        .selectExpr("int(block_b * (block_b + 1) DIV 2 + block_a) AS cell", "items_a", "items_b")
+        .repartitionById(blocks * (blocks + 1) // 2, "cell")
     )
+    within_block = {number * (number + 3) // 2 for number in range(blocks)}
+    count = partial(_count_cell, least, oversized / blocks, within_block)
+    found = cells.mapInArrow(count, "pairs array<struct<item_id_a bigint, item_id_b bigint, met bigint>>")
+    return found.select(F.inline("pairs"))
+
+
+def _count_cell(
+    least: int, oversized: float, within_block: set[int], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The frequent pairs of one cell, for a few items at a time. Each row is a basket's items and their partners."""
+    if not (batches := [batch for batch in batches if batch.num_rows]):
+        return
+    cell = pa.Table.from_batches(batches)
+    (items, item_ids, holders), (partners, partner_ids, partner_holders) = map(_members, cell.columns[1:])
+    has_both_orders, width = cell["cell"][0].as_py() in within_block, len(partner_ids)
+    sizes = np.bincount(partner_holders)
+    starts, is_large = np.cumsum(sizes) - sizes, sizes > oversized
+    in_large = pd.Index((partner_holders * width + partners)[is_large[partner_holders]])
+
+    # Each item's baskets, the largest first.
+    order = np.argsort(items * (width + 1) - sizes[holders])
+    items, holders = items[order], holders[order]
+    firsts = np.searchsorted(items, np.arange(len(item_ids)))
+    deferrals = np.minimum(np.add.reduceat(is_large[holders], firsts, dtype=np.int64), least - 1)
+    yields = np.where(np.arange(len(items)) < (firsts + deferrals)[items], 0, sizes[holders])
+    _, cuts = np.unique((np.cumsum(yields) - yields)[firsts] // _PAIRS_AT_ONCE, return_index=True)
+
+    for first, end in pairwise([*firsts[cuts], len(items)]):
+        counts = yields[first:end]
+        places = np.repeat(starts[holders[first:end]] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        pairs, met = np.unique(np.repeat(items[first:end] * width, counts) + partners[places], return_counts=True)
+        for looked_up in range(least):
+            waiting = np.maximum(deferrals[pairs // width] - looked_up, 0)
+            is_hopeful = met + waiting >= least
+            pairs, met, asks = pairs[is_hopeful], met[is_hopeful], waiting[is_hopeful] > 0
+            if not asks.any():
+                break
+            item, partner = np.divmod(pairs[asks], width)
+            met[asks] += in_large.get_indexer(holders[firsts[item] + looked_up] * width + partner) >= 0
+        id_a, id_b = item_ids[pairs // width], partner_ids[pairs % width]
+        found = pa.StructArray.from_arrays([id_a, id_b, met], ["item_id_a", "item_id_b", "met"])
+        found = found.filter(id_a < id_b) if has_both_orders else found
+        yield pa.record_batch({"pairs": pa.ListArray.from_arrays([0, len(found)], found)})
+
+
+def _members(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The lists' values as numbers from 0, the id that each number stands for, and the row that holds each value."""
+    numbers, ids = pd.factorize(pc.list_flatten(lists).cast(pa.int64()).to_numpy())
+    return numbers, ids, np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())

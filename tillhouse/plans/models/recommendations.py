@@ -14,7 +14,7 @@ from tillhouse.operators.joins import many_to_many_join
 from tillhouse.operators.ranking import top_k_per_group
 from tillhouse.operators.running import with_row_numbers
 from tillhouse.plans.insights.orders import baskets, bought_together
-from tillhouse.session import run_together
+from tillhouse.session import run_together, sized_for
 from tillhouse.sources.storage import materialize
 
 _PURCHASE = ["customer_id", "stock_code"]
@@ -29,12 +29,17 @@ def recommend(transactions: DataFrame, limit: int = 10, min_baskets: int = 5, mi
     if limit < 1:
         raise ValueError("limit must be at least 1")
     members = baskets(transactions)
-    purchases, rules, best_sellers = run_together(
-        transactions.sparkSession,
-        lambda: materialize(transactions.where(is_customer_sale()).select(*_PURCHASE).distinct()),
-        lambda: materialize(_rules(members, min_baskets, min_confidence)),
-        lambda: materialize(_best_sellers(members)),
-    )
+    with sized_for(transactions.sparkSession, members.count()):
+        purchases, rules, best_sellers = run_together(
+            transactions.sparkSession,
+            lambda: materialize(transactions.where(is_customer_sale()).select(*_PURCHASE).distinct()),
+            lambda: materialize(_rules(members, min_baskets, min_confidence)),
+            lambda: materialize(_best_sellers(members)),
+        )
+        return materialize(_best_offers(purchases, rules, best_sellers, limit))
+
+
+def _best_offers(purchases: DataFrame, rules: DataFrame, best_sellers: DataFrame, limit: int) -> DataFrame:
     causes = purchases.withColumnRenamed("stock_code", "because_of")
     by_rule = many_to_many_join(causes, rules, ["because_of"], spread_by="customer_id")
     scored = (
@@ -65,16 +70,12 @@ def _best_sellers(members: DataFrame) -> DataFrame:
 
 
 def _unbought_best_sellers(purchases: DataFrame, best_sellers: DataFrame, limit: int) -> DataFrame:
-    """Candidates that include each customer's first ``limit`` unbought best sellers, however much they have bought.
+    """Each customer's first ``limit`` unbought best sellers, however much they have bought.
 
-    A gap in a customer's ranks opens at the top or just after a purchase. The wanted products lie among the first
-    ``limit`` places of the first ``limit`` gaps.
+    They lie among the first places, as many as the customer has bought products plus ``limit``.
     """
-    place = ["customer_id", "rank"]
-    bought = materialize(purchases.join(best_sellers, "stock_code").select(*place))
-    tops = purchases.select("customer_id").distinct().withColumn("rank", F.lit(1))
-    gaps = bought.withColumn("rank", F.col("rank") + 1).unionByName(tops).join(bought, place, "left_anti")
-    first_gaps = top_k_per_group(gaps, ["customer_id"], ["rank"], limit)
-    reach = F.sequence("rank", F.col("rank") + limit - F.col("position"))
-    places = materialize(first_gaps.select("customer_id", F.explode(reach).alias("rank")).distinct())
+    ranked = purchases.join(best_sellers, "stock_code").repartition("customer_id")
+    ranks = ranked.groupBy("customer_id").agg(F.collect_list("rank").alias("bought"))
+    unbought = F.array_except(F.sequence(F.lit(1), F.size("bought") + limit), "bought")
+    places = materialize(ranks.select("customer_id", F.explode(F.slice(unbought, 1, limit)).alias("rank")))
     return places.join(best_sellers, "rank").drop("rank")

@@ -1,8 +1,9 @@
 """Session set-up and concurrent submission of independent Spark jobs."""
 
+import math
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import copy_context
 from threading import Lock
 from typing import Any
@@ -25,6 +26,10 @@ TUNING = LISTING | {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+# So many lines can be sorted or grouped by one task without spilling.
+ROWS_PER_TASK = 500_000
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _EXCLUDED_RULES = "spark.sql.optimizer.excludedRules"
 _LOCAL_EVALUATION = "org.apache.spark.sql.catalyst.optimizer.ConvertToLocalRelation"
 
@@ -71,6 +76,12 @@ def _end_override(spark: SparkSession, key: str, block: object) -> None:
         spark.conf.set(key, value)
 
 
+def sized_for(spark: SparkSession, rows: int) -> AbstractContextManager[None]:
+    """Give the shuffles that run inside the block enough partitions for so many rows. Small ones are still merged."""
+    tasks = math.ceil(rows / ROWS_PER_TASK)
+    return overridden(spark, {_PARTITIONS: str(tasks)} if tasks > int(spark.conf.get(_PARTITIONS)) else {})
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at once, so that one's short stages fill the executors that another leaves idle.
 
