@@ -1,4 +1,4 @@
-"""Pairs that met by chance never leave the task that formed them."""
+"""Baskets are paired up in tasks of bounded size, which pairs that met by chance never leave."""
 
 import random
 from collections import Counter
@@ -6,8 +6,10 @@ from itertools import combinations
 
 import pytest
 
-from tests.support import frame, rows_of
+from tests.support import frame, job_group, line, rows_of, tasks_by_stage
+from tillhouse import session
 from tillhouse.operators import pairs
+from tillhouse.plans.insights.orders import baskets
 from tillhouse.sources import storage
 
 
@@ -21,3 +23,11 @@ def test_only_frequent_pairs_of_large_baskets_are_stored(spark, tmp_path, monkey
     found = pairs.frequent_pairs(frame(spark, {"basket": "bigint", "item": "bigint"}, rows), 5, oversized)
     assert rows_of(found, "item_a", "item_b", "support") == sorted((*pair, n) for pair, n in met.items() if n >= 5)
     assert max(spark.read.parquet(str(step)).count() for step in tmp_path.glob("*/rows")) <= len(rows)
+
+
+def test_more_lines_are_gathered_into_baskets_by_more_tasks(spark, monkeypatch, as_if_large):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 10)
+    lines = frame(spark, "invoice_lines", [line(n, stock_code=str(n % 100)) for n in range(230)])
+    with job_group(spark) as group:
+        assert baskets(lines).count() == 100
+    assert 23 in tasks_by_stage(spark, group)

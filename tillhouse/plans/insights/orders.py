@@ -8,6 +8,7 @@ from tillhouse.functions.money import ratio, total
 from tillhouse.functions.times import days_between, weekday_of
 from tillhouse.operators.joins import as_of_join, salted_join
 from tillhouse.operators.pairs import frequent_pairs
+from tillhouse.session import SHORT_SCANS, overridden, sized_for
 from tillhouse.sources.storage import materialize
 
 
@@ -62,7 +63,8 @@ def sales_by_hour(transactions: DataFrame) -> DataFrame:
 def baskets(transactions: DataFrame) -> DataFrame:
     """The distinct products sold on each invoice, as ``basket`` and ``item``, stored."""
     sold = transactions.where(is_sale()).selectExpr("invoice_no AS basket", "stock_code AS item")
-    return materialize(sold.distinct())
+    with sized_for(sold.sparkSession, sold.count()), overridden(sold.sparkSession, SHORT_SCANS):
+        return materialize(sold.distinct())
 
 
 def bought_together(members: DataFrame, min_baskets: int = 5) -> DataFrame:
