@@ -54,11 +54,11 @@ def append_new_transactions(table: Table, staged: DataFrame, now: datetime, labe
 def to_transactions(staged: DataFrame, now: datetime) -> DataFrame:
     """``as_transactions`` ready to be stored: stamped, and in storage order.
 
-    The columns are derived after the shuffle, which then carries half as much.
+    The columns are derived after the shuffle and the sort, which then carry half as much.
     """
-    transactions = as_transactions(staged.repartitionByRange(*_CLUSTER_ORDER))
-    layout = {"invoice_day": day_of("invoice_date"), "invoice_period": month_of("invoice_date")}
-    return _sorted_for_files(transactions.withColumns(layout | dict.fromkeys(schemas.AUDIT, moment(now))))
+    ranged = staged.repartitionByRange(*_CLUSTER_ORDER)
+    transactions = as_transactions(_sorted_for_files(ranged.withColumn("invoice_period", month_of("invoice_date"))))
+    return transactions.withColumns({"invoice_day": day_of("invoice_date")} | dict.fromkeys(schemas.AUDIT, moment(now)))
 
 
 def as_transactions(staged: DataFrame) -> DataFrame:

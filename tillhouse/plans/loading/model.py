@@ -18,7 +18,7 @@ from tillhouse.plans.loading.dimensions import CUSTOMERS, DIMENSIONS
 from tillhouse.plans.loading.lake import Lake
 from tillhouse.plans.loading.staging import IMPORTED, LINE_KEY
 from tillhouse.schemas import CUSTOMER_STANDING
-from tillhouse.session import run_together
+from tillhouse.session import run_together, sized_for
 from tillhouse.sources.datasets import read_dataset
 from tillhouse.sources.storage import materialize
 from tillhouse.sources.table import APPEND, Version
@@ -51,7 +51,7 @@ def update_model(lake: Lake) -> int:
 def _apply(lake: Lake, increments: list[Version]) -> int:
     """Write the fact table and the three dimensions side by side, under the number of the last increment."""
     number, lines, now = increments[-1].number, _distinct_lines(lake, increments), lake.clock()
-    if lines.isEmpty():
+    if not (count := lines.count()):
         return 0
 
     def append_to_fact() -> None:
@@ -59,7 +59,8 @@ def _apply(lake: Lake, increments: list[Version]) -> int:
             fact.append_new_transactions(lake.transactions, lines, now, str(number))
 
     merges = (partial(stored.merge, number, lines, now) for stored in lake.dimensions)
-    _, *updated = run_together(lake.spark, append_to_fact, *merges)
+    with sized_for(lake.spark, count):
+        _, *updated = run_together(lake.spark, append_to_fact, *merges)
     return sum(updated)
 
 

@@ -48,7 +48,7 @@ class Delivery(NamedTuple):
     def append_to(self, table: BucketedTable, rows: DataFrame) -> int:
         """Append some of its rows and return their number. Those of a single feed are written where they are."""
         rows, written = counting(table.gathered(rows) if len(self.buckets) > 1 else rows)
-        table.append(rows, self.span.label)
+        table.within(self.buckets).append(rows, self.span.label)
         return written()
 
 

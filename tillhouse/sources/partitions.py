@@ -1,13 +1,15 @@
 """Tables with a folder for each partition, so that a small change reads and rewrites only the partitions it touches."""
 
 from collections.abc import Callable, Collection, Sequence
+from copy import copy
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.schemas import Columns
-from tillhouse.sources.storage import matching_paths, record_once
+from tillhouse.sources.storage import matching_paths, record_once, rename
 from tillhouse.sources.table import OVERWRITE, Table, Version
 
 BUCKET = "bucket"
@@ -70,6 +72,7 @@ class BucketedTable(PartitionedTable):
     ):
         super().__init__(spark, path, columns, (helpers or {}) | {BUCKET: "int"}, [BUCKET])
         self._bucket_among = bucket_among
+        self._only_bucket: int | None = None
 
     @cached_property
     def bucket(self) -> Column:
@@ -89,8 +92,27 @@ class BucketedTable(PartitionedTable):
         """The rows arranged to be written as few files. A bucket that is too large for one task is split."""
         return rows.withColumn(BUCKET, self.bucket).hint("rebalance", BUCKET)
 
+    def buckets_of(self, versions: Sequence[Version]) -> list[int]:
+        """The buckets that these writes have a folder for."""
+        return sorted({int(name.partition("=")[2]) for _, name in self.live_partitions(versions)})
+
+    def within(self, buckets: Sequence[int]) -> Self:
+        """The table, for writing rows that all belong in these buckets. Rows of a single bucket need no sorting."""
+        table = copy(self)
+        table._only_bucket = buckets[0] if len(buckets) == 1 else None
+        return table
+
     def _scan(self, paths: Sequence[str]) -> DataFrame:
         return super()._scan(paths).drop(BUCKET)
 
     def _write(self, rows: DataFrame, *details) -> DataFrame:
         return super()._write(rows.withColumn(BUCKET, self.bucket), *details)
+
+    def _save(self, rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+        if self._only_bucket is None:
+            super()._save(rows, path, partition_by)
+        else:
+            # Spark sorts a partitioned write even by a constant, which spills all rows of a large task.
+            folder = f"{path}/{self._folder(self._only_bucket)}"
+            super()._save(rows.drop(BUCKET), folder, [])
+            rename(self.spark, f"{folder}/_SUCCESS", f"{path}/_SUCCESS")

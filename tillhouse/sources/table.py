@@ -160,7 +160,10 @@ class Table:
         path = f"{self.path}/{VERSION_COLUMN}={number:08d}-{mode}-{label}-{uuid4().hex[:8]}"
         for name in subfolders:
             make_folder(self.spark, f"{path}/{name}")
-        writer = conform(rows, self.stored_columns).write.mode("append").partitionBy(self.partition_by)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+        self._save(conform(rows, self.stored_columns), path, self.partition_by)
         (_histories.get() or {}).pop(self.path, None)
         return self._scan([path])
+
+    def _save(self, rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+        writer = rows.write.mode("append").partitionBy(partition_by)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
