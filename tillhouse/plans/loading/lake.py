@@ -16,7 +16,7 @@ from tillhouse.plans.loading.run_log import Run, RunLog
 from tillhouse.plans.loading.stored_dimension import StoredDimension
 from tillhouse.settings import REPORTING_DATE
 from tillhouse.sources.partitions import BucketedTable, by_hash
-from tillhouse.sources.storage import scratch_folder, temporary_scratch
+from tillhouse.sources.storage import DENSE, scratch_folder, temporary_scratch
 from tillhouse.sources.table import Table, as_only_writer
 
 RAW, PROCESSED, ANALYTICS, METADATA = LAYERS = ("raw_data", "processed_data", "analytics", "metadata")
@@ -57,6 +57,8 @@ class Lake:
         self.transactions = fact_table(spark, f"{processed}/transactions")
         self.dimensions = tuple(StoredDimension(spark, processed, kind, lambda: self.as_of) for kind in DIMENSIONS)
         self.products, self.customers, self.countries = self.dimensions
+        for table in (self.staging, self.transactions, *self.ledgers()):
+            table.compression = DENSE
 
         self.views = {name: Table(spark, f"{analytics}/{name}", columns) for name, columns in schemas.VIEWS.items()}
         self.views["returns_analysis"].stored_columns |= schemas.UNITS_SOLD

@@ -14,6 +14,9 @@ from tillhouse.session import run_together
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The Parquet codec for whole copies of the lines.
+DENSE = "zstd"
+
 _short_lived: ContextVar[list[str] | None] = ContextVar("short_lived_scratch", default=None)
 
 

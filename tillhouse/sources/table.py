@@ -83,6 +83,7 @@ class Table:
         self.columns = columns
         self.stored_columns = columns | (helpers or {})
         self.partition_by = list(partition_by)
+        self.compression: str | None = None
 
     def history(self) -> list[Version]:
         """Every finished write, oldest first."""
@@ -166,4 +167,4 @@ class Table:
 
     def _save(self, rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
         writer = rows.write.mode("append").partitionBy(partition_by)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path, compression=self.compression)
