@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.sources.storage import materialize
+from tillhouse.sources.storage import DENSE, materialize
 
 STRETCH = "_stretch"
 STRETCH_WIDTH = 1 << 16
@@ -38,10 +38,11 @@ def number_through(rows: DataFrame, stretch: Sequence[str], name: str) -> DataFr
     Each task numbers its own rows, and only the stretches' sizes are added up. The rows are stored with those local
     numbers, which keeps the result stable when a task is retried.
     """
-    stored = materialize(rows.withColumn("_id", F.monotonically_increasing_id()))
+    stored = materialize(rows.withColumn("_id", F.monotonically_increasing_id()), compression=DENSE)
     sizes = stored.groupBy(*stretch).agg(F.count("*").alias("_rows"), F.max("_id").alias("_last_id"))
     last_number = F.sum("_rows").over(Window.orderBy(*stretch))
-    offsets = sizes.select(*stretch, (last_number - F.col("_last_id")).alias("_offset"))
+    # There is one offset for each stretch, but Spark would shuffle all the rows before it found that out.
+    offsets = F.broadcast(materialize(sizes.select(*stretch, (last_number - F.col("_last_id")).alias("_offset"))))
     return stored.join(offsets, list(stretch), "left").select(*rows.columns, F.expr("_id + _offset").alias(name))
 
 

@@ -21,7 +21,7 @@ from tillhouse.plans.loading.staging import Delivery, take_in, with_batch_origin
 from tillhouse.schemas import INPUTS, MALFORMED_RECORD, SOURCE_TEXT, conform
 from tillhouse.settings import BATCH_SIZE
 from tillhouse.sources.spans import Span
-from tillhouse.sources.storage import materialize, temporary_scratch
+from tillhouse.sources.storage import DENSE, materialize, temporary_scratch
 from tillhouse.sources.table import as_only_writer
 
 SOURCE_JOB = "INCREMENTAL_ETL"
@@ -88,7 +88,8 @@ def validate_lines(lines: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
     unsplit = F.col(MALFORMED_RECORD) if MALFORMED_RECORD in lines.columns else F.lit(None).cast("string")
     raw_data = F.nvl2(unsplit, F.to_json(F.struct(unsplit.alias("line"))), F.col("raw_data_json"))
     typed = with_raw_data(type_fields(lines, whole_seconds=False))
-    stored = materialize(typed.withColumns({"raw_data_json": raw_data, "is_malformed": unsplit.isNotNull()}))
+    marked = typed.withColumns({"raw_data_json": raw_data, "is_malformed": unsplit.isNotNull()})
+    stored = materialize(marked, compression=DENSE)
     return with_batch_origin(with_malformed(with_errors(stored)), batch_size)
 
 

@@ -11,20 +11,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.csv import ends_inside_quotes, normalize_name
-from tillhouse.operators.running import number_through, stretch_by_value, with_preceding, with_row_numbers
+from tillhouse.operators.combine import union_all
+from tillhouse.operators.running import number_through, stretch_by_value, with_preceding
 from tillhouse.schemas import MALFORMED_RECORD, SOURCE, SOURCE_TEXT, conform, ddl
+from tillhouse.session import sized_for
 from tillhouse.sources.storage import materialize
 
 # A quote that is still open after this many lines is taken for a stray one, and the lines after it stay records.
 MOST_LINES_PER_RECORD = 10_000
 
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+_LINES_PER_PAGE = 1024
 _IS_BLANK = r"line IN ('', '\r')"
 
 
-def write_csv(lines: DataFrame, folder: str) -> None:
+def write_csv(lines: DataFrame, folder: str, compression: str | None = None) -> None:
     """Write the eight source columns to a new folder of CSV parts, whose names sort in source order."""
-    conform(lines.orderBy("row_number_in_file"), SOURCE_TEXT).write.options(**_DIALECT).csv(folder, header=True)
+    with sized_for(lines.sparkSession, lines.count()):
+        texts = conform(lines.orderBy("row_number_in_file"), SOURCE_TEXT)
+        texts.write.options(**_DIALECT).csv(folder, header=True, compression=compression)
 
 
 def count_written(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,24 +44,41 @@ def read_csv_with_positions(spark: SparkSession, path: str) -> DataFrame:
     ``row_number_in_file`` counts records from 1 through the files in name order. A record with more or fewer fields
     than the header has nulls in the source columns, and its text in ``malformed_record``.
     """
-    numbered = with_row_numbers(_parsed(*_records(spark, path)), ["line_no"], "row_number_in_file")
-    return numbered.select("row_number_in_file", *SOURCE, MALFORMED_RECORD)
+    return _parsed(*_records(spark, path))
 
 
 def _records(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
-    """Each record as a ``line`` with the ``line_no`` at which it starts, and the names in the header."""
+    """Each record as a ``line`` with its ``row_number_in_file``, and the names in the header."""
     text = spark.read.text(path, lineSep="\n")
     blocks = text.selectExpr("value AS line", "_metadata.file_path AS file", "_metadata.file_block_start AS block")
     lines = number_through(blocks, ["file", "block"], "line_no")
-    first = F.min(F.struct("line_no", "line")).alias("first")
-    headers = materialize(lines.where(f"block = 0 AND NOT {_IS_BLANK}").groupBy("file").agg(first).select("first.*"))
+    leading = lines.where(f"block = 0 AND NOT {_IS_BLANK}")
+    firsts = materialize(leading.groupBy("file").agg(F.min("line_no").alias("line_no")).drop("file"))
+    headers = materialize(leading.join(firsts, "line_no", "left_semi").select("line_no", "line"))
     names = _header_names(headers, path)
 
     parts = materialize(_parts_of_broken_records(lines))
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
     rejoined = lines.join(parts, "line_no").groupBy("first_line").agg(F.array_join(in_order, "\n"))
     whole = lines.join(parts.select("line_no").union(headers.select("line_no")), "line_no", "left_anti")
-    return whole.where(f"NOT {_IS_BLANK}").select("line_no", "line").union(rejoined), names
+    records = whole.where(f"NOT {_IS_BLANK}").select("line_no", "line").union(rejoined)
+    skipped = (headers, lines.where(_IS_BLANK), parts.where("line_no > first_line"))
+    return _with_positions(records, lines, union_all(rows.select("line_no") for rows in skipped)), names
+
+
+def _with_positions(records: DataFrame, lines: DataFrame, skipped: DataFrame) -> DataFrame:
+    """A record's position is its ``line_no`` less the ``skipped`` lines before it, at which no record starts.
+
+    Those are listed for each page of lines, so the records need not be sorted.
+    """
+    page = F.expr(f"line_no DIV {_LINES_PER_PAGE}").alias("page")
+    all_pages = lines.select(page, F.lit(None).cast("bigint").alias("line_no")).distinct()
+    entries = all_pages.union(skipped.select(page, "line_no"))
+    listed = materialize(entries.groupBy("page").agg(F.collect_set("line_no").alias("skipped")))
+    counted = with_preceding(stretch_by_value(listed, F.col("page")), ["page"], sums={"earlier": F.size("skipped")})
+    pages = materialize(counted.select("page", "skipped", "earlier"))
+    position = "line_no - earlier - size(filter(skipped, other -> other < line_no)) AS row_number_in_file"
+    return records.select("*", page).join(pages, "page", "left").selectExpr(position, "line")
 
 
 def _header_names(headers: DataFrame, path: str) -> list[str]:
@@ -97,8 +119,9 @@ def _parsed(records: DataFrame, names: list[str]) -> DataFrame:
     schema = ddl({f"field_{slot}": "string" for slot in range(len(names))} | {MALFORMED_RECORD: "string"})
     options = _DIALECT | {"columnNameOfCorruptRecord": MALFORMED_RECORD}
     line = F.expr(r"IF(endswith(line, '\r'), left(line, length(line) - 1), line)")
-    split = records.select("line_no", F.from_csv(line, schema, options).alias("fields"))
+    # Behind a generator the record is parsed once; a filter on a plain column would parse it again for every field.
+    split = records.select("row_number_in_file", F.explode(F.array(F.from_csv(line, schema, options))).alias("fields"))
     malformed = F.col("fields")[MALFORMED_RECORD]
     values = (F.when(malformed.isNull(), F.col(f"fields.field_{names.index(name)}")) for name in SOURCE)
     texts = (F.nullif(value, F.lit("")).alias(name) for name, value in zip(SOURCE, values))
-    return split.select("line_no", *texts, malformed.alias(MALFORMED_RECORD))
+    return split.select("row_number_in_file", *texts, malformed.alias(MALFORMED_RECORD))

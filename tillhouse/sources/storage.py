@@ -111,7 +111,7 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
             file_system.cancelDeleteOnExit(location)
 
 
-def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, reader: SparkSession | None = None, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once, into shared scratch space, and read them from there, optionally in another session.
 
     This cuts the lineage and survives lost executors like ``checkpoint()``. Parquet also lets later steps prune
@@ -119,7 +119,7 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     """
     spark = reader or rows.sparkSession
     path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
