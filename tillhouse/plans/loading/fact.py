@@ -57,7 +57,7 @@ def to_transactions(staged: DataFrame, now: datetime) -> DataFrame:
     The columns are derived after the shuffle and the sort, which then carry half as much.
     """
     ranged = staged.repartitionByRange(*_CLUSTER_ORDER)
-    transactions = as_transactions(_sorted_for_files(ranged.withColumn("invoice_period", month_of("invoice_date"))))
+    transactions = as_transactions(sorted_for_files(ranged.withColumn("invoice_period", month_of("invoice_date"))))
     return transactions.withColumns({"invoice_day": day_of("invoice_date")} | dict.fromkeys(schemas.AUDIT, moment(now)))
 
 
@@ -78,10 +78,11 @@ def as_transactions(staged: DataFrame) -> DataFrame:
 
 def clustered(transactions: DataFrame) -> DataFrame:
     """Stored transactions in storage order again, for rewriting several writes as one."""
-    return _sorted_for_files(transactions.repartitionByRange(*_CLUSTER_ORDER))
+    return sorted_for_files(transactions.repartitionByRange(*_CLUSTER_ORDER))
 
 
-def _sorted_for_files(transactions: DataFrame) -> DataFrame:
+def sorted_for_files(transactions: DataFrame) -> DataFrame:
+    """Each task's transactions in storage order. That is enough for rows that were read from clustered files."""
     return transactions.sortWithinPartitions("invoice_period", *_CLUSTER_ORDER)
 
 

@@ -99,25 +99,28 @@ class StoredDimension:
         """
         dimension, key = self.dimension, [self.dimension.key]
         affected = materialize(withdrawn.where(dimension.covers).select(*key).distinct())
-        lines = remaining.join(affected, key, "left_semi")
-        counted = {count: members(dimension, count, lines).distinct() for count in self.ledgers}
 
-        def correct_ledger(count: str) -> None:
+        # Spark moves this join in front of a grouping if it can broadcast the keys. If not, no line is shuffled for it.
+        def of_affected(groups: DataFrame) -> DataFrame:
+            return groups.join(affected, key, "left_semi")
+
+        def correct_ledger(count: str) -> DataFrame:
             ledger, pair = self.ledgers[count], list(self.ledgers[count].columns)
-            lost = materialize(members(dimension, count, withdrawn).distinct().join(counted[count], pair, "left_anti"))
+            staying = of_affected(members(dimension, count, remaining).distinct())
+            lost = materialize(members(dimension, count, withdrawn).distinct().join(staying, pair, "left_anti"))
             if buckets := ledger.touched_by(lost):
                 kept = ledger.read(partitions=buckets).join(lost, pair, "left_anti")
                 ledger.overwrite(buckets, ledger.gathered(kept))
-
-        def correct_table() -> None:
-            buckets = self._buckets_to_rewrite(affected)
-            stored = self.table.read(partitions=buckets)
-            renewed = totals(dimension, lines, counted).join(stored.select(*key, "created_at", *_INCREMENTS), key)
-            renewed = renewed.withColumn("updated_at", moment(now))
-            rows = stored.join(affected, key, "left_anti").unionByName(renewed, allowMissingColumns=True)
-            self._store(self._finished(rows, buckets), buckets, self.last_increment())
-
-        run_together(self.table.spark, correct_table, *(partial(correct_ledger, count) for count in self.ledgers))
+            return ledger.read()
+
+        counted = run_together(self.table.spark, *(partial(correct_ledger, count) for count in self.ledgers))
+        buckets = self._buckets_to_rewrite(affected)
+        stored = self.table.read(partitions=buckets)
+        renewed = of_affected(totals(dimension, remaining, dict(zip(self.ledgers, counted))))
+        renewed = renewed.join(stored.select(*key, "created_at", *_INCREMENTS), key)
+        renewed = renewed.withColumn("updated_at", moment(now))
+        rows = stored.join(affected, key, "left_anti").unionByName(renewed, allowMissingColumns=True)
+        self._store(self._finished(rows, buckets), buckets, self.last_increment())
 
     def rewrite(self, buckets: list[int] | None = None) -> None:
         """Store some buckets, or the whole table, as one write with the given labels and today's recency."""

@@ -9,17 +9,20 @@ from pyspark.sql import functions as F
 from tillhouse.functions.lines import batch_number, transaction_id
 from tillhouse.functions.times import month_of
 from tillhouse.operators.combine import literal_rows
-from tillhouse.plans.loading.fact import clustered
+from tillhouse.plans.loading.fact import clustered, sorted_for_files
 from tillhouse.plans.loading.lake import MAIN_FEED, Lake
 from tillhouse.plans.loading.model import counted_lines, update_model
 from tillhouse.plans.loading.run_log import Run
-from tillhouse.session import run_together
+from tillhouse.session import SHORT_SCANS, overridden, run_together, sized_for
 from tillhouse.settings import BATCH_SIZE
 from tillhouse.sources.spans import span_of_rows, span_of_writes, writes_meeting
 from tillhouse.sources.storage import materialize
 
 WITHDRAWAL_JOB = "BATCH_WITHDRAWAL"
 
+# Up to so many batch numbers go to every task, and the remaining lines stay where they are.
+_MOST_BROADCAST_BATCHES = 2_000_000
+
 
 def withdraw_batches(lake: Lake, batches: DataFrame | Sequence[int], batch_size: int = BATCH_SIZE) -> Run:
     """Remove the main source's lines of these batches from staging, the fact table and the dimensions.
@@ -33,6 +36,8 @@ def withdraw_batches(lake: Lake, batches: DataFrame | Sequence[int], batch_size:
     with lake.writing(WITHDRAWAL_JOB, "MANUAL") as run:
         update_model(lake)
         numbers = materialize(batches.select(F.col("batch_number").alias("withdrawn_batch")).distinct())
+        are_few = numbers.count() <= _MOST_BROADCAST_BATCHES
+        numbers, arranged = (F.broadcast(numbers), sorted_for_files) if are_few else (numbers, clustered)
 
         def matching(rows: DataFrame, from_main_source: Column, how: str) -> DataFrame:
             return rows.join(numbers, from_main_source & (batch_number(batch_size) == F.col("withdrawn_batch")), how)
@@ -45,17 +50,18 @@ def withdraw_batches(lake: Lake, batches: DataFrame | Sequence[int], batch_size:
         if not run.rows_processed:
             return run
 
-        def correct_fact() -> None:
-            names_no_feed = F.col("transaction_id") == transaction_id()
-            kept = matching(lake.transactions.read(partitions=months), names_no_feed, "left_anti")
-            lake.transactions.overwrite(months, clustered(kept))
+        with sized_for(lake.spark, lake.staging.read().count()):
+            with overridden(lake.spark, SHORT_SCANS):
+                names_no_feed = F.col("transaction_id") == transaction_id()
+                kept = matching(lake.transactions.read(partitions=months), names_no_feed, "left_anti")
+                lake.transactions.overwrite(months, arranged(kept))
 
-        remaining = matching(counted_lines(lake), is_main, "left_anti")
-        corrections = (partial(stored.forget, withdrawn, remaining, lake.clock()) for stored in lake.dimensions)
-        run_together(lake.spark, correct_fact, *corrections)
+            remaining = matching(counted_lines(lake), is_main, "left_anti")
+            corrections = (partial(stored.forget, withdrawn, remaining, lake.clock()) for stored in lake.dimensions)
+            run_together(lake.spark, *corrections)
 
-        holding = writes_meeting(lake.staging.current(), [span_of_rows(withdrawn)])
-        writes = [version for version in lake.staging.current() if holding[0] <= version <= holding[-1]]
-        staying, span = matching(lake.staging.read(writes), is_main, "left_anti"), span_of_writes(writes)
-        lake.staging.rewrite(writes, staying, span.label if span else "")
+            holding = writes_meeting(lake.staging.current(), [span_of_rows(withdrawn)])
+            writes = [version for version in lake.staging.current() if holding[0] <= version <= holding[-1]]
+            staying, span = matching(lake.staging.read(writes), is_main, "left_anti"), span_of_writes(writes)
+            lake.staging.within(lake.staging.buckets_of(writes)).rewrite(writes, staying, span.label if span else "")
     return run

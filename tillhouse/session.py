@@ -29,6 +29,9 @@ TUNING = LISTING | {
 # So many lines can be sorted or grouped by one task without spilling.
 ROWS_PER_TASK = 500_000
 
+# For scans whose tasks hold their rows in memory, where compressed lines take some twenty times the space.
+SHORT_SCANS = {"spark.sql.files.maxPartitionBytes": "12m"}
+
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _EXCLUDED_RULES = "spark.sql.optimizer.excludedRules"
 _LOCAL_EVALUATION = "org.apache.spark.sql.catalyst.optimizer.ConvertToLocalRelation"
