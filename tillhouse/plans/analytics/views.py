@@ -30,18 +30,29 @@ DAYS_PER_MONTH = 30
 
 
 def _sales_figures(transactions: DataFrame, *keys: Column | str) -> DataFrame:
-    """The figures that the sales views share. Those that a view leaves out are never computed."""
+    """The figures that the sales views share. Those that a view leaves out are never computed.
+
+    Spark copies every row for each distinct count, so the lines are first summed up by invoice and customer.
+    """
     return (
         transactions.where(is_sale())
-        .groupBy(*keys)
+        .groupBy(*keys, "invoice_no", "customer_id")
+        .agg(
+            F.count("*").alias("lines"),
+            F.sum("total_amount").alias("amount"),
+            F.sum("quantity").alias("quantity"),
+            F.min("invoice_date").alias("first_date"),
+            F.max("invoice_date").alias("last_date"),
+        )
+        .groupBy(*transactions.select(*keys).columns)
         .agg(
             F.count_distinct("invoice_no").alias("total_orders"),
             F.count_distinct("customer_id").alias("unique_customers"),
-            F.count("*").alias("total_transactions"),
-            total("total_amount").alias("total_revenue"),
+            sum_or_zero("lines").alias("total_transactions"),
+            total("amount").alias("total_revenue"),
             F.sum("quantity").alias("total_items_sold"),
-            F.min("invoice_date").alias("first_order_date"),
-            F.max("invoice_date").alias("last_order_date"),
+            F.min("first_date").alias("first_order_date"),
+            F.max("last_date").alias("last_order_date"),
         )
         .withColumn("mean_amount", ratio(F.col("total_revenue"), F.col("total_transactions")))
     )
