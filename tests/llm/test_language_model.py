@@ -12,7 +12,7 @@ import pytest
 from tests.llm.corpora import ODD_TEXTS, documents, prose, words_of
 from tests.support import assert_same_rows, rows_of, sample_dir
 from tillhouse.llm import jobs
-from tillhouse.llm.language_model.maxent import Shape, context_gains, tokenise
+from tillhouse.llm.language_model.maxent import Shape, context_gains, tokenise, working_copy
 from tillhouse.llm.language_model.scoring import score_texts, train_language_model
 
 WORDS = prose(random.Random(0), 40)
@@ -108,3 +108,11 @@ def test_the_job_beats_its_base_on_held_out_documents(spark):
     assert_same_rows(counted, base_scores(training, texts))
     assert {row.train_tokens for row in rows} == {sum(row.n_tokens for row in rows if not row.held_out)}
     assert np.mean([row.score > row.base_score for row in rows if row.held_out]) > 0.8
+
+
+@pytest.mark.parametrize("rows", [1, 1000, 1 << 17])
+def test_working_weights_keep_their_values_and_start_on_a_cache_line(rows):
+    weights = np.random.default_rng(0).normal(size=(rows, 32)).astype(np.float16)
+    placed = working_copy(weights)
+    assert placed.dtype == np.float32 and placed.ctypes.data % 128 == 0
+    assert np.array_equal(placed, weights)

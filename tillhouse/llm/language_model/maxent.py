@@ -24,6 +24,7 @@ _START, END = np.uint64(1), np.uint64(2)
 _BATCH_TOKENS = 2048
 _BLOCK_CHOICES = 1000
 _MOST_LOGIT = 30
+_ALIGNMENT = 128
 RARE_BUCKETS = 1 << 20
 
 
@@ -100,8 +101,9 @@ class Vocabulary:
         owners, slots = [np.arange(len(leaves))], [self.leaf_slots[leaves]]
         while len(slots[-1]):
             nodes = slots[-1] // self.shape.classes
-            owners.append(owners[-1][nodes > 0])
-            slots.append(self.node_slots[nodes[nodes > 0]])
+            below_root = np.flatnonzero(nodes > 0)
+            owners.append(owners[-1].take(below_root))
+            slots.append(self.node_slots.take(nodes.take(below_root)))
         return np.concatenate(owners), np.concatenate(slots, dtype=np.int64)
 
 
@@ -129,19 +131,31 @@ class _Choices(NamedTuple):
 
     owners: np.ndarray
     rows: np.ndarray
-    priors: np.ndarray
-    taken: tuple[np.ndarray, np.ndarray]
+    nodes: np.ndarray
+    taken: np.ndarray
 
-    def probabilities(self, weights: np.ndarray) -> np.ndarray:
-        probabilities = np.empty_like(self.priors)
-        for block in _blocks(len(probabilities)):
-            odds = weights.take(self.rows[0, block], axis=0)
-            for rows in self.rows[1:, block]:
-                odds += weights.take(rows, axis=0)
-            np.exp(odds.clip(-_MOST_LOGIT, _MOST_LOGIT, out=odds), out=odds)
-            odds *= self.priors[block]
-            np.einsum("ij,i->ij", odds, 1 / np.einsum("ij->i", odds), out=probabilities[block])
-        return probabilities
+    def odds(self, weights: np.ndarray, priors: np.ndarray, block: slice, out: np.ndarray | None = None) -> np.ndarray:
+        """For each choice of the block, a row that is proportional to its probabilities."""
+        odds = _rows_of(weights, self.rows[0, block], out)
+        for rows in self.rows[1:, block]:
+            odds += _rows_of(weights, rows)
+        np.exp(odds.clip(-_MOST_LOGIT, _MOST_LOGIT, out=odds), out=odds)
+        odds *= _rows_of(priors, self.nodes[block])
+        return odds
+
+
+def _rows_of(table: np.ndarray, rows: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+    """The rows are known to exist, and in its checking mode ``take`` would go through a buffer."""
+    return table.take(rows, axis=0, out=out, mode="clip")
+
+
+def working_copy(table: np.ndarray) -> np.ndarray:
+    """The table at single precision, placed so that a row spans as few of the processor's cache lines as it can."""
+    space = np.empty(table.size + _ALIGNMENT, np.float32)
+    start = -space.ctypes.data % _ALIGNMENT // space.itemsize
+    placed = space[start : start + table.size].reshape(table.shape)
+    placed[:] = table
+    return placed
 
 
 def _blocks(choices: int) -> Iterator[slice]:
@@ -163,10 +177,12 @@ def _choices(
     contexts, leaves = contexts[:, wanted], leaves[wanted]
     for start in range(0, len(leaves), _BATCH_TOKENS):
         owners, slots = vocabulary.paths(leaves[start : start + _BATCH_TOKENS])
-        nodes, taken = np.divmod(slots, shape.classes)
-        rows = mix(chain(contexts.take(start + owners, axis=1), nodes.view(np.uint64))) >> (64 - shape.hash_bits)
-        priors = vocabulary.priors.take(nodes, axis=0)
-        yield _Choices(owners, rows.view(np.int64), priors, (np.arange(len(taken)), taken))
+        nodes, rows = slots // shape.classes, np.empty((len(contexts), len(slots)), np.uint64)
+        for context, out in zip(contexts[:, start : start + _BATCH_TOKENS], rows):
+            keys = chain(context, np.uint64(0)).take(owners)
+            keys += nodes.view(np.uint64)
+            np.right_shift(mix(keys), 64 - shape.hash_bits, out=out)
+        yield _Choices(owners, rows.view(np.int64), nodes, slots - nodes * shape.classes)
 
 
 def context_gains(
@@ -177,9 +193,14 @@ def context_gains(
     wanted: np.ndarray | slice = slice(None),
 ) -> np.ndarray:
     """For each ``wanted`` token, the log10 of its probability after its history over its unigram probability."""
-    gains = [np.zeros(0)]
+    gains, classes = [np.zeros(0)], vocabulary.shape.classes
     for choices in _choices(vocabulary, tokens, leaves, wanted):
-        ratios = choices.probabilities(weights)[choices.taken] / choices.priors[choices.taken]
+        ratios = np.empty(len(choices.taken), np.float32)
+        for block in _blocks(len(ratios)):
+            odds = choices.odds(weights, vocabulary.priors, block)
+            of_taken = odds.take(np.arange(0, odds.size, classes) + choices.taken[block])
+            ratios[block] = of_taken * (1 / np.einsum("ij->i", odds))
+        ratios /= vocabulary.priors.take(choices.nodes * classes + choices.taken)
         gains.append(np.bincount(choices.owners, np.log10(ratios, dtype=np.float64)))
     return np.concatenate(gains)
 
@@ -189,15 +210,22 @@ def descend(vocabulary: Vocabulary, weights: np.ndarray, visits: np.ndarray, tok
 
     As in AdaGrad, a row's steps shrink with the root of its visits, so frequent features settle while rare ones learn.
     """
-    writers = np.empty(len(weights), np.int32)
+    writers, space, classes = np.empty(len(weights), np.int32), weights[:0], vocabulary.shape.classes
     for choices in _choices(vocabulary, tokens, vocabulary.leaves_if_seen(tokens, vocabulary.find(tokens))):
-        gradients = choices.probabilities(weights)
-        gradients[choices.taken] -= 1
+        if len(space) < len(choices.taken):
+            space = np.empty((2 * len(choices.taken), classes), np.float32)
+        gradients = space[: len(choices.taken)]
+        for block in _blocks(len(gradients)):
+            odds = choices.odds(weights, vocabulary.priors, block, gradients[block])
+            odds *= (1 / np.einsum("ij->i", odds)).repeat(classes).reshape(-1, classes)
+        gradients.reshape(-1)[np.arange(0, gradients.size, classes) + choices.taken] -= 1
         for rows in choices.rows:
             np.add.at(visits, rows, 1)
             sizes = -rate / np.sqrt(visits.take(rows) + 8, dtype=np.float32)
             for block in _blocks(len(rows)):
-                _add_rows(weights, rows[block], np.einsum("ij,i->ij", gradients[block], sizes[block]), writers)
+                steps = sizes[block].repeat(classes).reshape(-1, classes)
+                steps *= gradients[block]
+                _add_rows(weights, rows[block], steps, writers)
 
 
 def _add_rows(weights: np.ndarray, rows: np.ndarray, steps: np.ndarray, writers: np.ndarray) -> None:
@@ -207,11 +235,12 @@ def _add_rows(weights: np.ndarray, rows: np.ndarray, steps: np.ndarray, writers:
     other steps two neighbouring weights are added as one complex number.
     """
     whole_row, numbers = f"V{weights.strides[0]}", np.arange(len(rows), dtype=np.int32)
-    stepped = weights.take(rows, axis=0)
+    stepped = _rows_of(weights, rows)
     stepped += steps
     weights.view(whole_row).put(rows, stepped.view(whole_row))
     writers.put(rows, numbers)
 
     others, pairs = np.flatnonzero(writers.take(rows) != numbers), weights.shape[1] // 2
-    places = (rows[others, None] * pairs + np.arange(pairs)).ravel()
+    places = np.repeat((rows.take(others) - numbers[: len(others)]) * pairs, pairs)
+    places += np.arange(len(places))
     np.add.at(weights.view(np.complex64).reshape(-1), places, steps.take(others, axis=0).view(np.complex64).ravel())

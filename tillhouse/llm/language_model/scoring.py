@@ -17,7 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import in_small_batches, one_row_per_id
-from tillhouse.llm.language_model.maxent import RARE_BUCKETS, Shape, Vocabulary, context_gains, descend, tokenise
+from tillhouse.llm.language_model.maxent import (
+    RARE_BUCKETS,
+    Shape,
+    Vocabulary,
+    context_gains,
+    descend,
+    tokenise,
+    working_copy,
+)
 from tillhouse.llm.words import run_bounds, sums_between, text_chunks
 from tillhouse.sources.storage import materialize
 
@@ -131,7 +139,7 @@ def _learn(
     vocabulary: Vocabulary, start: np.ndarray, rate: float, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """One task's change to the rows that it visited, block by block and at half precision."""
-    weights, visits = start.astype(np.float32), np.zeros(len(start), np.int64)
+    weights, visits = working_copy(start), np.zeros(len(start), np.int64)
     for chunk in text_chunks(batches):
         descend(vocabulary, weights, visits, tokenise(chunk["text"]), rate)
 
@@ -165,7 +173,7 @@ def _averager(shape: Shape):
 
 def _scan(vocabulary: Vocabulary, weights: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """All of each text's score that the bounded part of the model knows, and its ``rare`` tokens."""
-    weights, log_counts = weights.astype(np.float32), np.log10(vocabulary.counts + vocabulary.shape.smoothing)
+    weights, log_counts = working_copy(weights), np.log10(vocabulary.counts + vocabulary.shape.smoothing)
     for chunk in text_chunks(batches):
         tokens = tokenise(chunk["text"])
         places = vocabulary.find(tokens)
