@@ -13,6 +13,7 @@ from tillhouse.functions.money import percentage
 from tillhouse.functions.times import moment
 from tillhouse.operators.ranking import exact_percentiles
 from tillhouse.schemas import AMOUNT_DIGITS, SOURCE, TEXT_LIMITS
+from tillhouse.session import SHORT_SCANS, overridden, sized_for
 from tillhouse.sources.storage import materialize
 from tillhouse.sources.table import Table
 
@@ -94,8 +95,11 @@ def record_checks(metrics: Table, results: DataFrame, table_name: str, now: date
 
 
 def repeated_lines(lines: DataFrame) -> DataFrame:
-    """Source lines that occur under several positions, with their number of copies and first and last position."""
-    return (
+    """Source lines that occur under several positions, with their number of copies and first and last position.
+
+    Nearly every line is a group of its own, so the tasks on both sides of the shuffle are kept to a bounded size.
+    """
+    repeated = (
         lines.groupBy(*SOURCE)
         .agg(
             F.min("row_number_in_file").alias("first_row"),
@@ -105,6 +109,8 @@ def repeated_lines(lines: DataFrame) -> DataFrame:
         .where("copies > 1")
         .select("first_row", "last_row", "copies", *SOURCE)
     )
+    with sized_for(lines.sparkSession, lines.count()), overridden(lines.sparkSession, SHORT_SCANS):
+        return materialize(repeated)
 
 
 def key_violations(rows: DataFrame, key: Sequence[str], values: Sequence[str], *also: Column) -> DataFrame:
